@@ -1,23 +1,20 @@
-"""Helpers shared by the tests: the data folders, DuckDB, and comparison of bags of rows."""
+"""Helpers shared by the tests: DuckDB, query plans, and comparison of bags of rows."""
 
 from __future__ import annotations
 
+import io
 import math
-import os
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
 
-def data_folder(scale: str) -> str:
-    """Return the folder of the input tables at one scale."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
-
-
 def duck_over(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """Open an in-process DuckDB with a view on each table of a folder."""
     duck = duckdb.connect()
@@ -33,6 +30,19 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
 
+def read_rows(folder: str, table: str) -> list[tuple]:
+    """Read an input table as tuples, without Spark."""
+    return [tuple(row.values()) for row in pq.read_table(f"{folder}/{table}.parquet").to_pylist()]
+
+
+def final_plan(frame: DataFrame) -> str:
+    """Run a DataFrame and return the physical plan that adaptive execution ended with."""
+    frame.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Compare two bags of rows. NaN equals NaN, and floats may differ by rounding error."""
     found = sorted(rows_of(actual) if isinstance(actual, DataFrame) else actual, key=_sort_key)

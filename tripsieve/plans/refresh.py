@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tripsieve.plans.bronze import IngestionReport, build_bronze, load_bronze
-from tripsieve.plans.dataset import METRICS, REJECTED, SILVER, Dataset
+from tripsieve.plans.dataset import BRONZE, METRICS, REJECTED, SILVER, Dataset
 from tripsieve.plans.gold import build_gold
 from tripsieve.plans.silver import (
     QualityReport,
@@ -60,21 +60,22 @@ def refresh_from_bronze(warehouse: Warehouse, dataset: Dataset, run: Run) -> Qua
     return report
 
 
-def resume_refresh(warehouse: Warehouse, dataset: Dataset, run_id: str) -> list[str]:
-    """Finish a run that stopped after ingestion, and return the tables that were still to do.
+def resume_refresh(warehouse: Warehouse, dataset: Dataset, run_id: str | None = None) -> list[str]:
+    """Finish a run, by default the latest, and return the tables that were still to do.
 
     Each table records the run that published it, so nothing else has to survive the stop.
-    Finished tables are left alone, and the others get the run's original start time.
+    Bronze and the finished tables are left alone; the others get the run's original start time.
     """
     tables = [SILVER, REJECTED, METRICS, *dataset.gold_tables]
-    publishers = {table: warehouse.published_by(table) for table in tables}
-    done = {table: run for table, run in publishers.items() if run and run.id == run_id}
-    run = next(iter(done.values()), Run.start(run_id))
+    publishers = {table: warehouse.published_by(table) for table in (BRONZE, *tables)}
+    known = [run for run in publishers.values() if run and run_id in (None, run.id)]
+    run = max(known, key=lambda run: run.started_at, default=Run.start(run_id))
+    pending = [table for table in tables if publishers[table] != run]
 
     split = {SILVER: publish_silver, REJECTED: publish_rejected}
-    steps = (partial(split[table], warehouse, dataset, run) for table in split if table not in done)
+    steps = (partial(split[table], warehouse, dataset, run) for table in split if table in pending)
     run_together(warehouse.spark, *steps)
-    if METRICS not in done:
+    if METRICS in pending:
         publish_metrics(warehouse, dataset, run)
-    build_gold(warehouse, dataset, run, skip=done)
-    return [table for table in tables if table not in done]
+    build_gold(warehouse, dataset, run, skip=set(tables) - set(pending))
+    return pending

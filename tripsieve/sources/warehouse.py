@@ -146,7 +146,7 @@ class Warehouse:
         partition_by: Sequence[str],
         partitions: Iterable[Sequence[int | str | None]],
     ) -> None:
-        """Replace the partitions that ``rows`` fill, and drop the other listed ``partitions``.
+        """Replace the partitions that ``rows`` fill, and empty the other listed ``partitions``.
 
         All data is written before the first partition is switched. If the application stops
         while switching, each partition is whole, old or new, and repeating the call finishes.
@@ -158,22 +158,26 @@ class Warehouse:
         if sorted(rows.dtypes) != sorted(stored.dtypes):
             raise ValueError(f"{table} has the columns {stored.dtypes}, not {rows.dtypes}")
         folder = self._stage(table, rows.select(*stored.columns), partition_by, None)
-        shown = self.spark.sql(f"SHOW PARTITIONS {self.qualified(table + _STAGED)}").collect()
-        filled = {
-            tuple(unquote(part.partition("=")[2]) for part in path.split("/")): f"{folder}/{path}"
-            for (path,) in shown
-        }
-        for values, location in filled.items():
-            for action in ("ADD IF NOT EXISTS {} LOCATION :at", "{} SET LOCATION :at"):
-                self._alter_partition(table, action, partition_by, values, at=location)
-        for partition in partitions:
-            values = tuple(_NULL_PARTITION if value is None else str(value) for value in partition)
-            if values not in filled:
-                self._alter_partition(table, "DROP IF EXISTS {}", partition_by, values)
+        # An emptied partition moves to an empty folder. Were it dropped, a later append would
+        # create it anew on top of its old files.
+        self._alter(table + _STAGED, "ADD IF NOT EXISTS {}", partition_by, list(partitions))
+        shown = self.spark.sql(f"SHOW PARTITIONS {self.qualified(table + _STAGED)}")
+        existing = set(self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}").collect())
+        for partition in shown.collect():
+            (path,) = partition
+            values = [unquote(part.partition("=")[2]) for part in path.split("/")]
+            action = "{} SET LOCATION :at" if partition in existing else "ADD {} LOCATION :at"
+            self._alter(table, action, partition_by, [values], at=f"{folder}/{path}")
         self._forget(table + _STAGED)
 
     def upsert(
-        self, table: str, changes: DataFrame, keys: Sequence[str], keep: Column | str = "true"
+        self,
+        table: str,
+        changes: DataFrame,
+        keys: Sequence[str],
+        keep: Column | str = "true",
+        *,
+        run: Run | None = None,
     ) -> None:
         """Insert or update one row per key; a changed row that fails ``keep`` deletes its key.
 
@@ -186,7 +190,7 @@ class Warehouse:
             )
             latest = (F.max_by(name, "_changed").alias(name) for name in others)
             changes = versions.groupBy(*keys).agg(*latest).select(*changes.columns)
-        self.replace(table, changes.where(keep))
+        self.replace(table, changes.where(keep), run=run)
 
     def _stage(
         self, table: str, rows: DataFrame, partition_by: Sequence[str], run: Run | None
@@ -233,10 +237,17 @@ class Warehouse:
         if self._registered(table):
             self.spark.sql(f"DROP TABLE {self.qualified(table)}")
 
-    def _alter_partition(
-        self, table: str, action: str, columns: Sequence[str], values: Sequence[str], **args: str
+    def _alter(
+        self, table: str, action: str, columns: Sequence[str], partitions: list, **args: str
     ) -> None:
-        args |= {f"value{position}": value for position, value in enumerate(values)}
-        pairs = (f"{quoted(name)} = :value{position}" for position, name in enumerate(columns))
-        clause = action.format(f"PARTITION ({', '.join(pairs)})")
-        self.spark.sql(f"ALTER TABLE {self.qualified(table)} {clause}", args=args)
+        """Run ``ALTER TABLE`` with the given partitions, if any, in place of the action's braces."""
+        clauses = []
+        for values in partitions:
+            pairs = []
+            for column, value in zip(columns, values, strict=True):
+                pairs.append(f"{quoted(column)} = :value{len(args)}")
+                args[f"value{len(args)}"] = _NULL_PARTITION if value is None else str(value)
+            clauses.append(f"PARTITION ({', '.join(pairs)})")
+        if clauses:
+            change = action.format(" ".join(clauses))
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} {change}", args=args)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripsieve.runtime import session_settings
 from tripsieve.sources.warehouse import Warehouse
+from tripsieve.spec import Run
 
 
 @dataclass
@@ -38,10 +39,14 @@ class Streams:
 
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Start appending to a table. Spark's file sink shows readers only committed batches."""
-        warehouse = self.warehouse
-        writer = self._writer(table, rows).format(warehouse.file_format).partitionBy(*partition_by)
-        writer = writer.option("path", f"{warehouse.location}/{table}/stream")
-        self.queries[table] = writer.toTable(warehouse.qualified(table))
+        folder = f"{self.warehouse.location}/{table}"
+        self.queries[table] = (
+            self._writer(rows, f"{folder}/progress")
+            .format(self.warehouse.file_format)
+            .partitionBy(*partition_by)
+            .option("path", f"{folder}/stream")
+            .toTable(self.warehouse.qualified(table))
+        )
 
     def upsert(
         self,
@@ -58,14 +63,18 @@ class Streams:
         harmless. ``state_partitions`` suits aggregates whose keys do not grow with the data.
         """
         warehouse = self.warehouse
+        # Progress belongs to the run that fills the table. Without that table, or after another
+        # job has replaced it, the stream starts over instead of publishing only later changes.
+        run = warehouse.published_by(table) or Run.start()
+        progress = f"{warehouse.location}/{table}/progress-{run.started_at:%Y%m%dT%H%M%S%f}"
+        warehouse.declare(table, aggregate.schema)
 
         def apply(changes: DataFrame, _batch_id: int) -> None:
-            warehouse.upsert(table, changes, keys, keep)
+            warehouse.upsert(table, changes, keys, keep, run=run)
 
-        warehouse.declare(table, aggregate.schema)
         settings = {"spark.sql.shuffle.partitions": str(state_partitions)}
         with session_settings(warehouse.spark, settings if state_partitions else {}):
-            writer = self._writer(table, aggregate).outputMode("update").foreachBatch(apply)
+            writer = self._writer(aggregate, progress).outputMode("update").foreachBatch(apply)
             self.queries[table] = writer.start()
 
     def wait(self) -> None:
@@ -80,7 +89,6 @@ class Streams:
             query.stop()
             self.warehouse.spark.catalog.refreshTable(self.warehouse.qualified(table))
 
-    def _writer(self, table: str, rows: DataFrame) -> DataStreamWriter:
-        progress = f"{self.warehouse.location}/{table}/progress"
+    def _writer(self, rows: DataFrame, progress: str) -> DataStreamWriter:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return rows.writeStream.option("checkpointLocation", progress).trigger(**trigger)
