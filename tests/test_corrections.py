@@ -13,7 +13,7 @@ from tripsieve import Run
 from tripsieve.plans import corrections
 from tripsieve.plans.audit import routed_rows
 from tripsieve.plans.dataset import BRONZE, REJECTED, SILVER
-from tripsieve.plans.silver import publish_silver, split_bronze
+from tripsieve.plans.silver import publish_silver, silver_rows, split_bronze
 from tripsieve.sources.warehouse import Warehouse
 from tripsieve.trips import TRIPS
 
@@ -116,4 +116,17 @@ def test_a_replay_that_is_stopped_and_repeated_moves_each_row_once(loaded, monke
     for run in (replay, Run.start()):
         corrections.replay_quarantine(loaded, relaxed, run)
         assert_same_rows((row[:9] for row in rows_of(routed_rows(loaded))), STORED)
-        assert rows_of(loaded.read(REJECTED).select("dq_reject_reason")) == [("pickup_datetime_null",)]
+        reasons = rows_of(loaded.read(REJECTED).select("dq_reject_reason"))
+        assert reasons == [("pickup_datetime_null",)]
+
+
+def test_a_replay_finishes_an_append_that_was_cut_short(spark, warehouse):
+    rows = [trip(passengers=None, amount=NAN)] * 3 + [trip()]
+    warehouse.replace(BRONZE, frame(spark, rows))
+    split_bronze(warehouse, TRIPS, Run.start())
+    relaxed, replay = replace(TRIPS, rules=()), Run.start()
+    one_copy = silver_rows(frame(spark, rows[:1]), relaxed, replay)
+    warehouse.append(SILVER, one_copy, TRIPS.partition_by)
+
+    corrections.replay_quarantine(warehouse, relaxed, replay)
+    assert_same_rows((row[:9] for row in rows_of(warehouse.read(SILVER))), rows)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections import Counter
 from dataclasses import replace
 from datetime import UTC
 
@@ -162,8 +163,63 @@ def test_a_folder_gives_the_same_answers_as_a_table_of_the_same_files(spark, odd
 def test_a_folder_is_scanned_once_per_layout_not_once_per_file(spark, tmp_path):
     for number in range(12):
         kind = (pa.int32(), pa.int64())[number % 2]
-        (tmp_path / f"{number}.parquet").write_bytes(parquet_bytes(file_table([trip()], vendor_id=kind)))
+        content = parquet_bytes(file_table([trip()], vendor_id=kind))
+        (tmp_path / f"{number}.parquet").write_bytes(content)
     landing = FolderLanding.at(spark, str(tmp_path))
     rows = landing.read(landing.files.selectExpr("file_name", "'' AS source_url"), TRIPS.contract)
     assert final_plan(rows).count("FileScan parquet") == 2
     assert rows.count() == 12
+
+
+def test_late_files_are_appended_and_unchanged_ones_are_left_where_they_lie(warehouse, ingest):
+    def stored_files():
+        return set(rows_of(warehouse.read(BRONZE).select("_metadata.file_path")))
+
+    ingest(delivery("a", 1.0), "first", changed_only=True)
+    before = stored_files()
+    for run_id in ("second", "third"):
+        ingest(delivery("a", 1.0) | delivery("b", 2.0), run_id, changed_only=True)
+        assert loads(warehouse) == [(1.0, "first")] * 2 + [(2.0, "second")] * 2
+        assert warehouse.published_by(BRONZE).id == "second"
+    assert before < stored_files()
+
+
+def test_a_changed_or_emptied_file_replaces_its_rows(warehouse, ingest):
+    files = delivery("a", 1.0) | delivery("b", 2.0)
+    ingest(files, "first")
+    files["a_2023-01.parquet"] = delivery("a", 3.0)["a_2023-01.parquet"]
+    files["b_2023-01.parquet"] = parquet_bytes(file_table([]))
+    ingest(files, "second", changed_only=True)
+    assert loads(warehouse) == [(1.0, "first"), (2.0, "first"), (3.0, "second")]
+
+
+def test_a_file_that_was_left_half_loaded_is_loaded_again(warehouse, ingest):
+    content = parquet_bytes(file_table([trip(amount=1.0), trip(amount=2.0)]))
+    files = delivery("a", 5.0) | {"a_2023-01.parquet": content}
+    ingest(files, "first", ["a"])
+    warehouse.replace(BRONZE, warehouse.read(BRONZE).where("total_amount > 1"), TRIPS.partition_by)
+    ingest(files, "second", ["a"], changed_only=True)
+    assert loads(warehouse) == [(1.0, "second"), (2.0, "second"), (5.0, "first")]
+
+
+def test_an_outsized_file_is_decoded_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr("tripsieve.sources.landing.MOST_TASK_BYTES", 10_000)
+    large = [trip(amount=float(number)) for number in range(200_000)]
+    files = {"large": file_table(large, vendor_id=pa.string()), "small": file_table([trip()])}
+    landed = [(name, LANDED_AT, parquet_bytes(table)) for name, table in files.items()]
+    landing = TableLanding(frame(spark, landed, "landed_files"))
+    rows = landing.read(landing.fingerprints().selectExpr("*", "'' AS source_url"), TRIPS.contract)
+
+    wanted = Counter(row[:5] for row in [*large, trip()])
+    assert Counter(rows_of(rows.select(*TRIP_COLUMNS))) == wanted
+    tasks = rows.where("source_file = 'large'").selectExpr("spark_partition_id()").distinct()
+    assert tasks.count() > 1
+
+
+def test_cutting_files_into_pieces_changes_no_value(spark, odd_data, monkeypatch):
+    landing = landed_files(spark, odd_data)
+    admitted = expected_files(spark, odd_data).where("feed != 'broken'")
+    whole = rows_of(landing.read(admitted, TRIPS.contract))
+    monkeypatch.setattr("tripsieve.sources.landing.MOST_TASK_BYTES", 2000)
+    sized = admitted.join(landing.fingerprints(), "file_name")
+    assert_same_rows(landing.read(sized, TRIPS.contract), whole)

@@ -16,6 +16,7 @@ from tripsieve.spec import Period
 
 UNKNOWN_MONTH = "unknown"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
 def moment_sql(moment: datetime) -> str:
@@ -64,7 +65,7 @@ def is_weekend(time: str) -> Column:
 
 def seconds_between_sql(start: str, end: str) -> str:
     """SQL for ``end`` minus ``start`` in seconds, with the fraction."""
-    return f"CAST(CAST({quoted(end)} - {quoted(start)} AS DECIMAL(18, 6)) AS DOUBLE)"
+    return f"((({quoted(end)} - {quoted(start)}) DIV {_MICROSECOND}) / 1e6)"
 
 
 def seconds_between(start: str, end: str) -> Column:
@@ -74,8 +75,7 @@ def seconds_between(start: str, end: str) -> Column:
 
 def epoch_micros(time: str) -> Column:
     """Microseconds since the clock read 1970-01-01 00:00."""
-    elapsed = f"CAST({quoted(time)} - {_EPOCH} AS DECIMAL(18, 6))"
-    return F.expr(f"unix_micros(timestamp_seconds({elapsed}))")
+    return F.expr(f"({quoted(time)} - {_EPOCH}) DIV {_MICROSECOND}")
 
 
 def from_epoch_micros(micros: Column) -> Column:

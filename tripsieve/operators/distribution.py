@@ -9,14 +9,14 @@ from __future__ import annotations
 import itertools
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripsieve.functions.clock import month_label, month_start
 from tripsieve.functions.numbers import is_finite
 from tripsieve.operators.conform import union_batches
-from tripsieve.operators.joins import broadcast_if_small, lookup_join
-from tripsieve.operators.ordered import running_totals
+from tripsieve.operators.joins import broadcast_if_small, lookup_join, split_hot_keys
+from tripsieve.operators.ordered import OrderedGroups
 from tripsieve.runtime import checkpoint
 
 # Rounding must not remove a value that lies exactly on the limit.
@@ -26,33 +26,27 @@ _LIMITS_SCHEMA = (
 )
 
 
-def magnitude_block(value: str) -> Column:
-    """Cut the number line into ordered blocks that are each about 1.5 percent wide."""
-    return F.floor(F.asinh(value) * 64)
-
-
 def monthly_drift(rows: DataFrame, by: str, time: str, measure: str) -> DataFrame:
     """Give the Kolmogorov-Smirnov ``distance`` of each group's month from the month before.
 
     It is the largest gap between the two cumulative shares of the finite values. ``records``
     and ``previous_records`` count them; a month without a predecessor has no row.
     """
-    counts = (
-        rows.where(is_finite(measure))
-        .groupBy(by, month_start(time).alias("month"), F.col(measure).alias("value"))
-        .agg(F.count("*").alias("records"))
-    )
+    # Each month is compared twice: as the later one of a pair, and as the earlier one of the next.
     both_roles = F.expr(
         "inline(array(struct(month, records AS later, 0L AS earlier),"
         " struct(add_months(month, 1) AS month, 0L AS later, records AS earlier)))"
     )
-    cumulative = running_totals(
-        counts.select(by, "value", both_roles),
-        [by, "month"],
-        "value",
-        magnitude_block("value"),
-        ["later", "earlier"],
+
+    def count_values(values: DataFrame) -> DataFrame:
+        counts = values.groupBy(by, "month", "value").agg(F.count("*").alias("records"))
+        return counts.select(by, "value", both_roles)
+
+    values = rows.where(is_finite(measure) & F.isnotnull(by) & F.isnotnull(time)).select(
+        by, month_start(time).alias("month"), F.col(measure).alias("value")
     )
+    months = OrderedGroups.of(values, [by, "month"], ["value"], count_values)
+    cumulative = months.running_totals(["later", "earlier"])
     return (
         cumulative.where("later_total > 0 AND earlier_total > 0")
         .groupBy(by, "month", "later_total", "earlier_total")
@@ -79,14 +73,10 @@ def outlier_limits(
         .agg(F.count("*").alias("records"))
     )
     limit = deviations**2 * _TIE_MARGIN
-    large = counts.groupBy("key").count().where(F.col("count") > task_values).select("key")
-    if large.isEmpty():
-        limits = _trim_in_tasks(counts, limit)
-    else:
-        large = broadcast_if_small(checkpoint(large))
-        limits = _trim_in_tasks(counts.join(large, "key", "left_anti"), limit).unionByName(
-            _trim_by_aggregation(counts.join(large, "key", "left_semi"), limit)
-        )
+    ordinary, large = split_hot_keys(counts, "key", task_values)
+    limits = _trim_in_tasks(ordinary, limit)
+    if large is not None:
+        limits = limits.unionByName(_trim_by_aggregation(large, limit))
     return limits.withColumnRenamed("key", by)
 
 
@@ -117,7 +107,9 @@ def _trim_by_aggregation(counts: DataFrame, limit: float) -> DataFrame:
     remaining, results = counts, []
     for trimmed in itertools.count():
         ranges = remaining.groupBy("key").agg(
-            F.min("value").alias("low"), F.max("value").alias("high"), F.sum("records").alias("kept")
+            F.min("value").alias("low"),
+            F.max("value").alias("high"),
+            F.sum("records").alias("kept"),
         )
         moments = checkpoint(
             lookup_join(remaining, ranges, ["key"], "inner")

@@ -8,14 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripsieve.functions.numbers import is_finite_sql
+from tripsieve.operators.joins import prefilter
 from tripsieve.operators.validation import breaks_any_sql
 from tripsieve.spec import Rule
 
 
 def repeated_rows(rows: DataFrame, columns: Sequence[str], file: str) -> DataFrame:
-    """List the values held more than once, with their ``copies``, ``files`` and ``first_file``."""
+    """List the values held more than once, with their ``copies``, ``files`` and ``first_file``.
+
+    Most rows are alone. Counting their hashes first shows that for eight bytes a row.
+    """
+    digest = F.xxhash64(*columns)
+    shared = rows.groupBy(digest).count().where("count > 1").drop("count")
     return (
-        rows.groupBy(*columns, file)
+        prefilter(rows, digest, shared)
+        .groupBy(*columns, file)
         .agg(F.count("*").alias("copies"))
         .groupBy(*columns)
         .agg(
@@ -34,9 +41,10 @@ def match_refunds(trips: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     A refund reverses at most one charge.
     """
     trip = ["vendor_id", "pickup_ts", "dropoff_ts"]
+    priced = trips.dropna(subset=trip).where(is_finite_sql("total_amount"))
+    digest = F.xxhash64(*trip)
     return (
-        trips.dropna(subset=trip)
-        .where(is_finite_sql("total_amount"))
+        prefilter(priced, digest, priced.where("total_amount < 0").select(digest).distinct())
         .groupBy(*trip, F.abs("total_amount").alias("refund_amount"))
         .agg(
             F.expr("count_if(total_amount < 0) AS refunds"),

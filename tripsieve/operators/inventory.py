@@ -33,20 +33,20 @@ _CONFORMING_TYPES = {
 
 
 def file_status(manifest: DataFrame, inspected: DataFrame, contract: Contract) -> DataFrame:
-    """Give each expected file its fingerprint, ``status`` and ``error_message``.
+    """Give each expected file its ``status``, fingerprint, row count and ``error_message``.
 
     A file succeeds if it has landed with a readable footer that names every contract column.
     """
     wanted = F.lit([field.stored_name.lower() for field in contract.fields])
     missing = F.array_except(wanted, F.expr("transform(stored_columns, it -> lower(it.name))"))
+    lacks_columns = F.format_string("MISSING_COLUMN: %s", F.array_join(missing, ", "))
     error_message = F.coalesce(
         F.expr("if(file_size_bytes IS NULL, 'ABSENT: the file has not landed', footer_error)"),
-        F.when(F.size(missing) > 0, F.format_string("MISSING_COLUMN: %s", F.array_join(missing, ", "))),
+        F.when(F.size(missing) > 0, lacks_columns),
     )
     landed = manifest.join(inspected, "file_name", "left")
-    return with_status(landed, error_message).select(
-        *manifest.columns, "status", "file_size_bytes", "sha256_checksum", "error_message"
-    )
+    findings = ("status", "file_size_bytes", "sha256_checksum", "stored_rows", "error_message")
+    return with_status(landed, error_message).select(*manifest.columns, *findings)
 
 
 def with_status(files: DataFrame, error_message: Column) -> DataFrame:
@@ -104,7 +104,10 @@ def schema_drift(inspected: DataFrame, contract: Contract) -> DataFrame:
         if(exists(stored, it -> it.type NOT RLIKE expected.type), 'TYPE', NULL),
         if(exists(stored, it -> it.name != expected.name), 'CASE', NULL))"""
     return columns.selectExpr(
-        "file_name", "column_name", f"explode({drifts}) AS drift", "get(stored, 0).type AS stored_type"
+        "file_name",
+        "column_name",
+        f"explode({drifts}) AS drift",
+        "get(stored, 0).type AS stored_type",
     ).where("drift IS NOT NULL")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripsieve.functions.names import quoted
@@ -13,22 +13,29 @@ from tripsieve.runtime import checkpoint
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
 
-def broadcast_if_small(lookup: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Measure a flat table and mark it for broadcast only if it is within ``limit`` bytes.
+def fits_broadcast(lookup: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> bool:
+    """Measure a flat table against ``limit`` bytes. Nothing fits if broadcasts are turned off.
 
-    A larger one is marked for a sort-merge join, whose hot keys adaptive execution splits; so
-    is every table in a session that has turned broadcasts off. Measuring computes ``lookup``
-    once, so it should be stored or cheap.
+    Measuring computes ``lookup`` once, so it should be stored or cheap.
     """
     if lookup.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return lookup.hint("merge")
-    widths = [str(8 * (len(lookup.columns) + 4))] + [
+        return False
+    fixed_width = 8 * (len(lookup.columns) + 4)
+    widths = [str(fixed_width)] + [
         f"coalesce(octet_length({quoted(name)}), 0)"
         for name, kind in lookup.dtypes
         if kind in ("string", "binary")
     ]
     (size,) = lookup.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").first()
-    return F.broadcast(lookup) if size <= limit else lookup.hint("merge")
+    return size <= limit
+
+
+def broadcast_if_small(lookup: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Mark a table for broadcast if it measures at most ``limit`` bytes.
+
+    A larger one is marked for a sort-merge join, whose hot keys adaptive execution splits.
+    """
+    return F.broadcast(lookup) if fits_broadcast(lookup, limit) else lookup.hint("merge")
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -38,3 +45,24 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str)
     sort-merge join, without which adaptive execution does not split a hot key.
     """
     return rows.join(broadcast_if_small(checkpoint(lookup)), list(on), how)
+
+
+def prefilter(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """Spare a later shuffle the rows whose ``key`` is not in the one column of ``wanted``.
+
+    This is only a saving. If ``wanted`` is too large to broadcast, all rows come back, so the
+    caller must reach the same result with or without the others.
+    """
+    wanted = checkpoint(wanted.toDF("_wanted"))
+    if not fits_broadcast(wanted):
+        return rows
+    return rows.join(F.broadcast(wanted), key == F.col("_wanted"), "left_semi")
+
+
+def split_hot_keys(rows: DataFrame, key: str, most_rows: int) -> tuple[DataFrame, DataFrame | None]:
+    """Part the rows of keys with at most ``most_rows`` rows from the rest, if there is a rest."""
+    hot = checkpoint(rows.groupBy(key).count().where(F.col("count") > most_rows).select(key))
+    if hot.isEmpty():
+        return rows, None
+    hot = broadcast_if_small(hot)
+    return rows.join(hot, key, "left_anti"), rows.join(hot, key, "left_semi")

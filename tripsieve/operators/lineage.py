@@ -6,13 +6,12 @@ rows. A file's attempts are ordered by their time and then their run id.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripsieve.functions.clock import hour_start
 from tripsieve.operators.inventory import SUCCEEDED
 from tripsieve.operators.joins import lookup_join
-from tripsieve.operators.ordered import nearest_value
+from tripsieve.operators.ordered import OrderedGroups
 
 _ORDER = ("ingestion_timestamp", "ingestion_run_id")
 _LOAD = ["source_file", "ingestion_run_id"]
@@ -44,9 +43,10 @@ def failed_runs(history: DataFrame) -> DataFrame:
 def checksum_changes(history: DataFrame) -> DataFrame:
     """List the successful attempts that found other content than the file's previous one did."""
     fingerprint = ("sha256_checksum", "file_size_bytes")
-    loaded = attempts(history.where(f"{SUCCEEDED} AND sha256_checksum IS NOT NULL"), *fingerprint)
+    loaded = history.where(f"{SUCCEEDED} AND sha256_checksum IS NOT NULL")
     return (
-        _nearest_attempt(loaded, F.struct(*fingerprint), "previous", following=False)
+        _attempts_by_file(loaded, *fingerprint)
+        .nearest_value(F.struct(*fingerprint), "previous")
         .where("sha256_checksum != previous.sha256_checksum")
         .selectExpr(
             "file_name",
@@ -65,9 +65,9 @@ def file_outages(history: DataFrame) -> DataFrame:
     Failures belong to one outage exactly if the same success, or none, comes next after them.
     """
     success = F.when(F.expr(SUCCEEDED), F.struct(*_ORDER))
-    tries = attempts(history, "status", "error_message")
     return (
-        _nearest_attempt(tries, success, "recovery", following=True)
+        _attempts_by_file(history, "status", "error_message")
+        .nearest_value(success, "recovery", following=True)
         .where(f"NOT {SUCCEEDED}")
         .groupBy("file_name", "recovery")
         .agg(
@@ -123,34 +123,55 @@ def trace_lineage(rows: DataFrame, history: DataFrame) -> DataFrame:
         .join(rows.select(*_LOAD).distinct(), _LOAD, "left_semi")
         .selectExpr(*_LOAD, "file_size_bytes", "sha256_checksum", f"{SUCCEEDED} AS _succeeded")
     )
-    status = "CASE _succeeded WHEN true THEN 'TRACED' WHEN false THEN 'FAILED_FILE' ELSE 'UNLOGGED' END"
+    status = (
+        "CASE _succeeded WHEN true THEN 'TRACED' WHEN false THEN 'FAILED_FILE' ELSE 'UNLOGGED' END"
+    )
     return lookup_join(rows, entries, _LOAD, "left").select(
         *rows.columns, "file_size_bytes", "sha256_checksum", F.expr(status).alias("lineage_status")
     )
 
 
-def stale_loads(rows: DataFrame, history: DataFrame) -> DataFrame:
-    """Tell for each stored load whether its file's last good version has the same content."""
+def stored_loads(rows: DataFrame, history: DataFrame) -> DataFrame:
+    """Count the rows of each file and run, with the ``loaded_checksum`` that the run recorded."""
     loads = rows.groupBy(*_LOAD).agg(F.count("*").alias("total_records"))
-    good = history.where(SUCCEEDED).withColumnRenamed("file_name", "source_file")
-    loaded = good.selectExpr(*_LOAD, "sha256_checksum AS loaded_checksum").distinct()
-    latest = good.groupBy("source_file").agg(
-        F.max(F.struct(*_ORDER, "sha256_checksum")).alias("latest")
+    recorded = history.where(SUCCEEDED).selectExpr(
+        "file_name AS source_file", "ingestion_run_id", "sha256_checksum AS loaded_checksum"
+    )
+    return loads.join(recorded.distinct(), _LOAD, "left")
+
+
+def loaded_files(rows: DataFrame, history: DataFrame) -> DataFrame:
+    """Give each stored file's ``loaded_rows``, and its ``loaded_checksum`` if it has just one."""
+    return (
+        stored_loads(rows, history)
+        .groupBy(F.col("source_file").alias("file_name"))
+        .agg(
+            F.expr("sum(total_records) AS loaded_rows"),
+            F.expr("if(count(*) = 1, max(loaded_checksum), NULL) AS loaded_checksum"),
+        )
     )
-    latest = latest.selectExpr(
-        "source_file",
-        "latest.ingestion_run_id AS latest_run_id",
-        "latest.sha256_checksum AS latest_checksum",
+
+
+def stale_loads(rows: DataFrame, history: DataFrame) -> DataFrame:
+    """Tell for each stored load whether its file's last good version has the same content."""
+    latest = (
+        history.where(SUCCEEDED)
+        .groupBy("file_name")
+        .agg(F.max(F.struct(*_ORDER, "sha256_checksum")).alias("latest"))
+        .selectExpr(
+            "file_name AS source_file",
+            "latest.ingestion_run_id AS latest_run_id",
+            "latest.sha256_checksum AS latest_checksum",
+        )
     )
     freshness = (
         "CASE loaded_checksum = latest_checksum"
         " WHEN true THEN 'CURRENT' WHEN false THEN 'STALE' ELSE 'UNKNOWN' END"
     )
-    compared = lookup_join(loads.join(loaded, _LOAD, "left"), latest, ["source_file"], "left")
+    compared = lookup_join(stored_loads(rows, history), latest, ["source_file"], "left")
     return compared.withColumn("freshness", F.expr(freshness))
 
 
-def _nearest_attempt(tries: DataFrame, value: Column, name: str, *, following: bool) -> DataFrame:
-    """Look along a file's attempts an hour at a time, so that a much-retried file is split up."""
-    hour = hour_start("ingestion_timestamp")
-    return nearest_value(tries, ["file_name"], _ORDER, hour, value, name, following=following)
+def _attempts_by_file(history: DataFrame, *columns: str) -> OrderedGroups:
+    entries = history.select("file_name", *_ORDER, *columns)
+    return OrderedGroups.of(entries, ["file_name"], _ORDER, lambda rows: rows.distinct())

@@ -1,73 +1,110 @@
 """Running values over ordered groups of any size.
 
-A window partitioned by a key sorts all of that key's rows in one task. Here each key's rows are
-cut into blocks along the order. A window runs inside every block, a second one runs over one
-summary row per block, and a join carries the summaries back. ``block`` must be non-null and must
-never decrease along ``order``; keys must be non-null.
+A window sorts all of a group's rows in one task, which is right for all but the hot groups. Those
+are cut along their order into blocks of even size. The window then runs inside every block, a
+second one runs over one summary row per block, and a join carries the summaries back.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripsieve.operators.joins import lookup_join, split_hot_keys
+from tripsieve.runtime import checkpoint
 
-def nearest_value(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    block: Column,
-    value: Column,
-    name: str,
-    *,
-    following: bool = False,
-) -> DataFrame:
-    """Add as ``name`` the last non-null ``value`` before each row, or the first one after it.
-
-    ``order`` must be unique within a key.
-    """
-    direction, last_by = (F.desc, F.min_by) if following else (F.asc, F.max_by)
-
-    def earlier(partition: Sequence[str], by: Sequence[str]) -> WindowSpec:
-        window = Window.partitionBy(*partition).orderBy(*map(direction, by))
-        return window.rowsBetween(Window.unboundedPreceding, -1)
-
-    blocks = [*keys, "_block"]
-    rows = rows.withColumns({"_block": block, "_value": value})
-    nearest = F.last("_value", ignorenulls=True)
-    carried = (
-        rows.groupBy(*blocks)
-        .agg(last_by("_value", F.when(F.isnotnull("_value"), F.struct(*order))).alias("_value"))
-        .select(*blocks, nearest.over(earlier(keys, ["_block"])).alias("_carried"))
-    )
-    return (
-        rows.withColumn(name, nearest.over(earlier(blocks, order)))
-        .join(carried, blocks)
-        .withColumn(name, F.coalesce(name, "_carried"))
-        .drop("_block", "_value", "_carried")
-    )
+# A key with more rows than this is not left to one task.
+HOT_KEY_ROWS = 100_000
 
 
-def running_totals(
-    rows: DataFrame, keys: Sequence[str], order: str, block: Column, counts: Sequence[str]
-) -> DataFrame:
-    """Add ``<count>_so_far``, which includes ties in ``order``, and the key's ``<count>_total``."""
-    blocks = [*keys, "_block"]
-    rows = rows.withColumn("_block", block)
-    inside = Window.partitionBy(*blocks).orderBy(order)
-    across = Window.partitionBy(*keys).orderBy("_block")
-    before = across.rowsBetween(Window.unboundedPreceding, -1)
-    everything = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        rows.groupBy(*blocks)
-        .agg(*(F.sum(name).alias(name) for name in counts))
-        .select(
-            *blocks,
-            *(F.zeroifnull(F.sum(name).over(before)).alias(f"_{name}") for name in counts),
-            *(F.sum(name).over(everything).alias(f"{name}_total") for name in counts),
+@dataclass(frozen=True)
+class OrderedGroups:
+    """Rows grouped by non-null ``keys``: the ``whole`` groups, and the ``blocks`` of hot ones."""
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    whole: DataFrame
+    blocks: DataFrame | None
+
+    @classmethod
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        condense: Callable[[DataFrame], DataFrame],
+    ) -> OrderedGroups:
+        """Group what the aggregation ``condense`` makes of ``rows``.
+
+        Hot groups are told by the first key, which ``condense`` must group by. The others then
+        cross a single shuffle, for the aggregation and the windows together.
+        """
+        ordinary, hot = split_hot_keys(rows, keys[0], HOT_KEY_ROWS)
+        whole = condense(ordinary.repartition(keys[0]))
+        if hot is None:
+            return cls(keys, order, whole, None)
+        # Range boundaries come from a sample, so the blocks are stored to keep them fixed.
+        ranges = condense(hot).repartitionByRange(*keys, *order)
+        blocks = checkpoint(ranges.withColumn("_block", F.spark_partition_id()))
+        return cls(keys, order, whole, blocks)
+
+    def nearest_value(self, value: Column, name: str, *, following: bool = False) -> DataFrame:
+        """Add as ``name`` the last non-null ``value`` before each row, or the first after it.
+
+        The order must be unique within a group.
+        """
+        direction, last_by = (F.desc, F.min_by) if following else (F.asc, F.max_by)
+
+        def nearest(of: Column, partition: Sequence[str], order: Sequence[str]) -> Column:
+            window = Window.partitionBy(*partition).orderBy(*map(direction, order))
+            passed = window.rowsBetween(Window.unboundedPreceding, -1)
+            return F.last(of, ignorenulls=True).over(passed)
+
+        whole = self.whole.withColumn(name, nearest(value, self.keys, self.order))
+        if self.blocks is None:
+            return whole
+
+        block = [*self.keys, "_block"]
+        carried = (
+            self.blocks.groupBy(*block)
+            .agg(last_by(value, F.when(value.isNotNull(), F.struct(*self.order))).alias("last"))
+            .select(*block, nearest(F.col("last"), self.keys, ["_block"]).alias("_carried"))
+        )
+        inside = self.blocks.withColumn(name, nearest(value, block, self.order))
+        return whole.unionByName(
+            lookup_join(inside, carried, block, "inner")
+            .withColumn(name, F.coalesce(name, "_carried"))
+            .drop("_block", "_carried")
         )
+
+    def running_totals(self, counts: Sequence[str]) -> DataFrame:
+        """Add ``<count>_so_far``, which includes ties, and the group's ``<count>_total``."""
+        whole = _with_totals(self.whole, self.keys, self.order, counts)
+        if self.blocks is None:
+            return whole
+
+        block = [*self.keys, "_block"]
+        sums = self.blocks.groupBy(*block).agg(*(F.sum(name).alias(name) for name in counts))
+        carried = _with_totals(sums, self.keys, ["_block"], counts).select(
+            *block,
+            *((F.col(f"{name}_so_far") - F.col(name)).alias(f"{name}_before") for name in counts),
+            *(f"{name}_total" for name in counts),
+        )
+        inside = Window.partitionBy(*block).orderBy(*self.order)
+        so_far = {f"{it}_so_far": F.col(f"{it}_before") + F.sum(it).over(inside) for it in counts}
+        blocks = lookup_join(self.blocks, carried, block, "inner").withColumns(so_far)
+        return whole.unionByName(blocks.select(*whole.columns))
+
+
+def _with_totals(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], counts: Sequence[str]
+) -> DataFrame:
+    so_far = Window.partitionBy(*keys).orderBy(*order)
+    everything = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.withColumns(
+        {f"{name}_so_far": F.sum(name).over(so_far) for name in counts}
+        | {f"{name}_total": F.sum(name).over(everything) for name in counts}
     )
-    so_far = {f"{name}_so_far": F.sum(name).over(inside) + F.col(f"_{name}") for name in counts}
-    return rows.join(offsets, blocks).withColumns(so_far).drop("_block", *map("_{}".format, counts))

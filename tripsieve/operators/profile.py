@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,10 @@ from tripsieve.sources.inputs import typed_rows
 
 ALL_MONTHS = "all"
 
+# Sketches are merged in two steps, first among this many scanning tasks, so that no task has to
+# merge all the sketches of a month.
+_TASKS_PER_MERGE = 256
+
 # The year and month at the end of a monthly file's name.
 FILE_MONTH_PATTERN = r"_([0-9]{4})-(0[1-9]|1[0-2])\.parquet\z"
 
@@ -124,14 +128,8 @@ def distinct_estimates(
         )
         for name in hashes
     )
-    monthly = (
-        rows.select(month_start(time).alias("_month"), *(hashes[name].alias(name) for name in hashes))
-        .groupBy("_month")
-        .agg(F.array(*sketches).alias("sketches"))
-        .select("_month", F.inline("sketches"))
-    )
     return (
-        _also_overall(monthly)
+        _monthly_sketches(rows, time, hashes, sketches)
         .groupBy("reference_month", "column_name")
         .agg(
             F.sum("value_count").alias("value_count"),
@@ -145,44 +143,61 @@ def percentile_estimates(
     time: str,
     measures: Mapping[str, Column],
     percentiles: Sequence[int],
-    accuracy: int = 10_000,
+    size: int = 8192,
 ) -> DataFrame:
     """Estimate percentiles of each measure's finite values, per month and overall.
 
-    An estimate's rank is off by at most ``1 / accuracy`` of the values.
+    A KLL sketch is exact up to ``size`` values. Beyond that, in 99 cases of 100, an estimate's
+    rank is off by less than ``3 / size`` of the values.
     """
-    fractions = [percentile / 100 for percentile in percentiles]
-    values = rows.select(
-        month_start(time).alias("_month"), *(value.alias(name) for name, value in measures.items())
-    ).withColumns({name: F.when(is_finite(name), F.col(name)) for name in measures})
-    summaries = (
-        F.struct(
+
+    def sketch(name: str) -> Column:
+        value = F.when(is_finite(name), F.col(name))
+        return F.struct(
             F.lit(name).alias("measure"),
-            F.count(name).alias("value_count"),
-            F.percentile_approx(name, fractions, accuracy).alias("estimate"),
+            F.count(value).alias("value_count"),
+            F.kll_sketch_agg_double(value, size).alias("sketch"),
+        )
+
+    estimates = (
+        F.struct(
+            F.lit(percentile).alias("percentile"),
+            F.kll_sketch_get_quantile_double("sketch", F.lit(percentile / 100)).alias("estimate"),
         )
-        for name in measures
+        for percentile in percentiles
     )
-    label = F.when(F.grouping("_month") == 1, ALL_MONTHS).otherwise(month_label("_month"))
     return (
-        values.rollup("_month")
-        .agg(label.alias("reference_month"), F.array(*summaries).alias("summaries"))
-        .select("reference_month", F.lit(list(percentiles)).alias("percentile"), F.inline("summaries"))
-        .select(
-            "reference_month", "measure", "value_count", F.inline(F.arrays_zip("percentile", "estimate"))
+        _monthly_sketches(rows, time, measures, map(sketch, measures))
+        .where("value_count > 0")
+        .groupBy("reference_month", "measure")
+        .agg(
+            F.sum("value_count").alias("value_count"),
+            F.kll_merge_agg_double("sketch", size).alias("sketch"),
         )
+        .select("reference_month", "measure", "value_count", F.inline(F.array(*estimates)))
         .select("reference_month", "measure", "percentile", "value_count", "estimate")
     )
 
 
 def frequent_values(rows: DataFrame, column: str, one_in: int = 100) -> DataFrame:
-    """Find the finite values that make up at least one in ``one_in`` of all, with their counts."""
+    """Find and count the finite values that make up at least one in ``one_in`` of all."""
     counts = rows.where(is_finite(column)).groupBy(column).agg(F.count("*").alias("records"))
     total = counts.agg(F.sum("records")).scalar()
     return counts.withColumn("value_count", total).where(f"records * {one_in} >= value_count")
 
 
-def _also_overall(monthly: DataFrame) -> DataFrame:
-    """Give each row of a month twice: under the month's label and under ``ALL_MONTHS``."""
+def _monthly_sketches(
+    rows: DataFrame, time: str, values: Mapping[str, Column], sketches: Iterable[Column]
+) -> DataFrame:
+    """Sketch ``values`` in parts, each given under its month's label and under ``ALL_MONTHS``."""
     labels = F.array(month_label("_month"), F.lit(ALL_MONTHS))
-    return monthly.withColumn("reference_month", F.explode(labels)).drop("_month")
+    return (
+        rows.select(
+            month_start(time).alias("_month"),
+            F.floor(F.spark_partition_id() / _TASKS_PER_MERGE).alias("_part"),
+            *(value.alias(name) for name, value in values.items()),
+        )
+        .groupBy("_month", "_part")
+        .agg(F.array(*sketches).alias("sketches"))
+        .select(F.explode(labels).alias("reference_month"), F.inline("sketches"))
+    )

@@ -158,9 +158,13 @@ def _settle(
         "inline(array(struct(cell_x, cell_y, false AS is_far),"
         " struct(cell_x + 1 AS cell_x, cell_y + step_y AS cell_y, true AS is_far)))",
     )
+    # Plain equality would add null checks below the join, each of which places the record again.
+    same_cell = [F.equal_null(f"point.{name}", f"side.{name}") for name in (*keys, *_CELL)]
     sweep = Window.partitionBy(*edge).orderBy("x")
     return (
-        points.join(broadcast_if_small(sides), [*keys, *_CELL])
+        points.alias("point")
+        .join(broadcast_if_small(sides).alias("side"), same_cell)
+        .select("side.*", "x", "y")
         .groupBy(*edge, "x")
         .agg(
             F.expr("min(step_y * y) FILTER (WHERE is_far) AS far_y"),

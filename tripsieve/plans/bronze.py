@@ -16,6 +16,7 @@ from tripsieve.operators.inventory import (
     inventory_entries,
 )
 from tripsieve.operators.joins import broadcast_if_small
+from tripsieve.operators.lineage import loaded_files
 from tripsieve.plans.dataset import BRONZE, INVENTORY, Dataset
 from tripsieve.runtime import checkpoint
 from tripsieve.sources.landing import Landing
@@ -73,11 +74,15 @@ def build_bronze(
     run: Run,
     *,
     require_all: bool = False,
+    changed_only: bool = False,
 ) -> IngestionReport:
     """Save the inventory, gate each feed, and replace the complete feeds' files in Bronze.
 
     A feed with a missing or unreadable file keeps the rows it had, so a partial delivery never
     passes for a quiet month. With ``require_all``, one such feed stops the whole run.
+
+    With ``changed_only``, files that Bronze already holds keep their rows and run stamps. A run
+    that finds only new files then appends them, instead of rewriting the table.
     """
     statuses = take_inventory(warehouse, dataset, landing, manifest, run)
     report = _report(completeness_gate(statuses))
@@ -85,15 +90,14 @@ def build_bronze(
     if require_all and report.failed_feeds:
         raise IncompleteIngestion(report)
 
-    first_load = not warehouse.exists(BRONZE)
-    if report.passed_feeds or first_load:
-        admitted = statuses.where("admitted")
-        rows = bronze_rows(landing.read(admitted, dataset.contract), dataset, run)
-        if not first_load:
-            reloaded = broadcast_if_small(admitted.selectExpr("file_name AS source_file"))
-            kept = warehouse.read(BRONZE).join(reloaded, "source_file", "left_anti")
-            rows = rows.unionByName(kept, allowMissingColumns=True).select(*rows.columns)
+    admitted = statuses.where("admitted")
+    if not warehouse.exists(BRONZE):
+        rows = _file_rows(dataset, landing, admitted, run)
         warehouse.replace(BRONZE, rows, dataset.partition_by, run=run)
+    elif changed_only:
+        _load_changes(warehouse, dataset, landing, admitted, run)
+    elif report.passed_feeds:
+        _reload(warehouse, dataset, landing, admitted, run)
     return report
 
 
@@ -108,6 +112,42 @@ def bronze_rows(conformed: DataFrame, dataset: Dataset, run: Run) -> DataFrame:
     return dataset.with_partitions(stamp_run(conformed, run, "ingestion"))
 
 
+def _file_rows(dataset: Dataset, landing: Landing, files: DataFrame, run: Run) -> DataFrame:
+    return bronze_rows(landing.read(files, dataset.contract), dataset, run)
+
+
+def _reload(
+    warehouse: Warehouse, dataset: Dataset, landing: Landing, files: DataFrame, run: Run
+) -> None:
+    """Replace whatever rows ``files`` have in Bronze, and keep those of all other files."""
+    rows = _file_rows(dataset, landing, files, run)
+    reloaded = broadcast_if_small(files.selectExpr("file_name AS source_file"))
+    kept = warehouse.read(BRONZE).join(reloaded, "source_file", "left_anti")
+    bronze = rows.unionByName(kept, allowMissingColumns=True).select(*rows.columns)
+    warehouse.replace(BRONZE, bronze, dataset.partition_by, run=run)
+
+
+def _load_changes(
+    warehouse: Warehouse, dataset: Dataset, landing: Landing, files: DataFrame, run: Run
+) -> None:
+    """Load the files that Bronze does not hold with their present checksum and row count.
+
+    The count exposes a file that an interrupted append left half loaded.
+    """
+    held = loaded_files(warehouse.read(BRONZE), warehouse.read(INVENTORY))
+    absent = "loaded_rows IS NULL"
+    in_place = "loaded_checksum <=> sha256_checksum AND loaded_rows = stored_rows"
+    compared = files.join(held, "file_name", "left")
+    changes = checkpoint(compared.where(f"NOT if({absent}, stored_rows = 0, {in_place})"))
+    new, outdated = changes.selectExpr(f"count_if({absent})", "count(loaded_rows)").first()
+    log.info("run %s: %d new and %d changed files to load", run.id, new, outdated)
+    if outdated:
+        _reload(warehouse, dataset, landing, changes, run)
+    elif new:
+        rows = _file_rows(dataset, landing, changes, run)
+        warehouse.append(BRONZE, rows, dataset.partition_by, run=run)
+
+
 def _report(gate: DataFrame) -> IngestionReport:
     totals = gate.selectExpr(
         "coalesce(sum(expected_files), 0)",

@@ -100,8 +100,11 @@ def replay_quarantine(warehouse: Warehouse, dataset: Dataset, run: Run) -> None:
     publisher = warehouse.published_by(SILVER)
     if publisher and publisher.id == run.id:
         raise ValueError(f"run {run.id} published Silver; a replay needs an id of its own")
-    if warehouse.read(SILVER).where(F.col("quality_run_id") == run.id).isEmpty():
-        warehouse.append(SILVER, silver_rows(quarantined, dataset, run), dataset.partition_by)
+    moved = warehouse.read(SILVER).where(F.col("quality_run_id") == run.id)
+    waiting = quarantined
+    if not moved.isEmpty():
+        waiting = quarantined.exceptAll(moved.select(*quarantined.columns))
+    warehouse.append(SILVER, silver_rows(waiting, dataset, run), dataset.partition_by)
     warehouse.replace(REJECTED, quarantine_rows(quarantined, dataset, run), run=run)
 
 
@@ -112,7 +115,7 @@ def _in_partitions(dataset: Dataset, partitions: list[tuple[int | None, int | No
 
 
 def _monthly_parts(rows: DataFrame, dataset: Dataset) -> DataFrame:
-    """Count and sum by version and month. Rejected rows stay, so that every version is on record."""
+    """Count and sum by version and month. Rejected rows stay, to keep every version on record."""
     return (
         rows.groupBy(
             *VERSION,

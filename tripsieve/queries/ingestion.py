@@ -30,11 +30,11 @@ def ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_retry_late_files(
     spark: SparkSession, data_dir: str, deadline: datetime = DELIVERY_DEADLINE
 ) -> DataFrame:
-    """Ingest at the deadline and again once late files are in; show that no file is doubled."""
+    """Ingest at the deadline, later add just the feeds that were late, and count every file."""
     warehouse = Warehouse.fresh(spark)
     landing, manifest = landed_files(spark, data_dir), expected_files(spark, data_dir)
     build_bronze(warehouse, TRIPS, landing.landed_before(deadline), manifest, Run.start("first"))
-    build_bronze(warehouse, TRIPS, landing, manifest, Run.start("second"))
+    build_bronze(warehouse, TRIPS, landing, manifest, Run.start("second"), changed_only=True)
     return (
         file_outcomes(warehouse, ["first", "second"])
         .join(manifest, "file_name")

@@ -25,7 +25,16 @@ from tripsieve.sources import parquet_tasks
 from tripsieve.sources.inputs import scan_parquet, typed_rows
 from tripsieve.spec import Contract
 
-_FOOTER = "stored_columns array<struct<name: string, type: string>>, footer_error string"
+_FOOTER = (
+    "stored_columns array<struct<name: string, type: string>>, stored_rows bigint, "
+    "footer_error string"
+)
+_FILE = ("file_name", "source_url", "content")
+_FILE_SCHEMA = "file_name string, source_url string, content binary"
+
+# One task decodes its even share of the landed bytes, but is not held to less or more than this.
+LEAST_TASK_BYTES = 4 * 1024 * 1024
+MOST_TASK_BYTES = 128 * 1024 * 1024
 
 # Stored types that Spark's own Parquet reader decodes, with the type it reads each as.
 _SPARK_TYPES = {
@@ -67,7 +76,7 @@ class Landing(ABC):
         return self._fingerprinted()
 
     def inspect(self) -> DataFrame:
-        """Add to the fingerprints each file's ``stored_columns``, or its ``footer_error``."""
+        """Give fingerprints with ``stored_columns`` and ``stored_rows``, or a ``footer_error``."""
         footer = F.arrow_udf(parquet_tasks.read_footers, _FOOTER)
         files = self._fingerprinted(footer=self._footer_source())
         return files.withColumn("footer", footer("footer")).select("*", "footer.*").drop("footer")
@@ -108,10 +117,14 @@ class Landing(ABC):
         """Read the rows of the ``admitted`` files, conformed and stamped with their source.
 
         ``admitted`` has ``file_name`` and ``source_url`` and should be cheap to compute twice.
+        If it also has ``file_size_bytes``, outsized files are spread over several tasks.
         Data that does not decode fails the job: rows are never lost silently.
         """
         addresses = broadcast_if_small(admitted.select("file_name", "source_url"))
-        return _decode(self.files.join(addresses, "file_name"), contract)
+        files = self.files.join(addresses, "file_name")
+        if "file_size_bytes" in admitted.columns:
+            files = _spread_outsized(files, admitted, contract)
+        return _decode(files, contract)
 
     def _fingerprinted(self, **more: Column) -> DataFrame:
         named = [column.alias(name) for name, column in more.items()]
@@ -175,7 +188,7 @@ class FolderLanding(Landing):
         )
         # Only addresses are collected, which a file scan must list in any case.
         by_layout: dict[str | None, list] = {}
-        for file in files.select("layout", "file_name", "source_url", "content").collect():
+        for file in files.select("layout", *_FILE).collect():
             by_layout.setdefault(file.layout, []).append(file[1:])
 
         spark = files.sparkSession
@@ -204,6 +217,20 @@ def _damage(contract: Contract) -> Column:
     return F.arrow_udf(damage, "string")("content")
 
 
+def _spread_outsized(files: DataFrame, sizes: DataFrame, contract: Contract) -> DataFrame:
+    """Cut the files that exceed a task's share into pieces, and deal only those out again."""
+    total, largest = sizes.selectExpr("sum(file_size_bytes)", "max(file_size_bytes)").first()
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    share = min(max((total or 0) // cores, LEAST_TASK_BYTES), MOST_TASK_BYTES)
+    if (largest or 0) <= share:
+        return files
+    files, outsized = files.select(*_FILE), F.length("content") > share
+    cut = partial(parquet_tasks.cut_files, wanted=_wanted(contract))
+    pieces = files.where(outsized).mapInArrow(cut, f"{_FILE_SCHEMA}, piece bigint")
+    dealt = pieces.repartition(max(cores, total // share), "file_name", "piece")
+    return files.where(~outsized).unionByName(dealt.drop("piece"))
+
+
 def _decode(files: DataFrame, contract: Contract) -> DataFrame:
     """Decode files with Arrow in tasks, leaving it to Spark to parse what was stored as text."""
     schema, columns = ["source_file string", "source_url string"], []
@@ -214,7 +241,7 @@ def _decode(files: DataFrame, contract: Contract) -> DataFrame:
         value = refuse_loss(F.col(text), value, field) if contract.strict else value
         columns.append(value.alias(field.name))
     decode = partial(parquet_tasks.decode_rows, wanted=_wanted(contract))
-    rows = files.select("file_name", "source_url", "content").mapInArrow(decode, ", ".join(schema))
+    rows = files.select(*_FILE).mapInArrow(decode, ", ".join(schema))
     return rows.select(*columns, "source_file", "source_url")
 
 

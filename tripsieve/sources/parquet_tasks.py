@@ -32,6 +32,7 @@ _ARROW_TYPES = {
 _FOOTER = pa.struct(
     {
         "stored_columns": pa.list_(pa.struct({"name": pa.string(), "type": pa.string()})),
+        "stored_rows": pa.int64(),
         "footer_error": pa.string(),
     }
 )
@@ -136,15 +137,16 @@ def _typed_and_text(values: pa.Array, contract_type: str) -> list[pa.Array]:
 
 
 def read_footers(contents: pa.Array) -> pa.Array:
-    """Give each file's stored columns, or the reason why its footer is unreadable."""
+    """Give each file's stored columns and rows, or the reason why its footer is unreadable."""
     footers = []
     for content in contents:
         with _open(content) as source:
             try:
-                fields = _parquet(source).schema_arrow
-                footers.append(([(field.name, str(_plain(field.type))) for field in fields], None))
+                parquet = _parquet(source)
+                columns = [(field.name, str(_plain(field.type))) for field in parquet.schema_arrow]
+                footers.append((columns, parquet.metadata.num_rows, None))
             except DamagedFile as damage:
-                footers.append((None, str(damage)))
+                footers.append((None, None, str(damage)))
     return pa.array(footers, _FOOTER)
 
 
@@ -181,14 +183,33 @@ def decode_rows(
     files: Iterator[pa.RecordBatch], wanted: Sequence[Wanted]
 ) -> Iterator[pa.RecordBatch]:
     """Turn ``(name, url, content)`` files into their rows. A damaged file fails the task."""
+    for name, url, stored in _sound_batches(files, wanted):
+        arrays = [pa.repeat(name, len(stored[0])), pa.repeat(url, len(stored[0]))]
+        for values, (_, contract_type) in zip(stored, wanted, strict=True):
+            arrays += _typed_and_text(values, contract_type)
+        yield _batch(arrays)
+
+
+def cut_files(
+    files: Iterator[pa.RecordBatch], wanted: Sequence[Wanted]
+) -> Iterator[pa.RecordBatch]:
+    """Cut ``(name, url, content)`` files into small ones of the same name, each with a number."""
+    for number, (name, url, stored) in enumerate(_sound_batches(files, wanted)):
+        piece = pa.BufferOutputStream()
+        rows = pa.table(stored, names=[column for column, _ in wanted])
+        pq.write_table(rows, piece, use_dictionary=False, write_statistics=False)
+        content = pa.array([piece.getvalue().to_pybytes()])
+        yield _batch([pa.repeat(name, 1), pa.repeat(url, 1), content, pa.array([number])])
+
+
+def _sound_batches(
+    files: Iterator[pa.RecordBatch], wanted: Sequence[Wanted]
+) -> Iterator[tuple[pa.Scalar, pa.Scalar, list[pa.Array]]]:
     for batch in files:
         for name, url, content in zip(*batch.columns, strict=True):
             try:
                 for stored in _stored_batches(content, wanted):
-                    arrays = [pa.repeat(name, len(stored[0])), pa.repeat(url, len(stored[0]))]
-                    for values, (_, contract_type) in zip(stored, wanted, strict=True):
-                        arrays += _typed_and_text(values, contract_type)
-                    yield _batch(arrays)
+                    yield name, url, stored
             except DamagedFile as damage:
                 raise ValueError(f"cannot load {name}: {damage}") from damage
 

@@ -20,13 +20,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripsieve.functions.names import quoted
-from tripsieve.runtime import shared_folder
+from tripsieve.runtime import session_settings, shared_folder
 from tripsieve.spec import Run
 
 _STAGED, _RETIRED = "__staged", "__retired"
 _RUN_ID, _RUN_START = "tripsieve.run.id", "tripsieve.run.started_at"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# A task keeps a file open for each of its first few partitions, instead of sorting all its rows.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -78,11 +81,13 @@ class Warehouse:
         return self._current(table) is not None
 
     def read(self, table: str) -> DataFrame:
-        """Read a table by name."""
+        """Read a table by name. A name with a dot is that of a table in another namespace."""
+        if "." in table:
+            return self.spark.table(table)
         return self.spark.table(self.qualified(self._current(table) or table))
 
     def published_by(self, table: str) -> Run | None:
-        """Return the run that last replaced a table, if it named one. Works for empty tables."""
+        """Return the run that last wrote a table, if it named one. Works for empty tables."""
         current = self._current(table)
         if current is None:
             return None
@@ -106,13 +111,29 @@ class Warehouse:
                 self.qualified(table), self._new_folder(table), self.file_format, schema
             )
 
-    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Add rows by column name, creating the table on first use."""
+    def append(
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        *,
+        run: Run | None = None,
+    ) -> None:
+        """Add rows by column name, creating the table on first use.
+
+        A failed job adds nothing, but an application that dies while committing can add a part.
+        """
         if not self._settle(table):
-            self.replace(table, rows, partition_by)
+            self.replace(table, rows, partition_by, run=run)
             return
         writer = rows.write.format(self.file_format).partitionBy(*partition_by)
         writer.saveAsTable(self.qualified(table), mode="append")
+        if run:
+            self.spark.sql(
+                f"ALTER TABLE {self.qualified(table)}"
+                f" SET TBLPROPERTIES ('{_RUN_ID}' = :id, '{_RUN_START}' = :started_at)",
+                args={"id": run.id, "started_at": run.started_at.isoformat()},
+            )
 
     def replace(
         self,
@@ -204,7 +225,8 @@ class Warehouse:
         if run:
             writer = writer.tableProperty(_RUN_ID, run.id)
             writer = writer.tableProperty(_RUN_START, run.started_at.isoformat())
-        writer.option("path", folder).create()
+        with session_settings(rows.sparkSession, _UNSORTED_WRITE if partition_by else {}):
+            writer.option("path", folder).create()
         return folder
 
     def _new_folder(self, table: str) -> str:
@@ -240,7 +262,7 @@ class Warehouse:
     def _alter(
         self, table: str, action: str, columns: Sequence[str], partitions: list, **args: str
     ) -> None:
-        """Run ``ALTER TABLE`` with the given partitions, if any, in place of the action's braces."""
+        """Run ``ALTER TABLE`` with the partitions, if any, in place of the action's braces."""
         clauses = []
         for values in partitions:
             pairs = []
