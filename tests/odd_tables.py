@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pyarrow as pa
 
@@ -40,8 +40,8 @@ NUMBER_TEXTS = (
 TIME_TEXTS = (
     *(None, "", "2023-03-12 02:30:00", " 2023-05-01T10:00:00.5 ", "2024-02-29 23:59:59.999999"),
     *("2023-02-30 10:00:00", "2023-01-01 24:00:00", "2023-01-01 10:00:60", "2023-01-01", "2023"),
-    *("2023-01-01 10:00:00.1234567", "2023-01-01 10:00:00Z", "2023-1-1 1:00:00", "31/03/2023 19:45"),
-    *("0000-00-00 00:00:00", "2023-01-01 10:00:00.", "2023-01-01 10:00:00\n"),
+    *("2023-01-01 10:00:00.1234567", "2023-01-01 10:00:00Z", "2023-1-1 1:00:00"),
+    *("31/03/2023 19:45", "0000-00-00 00:00:00", "2023-01-01 10:00:00.", "2023-01-01 10:00:00\n"),
 )
 RULES = (
     (30, "trip_records", "too_dear", "validity", "TOTAL_AMOUNT > 900", True),
@@ -65,9 +65,9 @@ def build() -> dict[str, list]:
     trips += [trip("2023-02-14 09:00", vendor=2, file=FILES[0])] * 1200
     trips += [trip(f"2023-04-09 {hour:02}:10", passengers=None) for hour in range(24)] * 3
     rng.shuffle(trips)
-    republished = _trips(rng, 300, (*FILES[1:4], "new_2023-03.parquet")) + [
-        row._replace(ingestion_run_id="run-3") for row in trips[:400] if row.source_file in FILES[:2]
-    ]
+    republished = _trips(rng, 300, (*FILES[1:4], "new_2023-03.parquet"))
+    sent_again = (row for row in trips[:400] if row.source_file in FILES[:2])
+    republished += [row._replace(ingestion_run_id="run-3") for row in sent_again]
     feeds, files = _landing(rng)
     return {
         "trip_records": trips,
@@ -114,7 +114,8 @@ def _history(rng: random.Random) -> list[tuple]:
         when = at("2023-06-01") + timedelta(minutes=20 * rng.randrange(40))
         for file in rng.sample(FILES[:-1], 6):
             status = rng.choice(("SUCCESS", "SUCCESS", "SUCCESS", "ERROR", "ERROR", "success"))
-            row = attempt(file, f"run-{number}", when, status, rng.choice(("aa", "AA", "bbb", None)))
+            checksum = rng.choice(("aa", "AA", "bbb", None))
+            row = attempt(file, f"run-{number}", when, status, checksum)
             rows += [row if rng.random() < 0.8 else (*row[:-1], None)] * rng.choice((1, 1, 2))
     rng.shuffle(rows)
     return rows
@@ -141,18 +142,22 @@ def _landing(rng: random.Random) -> tuple[list[tuple], list[tuple]]:
     def sound() -> bytes:
         return parquet_bytes(table(), row_group_size=16)
 
+    def arrival(feed: str, month: int) -> datetime:
+        return datetime(2023, month + (2 if "late" in feed else 1), 1)
+
     text = table(**dict.fromkeys(Trip._fields[:5], pa.string()))
     junk = pa.table({name: ["?", ""] for name in text.column_names})
     respelled = table()
     respelled = respelled.append_column("tip", respelled["total_amount"]).select([5, 4, 3, 2, 1, 0])
     repeated = sound()
+    other_clocks = {"pickup_ts": pa.timestamp("ns"), "dropoff_ts": pa.timestamp("us", "UTC")}
     deliveries = {
         "drifting": [
             parquet_bytes(table(vendor_id=pa.int32(), passenger_count=pa.int64())),
             parquet_bytes(table(vendor_id=pa.float64(), total_amount=pa.decimal128(12, 2))),
             parquet_bytes(pa.concat_tables([text, junk])),
             parquet_bytes(respelled.rename_columns([it.title() for it in respelled.column_names])),
-            parquet_bytes(table(pickup_ts=pa.timestamp("ns"), dropoff_ts=pa.timestamp("us", "UTC"))),
+            parquet_bytes(table(**other_clocks)),
         ],
         "late + 100% [odd]": [repeated, repeated, parquet_bytes(table()[:0]), sound(), sound()],
         "broken": [
@@ -165,7 +170,7 @@ def _landing(rng: random.Random) -> tuple[list[tuple], list[tuple]]:
         "silent": [None] * 5,
     }
     files = [
-        (f"{feed}_2023-{month:02}.parquet", at(f"2023-{month + 1 + ('late' in feed):02}-01"), content)
+        (f"{feed}_2023-{month:02}.parquet", arrival(feed, month), content)
         for feed, contents in deliveries.items()
         for month, content in enumerate(contents, 1)
         if content is not None

@@ -1,4 +1,4 @@
-"""The landing place worked out one file at a time in plain Python, to compare Spark's answers with."""
+"""The landing place worked out one file at a time in plain Python, to compare Spark with."""
 
 from __future__ import annotations
 
@@ -19,6 +19,7 @@ class LandedFile:
     content: bytes
     verdict: str = "OK"
     schema: pa.Schema | None = None
+    stored_rows: int | None = None
     rows: list[tuple] = field(default_factory=list)
 
     @property
@@ -65,6 +66,7 @@ def _read(file: LandedFile) -> LandedFile:
         file.verdict = "NO_FOOTER" if file.content else "NO_BYTES"
         parquet = pq.ParquetFile(pa.BufferReader(file.content))
         file.verdict, file.schema = "MISSING_COLUMN", parquet.schema_arrow
+        file.stored_rows = parquet.metadata.num_rows
         spelling = {name.lower(): name for name in file.schema.names}
         names = [spelling[name] for name in TRIP_COLUMNS]
         file.verdict = "BAD_DATA"

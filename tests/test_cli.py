@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import NAN, file_table, parquet_bytes, trip
+from tests.builders import NAN, arrow_table, file_table, parquet_bytes, trip
 from tests.support import rows_of
-from tripsieve.cli import EXIT_INCOMPLETE, main
+from tripsieve.cli import main
+from tripsieve.commands import EXIT_INCOMPLETE, EXIT_NEW_ALERTS, EXIT_UNBALANCED
 from tripsieve.plans.audit import published_tables
+from tripsieve.sources.warehouse import Warehouse
 
 PERIOD = ["--start", "2024-11-01", "--end", "2025-01-01", "--hourly-month", "2024-12"]
 
@@ -38,6 +41,54 @@ def test_the_stages_run_one_by_one(spark, warehouse, landing):
     assert warehouse.read("gold_monthly_amount").count() == 2
 
 
+def test_bronze_may_lie_in_another_namespace(spark, warehouse, landing):
+    assert main(["ingest", "--namespace", warehouse.namespace, *landing, *PERIOD], spark) == 0
+    other = Warehouse.fresh(spark)
+    bronze = ["--bronze", warehouse.qualified("bronze")]
+    assert main(["silver", "--namespace", other.namespace, *bronze, *PERIOD], spark) == 0
+    assert other.read("silver").count() == 4
+
+
+def test_corrections_and_the_check_that_the_layers_add_up(spark, warehouse, landing, tmp_path):
+    def run(*command):
+        return main([*command, "--namespace", warehouse.namespace, *PERIOD], spark)
+
+    assert run("refresh", *landing, "--finite") == run("replay") == run("check") == 0
+    assert warehouse.read("rejected").isEmpty()
+
+    newer = trip("2024-12-09", amount=7.0, file="cabs_2024-12.parquet", loaded="2100-01-01")
+    pq.write_table(arrow_table([newer]), tmp_path / "newer")
+    republished = ["--republished", str(tmp_path / "newer")]
+    assert run("backfill", "--month", "2024-12", *republished) == 0
+    assert run("check") == EXIT_UNBALANCED
+    assert run("republish", *republished) == run("check") == 0
+    assert ("2024-12", 1, 7.0) in rows_of(warehouse.read("gold_monthly_amount"))
+
+
+def test_an_alert_fails_only_the_run_that_raises_it(spark, warehouse, landing, capsys):
+    common = ["--namespace", warehouse.namespace, *PERIOD]
+    main(["ingest", *landing, *common], spark)
+    assert main(["alerts", "--run-id", "monday", *common], spark) == EXIT_NEW_ALERTS
+    assert "subject=2024-11-05" in capsys.readouterr().out
+    assert main(["alerts", *common], spark) == 0
+    raised = warehouse.read("alerts").select("kind", "raised_by")
+    assert rows_of(raised) == [("volume_drop", "monday")] * 2
+
+
+def test_a_stream_picks_up_the_files_that_landed_since_it_last_ran(
+    spark, warehouse, landing, tmp_path
+):
+    late_feed = "late + 100% cabs"
+    arguments = ["stream", "--namespace", warehouse.namespace, *landing, *PERIOD]
+    arguments += ["--feed", f"{late_feed}=https://files.example/", "--finite"]
+    assert main(arguments, spark) == 0
+    december = (tmp_path / "cabs_2024-12.parquet").read_bytes()
+    (tmp_path / f"{late_feed}_2024-12.parquet").write_bytes(december)
+    assert main(arguments, spark) == 0
+    assert rows_of(warehouse.read("gold_hourly_passengers")) == [(17, 2, 2.0)]
+    assert main(["check", "--namespace", warehouse.namespace, *PERIOD], spark) == 0
+
+
 def test_an_incomplete_feed_shows_in_the_exit_status(spark, warehouse, odd_data, capsys):
     arguments = ["refresh", "--namespace", warehouse.namespace, "--require-all"]
     arguments += ["--landing-table", f"{odd_data}/landed_files.parquet"]

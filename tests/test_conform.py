@@ -26,7 +26,12 @@ PARSED = {
 REFUSED = {
     "bigint": ["1.0", "1e3", "9223372036854775808", "４２", "7\n", "\t7", ""],
     "double": ["NaN", "Infinity", "1d", "0x1p3", "1,5", "$4", ".", "1" * 50_000 + "x"],
-    "timestamp_ntz": ["2023-02-30 00:00:00", "0000-01-01 00:00:00", "2023-01-01 10:00:00+01", "2023"],
+    "timestamp_ntz": [
+        "2023-02-30 00:00:00",
+        "0000-01-01 00:00:00",
+        "2023-01-01 10:00:00+01",
+        "2023",
+    ],
 }
 
 
@@ -77,7 +82,8 @@ def test_a_strict_contract_fails_on_bad_text_but_not_on_blanks(spark):
 
 def test_declared_schemas_refuse_nulls(spark):
     schema = "id bigint NOT NULL, note string"
-    assert rows_of(project_contract(spark.sql("SELECT NULL AS note, 1 AS id"), schema)) == [(1, None)]
+    without_note = spark.sql("SELECT NULL AS note, 1 AS id")
+    assert rows_of(project_contract(without_note, schema)) == [(1, None)]
     with pytest.raises(Exception, match="id must not be null"):
         project_contract(spark.sql("SELECT 'a' AS note, NULL AS id"), schema).collect()
     with pytest.raises(ValueError, match="id must not be null"):

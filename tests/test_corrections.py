@@ -11,8 +11,9 @@ from tests.builders import NAN, frame, trip
 from tests.support import assert_same_rows, rows_of
 from tripsieve import Run
 from tripsieve.plans import corrections
-from tripsieve.plans.audit import routed_rows
-from tripsieve.plans.dataset import BRONZE, REJECTED, SILVER
+from tripsieve.plans.audit import reconcile_layers, routed_rows
+from tripsieve.plans.dataset import BRONZE, METRICS, REJECTED, SILVER
+from tripsieve.plans.refresh import refresh_from_bronze
 from tripsieve.plans.silver import publish_silver, silver_rows, split_bronze
 from tripsieve.sources.warehouse import Warehouse
 from tripsieve.trips import TRIPS
@@ -72,6 +73,26 @@ def test_a_failed_merge_leaves_bronze_as_it_was(spark, loaded):
     assert_same_rows(loaded.read(BRONZE).drop(*TRIPS.partition_by), STORED)
 
 
+@pytest.mark.parametrize("stopped_table", [REJECTED, TRIPS.monthly.table])
+def test_a_stopped_correction_is_finished_by_repeating_it(
+    spark, loaded, monkeypatch, stopped_table
+):
+    refresh_from_bronze(loaded, TRIPS, Run.start("first"))
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        stop_at(patch, stopped_table)
+        corrections.apply_republished(loaded, TRIPS, frame(spark, REPUBLISHED), Run.start())
+    corrections.apply_republished(loaded, TRIPS, frame(spark, REPUBLISHED), Run.start("second"))
+
+    assert_same_rows((row[:9] for row in rows_of(routed_rows(loaded))), MERGED)
+    assert_same_rows(
+        routed_rows(loaded).select("pickup_month", "quality_run_id"),
+        [(1, "first"), (2, "second"), (4, "second"), (5, "first")],
+    )
+    assert reconcile_layers(loaded, TRIPS).where("NOT balanced").isEmpty()
+    violated = loaded.read(METRICS).where("invalid_records > 0")
+    assert [row[3:] for row in rows_of(violated)] == [("passenger_count_null", 1, 4, 0.25)]
+
+
 def test_a_backfill_can_empty_its_month_and_leaves_the_others(spark, loaded):
     publish_silver(loaded, TRIPS, Run.start())
     for _ in range(2):

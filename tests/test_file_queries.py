@@ -12,7 +12,7 @@ import pytest
 from tests import plain_landing
 from tests.builders import is_approved
 from tests.support import assert_same_rows, read_rows, rows_of
-from tripsieve.queries import files, ingestion, refreshes
+from tripsieve.queries import files, ingestion, live, refreshes
 
 CONFORMS = {
     "vendor_id": pa.types.is_int64,
@@ -28,9 +28,9 @@ def described(file: plain_landing.ExpectedFile) -> tuple:
     return file.month, file.name, file.url, file.status(), *fingerprint, file.status() == "ERROR"
 
 
-def stored_layers(folder: str) -> tuple[dict[str, int], dict[tuple[str, str], list[float]]]:
+def stored_layers(loaded: list) -> tuple[dict[str, int], dict[tuple[str, str], list[float]]]:
     """The sizes of the row-level tables, and the values in each Gold bucket."""
-    bronze = [row for file in plain_landing.loaded(folder) for row in file.landed.rows]
+    bronze = [row for file in loaded for row in file.landed.rows]
     silver = list(filter(is_approved, bronze))
     buckets = defaultdict(list)
     for _, pickup, _, passengers, amount in silver:
@@ -42,8 +42,13 @@ def stored_layers(folder: str) -> tuple[dict[str, int], dict[tuple[str, str], li
 
 
 def test_file_status(spark, any_data):
-    found = [(*row[:-1], bool(row[-1])) for row in rows_of(files.file_status(spark, any_data))]
-    assert_same_rows(found, [(it.feed, *described(it)) for it in plain_landing.expected(any_data)])
+    statuses, expected = files.file_status(spark, any_data), plain_landing.expected(any_data)
+    found = [(*row[:-1], bool(row[-1])) for row in rows_of(statuses.drop("stored_rows"))]
+    assert_same_rows(found, [(it.feed, *described(it)) for it in expected])
+    assert_same_rows(
+        statuses.select("file_name", "stored_rows"),
+        [(it.name, it.landed and it.landed.stored_rows) for it in expected],
+    )
 
 
 def test_file_inventory_keeps_its_history_and_adds_every_expected_file(spark, any_data):
@@ -93,7 +98,8 @@ def test_file_read_audit(spark, any_data):
 
 
 def test_ingest_bronze(spark, any_data):
-    bronze, stamps = ingestion.ingest_bronze(spark, any_data), ["ingestion_run_id", "ingestion_timestamp"]
+    bronze = ingestion.ingest_bronze(spark, any_data)
+    stamps = ["ingestion_run_id", "ingestion_timestamp"]
     wanted = [
         (*row, file.name, file.url, row[1] and row[1].year, row[1] and row[1].month)
         for file in plain_landing.loaded(any_data)
@@ -113,18 +119,30 @@ def test_ingest_retry_late_files(spark, any_data):
     assert_same_rows(ingestion.ingest_retry_late_files(spark, any_data), wanted)
 
 
-def test_full_refresh(spark, any_data):
-    sizes, buckets = stored_layers(any_data)
-    sizes["file_inventory"] = len(plain_landing.expected(any_data))
-    found = {row[:2]: row[2:] for row in rows_of(refreshes.full_refresh(spark, any_data))}
+def assert_summarises(summary, sizes, buckets):
+    found = {row[:2]: row[2:] for row in rows_of(summary)}
     assert found == {(table, "all"): (size, None) for table, size in sizes.items()} | {
         bucket: (len(values), pytest.approx(fmean(values), abs=0.005001, nan_ok=True))
         for bucket, values in buckets.items()
     }
 
 
+def test_full_refresh(spark, any_data):
+    sizes, buckets = stored_layers(plain_landing.loaded(any_data))
+    sizes["file_inventory"] = len(plain_landing.expected(any_data))
+    assert_summarises(refreshes.full_refresh(spark, any_data), sizes, buckets)
+
+
+def test_stream_full_refresh(spark, any_data):
+    arrived = [file for file in plain_landing.expected(any_data) if file.landed]
+    sizes, buckets = stored_layers(arrived)
+    sizes["file_inventory"] = len(arrived)
+    sizes["dq_metrics_live"] = sizes.pop("dq_metrics") * (sizes["bronze"] > 0)
+    assert_summarises(live.stream_full_refresh(spark, any_data), sizes, buckets)
+
+
 def test_full_refresh_rerun(spark, any_data):
-    sizes, buckets = stored_layers(any_data)
+    sizes, buckets = stored_layers(plain_landing.loaded(any_data))
     entries = 2 * len(plain_landing.expected(any_data))
     wanted = [(table, size, "second" if size else "") for table, size in sizes.items()]
     wanted.append(("file_inventory", entries, "first|second" if entries else ""))

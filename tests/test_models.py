@@ -118,6 +118,21 @@ def test_may_rows_do_not_influence_any_estimate(spark, tmp_path_factory, query,
     assert_same_rows(estimates(rows + louder * 2), estimates(rows))
 
 
+def test_a_planted_outage_is_the_only_shortfall(spark, tmp_path):
+    lost_from, lost_until = at("2023-05-16 20:00"), at("2023-05-17 05:00")
+    rows = [row for row in random_trips(60_000) if not lost_from <= row.pickup_ts < lost_until]
+    rows += [trip("2023-05-16 23:30"), trip("2023-05-17 01:00", vendor=None), trip(None)]
+    folder = write_tables(tmp_path, {"trip_records": rows})
+    found = rows_of(predictions.hourly_volume_shortfalls(spark, folder))
+    assert found == [(lost_from, lost_until, 1, pytest.approx(9 * 60_000 / (151 * 24), 0.1))]
+
+
+def test_a_shortfall_counts_the_trips_of_its_own_hours(spark, any_data):
+    pickups = [row[1] for row in split(any_data, 0)[1]]
+    for start, end, actual, _ in rows_of(predictions.hourly_volume_shortfalls(spark, any_data)):
+        assert actual == sum(start <= pickup < end for pickup in pickups)
+
+
 def test_an_overcharge_is_flagged_and_the_errors_are_recorded(spark, warehouse):
     rows = [*random_trips(1500), trip(amount=500.0)]
     estimates = expected_amounts(frame(spark, rows), MAY)
@@ -126,7 +141,8 @@ def test_an_overcharge_is_flagged_and_the_errors_are_recorded(spark, warehouse):
     errors = record_evaluation(warehouse, estimates, Run.start())
     middle = median(row.total_amount for row in rows if row.pickup_ts < MAY)
     baseline = fmean(abs(row.total_amount - middle) for row in rows if row.pickup_ts >= MAY)
-    assert errors.mean_absolute_error < errors.baseline_absolute_error == pytest.approx(baseline, 0.01)
+    assert errors.mean_absolute_error < errors.baseline_absolute_error
+    assert errors.baseline_absolute_error == pytest.approx(baseline, 0.01)
     assert warehouse.read(MODEL_EVALUATIONS).select(*errors.asDict()).collect() == [errors]
 
 
@@ -141,7 +157,8 @@ def test_suggested_rules_are_usable_and_their_evidence_is_true(spark, any_data):
 
 
 def test_suggested_rules_catch_planted_faults_and_little_else(spark, tmp_path):
-    faults = [trip(amount=9000.0), trip(seconds=172_800), trip(passengers=24.0), trip(passengers=1.5)]
+    faults = [trip(amount=9000.0), trip(seconds=172_800)]
+    faults += [trip(passengers=24.0), trip(passengers=1.5)]
     stored = [
         (5, "trip_records", "too_dear", None, "total_amount > 900", True),
         (6, "trip_records", "free", None, "total_amount <= 0", False),

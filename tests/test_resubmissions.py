@@ -28,7 +28,8 @@ def groups_by_search(rows: list[tuple]) -> list[tuple]:
         while unseen:
             group = [unseen.pop()]
             for start, end in group:
-                near = {it for it in unseen if max(abs(it[0] - start), abs(it[1] - end)) <= CLOCK_TOLERANCE}
+                apart = {it: max(abs(it[0] - start), abs(it[1] - end)) for it in unseen}
+                near = {it for it in unseen if apart[it] <= CLOCK_TOLERANCE}
                 unseen -= near
                 group += near
             records = sum(map(counts.get, group))

@@ -69,7 +69,8 @@ def test_trimming_gives_the_same_limits_in_tasks_and_by_aggregation(spark, task_
         6: [NAN],
     }
     rows = [trip(vendor=vendor, amount=it) for vendor, values in amounts.items() for it in values]
-    limits = outlier_limits(frame(spark, rows), "vendor_id", "total_amount", task_values=task_values)
+    trips = frame(spark, rows)
+    limits = outlier_limits(trips, "vendor_id", "total_amount", task_values=task_values)
     assert_same_rows(limits, limits_in_fractions(rows))
 
 

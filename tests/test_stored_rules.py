@@ -23,7 +23,8 @@ def enabled_rules(folder: str) -> list[tuple[int, str, str, str | None]]:
     for rule_id, target, name, _, sql, enabled in sorted(read_rows(folder, "quality_rules")):
         condition = f"({sql}\n)"
         try:
-            usable = duck.sql(f"SELECT {condition} FROM {target} WHERE {condition}").types == ["BOOLEAN"]
+            tested = duck.sql(f"SELECT {condition} FROM {target} WHERE {condition}")
+            usable = tested.types == ["BOOLEAN"]
         except duckdb.Error:
             usable = False
         if enabled:
@@ -55,7 +56,9 @@ def test_rules_from_table(spark, any_data):
 def test_rule_change_impact(spark, any_data):
     duck, passes = duck_over(any_data), f"({stored_reason_sql(any_data)} = '')"
     statuses = {"APPROVED": True, "REJECTED": False}
-    count = "SELECT count(*), count(DISTINCT source_file) FROM trip_records WHERE {} = {} AND {} = {}"
+    count = (
+        "SELECT count(*), count(DISTINCT source_file) FROM trip_records WHERE {} = {} AND {} = {}"
+    )
     wanted = [
         (old, new, *duck.sql(count.format(APPROVED_SQL, was, passes, will_be)).fetchall()[0])
         for old, was in statuses.items()
@@ -69,7 +72,8 @@ def test_expectation_suite(spark, any_data):
     for rule_id, target, name, condition in enabled_rules(any_data):
         figures = ("ERROR", None, None, None)
         if condition:
-            bad, total = duck.sql(f"SELECT count(*) FILTER {condition}, count(*) FROM {target}").fetchall()[0]
+            counted = duck.sql(f"SELECT count(*) FILTER {condition}, count(*) FROM {target}")
+            bad, total = counted.fetchall()[0]
             figures = ("FAILED" if bad else "PASSED", bad, total, bad / max(total, 1))
         wanted.append((rule_id, target, name, *figures))
     assert_same_rows(rulebook.expectation_suite(spark, any_data), wanted)
@@ -113,8 +117,9 @@ def test_nan_exceeds_a_limit_even_where_file_statistics_say_otherwise(spark, tmp
 
 
 def test_routing_stores_the_skipped_rules_and_a_metric_for_each_used_one(spark, odd_data):
-    warehouse, rules = warehouse_over_trips(spark, odd_data), read_input(spark, odd_data, "quality_rules")
-    report = expectations.build_silver_from_rule_table(warehouse, TRIPS, rules, "trip_records", Run.start())
+    warehouse, run = warehouse_over_trips(spark, odd_data), Run.start()
+    rules = read_input(spark, odd_data, "quality_rules")
+    report = expectations.build_silver_from_rule_table(warehouse, TRIPS, rules, "trip_records", run)
     skipped = warehouse.read(expectations.SKIPPED_RULES).where("problem != ''")
     assert sorted(row.rule_id for row in skipped.collect()) == [60, 70, 80, 90]
     measured = sorted(row.quality_rule for row in warehouse.read(METRICS).collect())

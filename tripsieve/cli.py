@@ -1,137 +1,32 @@
-"""The command line: one subcommand per stage of the trip refresh, and any query by name."""
+"""The command line: a subcommand for each job on the trip tables, and any query by name."""
 
 from __future__ import annotations
 
 import argparse
-import importlib
-import inspect
 import logging
-import pkgutil
-from collections.abc import Callable, Sequence
-from dataclasses import replace
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
-
-from tripsieve import queries
-from tripsieve.operators.analytics import sort_by_bucket
-from tripsieve.operators.metrics import worst_rules
-from tripsieve.plans.audit import published_tables, table_sizes
-from tripsieve.plans.bronze import IncompleteIngestion, IngestionReport, build_bronze
-from tripsieve.plans.dataset import BRONZE, METRICS, Dataset
-from tripsieve.plans.gold import build_gold
-from tripsieve.plans.refresh import refresh_from_bronze, resume_refresh
-from tripsieve.plans.silver import build_silver
-from tripsieve.runtime import start_session
-from tripsieve.sources.inputs import scan_parquet, typed_rows
-from tripsieve.sources.landing import FolderLanding, TableLanding
-from tripsieve.sources.manifest import source_manifest
-from tripsieve.sources.warehouse import Warehouse
-from tripsieve.spec import Period, Run
-from tripsieve.trips import EXPECTED_PERIOD, FINITE_RULES, REPORTED_MONTH, trip_dataset
-
-log = logging.getLogger(__name__)
-
-EXIT_INCOMPLETE = 3
-
+from pyspark.sql import SparkSession
 
-def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Find the functions of ``(spark, data_dir)`` that the ``queries`` package offers."""
-    found = {}
-    for _, module_name, _ in pkgutil.iter_modules(queries.__path__):
-        module = importlib.import_module(f"{queries.__name__}.{module_name}")
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            own = function.__module__ == module.__name__ and not name.startswith("_")
-            if own and module_name != "common":
-                found[name] = function
-    return dict(sorted(found.items()))
+from tripsieve import commands
+from tripsieve.queries import available_queries
+from tripsieve.runtime import start_session
+from tripsieve.spec import Period
+from tripsieve.trips import EXPECTED_PERIOD, REPORTED_MONTH, TRIPS
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command. The exit status is ``EXIT_INCOMPLETE`` if a feed failed the gate."""
+    """Run one command, in the given session or a new one, and return its exit status."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     if options.command == "queries":
         for name, query in available_queries().items():
-            print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+            print(f"{name}: {query.__doc__.splitlines()[0]}")
         return 0
-
     spark = spark or start_session(f"tripsieve {options.command}", dict(options.conf))
-    if options.command == "query":
-        result = available_queries()[options.name](spark, options.data_dir)
-        if options.output:
-            result.write.parquet(options.output)
-        else:
-            result.show(options.rows, truncate=False)
-        return 0
-
-    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
-        log.warning("the session has no metastore: table names will not outlive this command")
-    warehouse = Warehouse.open(spark, options.namespace, options.location)
-    try:
-        report = _run_stages(warehouse, _dataset(options), options)
-    except IncompleteIngestion as stopped:
-        report = stopped.report
-    _show(warehouse, _dataset(options))
-    if report and report.failed_feeds:
-        report.gate.where("NOT passed").orderBy("feed").show(truncate=False)
-        return EXIT_INCOMPLETE
-    return 0
-
-
-def _run_stages(
-    warehouse: Warehouse, dataset: Dataset, options: argparse.Namespace
-) -> IngestionReport | None:
-    run = Run.start(options.run_id)
-    report = _ingest(warehouse, dataset, options, run) if "require_all" in options else None
-    match options.command:
-        case "refresh":
-            refresh_from_bronze(warehouse, dataset, run)
-        case "silver":
-            build_silver(warehouse, dataset, run, options.bronze, history=options.history)
-        case "gold":
-            build_gold(warehouse, dataset, run)
-        case "resume":
-            log.info("finished: %s", resume_refresh(warehouse, dataset, options.run_id))
-    return report
-
-
-def _ingest(
-    warehouse: Warehouse, dataset: Dataset, options: argparse.Namespace, run: Run
-) -> IngestionReport:
-    spark = warehouse.spark
-    if options.feed_table:
-        feeds = scan_parquet(spark, [options.feed_table])
-    else:
-        feeds = typed_rows(spark, dict(options.feed).items(), "feed string, base_url string")
-    if options.landing_table:
-        landing = TableLanding(scan_parquet(spark, [options.landing_table]))
-    else:
-        landing = FolderLanding.at(spark, options.landing)
-    manifest = source_manifest(feeds, Period(options.start, options.end))
-    return build_bronze(warehouse, dataset, landing, manifest, run, require_all=options.require_all)
-
-
-def _dataset(options: argparse.Namespace) -> Dataset:
-    dataset = trip_dataset(Period(options.start, options.end), options.hourly_month)
-    return replace(
-        dataset,
-        contract=dataset.contract.sourced_from(dict(options.column)),
-        rules=dataset.rules + (FINITE_RULES if options.finite else ()),
-    )
-
-
-def _show(warehouse: Warehouse, dataset: Dataset) -> None:
-    tables = published_tables(warehouse)
-    if tables:
-        table_sizes(warehouse, tables).show(len(tables), truncate=False)
-    if METRICS in tables:
-        worst_rules(warehouse.read(METRICS)).show(100, truncate=False)
-    for table in dataset.gold_tables:
-        if table in tables:
-            gold = warehouse.read(table)
-            sort_by_bucket(gold, gold.columns[0]).show(100)
+    return options.action(commands.Invocation(spark, options)) or 0
 
 
 def _pair(text: str) -> tuple[str, str]:
@@ -146,47 +41,84 @@ def _month(text: str) -> Period:
     return Period.month(first.year, first.month)
 
 
-def _parser() -> argparse.ArgumentParser:
-    pairs = {"type": _pair, "action": "append", "default": []}
-    moment = {"type": datetime.fromisoformat, "metavar": "DATE"}
+_PAIRS = {"type": _pair, "action": "append", "default": []}
+_MOMENT = {"type": datetime.fromisoformat, "metavar": "DATE"}
+_MONTH = {"type": _month, "metavar": "YYYY-MM"}
 
-    session = argparse.ArgumentParser(add_help=False)
-    session.add_argument("--conf", metavar="KEY=VALUE", help="a Spark setting", **pairs)
 
-    tables = argparse.ArgumentParser(add_help=False, parents=[session])
-    option = tables.add_argument
+def _table_options(parser: argparse.ArgumentParser) -> None:
+    option, rules = parser.add_argument, [rule.name for rule in TRIPS.rules]
     option("--namespace", required=True, help="where the tables are; created if absent")
     option("--location", help="the folder of a new namespace")
     option("--run-id", help="the run's id; random by default")
-    option("--start", default=EXPECTED_PERIOD.start, help="start of the period", **moment)
-    option("--end", default=EXPECTED_PERIOD.end, help="its end, which is not included", **moment)
-    option("--hourly-month", type=_month, default=REPORTED_MONTH, metavar="YYYY-MM")
-    option("--column", metavar="NAME=STORED", help="what the files call a column", **pairs)
+    option("--start", default=EXPECTED_PERIOD.start, help="start of the period", **_MOMENT)
+    option("--end", default=EXPECTED_PERIOD.end, help="its end, which is not included", **_MOMENT)
+    option("--hourly-month", default=REPORTED_MONTH, help="the month of hourly Gold", **_MONTH)
     option("--finite", action="store_true", help="also reject NaN and infinite numbers")
+    option("--waive", action="append", default=[], choices=rules, metavar="RULE", help="skip it")
+
 
-    landing = argparse.ArgumentParser(add_help=False, parents=[tables])
-    landing.add_argument("--require-all", action="store_true", help="stop if a feed is incomplete")
-    place = landing.add_mutually_exclusive_group(required=True)
+def _landing_options(parser: argparse.ArgumentParser) -> None:
+    option = parser.add_argument
+    option("--column", metavar="NAME=STORED", help="what the files call a column", **_PAIRS)
+    place = parser.add_mutually_exclusive_group(required=True)
     place.add_argument("--landing", help="the folder in which files land")
     place.add_argument("--landing-table", help="Parquet with file_name, landed_at and content")
-    feeds = landing.add_mutually_exclusive_group(required=True)
-    feeds.add_argument("--feed", metavar="NAME=BASE_URL", help="a feed to expect", **pairs)
+    feeds = parser.add_mutually_exclusive_group(required=True)
+    feeds.add_argument("--feed", metavar="NAME=BASE_URL", help="a feed to expect", **_PAIRS)
     feeds.add_argument("--feed-table", help="Parquet with feed and base_url")
 
+
+def _gate_options(parser: argparse.ArgumentParser) -> None:
+    option = parser.add_argument
+    option("--require-all", action="store_true", help="load nothing if any feed is incomplete")
+    option("--changed-only", action="store_true", help="skip the files that Bronze already holds")
+
+
+def _republished_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--republished", required=True, help="Parquet with the new versions' rows")
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tripsieve", description=__doc__)
-    command = parser.add_subparsers(dest="command", required=True).add_parser
-    command("refresh", parents=[landing], help="ingest, validate and publish")
-    command("ingest", parents=[landing], help="take the inventory and load Bronze")
-    silver = command("silver", parents=[tables], help="publish Silver, Rejected and the metrics")
-    silver.add_argument("--bronze", default=BRONZE, help="the table to validate")
-    silver.add_argument("--history", action="store_true", help="also keep this run's metrics")
-    command("gold", parents=[tables], help="publish the Gold tables")
-    command("resume", parents=[tables], help="finish a stopped run; by default the latest")
-    command("show", parents=[tables], help="show table sizes, rule metrics and Gold")
-    command("queries", help="list the ready-made queries")
-    query = command("query", parents=[session], help="run a ready-made query")
-    query.add_argument("name", choices=available_queries(), metavar="name")
-    query.add_argument("data_dir", help="the folder of input tables")
-    query.add_argument("--rows", type=int, default=50, help="how many rows to show")
-    query.add_argument("--output", help="a new folder to write the whole result to instead")
+    subcommands = parser.add_subparsers(dest="command", required=True)
+
+    def command(action, *option_sets):
+        added = subcommands.add_parser(action.__name__, help=action.__doc__)
+        added.set_defaults(action=action, column=[])
+        added.add_argument("--conf", metavar="KEY=VALUE", help="a Spark setting", **_PAIRS)
+        for add_options in option_sets:
+            add_options(added)
+        return added.add_argument
+
+    command(commands.refresh, _table_options, _landing_options, _gate_options)
+    command(commands.ingest, _table_options, _landing_options, _gate_options)
+
+    option = command(commands.silver, _table_options)
+    option("--bronze", default="bronze", help="the table to validate; NAMESPACE.TABLE if elsewhere")
+    option("--history", action="store_true", help="also keep this run's metrics")
+
+    command(commands.gold, _table_options)
+    command(commands.resume, _table_options)
+    command(commands.republish, _table_options, _republished_options)
+
+    option = command(commands.backfill, _table_options, _republished_options)
+    option("--month", required=True, help="the month to rebuild", **_MONTH)
+
+    command(commands.replay, _table_options)
+
+    option = command(commands.stream, _table_options, _landing_options)
+    option("--interval", help="such as '5 minutes'; by default, catch up and end")
+
+    command(commands.check, _table_options)
+    command(commands.alerts, _table_options)
+    command(commands.show, _table_options)
+
+    option = command(commands.query)
+    option("name", choices=available_queries(), metavar="name")
+    option("data_dir", help="the folder of input tables")
+    option("--rows", type=int, default=50, help="how many rows to show")
+    option("--output", help="a new folder to write the whole result to instead")
+
+    subcommands.add_parser("queries", help="List the ready-made queries.")
     return parser

@@ -55,7 +55,8 @@ class Tally(NamedTuple):
 
     def surprise(self, expected: float) -> float:
         """The binomial log-likelihood ratio against a rate; zero unless this is well above it."""
-        if not 0 < expected < self.rate or self.rate < min(_LEAST_LIFT * expected, 0.5 + expected / 2):
+        well_above = min(_LEAST_LIFT * expected, (1 + expected) / 2)
+        if not 0 < expected < self.rate or self.rate < well_above:
             return 0.0
         approved = self.total - self.rejected
         return self.rejected * math.log(self.rate / expected) + (

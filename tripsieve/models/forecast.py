@@ -1,10 +1,10 @@
-"""A forecast of hourly trip volume: a weekly pattern on a damped trend."""
+"""A forecast of hourly trips, as a weekly pattern on a damped trend, and shortfalls against it."""
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripsieve.functions.clock import hour_start, is_weekend, moment_sql
@@ -56,7 +56,9 @@ def forecast_hourly_volume(
         F.expr("avg(seen) OVER (PARTITION BY weekend)"),
     )
     slot = "OVER (PARTITION BY weekday, hour)"
-    own_share = f"(sum(seen) {slot} + {prior_trips}) / (count(seen) {slot} * smooth + {prior_trips})"
+    slot_trips, smooth_trips = f"sum(seen) {slot}", f"count(seen) {slot} * smooth"
+    own_share = f"({slot_trips} + {prior_trips}) / ({smooth_trips} + {prior_trips})"
+    relative = "try_divide(sum(seen) OVER (PARTITION BY day), sum(usual) OVER (PARTITION BY day))"
     level = (
         "regr_intercept(relative, day) OVER ()"
         f" + regr_slope(relative, day) OVER () * day * {trend_damping}D"
@@ -64,10 +66,7 @@ def forecast_hourly_volume(
     forecast = checkpoint(
         hours.withColumn("smooth", shape * F.expr("avg(seen) OVER (PARTITION BY weekday)"))
         .withColumn("usual", F.expr(f"smooth * {own_share}"))
-        .withColumn(
-            "relative",
-            F.expr("try_divide(sum(seen) OVER (PARTITION BY day), sum(usual) OVER (PARTITION BY day))"),
-        )
+        .withColumn("relative", F.expr(relative))
         .selectExpr(
             "hour_start",
             "actual_trips",
@@ -78,3 +77,38 @@ def forecast_hourly_volume(
     )
     errors = holdout_errors(forecast, "actual_trips", "forecast_trips", F.col("mean_trips"))
     return Estimates("hourly volume", forecast.drop("mean_trips"), errors)
+
+
+def volume_shortfalls(
+    forecast: DataFrame, *, span_hours: int = 6, share: float = 0.5, least_surprise: float = 12
+) -> DataFrame:
+    """Find the stretches of hours with under ``share`` of their forecast trips.
+
+    One quiet hour proves little, so spans of ``span_hours`` are judged, by their Poisson
+    log-likelihood ratio. Spans that overlap make one shortfall, which runs from the first of
+    their hours that is short in itself to the end of the last.
+    """
+    # The windows hold a row per hour of the horizon, whatever the size of the data.
+    in_order = Window.orderBy("hour_start")
+    span = in_order.rowsBetween(1 - span_hours, 0)
+    actual, expected = F.sum("actual_trips").over(span), F.sum("forecast_trips").over(span)
+    surprise = expected - actual + F.zeroifnull(actual * F.ln(F.try_divide(actual, expected)))
+    ends_short_span = (actual < share * expected) & (surprise >= least_surprise)
+    in_short_span = F.max("ends_short_span").over(in_order.rowsBetween(0, span_hours - 1))
+    is_short = F.col("actual_trips") < share * F.col("forecast_trips")
+    short_hour, stretch = F.when(is_short, F.col("hour_start")), Window.partitionBy("stretch")
+    return (
+        forecast.withColumn("ends_short_span", ends_short_span)
+        .withColumn("in_short_span", in_short_span)
+        .withColumn("stretch", F.count_if(~F.col("in_short_span")).over(in_order))
+        .where("in_short_span")
+        .withColumn("first_hour", F.min(short_hour).over(stretch))
+        .withColumn("last_hour", F.max(short_hour).over(stretch))
+        .where("hour_start BETWEEN first_hour AND last_hour")
+        .groupBy(F.col("first_hour").alias("short_from"))
+        .agg(
+            F.expr("max(last_hour) + INTERVAL 1 HOUR AS short_until"),
+            F.sum("actual_trips").alias("actual_trips"),
+            F.sum("forecast_trips").alias("forecast_trips"),
+        )
+    )

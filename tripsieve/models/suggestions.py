@@ -68,7 +68,8 @@ def suggest_rules(
     ``newly_invalid_records`` are the trips that no enabled stored rule catches yet, and
     ``worst_month_percentage`` shows whether a rule holds in every month.
     """
-    candidates = [*_limit_candidates(silver, TRIP_MEASURES, most_flagged / 2), *_property_candidates()]
+    limits = _limit_candidates(silver, TRIP_MEASURES, tail=most_flagged / 2)
+    candidates = [*limits, *_property_candidates()]
     proposals = typed_rows(
         silver.sparkSession,
         (

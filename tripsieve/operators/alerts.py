@@ -41,27 +41,25 @@ def sliding_rejection_rates(
     )
 
 
-def volume_drop(trips: DataFrame, period: Period, least: Fraction = Fraction(1, 2)) -> DataFrame:
-    """Count each day's trips, with an ``alert`` below the ``least`` share of the day before."""
-    daily = (
-        filter_period(trips, "pickup_ts", period)
-        .groupBy(day_of("pickup_ts").alias("pickup_date"))
-        .agg(F.count("*").alias("total_trips"))
-    )
-    days = calendar(trips.sparkSession, period, timedelta(days=1), "start").select(
-        day_of("start").alias("pickup_date"), F.lit(0).alias("total_trips")
+def volume_drop(
+    rows: DataFrame, time: str, period: Period, least: Fraction = Fraction(1, 2)
+) -> DataFrame:
+    """Count each day's ``records``, with an ``alert`` below a share of the day before's."""
+    daily = filter_period(rows, time, period).groupBy(day_of(time).alias("day")).count()
+    empty_days = calendar(rows.sparkSession, period, timedelta(days=1), "start").select(
+        day_of("start").alias("day"), F.lit(0).alias("count")
     )
     # The window holds a row per day of the period, whatever the size of the data.
-    previous = F.lag("total_trips").over(Window.orderBy("pickup_date"))
-    fell = f"total_trips * {least.denominator} < previous_trips * {least.numerator}"
+    previous = F.lag("records").over(Window.orderBy("day"))
+    fell = f"records * {least.denominator} < previous_records * {least.numerator}"
     return (
-        daily.unionByName(days)
-        .groupBy("pickup_date")
-        .agg(F.sum("total_trips").alias("total_trips"))
-        .withColumn("previous_trips", previous)
+        daily.unionByName(empty_days)
+        .groupBy("day")
+        .agg(F.sum("count").alias("records"))
+        .withColumn("previous_records", previous)
         .selectExpr(
             "*",
-            "try_divide(total_trips, previous_trips) AS volume_ratio",
+            "try_divide(records, previous_records) AS volume_ratio",
             f"coalesce({fell}, false) AS alert",
         )
     )

@@ -116,7 +116,7 @@ def hourly_average_sql(spark: SparkSession, silver: str, period: Period) -> Data
 
 
 def bucket_extremes(buckets: DataFrame, by: str, measure: str) -> DataFrame:
-    """Keep each group's buckets with the ``HIGHEST`` and ``LOWEST`` finite measure, ties and all."""
+    """Keep each group's buckets with the ``HIGHEST`` and ``LOWEST`` finite measure, ties too."""
     value, group = quoted(measure), f"OVER (PARTITION BY {quoted(by)})"
     extremes = (
         f"array(if({value} = max({value}) {group}, 'HIGHEST', NULL),"
@@ -177,9 +177,10 @@ def cube_of_means(
     The dimensions are month, hour of day and ``by``; null means all. The cube is taken over
     the sums of the finest groups, so the input is not multiplied by eight.
     """
+    sums = (F.sum(column).alias(name) for name, column in means.items())
     finest = rows.groupBy(
         month_start(time).alias("reference_month"), F.hour(time).alias(hour_as), by
-    ).agg(F.count("*").alias("_rows"), *(F.sum(column).alias(name) for name, column in means.items()))
+    ).agg(F.count("*").alias("_rows"), *sums)
     return (
         finest.withColumn("reference_month", month_label("reference_month"))
         .cube("reference_month", hour_as, by)

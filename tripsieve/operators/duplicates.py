@@ -7,11 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripsieve.functions.clock import month_label, month_start
 from tripsieve.functions.numbers import is_finite_sql
-from tripsieve.operators.joins import prefilter
+from tripsieve.operators.joins import lookup_join, prefilter
 from tripsieve.operators.validation import breaks_any_sql
+from tripsieve.runtime import checkpoint
 from tripsieve.spec import Rule
 
+_RIDE = ["vendor_id", "pickup_ts", "dropoff_ts"]
+
 
 def repeated_rows(rows: DataFrame, columns: Sequence[str], file: str) -> DataFrame:
     """List the values held more than once, with their ``copies``, ``files`` and ``first_file``.
@@ -34,22 +38,66 @@ def repeated_rows(rows: DataFrame, columns: Sequence[str], file: str) -> DataFra
     )
 
 
+def redelivered_rows(rows: DataFrame, columns: Sequence[str], file: str) -> DataFrame:
+    """Count each file's ``shared_records`` with a ``first_file``, beside its ``total_records``.
+
+    A value belongs to the least-named file that holds it, and every other holder is compared
+    with that file alone. A value that is in thousands of files thus never yields all their pairs.
+    """
+    shared = repeated_rows(rows, columns, file).where("files > 1")
+    owners = shared.select(F.struct(*columns).alias("_value"), "first_file")
+    per_owner = checkpoint(
+        lookup_join(rows.withColumn("_value", F.struct(*columns)), owners, ["_value"], "left")
+        .groupBy(file, "first_file")
+        .agg(F.count("*").alias("shared_records"))
+    )
+    totals = per_owner.groupBy(file).agg(F.sum("shared_records").alias("total_records"))
+    return per_owner.where(F.col("first_file") != F.col(file)).join(totals, file)
+
+
 def match_refunds(trips: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Pair negative amounts with approved charges of the same vendor, times and size.
+    """Pair negative amounts with approved charges of the same vendor, times and size."""
+    digest = F.xxhash64(*_RIDE)
+    refunded = prefilter(trips, digest, trips.where("total_amount < 0").select(digest).distinct())
+    matches = _ledger(refunded, rules).where("refunds > 0")
+    return matches.withColumnRenamed("amount", "refund_amount")
+
+
+def net_monthly_average(trips: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Restate each month's approved trips and mean amount without refunds and repeats.
+
+    Refunds go first, so a ride that was charged twice and refunded once counts once. Any other
+    equal charges of one ride are repeats. Only finite amounts count, and nothing is rounded.
+    """
+    return (
+        _ledger(trips, rules)
+        .where("charges > 0")
+        .withColumn("stands", F.expr("charges > reversed_charges"))
+        .groupBy(month_start("pickup_ts").alias("reference_month"))
+        .agg(
+            F.expr("sum(charges) AS total_trips"),
+            F.expr("sum(reversed_charges) AS refunded_trips"),
+            F.expr("sum(charges - reversed_charges) - count_if(stands) AS repeated_trips"),
+            F.expr("count_if(stands) AS net_trips"),
+            F.expr("sum(charges * amount) / sum(charges) AS avg_total_amount"),
+            F.expr("avg(amount) FILTER (WHERE stands) AS avg_net_amount"),
+        )
+        .withColumn("reference_month", month_label("reference_month"))
+    )
+
+
+def _ledger(trips: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Count the refunds and approved charges of each ride and amount; one reverses one.
 
     Both sides are counted in one aggregation rather than joined, so repeats never multiply.
-    A refund reverses at most one charge.
     """
-    trip = ["vendor_id", "pickup_ts", "dropoff_ts"]
-    priced = trips.dropna(subset=trip).where(is_finite_sql("total_amount"))
-    digest = F.xxhash64(*trip)
     return (
-        prefilter(priced, digest, priced.where("total_amount < 0").select(digest).distinct())
-        .groupBy(*trip, F.abs("total_amount").alias("refund_amount"))
+        trips.dropna(subset=_RIDE)
+        .where(is_finite_sql("total_amount"))
+        .groupBy(*_RIDE, F.abs("total_amount").alias("amount"))
         .agg(
             F.expr("count_if(total_amount < 0) AS refunds"),
-            F.expr(f"count_if(total_amount > 0 AND NOT {breaks_any_sql(rules)}) AS charges"),
+            F.expr(f"count_if(total_amount >= 0 AND NOT {breaks_any_sql(rules)}) AS charges"),
         )
-        .where("refunds > 0")
         .withColumn("reversed_charges", F.least("refunds", "charges"))
     )

@@ -54,7 +54,8 @@ def rule_metrics(
     """
     return (
         violation_counts(rows, rules, by)
-        .select(*by, F.inline("violations"), F.expr(f"total_records + {clean_rows} AS total_records"))
+        .select(*by, F.inline("violations"), "total_records")
+        .withColumn("total_records", F.col("total_records") + clean_rows)
         .withColumn("invalid_percentage", ratio("invalid_records", "total_records"))
     )
 
@@ -105,10 +106,10 @@ def rejection_rates(
 
 def reason_overlap(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Count the rejected rows per combination of broken rules, with each one's share."""
-    broken = " + ".join(["0", *(f"int({rule.broken_sql})" for rule in rules)])
+    broken = sum((F.expr(rule.broken_sql).cast("int") for rule in rules), F.lit(0))
     combinations = (
         rows.where(breaks_any(rules))
-        .groupBy(reject_reason(rules).alias("dq_reject_reason"), F.expr(f"{broken} AS rules_broken"))
+        .groupBy(reject_reason(rules).alias("dq_reject_reason"), broken.alias("rules_broken"))
         .agg(F.count("*").alias("rejected_records"))
     )
     # The window holds a row per combination of rules, whatever the size of the data.

@@ -1,4 +1,4 @@
-"""Check rows against rules and route them. Nothing here shuffles, and all of it works on streams."""
+"""Check rows against rules and route them. Nothing here shuffles, and all works on streams."""
 
 from __future__ import annotations
 

@@ -12,8 +12,8 @@ from tripsieve.operators.conform import union_batches
 from tripsieve.operators.metrics import row_count
 from tripsieve.operators.validation import APPROVED
 from tripsieve.plans.dataset import BRONZE, INVENTORY, REJECTED, SILVER, Dataset
+from tripsieve.plans.gold import stack_gold, stored_gold
 from tripsieve.sources.warehouse import Warehouse
-from tripsieve.spec import Period
 
 # The columns that name the run a row was written by, latest stage first.
 _RUN_COLUMNS = ("quality_run_id", "ingestion_run_id")
@@ -32,6 +32,14 @@ def table_sizes(warehouse: Warehouse, tables: Sequence[str]) -> DataFrame:
     )
 
 
+def refresh_summary(warehouse: Warehouse, dataset: Dataset) -> DataFrame:
+    """Give each Gold bucket's rows and mean, and as bucket ``all`` every other table's size."""
+    layers = [name for name in published_tables(warehouse) if name not in dataset.gold_tables]
+    sizes = table_sizes(warehouse, layers).withColumn("bucket", F.lit("all"))
+    answers = stack_gold(stored_gold(warehouse, dataset), "row_count")
+    return union_batches([answers, sizes], fill_missing=True)
+
+
 def table_runs(warehouse: Warehouse, tables: Sequence[str]) -> DataFrame:
     """Give each table's ``row_count`` and the sorted, joined ``run_ids`` found in its rows."""
     tagged = []
@@ -76,7 +84,7 @@ def file_outcomes(warehouse: Warehouse, run_ids: Sequence[str]) -> DataFrame:
 
 def routed_rows(warehouse: Warehouse) -> DataFrame:
     """Stack Silver and Rejected, with the table in ``stored_in`` and an empty reason for Silver."""
-    layers = (warehouse.read(name).withColumn("stored_in", F.lit(name)) for name in (SILVER, REJECTED))
+    layers = (warehouse.read(it).withColumn("stored_in", F.lit(it)) for it in (SILVER, REJECTED))
     stacked = union_batches(layers, fill_missing=True)
     return stacked.fillna({"dq_reject_reason": "", "dq_status": APPROVED})
 
@@ -106,7 +114,7 @@ def reconcile_layers(warehouse: Warehouse, dataset: Dataset) -> DataFrame:
         )
     )
     hourly = dataset.hourly
-    if hourly and hourly.period == Period.month(hourly.period.start.year, hourly.period.start.month):
+    if hourly and hourly.period.is_month:
         figures.append(
             warehouse.read(hourly.table).agg(
                 F.lit(f"{hourly.period.start:%Y-%m}").alias("reference_month"),

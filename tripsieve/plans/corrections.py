@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,31 +19,54 @@ from tripsieve.operators.versions import (
     stack_versions,
 )
 from tripsieve.plans.dataset import BRONZE, REJECTED, SILVER, Dataset
-from tripsieve.plans.silver import quarantine_rows, silver_rows
-from tripsieve.runtime import checkpoint
+from tripsieve.plans.gold import build_gold
+from tripsieve.plans.silver import publish_metrics, quarantine_rows, silver_rows
+from tripsieve.runtime import checkpoint, run_together
 from tripsieve.sources.warehouse import Warehouse
 from tripsieve.spec import Period, Run
 
+# A year and a month; both are None for the rows without an event time.
+Partition = tuple[int | None, int | None]
+
 MONTHLY_PARTS = "gold_monthly_parts"
 _QUARANTINE_COLUMNS = ("dq_reject_reason", "dq_status", "quality_run_id", "quality_timestamp")
 
 
 def merge_republished(
     warehouse: Warehouse, dataset: Dataset, republished: DataFrame
-) -> list[tuple[int | None, int | None]]:
+) -> list[Partition]:
     """Leave only each file's newest version in Bronze, and return the partitions rewritten.
 
     A file's rows can lie in any month, so the partitions to rewrite are found from the data:
     those that lose a superseded version or gain a new one. The others are not touched.
     """
-    stacked = stack_versions(warehouse.read(BRONZE), dataset.with_partitions(republished))
-    footprint = checkpoint(stacked.select(*VERSION, INCOMING, *dataset.partition_by).distinct())
-    newest = newest_versions(footprint)
-    changes = mark_newest(footprint, newest).where("is_change")
-    touched = [tuple(month) for month in changes.select(*dataset.partition_by).distinct().collect()]
+    touched, merged = _merged_partitions(warehouse, dataset, republished)
     if touched:
-        rows = keep_versions(stacked.where(_in_partitions(dataset, touched)), newest)
-        warehouse.replace_partitions(BRONZE, rows, dataset.partition_by, touched)
+        warehouse.replace_partitions(BRONZE, merged, dataset.partition_by, touched)
+    return touched
+
+
+def apply_republished(
+    warehouse: Warehouse, dataset: Dataset, republished: DataFrame, run: Run
+) -> list[Partition]:
+    """Merge republished files and bring every table in line, validating only the changed months.
+
+    Bronze is written last: until it is, a restart finds the same months to correct.
+    """
+    touched, merged = _merged_partitions(warehouse, dataset, republished)
+    if not touched:
+        return touched
+    approved = silver_rows(merged, dataset, run)
+    still_rejected = warehouse.read(REJECTED).where(~_in_partitions(dataset, touched))
+    rejected = still_rejected.unionByName(quarantine_rows(merged, dataset, run))
+    run_together(
+        warehouse.spark,
+        partial(warehouse.replace_partitions, SILVER, approved, dataset.partition_by, touched),
+        partial(warehouse.replace, REJECTED, rejected, run=run),
+    )
+    publish_metrics(warehouse, dataset, run)
+    build_gold(warehouse, dataset, run)
+    warehouse.replace_partitions(BRONZE, merged, dataset.partition_by, touched)
     return touched
 
 
@@ -108,10 +133,23 @@ def replay_quarantine(warehouse: Warehouse, dataset: Dataset, run: Run) -> None:
     warehouse.replace(REJECTED, quarantine_rows(quarantined, dataset, run), run=run)
 
 
-def _in_partitions(dataset: Dataset, partitions: list[tuple[int | None, int | None]]) -> Column:
+def _merged_partitions(
+    warehouse: Warehouse, dataset: Dataset, republished: DataFrame
+) -> tuple[list[Partition], DataFrame]:
+    """Find the Bronze partitions that a merge changes, and the rows that they then hold."""
+    stacked = stack_versions(warehouse.read(BRONZE), dataset.with_partitions(republished))
+    footprint = checkpoint(stacked.select(*VERSION, INCOMING, *dataset.partition_by).distinct())
+    newest = newest_versions(footprint)
+    changes = mark_newest(footprint, newest).where("is_change")
+    touched = [tuple(month) for month in changes.select(*dataset.partition_by).distinct().collect()]
+    return touched, keep_versions(stacked.where(_in_partitions(dataset, touched)), newest)
+
+
+def _in_partitions(dataset: Dataset, partitions: list[Partition]) -> Column:
+    """Whether a row lies in one of the partitions; never null. Undated rows count as month 0."""
     year, month = map(F.col, dataset.partition_by)
-    dated = (year * 100 + month).isin([y * 100 + m for y, m in partitions if y is not None])
-    return dated | year.isNull() if (None, None) in partitions else dated
+    numbers = [0 if y is None else y * 100 + m for y, m in partitions]
+    return F.zeroifnull(year * 100 + month).isin(numbers)
 
 
 def _monthly_parts(rows: DataFrame, dataset: Dataset) -> DataFrame:

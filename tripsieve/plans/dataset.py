@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Collection
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -61,6 +62,13 @@ class Dataset:
         """The names of the Gold tables."""
         return [gold.table for gold in (self.monthly, self.hourly) if gold]
 
+    def waiving(self, names: Collection[str]) -> Dataset:
+        """Return this dataset without the named rules."""
+        unknown = sorted(set(names) - {rule.name for rule in self.rules})
+        if unknown:
+            raise ValueError(f"no such rule: {', '.join(unknown)}")
+        return replace(self, rules=tuple(rule for rule in self.rules if rule.name not in names))
+
     def with_partitions(self, rows: DataFrame) -> DataFrame:
         """Add the year and month columns to rows that lack them."""
         return derive_partitions(rows, self.event_time, self.partition_prefix)

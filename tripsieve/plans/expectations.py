@@ -28,7 +28,7 @@ def build_silver_from_rule_table(
     checked = check_rules(own_rules, {target_table: warehouse.read(BRONZE)})
     skipped = typed_rows(
         warehouse.spark,
-        ((stored.rule_id, stored.rule.name, stored.problem) for stored in checked if stored.problem),
+        ((it.rule_id, it.rule.name, it.problem) for it in checked if it.problem),
         "rule_id bigint, rule_name string, problem string",
     )
     warehouse.replace(SKIPPED_RULES, stamp_run(skipped.coalesce(1), run, "quality"), run=run)

@@ -81,7 +81,7 @@ def publish_metrics(
 
 
 def record_metrics(warehouse: Warehouse, metrics: DataFrame, run: Run) -> None:
-    """Add a run's rule metrics to the history. Each run owns a partition, which a retry replaces."""
+    """Add a run's metrics to the history. Each run owns a partition, which a retry replaces."""
     entries = _metric_entries(warehouse, metrics, run)
     warehouse.replace_partitions(METRICS_HISTORY, entries, ["quality_run_id"], [(run.id,)])
 
@@ -93,8 +93,11 @@ def metrics_history(warehouse: Warehouse) -> DataFrame:
 
 def split_bronze(warehouse: Warehouse, dataset: Dataset, run: Run, bronze: str = BRONZE) -> None:
     """Replace Silver and Rejected, which together hold each Bronze row exactly once."""
-    steps = (publish_silver, publish_rejected)
-    run_together(warehouse.spark, *(partial(step, warehouse, dataset, run, bronze) for step in steps))
+    run_together(
+        warehouse.spark,
+        partial(publish_silver, warehouse, dataset, run, bronze),
+        partial(publish_rejected, warehouse, dataset, run, bronze),
+    )
 
 
 def build_silver(

@@ -6,3 +6,24 @@ does so in a fresh namespace under the cluster's shared folder, and answers from
 Where SQL can state a result, the ``..._SQL`` constant after the function does so independently,
 in DuckDB's dialect over the same input tables, and the tests hold the two together.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Find the queries by name: the public functions of this package's modules but ``common``."""
+    found = {}
+    for _, module_name, _ in pkgutil.iter_modules(__path__):
+        module = importlib.import_module(f"{__name__}.{module_name}")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            own = function.__module__ == module.__name__ and not name.startswith("_")
+            if own and module_name != "common":
+                found[name] = function
+    return dict(sorted(found.items()))

@@ -77,7 +77,8 @@ def per_rule_sql(template: str) -> str:
 def rounded_mean_sql(column: str) -> str:
     """SQL for a mean rounded half up to two decimals, with NaN and infinity passed through."""
     mean = f"avg({column})"
-    return f"CASE WHEN isfinite({mean}) THEN round({mean}::DECIMAL(28, 10), 2)::DOUBLE ELSE {mean} END"
+    rounded = f"round({mean}::DECIMAL(28, 10), 2)::DOUBLE"
+    return f"CASE WHEN isfinite({mean}) THEN {rounded} ELSE {mean} END"
 
 
 REASON_SQL = reason_sql(VIOLATIONS_SQL)

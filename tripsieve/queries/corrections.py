@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +9,9 @@ from tripsieve.functions.clock import seconds_between
 from tripsieve.operators.validation import reject_reason
 from tripsieve.operators.versions import version_diff
 from tripsieve.plans import corrections
-from tripsieve.plans.audit import routed_rows
+from tripsieve.plans.audit import reconcile_layers, routed_rows
 from tripsieve.plans.dataset import BRONZE, SILVER
+from tripsieve.plans.refresh import refresh_from_bronze
 from tripsieve.plans.silver import publish_silver, split_bronze
 from tripsieve.queries.common import (
     APPROVED_SQL,
@@ -29,7 +28,7 @@ from tripsieve.queries.common import (
 from tripsieve.sources.inputs import read_input
 from tripsieve.sources.warehouse import Warehouse
 from tripsieve.spec import Period, Run
-from tripsieve.trips import TRIP_COLUMNS, TRIPS, trip_rules
+from tripsieve.trips import TRIP_COLUMNS, TRIPS, trip_dataset
 
 RELAXED_PERIOD = Period.of("2022-12-01", "2023-07-01")
 WAIVED_RULES = ("passenger_count_null",)
@@ -71,6 +70,23 @@ LEFT JOIN (SELECT {MONTH_SQL} AS reference_month, count(*) AS trips FROM {SILVER
 """
 
 
+def republished_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry republished files through to every published table, and reconcile the layers."""
+    warehouse, trips = Warehouse.fresh(spark), bronze_trips(spark, data_dir)
+    warehouse.replace(BRONZE, TRIPS.with_partitions(trips), TRIPS.partition_by)
+    refresh_from_bronze(warehouse, TRIPS, Run.start())
+    corrections.apply_republished(warehouse, TRIPS, _republished(spark, data_dir), Run.start())
+    return reconcile_layers(warehouse, TRIPS).drop("gold_rows", "hourly_rows")
+
+
+CORRECTED_LAYERS_SQL = f"""
+SELECT coalesce({MONTH_SQL}, 'unknown') AS reference_month, count(*) AS bronze_rows,
+       count(*) FILTER ({APPROVED_SQL}) AS silver_rows, bronze_rows - silver_rows AS rejected_rows,
+       true AS balanced
+FROM ({NEWEST_VERSIONS_SQL}) GROUP BY reference_month
+"""
+
+
 def backfill_silver_month(
     spark: SparkSession, data_dir: str, year: int = 2023, month: int = 3
 ) -> DataFrame:
@@ -120,11 +136,11 @@ GROUP BY ALL
 
 
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Relax the rules, move the quarantined trips that now pass to Silver, and show each one's fate."""
+    """Relax the rules, move the quarantined trips that now pass to Silver, and locate each."""
     warehouse, replay = warehouse_over_trips(spark, data_dir), Run.start()
     split_bronze(warehouse, TRIPS, Run.start())
-    relaxed = tuple(rule for rule in trip_rules(RELAXED_PERIOD) if rule.name not in WAIVED_RULES)
-    corrections.replay_quarantine(warehouse, replace(TRIPS, rules=relaxed), replay)
+    relaxed = trip_dataset(RELAXED_PERIOD).waiving(WAIVED_RULES)
+    corrections.replay_quarantine(warehouse, relaxed, replay)
     return (
         routed_rows(warehouse)
         .where(F.col("quality_run_id") == replay.id)

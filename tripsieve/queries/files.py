@@ -19,6 +19,12 @@ from tripsieve.trips import TRIPS
 
 CURRENT_RUN = Run("current", datetime(2024, 1, 1))
 
+
+def source_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the file that each feed owes for each month, with the address it is published at."""
+    return expected_files(spark, data_dir)
+
+
 EXPECTED_FILES_SQL = """
 SELECT feed, reference_month, printf('%s_2023-%02d.parquet', feed, reference_month) AS file_name,
        base_url || file_name AS source_url
@@ -28,7 +34,8 @@ FROM (SELECT *, unnest([1, 2, 3, 4, 5]) AS reference_month FROM landing_feeds)
 
 def pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the expected files that have not landed, with the address to fetch each from."""
-    return manifest.pending_files(expected_files(spark, data_dir), landed_files(spark, data_dir).files)
+    landed = landed_files(spark, data_dir).files
+    return manifest.pending_files(expected_files(spark, data_dir), landed)
 
 
 PENDING_FILES_SQL = f"SELECT * FROM ({EXPECTED_FILES_SQL}) ANTI JOIN landed_files USING (file_name)"
@@ -57,7 +64,7 @@ def completeness_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def file_inventory(spark: SparkSession, data_dir: str, run: Run = CURRENT_RUN) -> DataFrame:
-    """Continue the inventory's history with one more run: a row per expected file, failed or not."""
+    """Add one more run to the inventory's history: a row per expected file, failed or not."""
     warehouse = Warehouse.fresh(spark)
     history = read_input(spark, data_dir, "ingestion_log")
     warehouse.append(INVENTORY, project_contract(history, inventory.INVENTORY_SCHEMA))

@@ -80,7 +80,8 @@ CAST_FAILURES_SQL = " UNION ALL ".join(
            count(*) FILTER (missing) AS missing_values,
            count(*) FILTER (NOT missing AND parsed IS NULL) AS failed_values,
            min({name}) FILTER (NOT missing AND parsed IS NULL) AS first_failed
-    FROM (SELECT *, coalesce(trim({name}, ' '), '') = '' AS missing, {sql} AS parsed FROM text_trips)
+    FROM (SELECT *, coalesce(trim({name}, ' '), '') = '' AS missing, {sql} AS parsed
+          FROM text_trips)
     GROUP BY source_file
     """
     for name, sql in _PARSED_SQL.items()

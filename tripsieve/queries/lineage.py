@@ -65,7 +65,8 @@ STALE_LOADS_SQL = f"""
 WITH good AS (SELECT *, file_name AS source_file FROM {ATTEMPTS_SQL} WHERE succeeded)
 SELECT *, CASE WHEN loaded_checksum IS NULL OR latest_checksum IS NULL THEN 'UNKNOWN'
                WHEN loaded_checksum = latest_checksum THEN 'CURRENT' ELSE 'STALE' END AS freshness
-FROM (SELECT source_file, ingestion_run_id, count(*) AS total_records FROM trip_records GROUP BY ALL)
+FROM (SELECT source_file, ingestion_run_id, count(*) AS total_records
+      FROM trip_records GROUP BY ALL)
 LEFT JOIN (SELECT source_file, ingestion_run_id, sha256_checksum AS loaded_checksum FROM good)
     USING (source_file, ingestion_run_id)
 LEFT JOIN (SELECT source_file, ingestion_run_id AS latest_run_id, sha256_checksum AS latest_checksum

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripsieve.plans.audit import routed_rows
+from tripsieve.plans.audit import refresh_summary, routed_rows
 from tripsieve.plans.dataset import BRONZE, INVENTORY
 from tripsieve.queries.common import (
     APPROVED_SQL,
@@ -26,6 +26,15 @@ from tripsieve.streaming.sinks import Streams
 from tripsieve.trips import TRIP_COLUMNS, TRIPS
 
 
+def stream_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry files through every layer as they land, and report the tables' sizes and Gold."""
+    warehouse, manifest = Warehouse.fresh(spark), expected_files(spark, data_dir)
+    arrivals = TableLanding(stream_input(spark, data_dir, "landed_files"))
+    with Streams(warehouse) as streams:
+        jobs.refresh_continuously(streams, TRIPS, arrivals, manifest, Run.start())
+    return refresh_summary(warehouse, TRIPS)
+
+
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest files as they land, each exactly once, and report what each one added to Bronze."""
     warehouse = Warehouse.fresh(spark)
@@ -35,7 +44,10 @@ def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     loaded = (
         warehouse.read(BRONZE)
         .groupBy(F.col("source_file").alias("file_name"))
-        .agg(F.expr("count(*) AS bronze_rows"), F.expr("count_if(pickup_ts IS NULL) AS undated_rows"))
+        .agg(
+            F.count("*").alias("bronze_rows"),
+            F.count_if(F.isnull("pickup_ts")).alias("undated_rows"),
+        )
     )
     entries = warehouse.read(INVENTORY).select("file_name", "status", "sha256_checksum")
     return entries.join(loaded, "file_name", "left").fillna(0)
@@ -46,7 +58,8 @@ def stream_quality_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.fresh(spark)
     with Streams(warehouse) as streams:
         jobs.route_by_quality(streams, TRIPS, _arriving_trips(spark, data_dir), Run.start())
-    return routed_rows(warehouse).select(*TRIP_COLUMNS, "source_file", "stored_in", "dq_reject_reason")
+    routed = routed_rows(warehouse)
+    return routed.select(*TRIP_COLUMNS, "source_file", "stored_in", "dq_reject_reason")
 
 
 ROUTED_TRIPS_SQL = f"""

@@ -9,6 +9,8 @@ from tripsieve.functions.clock import day_of
 from tripsieve.models.explanations import explain_rejections
 from tripsieve.operators import alerts
 from tripsieve.operators.distribution import monthly_drift
+from tripsieve.plans.dataset import INVENTORY
+from tripsieve.plans.monitoring import ALERTS, publish_alerts
 from tripsieve.queries.common import (
     APPROVED_SQL,
     IN_PERIOD_SQL,
@@ -16,13 +18,20 @@ from tripsieve.queries.common import (
     approved_trips,
     bronze_trips,
     per_rule_sql,
+    warehouse_over_trips,
 )
+from tripsieve.queries.lineage import FAILED_RUNS_SQL
+from tripsieve.sources.inputs import DECLARED_SCHEMAS, input_path
+from tripsieve.spec import Run
 from tripsieve.trips import EXPECTED_PERIOD, TRIPS
 
+_TRIP_COUNTS = {"records": "total_trips", "previous_records": "previous_trips"}
+
 
 def volume_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on days with under half the trips of the day before. An empty day counts as zero."""
-    return alerts.volume_drop(bronze_trips(spark, data_dir), EXPECTED_PERIOD)
+    days = alerts.volume_drop(bronze_trips(spark, data_dir), "pickup_ts", EXPECTED_PERIOD)
+    return days.withColumnsRenamed({"day": "pickup_date"} | _TRIP_COUNTS)
 
 
 VOLUME_DROP_SQL = """
@@ -50,6 +59,25 @@ FROM trip_records GROUP BY source_file
 """
 
 
+def open_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish one list of the failed runs, drops in volume and badly rejected files."""
+    warehouse, history = warehouse_over_trips(spark, data_dir), "ingestion_log"
+    warehouse.attach(INVENTORY, input_path(data_dir, history), DECLARED_SCHEMAS[history])
+    publish_alerts(warehouse, TRIPS, EXPECTED_PERIOD, Run.start())
+    return warehouse.read(ALERTS).drop("raised_by")
+
+
+OPEN_ALERTS_SQL = f"""
+SELECT 'failed_run' AS kind, ingestion_run_id AS subject, failed_files AS observed,
+       logged_files AS out_of
+FROM ({FAILED_RUNS_SQL})
+UNION ALL SELECT 'volume_drop', pickup_date::VARCHAR, total_trips, previous_trips
+          FROM ({VOLUME_DROP_SQL}) WHERE alert
+UNION ALL SELECT 'rejection_rate', source_file, rejected_records, total_records
+          FROM ({FILE_REJECTION_RATES_SQL}) WHERE alert
+"""
+
+
 def rule_rate_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the days on which a rule was broken over three times as often as in the week before."""
     return alerts.rule_rate_spikes(bronze_trips(spark, data_dir), TRIPS.rules)
@@ -104,7 +132,7 @@ QUALIFY silent_hours >= 24
 def amount_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each vendor's distribution of amounts moves from one month to the next."""
     drift = monthly_drift(approved_trips(spark, data_dir), "vendor_id", "pickup_ts", "total_amount")
-    return drift.withColumnsRenamed({"records": "total_trips", "previous_records": "previous_trips"})
+    return drift.withColumnsRenamed(_TRIP_COUNTS)
 
 
 AMOUNT_DRIFT_SQL = f"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripsieve.models.estimates import expected_amounts, impute_passengers
 from tripsieve.models.evaluation import Estimates
-from tripsieve.models.forecast import forecast_hourly_volume
+from tripsieve.models.forecast import forecast_hourly_volume, volume_shortfalls
 from tripsieve.plans.evaluations import record_evaluation
 from tripsieve.queries.common import approved_trips, bronze_trips
 from tripsieve.sources.warehouse import Warehouse
@@ -34,6 +34,11 @@ def hourly_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return _reported(forecast_hourly_volume(trips, TRAINING_PERIOD, REPORTED_MONTH))
 
 
+def hourly_volume_shortfalls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the stretches of May hours with far fewer trips than forecast, such as lost uploads."""
+    return volume_shortfalls(hourly_volume_forecast(spark, data_dir))
+
+
 def _reported(estimates: Estimates) -> DataFrame:
     record_evaluation(Warehouse.fresh(estimates.rows.sparkSession), estimates, Run.start())
     return estimates.rows

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from tripsieve.functions.clock import seconds_between
 from tripsieve.functions.numbers import is_finite
-from tripsieve.operators import profile
+from tripsieve.operators import duplicates, profile
 from tripsieve.operators.distribution import outlier_limits
-from tripsieve.operators.duplicates import match_refunds, repeated_rows
 from tripsieve.operators.resubmissions import resubmission_groups
 from tripsieve.queries.common import (
     MONTH_SQL,
@@ -83,7 +82,7 @@ FROM trip_records GROUP BY source_file, pickup_year, pickup_month
 
 def duplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the trips that Silver holds more than once, within a file or across files."""
-    return repeated_rows(approved_trips(spark, data_dir), TRIP_COLUMNS, "source_file")
+    return duplicates.repeated_rows(approved_trips(spark, data_dir), TRIP_COLUMNS, "source_file")
 
 
 DUPLICATE_TRIPS_SQL = f"""
@@ -93,6 +92,20 @@ FROM {SILVER_SQL} GROUP BY ALL HAVING copies > 1
 """
 
 
+def redelivered_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find files that repeat another file's trips, which checksums miss unless all bytes match."""
+    return duplicates.redelivered_rows(approved_trips(spark, data_dir), TRIP_COLUMNS, "source_file")
+
+
+REDELIVERED_TRIPS_SQL = f"""
+SELECT source_file, first_file, count(*) AS shared_records, total_records
+FROM (SELECT source_file, min(source_file) OVER (PARTITION BY {TRIP_SQL}) AS first_file,
+             count(*) OVER (PARTITION BY source_file) AS total_records
+      FROM {SILVER_SQL})
+WHERE source_file <> first_file GROUP BY ALL
+"""
+
+
 def resubmitted_trip_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the approved records that are one trip sent again with slightly different times."""
     trips = approved_trips(spark, data_dir).where(is_finite("total_amount"))
@@ -103,7 +116,7 @@ def resubmitted_trip_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match rejected negative amounts to the approved charges that they reverse."""
-    return match_refunds(bronze_trips(spark, data_dir), TRIPS.rules)
+    return duplicates.match_refunds(bronze_trips(spark, data_dir), TRIPS.rules)
 
 
 REFUND_MATCHES_SQL = f"""
@@ -120,6 +133,28 @@ LEFT JOIN (SELECT vendor_id, pickup_ts, dropoff_ts, total_amount AS refund_amoun
 """
 
 
+def net_monthly_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far refunded and repeated charges inflate each month's trips and move its mean."""
+    return duplicates.net_monthly_average(bronze_trips(spark, data_dir), TRIPS.rules)
+
+
+NET_MONTHLY_AVERAGE_SQL = f"""
+WITH placed AS (
+    SELECT *, row_number() OVER (PARTITION BY vendor_id, pickup_ts, dropoff_ts, total_amount)
+              - coalesce(refunds, 0) AS place
+    FROM {SILVER_SQL}
+    LEFT JOIN (SELECT *, refund_amount AS total_amount FROM ({REFUND_MATCHES_SQL}))
+        USING (vendor_id, pickup_ts, dropoff_ts, total_amount)
+    WHERE isfinite(total_amount)
+)
+SELECT {MONTH_SQL} AS reference_month, count(*) AS total_trips,
+       count(*) FILTER (place < 1) AS refunded_trips, count(*) FILTER (place > 1) AS repeated_trips,
+       count(*) FILTER (place = 1) AS net_trips, avg(total_amount) AS avg_total_amount,
+       avg(total_amount) FILTER (place = 1) AS avg_net_amount
+FROM placed GROUP BY ALL
+"""
+
+
 def amount_outlier_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each vendor's normal range of amounts by trimming outliers until none is left."""
     limits = outlier_limits(approved_trips(spark, data_dir), "vendor_id", "total_amount")

@@ -91,9 +91,9 @@ def metrics_history_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record the rule metrics of two runs as an audit history; retrying one adds nothing."""
     warehouse = Warehouse.fresh(spark)
     first, second = Run.start("first"), Run.start("second")
-    attempts = ((first, "trip_records"), (second, "republished_trips"), (second, "republished_trips"))
-    for run, table in attempts:
-        measured = metrics.rule_metrics(read_input(spark, data_dir, table), TRIPS.rules)
+    measures = {first: "trip_records", second: "republished_trips"}
+    for run in (first, second, second):
+        measured = metrics.rule_metrics(read_input(spark, data_dir, measures[run]), TRIPS.rules)
         silver.record_metrics(warehouse, measured, run)
     return silver.metrics_history(warehouse)
 
@@ -144,7 +144,7 @@ DIMENSION_METRICS_SQL = " UNION ALL ".join(
 
 
 def reason_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rejected trips per combination of broken rules, to show which faults go together."""
+    """Count rejected trips per combination of broken rules, to show which faults go together."""
     return metrics.reason_overlap(bronze_trips(spark, data_dir), TRIPS.rules)
 
 

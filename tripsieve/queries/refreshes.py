@@ -38,10 +38,7 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.fresh(spark)
     landing, manifest = landed_files(spark, data_dir), expected_files(spark, data_dir)
     refresh_from_files(warehouse, TRIPS, landing, manifest, Run.start())
-    layers = [name for name in audit.published_tables(warehouse) if name not in TRIPS.gold_tables]
-    sizes = audit.table_sizes(warehouse, layers).withColumn("bucket", F.lit("all"))
-    answers = stack_gold(stored_gold(warehouse, TRIPS), "row_count")
-    return union_batches([answers, sizes], fill_missing=True)
+    return audit.refresh_summary(warehouse, TRIPS)
 
 
 def full_refresh_rerun(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripsieve.functions.casts import parse_text
-from tripsieve.functions.clock import moment_literal
+from tripsieve.functions.clock import from_epoch_micros, moment_literal
 from tripsieve.functions.names import quoted
 from tripsieve.operators.conform import conform_schema, refuse_loss, union_batches
 from tripsieve.operators.joins import broadcast_if_small
@@ -135,6 +135,22 @@ class Landing(ABC):
 class TableLanding(Landing):
     """Files held as rows of a batch or streaming table, with their bytes in ``content``."""
 
+    @classmethod
+    def following(cls, spark: SparkSession, folder: str) -> Self:
+        """Follow a folder as a stream of files of up to 2 GiB. Empty files are passed over.
+
+        Each name is read once, so a file must be complete by the time it appears there.
+        """
+        listing = "path string, modificationTime timestamp, length bigint, content binary"
+        files = spark.readStream.format("binaryFile").schema(listing).load(folder)
+        return cls(
+            files.select(
+                _unescaped(F.col("_metadata.file_name")).alias("file_name"),
+                from_epoch_micros(F.unix_micros("modificationTime")).alias("landed_at"),
+                "content",
+            )
+        )
+
     def _fingerprint(self) -> Column:
         return F.expr(
             "struct(bigint(length(content)) AS file_size_bytes,"

@@ -33,6 +33,11 @@ class Period:
         """Make the period of one calendar month."""
         return cls(datetime(year, month, 1), datetime(year + month // 12, month % 12 + 1, 1))
 
+    @property
+    def is_month(self) -> bool:
+        """Whether the period is exactly one calendar month."""
+        return self == Period.month(self.start.year, self.start.month)
+
     def months(self) -> list[tuple[int, int]]:
         """List the ``(year, month)`` pairs that the period touches, in order."""
         if self.start == self.end:

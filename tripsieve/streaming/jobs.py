@@ -19,7 +19,7 @@ from tripsieve.operators.metrics import rule_metrics
 from tripsieve.operators.validation import approved_rows
 from tripsieve.plans.bronze import bronze_rows
 from tripsieve.plans.dataset import BRONZE, INVENTORY, REJECTED, SILVER, Dataset
-from tripsieve.plans.gold import monthly_gold
+from tripsieve.plans.gold import hourly_gold, monthly_gold
 from tripsieve.plans.silver import quarantine_rows, silver_rows
 from tripsieve.sources.landing import TableLanding
 from tripsieve.spec import Run
@@ -34,6 +34,19 @@ FILE_STATE = "file_state"
 _CALENDAR_STATE_PARTITIONS = 4
 
 
+def refresh_continuously(
+    streams: Streams, dataset: Dataset, arrivals: TableLanding, manifest: DataFrame, run: Run
+) -> None:
+    """Keep every layer current as files land. The later stages follow the stored Bronze."""
+    ingest_files(streams, dataset, arrivals, manifest, run)
+    bronze = streams.follow(BRONZE)
+    route_by_quality(streams, dataset, bronze, run)
+    track_rule_metrics(streams, dataset, bronze)
+    track_monthly_gold(streams, dataset, bronze)
+    if dataset.hourly:
+        track_hourly_gold(streams, dataset, bronze)
+
+
 def ingest_files(
     streams: Streams, dataset: Dataset, arrivals: TableLanding, manifest: DataFrame, run: Run
 ) -> None:
@@ -69,6 +82,16 @@ def track_monthly_gold(streams: Streams, dataset: Dataset, bronze: DataFrame) ->
     )
 
 
+def track_hourly_gold(streams: Streams, dataset: Dataset, bronze: DataFrame) -> None:
+    """Keep hourly Gold current."""
+    streams.upsert(
+        dataset.hourly.table,
+        hourly_gold(approved_rows(bronze, dataset.rules), dataset),
+        [dataset.hourly.hour_as],
+        state_partitions=_CALENDAR_STATE_PARTITIONS,
+    )
+
+
 def track_clock_hours(streams: Streams, dataset: Dataset, trips: DataFrame) -> None:
     """Keep the approved trips and their mean passengers current for every date and hour."""
     streams.upsert(

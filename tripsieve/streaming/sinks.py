@@ -77,6 +77,15 @@ class Streams:
             writer = self._writer(aggregate, progress).outputMode("update").foreachBatch(apply)
             self.queries[table] = writer.start()
 
+    def follow(self, table: str) -> DataFrame:
+        """Read a table that ``append`` fills as a stream, for a later stage to work from.
+
+        Without an interval, the stages that have been started are first left to catch up.
+        """
+        if not self.interval:
+            self.wait()
+        return self.warehouse.spark.readStream.table(self.warehouse.qualified(table))
+
     def wait(self) -> None:
         """Block until every query has ended, or raise the error of the first that fails."""
         running = list(self.queries.values())
