@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import attempt, frame
 from tests.support import assert_matches_sql, duck_over, final_plan, rows_of
-from tripsieve.operators.joins import fits_broadcast, lookup_join
+from tripsieve.operators.joins import BROADCAST_LIMIT, fits_broadcast, lookup_join
 from tripsieve.operators.ordered import OrderedGroups
 from tripsieve.queries import (
     answers,
@@ -34,6 +34,7 @@ WITH_A_LOOKUP = {
     corrections.republished_diff: corrections.REPUBLISHED_DIFF_SQL,
     lineage.trace_lineage: lineage.TRACED_TRIPS_SQL,
     profiling.duplicate_trips: profiling.DUPLICATE_TRIPS_SQL,
+    profiling.redelivered_trips: profiling.REDELIVERED_TRIPS_SQL,
     profiling.refund_matching: profiling.REFUND_MATCHES_SQL,
 }
 
@@ -66,8 +67,9 @@ def test_a_lookup_too_large_to_broadcast_changes_no_result(spark, odd_data, quer
 
 
 def test_a_lookup_is_measured_in_bytes_not_in_rows(spark):
-    assert fits_broadcast(spark.range(1000), limit=100_000)
-    assert not fits_broadcast(spark.range(2).selectExpr("repeat('x', 60000)"), limit=100_000)
+    with session_settings(spark, {BROADCAST_LIMIT: "100000"}):
+        assert fits_broadcast(spark.range(1000))
+        assert not fits_broadcast(spark.range(2).selectExpr("repeat('x', 60000)"))
 
 
 def test_a_hot_key_is_split_in_a_join_that_cannot_broadcast(spark):

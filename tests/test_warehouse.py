@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import assert_same_rows, rows_of
 from tripsieve import Run
-from tripsieve.plans.audit import published_tables
+from tripsieve.plans.audit import published_tables, superseded_files
 from tripsieve.sources.inputs import typed_rows
 from tripsieve.sources.warehouse import Warehouse
 
@@ -145,3 +145,15 @@ def test_another_file_format_and_an_awkward_folder(spark, rows, tmp_path):
     warehouse.replace_partitions("t", rows((2, "b")), ["part"], [])
     assert_same_rows(warehouse.read("t"), [(1, "a"), (2, "b")])
     assert len(list(folder.rglob("*.orc"))) == 2
+
+
+def test_only_files_that_no_table_reads_are_superseded(spark, rows, tmp_path):
+    warehouse = Warehouse.open(spark, "versioned_tables", str(tmp_path / "my 100% lake"))
+    assert superseded_files(warehouse).isEmpty()
+    warehouse.replace("t", rows((1, "a")), ["part"])
+    warehouse.replace("t", rows((2, "a"), (3, "it's 50% a/b"), (4, None)), ["part"])
+    warehouse.replace_partitions("t", rows((5, "a")), ["part"], [])
+    warehouse.append("other", rows((6, "a")))
+
+    paths = [path for path, _ in rows_of(superseded_files(warehouse))]
+    assert_same_rows(spark.read.parquet(*paths), [(1,), (2,)])

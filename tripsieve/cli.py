@@ -79,6 +79,11 @@ def _republished_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--republished", required=True, help="Parquet with the new versions' rows")
 
 
+def _output_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--rows", type=int, default=50, help="how many rows to show")
+    parser.add_argument("--output", help="a new folder to write the whole result to instead")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tripsieve", description=__doc__)
     subcommands = parser.add_subparsers(dest="command", required=True)
@@ -113,12 +118,11 @@ def _parser() -> argparse.ArgumentParser:
     command(commands.check, _table_options)
     command(commands.alerts, _table_options)
     command(commands.show, _table_options)
+    command(commands.superseded, _table_options, _output_options)
 
-    option = command(commands.query)
+    option = command(commands.query, _output_options)
     option("name", choices=available_queries(), metavar="name")
     option("data_dir", help="the folder of input tables")
-    option("--rows", type=int, default=50, help="how many rows to show")
-    option("--output", help="a new folder to write the whole result to instead")
 
     subcommands.add_parser("queries", help="List the ready-made queries.")
     return parser

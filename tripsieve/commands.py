@@ -198,13 +198,22 @@ def show(call: Invocation) -> None:
             sort_by_bucket(answer, answer.columns[0]).show(_SHOWN_ROWS)
 
 
+def superseded(call: Invocation) -> None:
+    """List the files of earlier table versions, for you to expire."""
+    _deliver(audit.superseded_files(call.warehouse), call.options)
+
+
 def query(call: Invocation) -> None:
     """Run a ready-made query on a folder of input tables."""
-    result = available_queries()[call.options.name](call.spark, call.options.data_dir)
-    if call.options.output:
-        result.write.parquet(call.options.output)
+    chosen = available_queries()[call.options.name]
+    _deliver(chosen(call.spark, call.options.data_dir), call.options)
+
+
+def _deliver(result: DataFrame, options: Namespace) -> None:
+    if options.output:
+        result.write.parquet(options.output)
     else:
-        result.show(call.options.rows, truncate=False)
+        result.show(options.rows, truncate=False)
 
 
 def _fail_if_any(findings: DataFrame, status: int) -> int | None:

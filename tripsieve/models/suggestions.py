@@ -41,13 +41,17 @@ class Measure:
 
 
 _SECONDS = seconds_between_sql("pickup_ts", "dropoff_ts")
-_PER_MINUTE = f"try_divide(total_amount * 60, {_SECONDS})"
 
 TRIP_MEASURES = (
     Measure("amount", VALIDITY, "total_amount", "total_amount {} {}"),
     Measure("passengers", VALIDITY, "passenger_count", "passenger_count {} {}"),
     Measure("seconds", CONSISTENCY, _SECONDS, "dropoff_ts {} pickup_ts + INTERVAL '{}' SECOND"),
-    Measure("amount_per_minute", CONSISTENCY, _PER_MINUTE, _PER_MINUTE + " {} {}"),
+    Measure(
+        "amount_per_minute",
+        CONSISTENCY,
+        f"try_divide(total_amount * 60, {_SECONDS})",
+        "total_amount {} {} * CAST(dropoff_ts - pickup_ts AS BIGINT) / 60",
+    ),
 )
 
 # Properties that a numeric column may turn out to have, each with the condition that denies it.

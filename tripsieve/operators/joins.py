@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 from tripsieve.functions.names import quoted
 from tripsieve.runtime import checkpoint
 
-BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+# The session setting for the largest lookup to broadcast, in bytes, and its default.
+BROADCAST_LIMIT = "spark.tripsieve.broadcastLimit"
+_DEFAULT_LIMIT = 64 * 1024 * 1024
 
 
-def fits_broadcast(lookup: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> bool:
-    """Measure a flat table against ``limit`` bytes. Nothing fits if broadcasts are turned off.
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Measure a flat table against the session's limit. Nothing fits if broadcasts are off.
 
     Measuring computes ``lookup`` once, so it should be stored or cheap.
     """
-    if lookup.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+    settings = lookup.sparkSession.conf
+    if settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
     fixed_width = 8 * (len(lookup.columns) + 4)
     widths = [str(fixed_width)] + [
@@ -27,15 +30,15 @@ def fits_broadcast(lookup: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> boo
         if kind in ("string", "binary")
     ]
     (size,) = lookup.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").first()
-    return size <= limit
+    return size <= int(settings.get(BROADCAST_LIMIT, str(_DEFAULT_LIMIT)))
 
 
-def broadcast_if_small(lookup: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Mark a table for broadcast if it measures at most ``limit`` bytes.
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a table for broadcast if its measured size allows that.
 
     A larger one is marked for a sort-merge join, whose hot keys adaptive execution splits.
     """
-    return F.broadcast(lookup) if fits_broadcast(lookup, limit) else lookup.hint("merge")
+    return F.broadcast(lookup) if fits_broadcast(lookup) else lookup.hint("merge")
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:

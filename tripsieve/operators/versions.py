@@ -24,30 +24,30 @@ def stack_versions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def newest_versions(stacked: DataFrame) -> DataFrame:
-    """Name each file's newest version: the latest time, then run id; incoming wins a full tie.
+def superseded_versions(stacked: DataFrame) -> DataFrame:
+    """Name all but each file's newest version: the latest time, then run id, then incoming.
 
-    The result is stored and measured, ready to be joined on all of its columns.
+    There are only as many as files were republished, however large the table is. The result is
+    stored and measured, ready to be joined on all of its columns.
     """
     file, *recency = (*VERSION, INCOMING)
-    # The distinct is a hash aggregate. It keeps the rows out of the sort that the maximum needs.
-    versions = stacked.select(file, *recency).distinct()
+    versions = checkpoint(stacked.select(file, *recency).distinct())
     newest = versions.groupBy(file).agg(F.max(F.struct(*recency)).alias("newest"))
-    return broadcast_if_small(checkpoint(newest.select(file, "newest.*")))
+    older = versions.join(newest.select(file, "newest.*"), versions.columns, "left_anti")
+    return broadcast_if_small(checkpoint(older))
 
 
-def keep_versions(stacked: DataFrame, versions: DataFrame) -> DataFrame:
-    """Keep the stacked rows that belong to the given versions."""
+def drop_versions(stacked: DataFrame, versions: DataFrame) -> DataFrame:
+    """Keep the stacked rows that belong to none of the given versions."""
     columns = [name for name in stacked.columns if name != INCOMING]
-    return stacked.join(versions, versions.columns, "left_semi").select(*columns)
+    return stacked.join(versions, versions.columns, "left_anti").select(*columns)
 
 
-def mark_newest(stacked: DataFrame, newest: DataFrame) -> DataFrame:
+def mark_newest(stacked: DataFrame, superseded: DataFrame) -> DataFrame:
     """Add ``is_newest``, and ``is_change`` for stored rows that go and incoming ones that come."""
-    marked = stacked.join(newest.withColumn("is_newest", F.lit(True)), newest.columns, "left")
-    return marked.fillna({"is_newest": False}).withColumn(
-        "is_change", F.expr(f"is_newest = {INCOMING}")
-    )
+    older = superseded.withColumn("is_newest", F.lit(False))
+    marked = stacked.join(older, superseded.columns, "left").fillna({"is_newest": True})
+    return marked.withColumn("is_change", F.col("is_newest") == F.col(INCOMING))
 
 
 def version_diff(stored: DataFrame, incoming: DataFrame, columns: Sequence[str]) -> DataFrame:

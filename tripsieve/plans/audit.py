@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripsieve.functions.clock import month_label, month_start
+from tripsieve.functions.names import quoted
 from tripsieve.operators.conform import union_batches
 from tripsieve.operators.metrics import row_count
 from tripsieve.operators.validation import APPROVED
 from tripsieve.plans.dataset import BRONZE, INVENTORY, REJECTED, SILVER, Dataset
 from tripsieve.plans.gold import stack_gold, stored_gold
-from tripsieve.sources.warehouse import Warehouse
+from tripsieve.runtime import checkpoint
+from tripsieve.sources.inputs import typed_rows
+from tripsieve.sources.warehouse import VERSION_PATTERN, Warehouse
 
 # The columns that name the run a row was written by, latest stage first.
 _RUN_COLUMNS = ("quality_run_id", "ingestion_run_id")
@@ -64,6 +68,36 @@ def table_runs(warehouse: Warehouse, tables: Sequence[str]) -> DataFrame:
     )
 
 
+def partition_sizes(warehouse: Warehouse, table: str, partition_by: Sequence[str]) -> DataFrame:
+    """Record the ``row_count`` that each non-empty partition has now, whatever happens later."""
+    counts = warehouse.read(table).groupBy(*partition_by).agg(F.count("*").alias("row_count"))
+    return checkpoint(counts)
+
+
+def superseded_files(warehouse: Warehouse) -> DataFrame:
+    """List the ``path`` and ``bytes`` of the files of earlier versions, which no table reads.
+
+    Ask while no job is writing, as the files of an unfinished write would be listed too.
+    """
+    spark = warehouse.spark
+    tables = spark.catalog.listTables(quoted(warehouse.namespace))
+    in_use = [warehouse.read(table.name).inputFiles() for table in tables if not table.isTemporary]
+    if not in_use:
+        return typed_rows(spark, [], "path string, bytes bigint")
+
+    # Listings spell the same root in different ways, so files are told apart from the version on.
+    file = F.regexp_extract("address", f"/{VERSION_PATTERN}/.*", 0)
+    used = typed_rows(spark, zip(itertools.chain(*in_use)), "address string")
+    stored = spark.read.load(warehouse.location, "binaryFile", recursiveFileLookup=True)
+    return (
+        stored.selectExpr("path", "length AS bytes", "_metadata.file_path AS address")
+        .withColumn("file", file)
+        .where("file != ''")
+        .join(used.select(file.alias("file")), "file", "left_anti")
+        .select("path", "bytes")
+    )
+
+
 def file_outcomes(warehouse: Warehouse, run_ids: Sequence[str]) -> DataFrame:
     """Give each inventoried file's ``<run id>_status``, its ``bronze_rows`` and their run."""
     statuses = warehouse.read(INVENTORY).groupBy("file_name").agg(

@@ -13,10 +13,10 @@ from tripsieve.operators.validation import breaks_any
 from tripsieve.operators.versions import (
     INCOMING,
     VERSION,
-    keep_versions,
+    drop_versions,
     mark_newest,
-    newest_versions,
     stack_versions,
+    superseded_versions,
 )
 from tripsieve.plans.dataset import BRONZE, REJECTED, SILVER, Dataset
 from tripsieve.plans.gold import build_gold
@@ -78,10 +78,10 @@ def backfill_month(
         dataset.with_partitions(warehouse.read(BRONZE)), dataset.with_partitions(republished)
     )
     # Versions are chosen over all months: a newer one may have withdrawn this month's rows.
-    newest = newest_versions(stacked)
+    superseded = superseded_versions(stacked)
     period = Period.month(year, month)
     in_month = filter_period(stacked, dataset.event_time, period, dataset.partition_by)
-    rows = silver_rows(keep_versions(in_month, newest), dataset, run)
+    rows = silver_rows(drop_versions(in_month, superseded), dataset, run)
     warehouse.replace_partitions(SILVER, rows, dataset.partition_by, [(year, month)])
 
 
@@ -101,9 +101,9 @@ def update_monthly_gold(warehouse: Warehouse, dataset: Dataset, republished: Dat
     """
     arrived = checkpoint(_monthly_parts(republished, dataset))
     stacked = stack_versions(warehouse.read(MONTHLY_PARTS), arrived)
-    newest = newest_versions(stacked)
+    superseded = superseded_versions(stacked)
     changes = (
-        mark_newest(stacked.where("approved"), newest)
+        mark_newest(stacked.where("approved"), superseded)
         .groupBy("reference_month")
         .agg(*_gold_figures(dataset, "is_newest"), F.bool_or("is_change").alias("affected"))
         .where("affected")
@@ -112,7 +112,7 @@ def update_monthly_gold(warehouse: Warehouse, dataset: Dataset, republished: Dat
     gold = dataset.monthly
     # Gold goes first: until the parts are replaced, a restart finds the same changes again.
     warehouse.upsert(gold.table, changes, ["reference_month"], keep=F.col(gold.count_as) > 0)
-    warehouse.replace(MONTHLY_PARTS, keep_versions(stacked, newest))
+    warehouse.replace(MONTHLY_PARTS, drop_versions(stacked, superseded))
 
 
 def replay_quarantine(warehouse: Warehouse, dataset: Dataset, run: Run) -> None:
@@ -139,10 +139,10 @@ def _merged_partitions(
     """Find the Bronze partitions that a merge changes, and the rows that they then hold."""
     stacked = stack_versions(warehouse.read(BRONZE), dataset.with_partitions(republished))
     footprint = checkpoint(stacked.select(*VERSION, INCOMING, *dataset.partition_by).distinct())
-    newest = newest_versions(footprint)
-    changes = mark_newest(footprint, newest).where("is_change")
+    superseded = superseded_versions(footprint)
+    changes = mark_newest(footprint, superseded).where("is_change")
     touched = [tuple(month) for month in changes.select(*dataset.partition_by).distinct().collect()]
-    return touched, keep_versions(stacked.where(_in_partitions(dataset, touched)), newest)
+    return touched, drop_versions(stacked.where(_in_partitions(dataset, touched)), superseded)
 
 
 def _in_partitions(dataset: Dataset, partitions: list[Partition]) -> Column:

@@ -23,6 +23,9 @@ from tripsieve.functions.names import quoted
 from tripsieve.runtime import session_settings, shared_folder
 from tripsieve.spec import Run
 
+# The name of the folder that one write fills: its UTC time and a random suffix.
+VERSION_PATTERN = "[0-9]{8}T[0-9]{6}-[0-9a-f]{8}"
+
 _STAGED, _RETIRED = "__staged", "__retired"
 _RUN_ID, _RUN_START = "tripsieve.run.id", "tripsieve.run.started_at"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
