@@ -35,8 +35,11 @@ def delivery(feed: str, amount: float) -> dict[str, bytes]:
     }
 
 
-@pytest.fixture(params=["folder", "table"])
-def land(request, spark, tmp_path_factory):
+@pytest.fixture(params=["folder", "folder of outsized files", "table"])
+def land(request, spark, tmp_path_factory, monkeypatch):
+    if "outsized" in request.param:
+        monkeypatch.setattr("tripsieve.sources.landing.MOST_TASK_BYTES", 1)
+
     def landing(files: dict[str, bytes]):
         if request.param == "table":
             rows = [(name, LANDED_AT, content) for name, content in files.items()]

@@ -148,16 +148,23 @@ def _property_candidates() -> Iterator[Candidate]:
 def _try_candidates(
     silver: DataFrame, candidates: Sequence[Candidate], existing: Sequence[Rule]
 ) -> DataFrame:
-    counts = ", ".join(
-        f"struct({position} AS position, count_if({it.rule.broken_sql}) AS invalid,"
-        f" count_if({it.rule.broken_sql} AND NOT _caught) AS newly)"
-        for position, it in enumerate(candidates)
-    )
+    """Count rows once by the set of candidates that they break, then total those counts."""
+    bits = (f"if({it.rule.broken_sql}, {1 << bit}L, 0L)" for bit, it in enumerate(candidates))
     return (
-        silver.withColumn("_caught", breaks_any(existing))
-        .groupBy(month_start("pickup_ts"))
-        .agg(F.count("*").alias("total"), F.expr(f"array({counts}) AS counts"))
-        .select("total", F.inline("counts"))
+        silver.groupBy(
+            month_start("pickup_ts").alias("month"),
+            breaks_any(existing).alias("caught"),
+            F.expr(" | ".join(bits)).alias("broken"),
+        )
+        .agg(F.count("*").alias("records"))
+        .withColumn("position", F.explode(F.lit(list(range(len(candidates))))))
+        .withColumn("invalid", F.expr("records * bit_get(broken, position)"))
+        .groupBy("position", "month")
+        .agg(
+            F.expr("sum(records) AS total"),
+            F.expr("sum(invalid) AS invalid"),
+            F.expr("sum(if(caught, 0, invalid)) AS newly"),
+        )
         .groupBy("position")
         .agg(
             F.expr("sum(invalid) AS invalid_records"),

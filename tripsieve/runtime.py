@@ -75,3 +75,16 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those tuning settings that the session has not set."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, settings[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -6,6 +6,7 @@ executors, and a damaged file is an answer rather than a failure.
 
 import re
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
@@ -53,6 +54,25 @@ _SPARK_TYPES = {
 }
 
 
+@dataclass(frozen=True)
+class _Load:
+    """How many ``tasks`` should read some files, and how many bytes each of them should get."""
+
+    tasks: int
+    task_bytes: int
+    largest_file: int
+
+    @classmethod
+    def of(cls, files: DataFrame) -> Self:
+        total = largest = 0
+        if "file_size_bytes" in files.columns:
+            sizes = (F.zeroifnull(figure("file_size_bytes")) for figure in (F.sum, F.max))
+            total, largest = files.select(*sizes).first()
+        cores = files.sparkSession.sparkContext.defaultParallelism
+        share = min(max(total // cores, LEAST_TASK_BYTES), MOST_TASK_BYTES)
+        return cls(max(cores, total // max(share, LEAST_TASK_BYTES)), share, largest)
+
+
 @dataclass(frozen=True)
 class Landing(ABC):
     """A set of landed files. ``files`` has ``file_name``, ``landed_at`` and ``content``."""
@@ -122,8 +142,9 @@ class Landing(ABC):
         """
         addresses = broadcast_if_small(admitted.select("file_name", "source_url"))
         files = self.files.join(addresses, "file_name")
-        if "file_size_bytes" in admitted.columns:
-            files = _spread_outsized(files, admitted, contract)
+        load = _Load.of(admitted)
+        if load.largest_file > load.task_bytes:
+            files = _spread_outsized(files, load, contract)
         return _decode(files, contract)
 
     def _fingerprinted(self, **more: Column) -> DataFrame:
@@ -192,32 +213,45 @@ class FolderLanding(Landing):
         return F.col("content")
 
     def read(self, admitted: DataFrame, contract: Contract) -> DataFrame:
-        """Scan the files with Spark's own reader, once per distinct layout of stored types.
+        """Decode small files with Arrow in tasks, and have Spark's reader split the others.
 
-        That reader splits a large file between tasks. Files with a type that it lacks, such
-        as nanosecond times, are decoded with Arrow instead.
+        Spark lists the files of a scan one by one before any task starts, which only pays for
+        files that are worth splitting. Files of unknown size are taken to be.
         """
-        addresses = broadcast_if_small(admitted.select("file_name", "source_url"))
-        footer = F.arrow_udf(parquet_tasks.read_footers, _FOOTER)
-        files = self.files.join(addresses, "file_name").withColumn(
-            "layout", _layout(footer("content")["stored_columns"], contract)
+        load, sized = _Load.of(admitted), "file_size_bytes" in admitted.columns
+        outsized = F.col("file_size_bytes") > load.task_bytes if sized else F.lit(True)
+        files = self.files.join(
+            admitted.select("file_name", "source_url", outsized.alias("outsized")), "file_name"
         )
-        # Only addresses are collected, which a file scan must list in any case.
-        by_layout: dict[str | None, list] = {}
-        for file in files.select("layout", *_FILE).collect():
-            by_layout.setdefault(file.layout, []).append(file[1:])
-
-        spark = files.sparkSession
-        others = typed_rows(
-            spark, by_layout.pop(None, []), "file_name string, source_url string, content string"
+        small = files.where("NOT outsized").repartition(load.tasks, "file_name")
+        scans = _scan_by_layout(files.where("outsized"), contract)
+        return union_batches([_decode(small, contract), *scans])
+
+
+def _scan_by_layout(files: DataFrame, contract: Contract) -> Iterator[DataFrame]:
+    """Scan files once per distinct layout of stored types, not once per file.
+
+    Files with a type that Spark's reader lacks, such as nanosecond times, are left to Arrow.
+    """
+    spark, footer = files.sparkSession, F.arrow_udf(parquet_tasks.read_footers, _FOOTER)
+    layouts = files.select(_layout(footer("content")["stored_columns"], contract), *_FILE)
+    # This collects addresses only, and no more of them than the scans will have tasks.
+    by_layout: dict[str | None, list] = {}
+    for layout, *file in layouts.collect():
+        by_layout.setdefault(layout, []).append(file)
+
+    for layout, members in by_layout.items():
+        listed = typed_rows(spark, members, _FILE_SCHEMA)
+        if layout is None:
+            yield _decode(listed, contract)
+            continue
+        stored = scan_parquet(spark, [_literal_path(address) for *_, address in members], layout)
+        named = stored.withColumn("file_name", _unescaped(F.col("_metadata.file_name")))
+        yield (
+            conform_schema(named, contract, keep=["file_name"])
+            .join(broadcast_if_small(listed.drop("content")), "file_name")
+            .withColumnRenamed("file_name", "source_file")
         )
-        batches = [_decode(others, contract)]
-        for layout, members in by_layout.items():
-            stored = scan_parquet(spark, [_literal_path(member[-1]) for member in members], layout)
-            named = stored.withColumn("file_name", _unescaped(F.col("_metadata.file_name")))
-            rows = conform_schema(named, contract, keep=["file_name"]).join(addresses, "file_name")
-            batches.append(rows.withColumnRenamed("file_name", "source_file"))
-        return union_batches(batches)
 
 
 def _wanted(contract: Contract) -> list[parquet_tasks.Wanted]:
@@ -233,17 +267,12 @@ def _damage(contract: Contract) -> Column:
     return F.arrow_udf(damage, "string")("content")
 
 
-def _spread_outsized(files: DataFrame, sizes: DataFrame, contract: Contract) -> DataFrame:
+def _spread_outsized(files: DataFrame, load: _Load, contract: Contract) -> DataFrame:
     """Cut the files that exceed a task's share into pieces, and deal only those out again."""
-    total, largest = sizes.selectExpr("sum(file_size_bytes)", "max(file_size_bytes)").first()
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    share = min(max((total or 0) // cores, LEAST_TASK_BYTES), MOST_TASK_BYTES)
-    if (largest or 0) <= share:
-        return files
-    files, outsized = files.select(*_FILE), F.length("content") > share
+    files, outsized = files.select(*_FILE), F.length("content") > load.task_bytes
     cut = partial(parquet_tasks.cut_files, wanted=_wanted(contract))
     pieces = files.where(outsized).mapInArrow(cut, f"{_FILE_SCHEMA}, piece bigint")
-    dealt = pieces.repartition(max(cores, total // share), "file_name", "piece")
+    dealt = pieces.repartition(load.tasks, "file_name", "piece")
     return files.where(~outsized).unionByName(dealt.drop("piece"))
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripsieve.functions.names import quoted
-from tripsieve.runtime import session_settings, shared_folder
+from tripsieve.runtime import session_defaults, shared_folder
 from tripsieve.spec import Run
 
 # The name of the folder that one write fills: its UTC time and a random suffix.
@@ -30,8 +30,13 @@ _STAGED, _RETIRED = "__staged", "__retired"
 _RUN_ID, _RUN_START = "tripsieve.run.id", "tripsieve.run.started_at"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# A task keeps a file open for each of its first few partitions, instead of sorting all its rows.
-_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+_WRITE_TUNING = {
+    # A task keeps a file open for each of its first few partitions, instead of sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # Rewriting a file costs far more than opening it. With Spark's default, the tiny files of
+    # stray months weigh so much that a few tasks are left with all of the large ones.
+    "spark.sql.files.openCostInBytes": "512k",
+}
 
 
 @dataclass(frozen=True)
@@ -130,7 +135,8 @@ class Warehouse:
             self.replace(table, rows, partition_by, run=run)
             return
         writer = rows.write.format(self.file_format).partitionBy(*partition_by)
-        writer.saveAsTable(self.qualified(table), mode="append")
+        with session_defaults(rows.sparkSession, _WRITE_TUNING):
+            writer.saveAsTable(self.qualified(table), mode="append")
         if run:
             self.spark.sql(
                 f"ALTER TABLE {self.qualified(table)}"
@@ -228,7 +234,7 @@ class Warehouse:
         if run:
             writer = writer.tableProperty(_RUN_ID, run.id)
             writer = writer.tableProperty(_RUN_START, run.started_at.isoformat())
-        with session_settings(rows.sparkSession, _UNSORTED_WRITE if partition_by else {}):
+        with session_defaults(rows.sparkSession, _WRITE_TUNING):
             writer.option("path", folder).create()
         return folder
 
