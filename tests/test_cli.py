@@ -8,7 +8,7 @@ import pytest
 from tests.builders import NAN, arrow_table, file_table, parquet_bytes, trip
 from tests.support import rows_of
 from tripsieve.cli import main
-from tripsieve.commands import EXIT_INCOMPLETE, EXIT_NEW_ALERTS, EXIT_UNBALANCED
+from tripsieve.commands import EXIT_INCOMPLETE, EXIT_NEW_ALERTS, EXIT_UNBALANCED, EXIT_UNMET
 from tripsieve.plans.audit import published_tables
 from tripsieve.sources.warehouse import Warehouse
 
@@ -65,6 +65,23 @@ def test_corrections_and_the_check_that_the_layers_add_up(spark, warehouse, land
     assert ("2024-12", 1, 7.0) in rows_of(warehouse.read("gold_monthly_amount"))
 
 
+def test_stored_rules_route_rows_and_serve_as_expectations(
+    spark, warehouse, landing, tmp_path, capsys
+):
+    rules = [
+        (1, "bronze", "no_number", None, "isnan(total_amount)", True),
+        (2, "silver", "still_no_number", None, "isnan(total_amount)", True),
+    ]
+    pq.write_table(arrow_table(rules, "quality_rules"), tmp_path / "rules")
+    common = ["--namespace", warehouse.namespace, *PERIOD]
+    main(["ingest", *landing, *common], spark)
+    common += ["--rule-table", str(tmp_path / "rules")]
+    assert main(["silver", *common], spark) == 0
+    assert main(["expect", *common], spark) == EXIT_UNMET
+    (unmet,) = capsys.readouterr().out.splitlines()
+    assert "rule_name=no_number outcome=FAILED invalid_records=2" in unmet
+
+
 def test_an_alert_fails_only_the_run_that_raises_it(spark, warehouse, landing, capsys):
     common = ["--namespace", warehouse.namespace, *PERIOD]
     main(["ingest", *landing, *common], spark)

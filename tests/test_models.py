@@ -191,6 +191,13 @@ def test_planted_causes_of_rejection_are_found_and_nothing_else(spark, tmp_path)
     ]
 
 
+def test_a_meter_that_reset_its_clock_is_an_explanation(spark, tmp_path):
+    reset = [row._replace(pickup_ts=at("0001-01-01 08:00")) for row in random_trips(100)]
+    folder = write_tables(tmp_path, {"trip_records": random_trips(2000) + reset})
+    (found,) = monitoring.explain_rejection_spikes(spark, folder).collect()
+    assert (found.pickup_date.year, found.explained_rejections) == (1, 100)
+
+
 def test_evenly_spread_rejections_need_no_explanation(spark, tmp_path):
     rows = random_trips(5000)
     rows[::10] = [row._replace(passenger_count=None) for row in rows[::10]]

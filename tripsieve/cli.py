@@ -102,6 +102,8 @@ def _parser() -> argparse.ArgumentParser:
     option = command(commands.silver, _table_options)
     option("--bronze", default="bronze", help="the table to validate; NAMESPACE.TABLE if elsewhere")
     option("--history", action="store_true", help="also keep this run's metrics")
+    option("--rule-table", help="Parquet with the rules to use instead of the standard ones")
+    option("--rule-target", default="bronze", help="the target_table of those rules")
 
     command(commands.gold, _table_options)
     command(commands.resume, _table_options)
@@ -115,6 +117,9 @@ def _parser() -> argparse.ArgumentParser:
     option = command(commands.stream, _table_options, _landing_options)
     option("--interval", help="such as '5 minutes'; by default, catch up and end")
 
+    option = command(commands.expect, _table_options)
+    option("--rule-table", required=True, help="Parquet with the rules to check")
+
     command(commands.check, _table_options)
     command(commands.alerts, _table_options)
     command(commands.show, _table_options)

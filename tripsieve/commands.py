@@ -15,6 +15,7 @@ from tripsieve.operators.metrics import worst_rules
 from tripsieve.plans import audit, corrections
 from tripsieve.plans.bronze import IncompleteIngestion, build_bronze
 from tripsieve.plans.dataset import METRICS, Dataset
+from tripsieve.plans.expectations import build_silver_from_rule_table, check_expectations
 from tripsieve.plans.gold import build_gold
 from tripsieve.plans.monitoring import ALERTS, publish_alerts
 from tripsieve.plans.refresh import refresh_from_bronze, resume_refresh
@@ -31,7 +32,7 @@ from tripsieve.trips import FINITE_RULES, trip_dataset
 
 log = logging.getLogger(__name__)
 
-EXIT_INCOMPLETE, EXIT_UNBALANCED, EXIT_NEW_ALERTS = 3, 4, 5
+EXIT_INCOMPLETE, EXIT_UNBALANCED, EXIT_NEW_ALERTS, EXIT_UNMET = 3, 4, 5, 6
 _SHOWN_ROWS = 100
 
 
@@ -100,6 +101,12 @@ class Invocation:
         schema = DECLARED_SCHEMAS["republished_trips"]
         return scan_parquet(self.spark, [self.options.republished], schema)
 
+    @cached_property
+    def rule_table(self) -> DataFrame:
+        """The rules that are kept as data."""
+        schema = DECLARED_SCHEMAS["quality_rules"]
+        return scan_parquet(self.spark, [self.options.rule_table], schema)
+
 
 def refresh(call: Invocation) -> int | None:
     """Ingest, validate and publish."""
@@ -129,8 +136,12 @@ def ingest(call: Invocation) -> int | None:
 
 def silver(call: Invocation) -> None:
     """Publish Silver, Rejected and the rule metrics."""
-    options = call.options
-    build_silver(call.warehouse, call.dataset, call.run, options.bronze, history=options.history)
+    stage = {"run": call.run, "bronze": call.options.bronze, "history": call.options.history}
+    if call.options.rule_table:
+        rules, target = call.rule_table, call.options.rule_target
+        build_silver_from_rule_table(call.warehouse, call.dataset, rules, target, **stage)
+    else:
+        build_silver(call.warehouse, call.dataset, **stage)
 
 
 def gold(call: Invocation) -> None:
@@ -178,6 +189,13 @@ def check(call: Invocation) -> int | None:
     return _fail_if_any(months.where("NOT balanced").orderBy("reference_month"), EXIT_UNBALANCED)
 
 
+def expect(call: Invocation) -> int | None:
+    """Check stored rules against the namespace's tables, and fail unless all of them pass."""
+    tables = {name: call.warehouse.read(name) for name in audit.published_tables(call.warehouse)}
+    outcomes = check_expectations(call.warehouse, call.rule_table, tables, call.run)
+    return _fail_if_any(outcomes.where("outcome != 'PASSED'").orderBy("rule_id"), EXIT_UNMET)
+
+
 def alerts(call: Invocation) -> int | None:
     """Update the list of open alerts, and fail if any is new."""
     publish_alerts(call.warehouse, call.dataset, call.period, call.run)

@@ -82,7 +82,8 @@ def explain_rejections(
     tallies = _tally_segments(rows, rules, dimensions, least_rejected)
     shortlist = _shortlist(tallies | {(None,) * len(dimensions): overall}, overall.rate)
 
-    memberships = (_holds(dimensions, segment).cast("bigint") for segment in shortlist)
+    types = dict(rows.select(*dimensions).dtypes)
+    memberships = (_holds(types, segment).cast("bigint") for segment in shortlist)
     mask = sum((F.shiftleft(member, bit) for bit, member in enumerate(memberships)), F.lit(0))
     overlaps = violation_counts(rows, rules, [mask.alias("mask")]).collect() if shortlist else []
 
@@ -91,7 +92,7 @@ def explain_rejections(
         segment, explained = shortlist[bit], explained + own.rejected
         figures = (*tallies[segment], tallies[segment].rate, overall.rate)
         report.append((rank, *segment, *figures, own.rejected, explained / overall.rejected, rule))
-    columns = ", ".join(f"{quoted(name)} {kind}" for name, kind in rows.select(*dimensions).dtypes)
+    columns = ", ".join(f"{quoted(name)} {kind}" for name, kind in types.items())
     return typed_rows(rows.sparkSession, report[:most_segments], f"rank int, {columns}, {_FIGURES}")
 
 
@@ -138,9 +139,10 @@ def _shortlist(tallies: dict[tuple, Tally], overall_rate: float) -> list[tuple]:
     return telling[:_SHORTLIST]
 
 
-def _holds(dimensions: Sequence[str], segment: tuple) -> Column:
-    fixed = ((name, value) for name, value in zip(dimensions, segment) if value is not None)
-    return reduce(and_, (F.equal_null(name, F.lit(value)) for name, value in fixed))
+def _holds(types: dict[str, str], segment: tuple) -> Column:
+    # Values travel as text, because Python's literals of very early dates do not reach Spark whole.
+    fixed = ((name, str(value)) for name, value in zip(types, segment) if value is not None)
+    return reduce(and_, (F.equal_null(name, F.lit(text).cast(types[name])) for name, text in fixed))
 
 
 def _pick(overlaps: list[Row], segments: int, expected: float) -> Iterator[tuple[int, Tally, str]]:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,45 +27,43 @@ FILE_MONTH_PATTERN = r"_([0-9]{4})-(0[1-9]|1[0-2])\.parquet\z"
 def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Give each column's nulls, exact distinct values, non-finite values and range.
 
-    The columns are stacked into one narrow table with a slot per type. Counting its distinct
-    rows is the only large shuffle, and a repeated value crosses it once per task.
+    Each column is a grouping set of one aggregation. That is the only large shuffle, and a
+    repeated value crosses it once per task.
     """
-    types = {name: kind for name, kind in rows.dtypes if name in columns}
-    kinds = dict.fromkeys(["double", "timestamp_ntz", *types.values()])
-    slots = dict(zip(kinds, ["number", "moment", *(f"other{n}" for n in range(len(kinds)))]))
-
-    def stacked(position: int, name: str) -> str:
-        values = (
-            f"CAST({quoted(name) if kind == types[name] else 'NULL'} AS {kind}) AS {slot}"
-            for kind, slot in slots.items()
-        )
-        return f"struct({position} AS position, {', '.join(values)})"
+    types = dict(rows.dtypes)
+
+    def value_of_type(kind: str) -> Column:
+        return F.coalesce(*(it for it in columns if types[it] == kind), F.lit(None).cast(kind))
 
+    grouped_by = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in columns))
     values = (
-        rows.selectExpr(f"inline(array({', '.join(map(stacked, range(len(columns)), columns))}))")
-        .groupBy("position", *slots.values())
-        .agg(F.count("*").alias("records"))
+        rows.groupingSets([[name] for name in columns], *columns)
+        .agg(grouped_by.alias("column_name"), F.count("*").alias("records"))
+        .select(
+            "column_name",
+            "records",
+            reduce(or_, map(F.isnotnull, columns)).alias("present"),
+            value_of_type("double").alias("number"),
+            value_of_type("timestamp_ntz").alias("moment"),
+        )
     )
     every_column = typed_rows(
-        rows.sparkSession, [(n, 0) for n in range(len(columns))], "position int, records bigint"
+        rows.sparkSession, [(name, 0) for name in columns], "column_name string, records bigint"
     )
-    absent = " AND ".join(f"{slot} IS NULL" for slot in slots.values())
     finite = is_finite_sql("number")
     return (
         values.unionByName(every_column, allowMissingColumns=True)
-        .groupBy("position")
+        .groupBy("column_name")
         .agg(
             F.expr("sum(records) AS total_records"),
-            F.expr(f"sum(if({absent}, records, 0)) AS null_values"),
-            F.expr(f"count_if(NOT ({absent})) AS distinct_values"),
+            F.expr("sum(if(present, 0, records)) AS null_values"),
+            F.expr("count_if(present) AS distinct_values"),
             F.expr(f"sum(if(NOT {finite}, records, 0)) AS nonfinite_values"),
             F.expr(f"min(number) FILTER (WHERE {finite}) AS min_number"),
             F.expr(f"max(number) FILTER (WHERE {finite}) AS max_number"),
             F.expr("min(moment) AS min_time"),
             F.expr("max(moment) AS max_time"),
         )
-        .withColumn("position", F.get(F.lit(list(columns)), "position"))
-        .withColumnRenamed("position", "column_name")
     )
 
 

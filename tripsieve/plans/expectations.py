@@ -21,11 +21,18 @@ EXPECTATION_OUTCOMES = "expectation_outcomes"
 
 
 def build_silver_from_rule_table(
-    warehouse: Warehouse, dataset: Dataset, rule_table: DataFrame, target_table: str, run: Run
+    warehouse: Warehouse,
+    dataset: Dataset,
+    rule_table: DataFrame,
+    target_table: str,
+    run: Run,
+    bronze: str = BRONZE,
+    *,
+    history: bool = False,
 ) -> QualityReport:
     """Run the quality stage with the stored rules for ``target_table`` and no others."""
     own_rules = rule_table.where(F.col("target_table") == target_table)
-    checked = check_rules(own_rules, {target_table: warehouse.read(BRONZE)})
+    checked = check_rules(own_rules, {target_table: warehouse.read(bronze)})
     skipped = typed_rows(
         warehouse.spark,
         ((it.rule_id, it.rule.name, it.problem) for it in checked if it.problem),
@@ -33,7 +40,7 @@ def build_silver_from_rule_table(
     )
     warehouse.replace(SKIPPED_RULES, stamp_run(skipped.coalesce(1), run, "quality"), run=run)
     rules = tuple(stored.rule for stored in checked if not stored.problem)
-    return build_silver(warehouse, replace(dataset, rules=rules), run)
+    return build_silver(warehouse, replace(dataset, rules=rules), run, bronze, history=history)
 
 
 def check_expectations(

@@ -75,10 +75,9 @@ def per_rule_sql(template: str) -> str:
 
 
 def rounded_mean_sql(column: str) -> str:
-    """SQL for a mean rounded half up to two decimals, with NaN and infinity passed through."""
+    """SQL for a mean rounded half up to two decimals, unless it is too large to have any."""
     mean = f"avg({column})"
-    rounded = f"round({mean}::DECIMAL(28, 10), 2)::DOUBLE"
-    return f"CASE WHEN isfinite({mean}) THEN {rounded} ELSE {mean} END"
+    return f"coalesce(round(try_cast({mean} AS DECIMAL(28, 10)), 2)::DOUBLE, {mean})"
 
 
 REASON_SQL = reason_sql(VIOLATIONS_SQL)

@@ -31,7 +31,7 @@ _FOOTER = (
     "footer_error string"
 )
 _FILE = ("file_name", "source_url", "content")
-_FILE_SCHEMA = "file_name string, source_url string, content binary"
+_SOURCE = "file_name string, source_url string"
 
 # One task decodes its even share of the landed bytes, but is not held to less or more than this.
 LEAST_TASK_BYTES = 4 * 1024 * 1024
@@ -241,7 +241,7 @@ def _scan_by_layout(files: DataFrame, contract: Contract) -> Iterator[DataFrame]
         by_layout.setdefault(layout, []).append(file)
 
     for layout, members in by_layout.items():
-        listed = typed_rows(spark, members, _FILE_SCHEMA)
+        listed = typed_rows(spark, members, f"{_SOURCE}, content string")
         if layout is None:
             yield _decode(listed, contract)
             continue
@@ -271,7 +271,7 @@ def _spread_outsized(files: DataFrame, load: _Load, contract: Contract) -> DataF
     """Cut the files that exceed a task's share into pieces, and deal only those out again."""
     files, outsized = files.select(*_FILE), F.length("content") > load.task_bytes
     cut = partial(parquet_tasks.cut_files, wanted=_wanted(contract))
-    pieces = files.where(outsized).mapInArrow(cut, f"{_FILE_SCHEMA}, piece bigint")
+    pieces = files.where(outsized).mapInArrow(cut, f"{_SOURCE}, content binary, piece bigint")
     dealt = pieces.repartition(load.tasks, "file_name", "piece")
     return files.where(~outsized).unionByName(dealt.drop("piece"))
 
