@@ -10,19 +10,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import plain_landing
-from tests.builders import arrow_table, at, trip
+from tests.builders import arrow_table, at, file_table, frame, parquet_bytes, trip
 from tests.support import assert_matches_sql, assert_same_rows, duck_over, read_rows, rows_of
 from tripsieve import Run
-from tripsieve.plans.audit import routed_rows
+from tripsieve.plans.audit import reconcile_layers, routed_rows
 from tripsieve.plans.dataset import BRONZE, INVENTORY
 from tripsieve.queries import answers, live
 from tripsieve.queries.common import expected_files
 from tripsieve.sources.inputs import stream_input
 from tripsieve.sources.landing import TableLanding
+from tripsieve.sources.manifest import source_manifest
 from tripsieve.sources.warehouse import Warehouse
 from tripsieve.streaming import jobs
 from tripsieve.streaming.sinks import Streams
-from tripsieve.trips import TRIP_COLUMNS, TRIPS
+from tripsieve.trips import EXPECTED_PERIOD, TRIP_COLUMNS, TRIPS
 
 
 class Inbox:
@@ -35,7 +36,9 @@ class Inbox:
 
     def deliver(self, rows: list[tuple]) -> None:
         number = len(list(self.folder.iterdir()))
-        pq.write_table(arrow_table(rows, self.table), self.folder / f"{number}.parquet")
+        unfinished = self.folder / ".arriving"
+        pq.write_table(arrow_table(rows, self.table), unfinished)
+        unfinished.rename(self.folder / f"{number}.parquet")
 
     def restarts(self, data: str):
         """Deliver a table's rows shuffled, pausing for a run after one file, two more and none."""
@@ -81,7 +84,12 @@ def test_file_state_counts_repeated_and_late_entries_once(spark, warehouse, odd_
     assert_matches_sql(warehouse.read(jobs.FILE_STATE), duck_over(odd_data), live.FILE_STATE_SQL)
 
 
-def test_each_landed_file_is_ingested_once(spark, warehouse, odd_data, tmp_path):
+@pytest.mark.parametrize("cut_up", [False, True])
+def test_each_landed_file_is_ingested_once(
+    spark, warehouse, odd_data, tmp_path, monkeypatch, cut_up
+):
+    if cut_up:
+        monkeypatch.setattr("tripsieve.sources.landing.UNSIZED_TASK_BYTES", 3000)
     inbox, manifest = Inbox(spark, tmp_path, "landed_files"), expected_files(spark, odd_data)
     for _ in inbox.restarts(odd_data):
         with Streams(warehouse) as streams:
@@ -129,6 +137,26 @@ def test_a_running_stream_raises_an_alert_and_later_withdraws_it(spark, warehous
         streams.stop()
 
 
+def test_a_running_refresh_carries_each_landed_file_through_to_gold(spark, warehouse, tmp_path):
+    inbox = Inbox(spark, tmp_path, "landed_files")
+    feeds = frame(spark, [("cabs", "https://files.example/")], "landing_feeds")
+    manifest = source_manifest(feeds, EXPECTED_PERIOD)
+    with Streams(warehouse, interval="100 milliseconds") as streams:
+        jobs.refresh_continuously(streams, TRIPS, TableLanding(inbox.stream), manifest, Run.start())
+
+        def gold_after(month, trips):
+            content = parquet_bytes(file_table(trips))
+            inbox.deliver([(f"cabs_2023-{month}.parquet", at("2023-06-01"), content)])
+            for query in streams.queries.values():
+                query.processAllAvailable()
+            return rows_of(warehouse.read(TRIPS.monthly.table))
+
+        assert gold_after("04", [trip("2023-04-05"), trip(None)]) == [("2023-04", 1, 10.0)]
+        assert gold_after("05", [trip("2023-04-30", amount=20.0)]) == [("2023-04", 2, 15.0)]
+        streams.stop()
+    assert rows_of(reconcile_layers(warehouse, TRIPS).select("balanced")) == [(True,)] * 2
+
+
 def test_a_batch_that_was_published_but_not_committed_counts_once(
     spark, warehouse, tmp_path, monkeypatch
 ):

@@ -37,6 +37,9 @@ _SOURCE = "file_name string, source_url string"
 LEAST_TASK_BYTES = 4 * 1024 * 1024
 MOST_TASK_BYTES = 128 * 1024 * 1024
 
+# A stream cannot measure its files beforehand. Its batches hold few, so it cuts them sooner.
+UNSIZED_TASK_BYTES = 16 * 1024 * 1024
+
 # Stored types that Spark's own Parquet reader decodes, with the type it reads each as.
 _SPARK_TYPES = {
     "int8": "tinyint",
@@ -60,17 +63,17 @@ class _Load:
 
     tasks: int
     task_bytes: int
-    largest_file: int
+    may_have_outsized: bool
 
     @classmethod
     def of(cls, files: DataFrame) -> Self:
-        total = largest = 0
-        if "file_size_bytes" in files.columns:
-            sizes = (F.zeroifnull(figure("file_size_bytes")) for figure in (F.sum, F.max))
-            total, largest = files.select(*sizes).first()
         cores = files.sparkSession.sparkContext.defaultParallelism
+        if "file_size_bytes" not in files.columns:
+            return cls(cores, UNSIZED_TASK_BYTES, may_have_outsized=True)
+        sizes = (F.zeroifnull(figure("file_size_bytes")) for figure in (F.sum, F.max))
+        total, largest = files.select(*sizes).first()
         share = min(max(total // cores, LEAST_TASK_BYTES), MOST_TASK_BYTES)
-        return cls(max(cores, total // max(share, LEAST_TASK_BYTES)), share, largest)
+        return cls(max(cores, total // max(share, LEAST_TASK_BYTES)), share, largest > share)
 
 
 @dataclass(frozen=True)
@@ -137,13 +140,13 @@ class Landing(ABC):
         """Read the rows of the ``admitted`` files, conformed and stamped with their source.
 
         ``admitted`` has ``file_name`` and ``source_url`` and should be cheap to compute twice.
-        If it also has ``file_size_bytes``, outsized files are spread over several tasks.
+        Outsized files are spread over several tasks; ``file_size_bytes`` can show that none is.
         Data that does not decode fails the job: rows are never lost silently.
         """
         addresses = broadcast_if_small(admitted.select("file_name", "source_url"))
         files = self.files.join(addresses, "file_name")
         load = _Load.of(admitted)
-        if load.largest_file > load.task_bytes:
+        if load.may_have_outsized:
             files = _spread_outsized(files, load, contract)
         return _decode(files, contract)
 
