@@ -163,6 +163,18 @@ def test_a_folder_gives_the_same_answers_as_a_table_of_the_same_files(spark, odd
         assert_same_rows(ask(folder), rows_of(ask(table)))
 
 
+def test_a_file_that_vanishes_after_the_listing_fails_alone(spark, tmp_path):
+    for name, content in delivery("a", 1.0).items():
+        (tmp_path / name).write_bytes(content)
+    landing = FolderLanding.at(spark, str(tmp_path))
+    (tmp_path / "a_2023-02.parquet").unlink()
+
+    sound, vanished = sorted(landing.inspect().collect())
+    assert (sound.stored_rows, sound.footer_error) == (1, None)
+    assert (vanished.landed_at, vanished.sha256_checksum) == (None, None)
+    assert vanished.footer_error.startswith("NO_BYTES")
+
+
 def test_a_folder_is_scanned_once_per_layout_not_once_per_file(spark, tmp_path):
     for number in range(12):
         kind = (pa.int32(), pa.int64())[number % 2]

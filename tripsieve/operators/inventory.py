@@ -41,7 +41,8 @@ def file_status(manifest: DataFrame, inspected: DataFrame, contract: Contract) -
     missing = F.array_except(wanted, F.expr("transform(stored_columns, it -> lower(it.name))"))
     lacks_columns = F.format_string("MISSING_COLUMN: %s", F.array_join(missing, ", "))
     error_message = F.coalesce(
-        F.expr("if(file_size_bytes IS NULL, 'ABSENT: the file has not landed', footer_error)"),
+        "footer_error",
+        F.when(F.isnull("file_size_bytes"), "ABSENT: the file has not landed"),
         F.when(F.size(missing) > 0, lacks_columns),
     )
     landed = manifest.join(inspected, "file_name", "left")

@@ -140,14 +140,16 @@ class Landing(ABC):
         """Read the rows of the ``admitted`` files, conformed and stamped with their source.
 
         ``admitted`` has ``file_name`` and ``source_url`` and should be cheap to compute twice.
-        Outsized files are spread over several tasks; ``file_size_bytes`` can show that none is.
+        Outsized files are spread over tasks; with ``file_size_bytes``, they need not be sought.
         Data that does not decode fails the job: rows are never lost silently.
         """
         addresses = broadcast_if_small(admitted.select("file_name", "source_url"))
         files = self.files.join(addresses, "file_name")
         load = _Load.of(admitted)
         if load.may_have_outsized:
-            files = _spread_outsized(files, load, contract)
+            outsized = F.length("content") > load.task_bytes
+            pieces = _in_pieces(files.where(outsized), load.tasks, contract)
+            files = files.where(~outsized).select(*_FILE).unionByName(pieces)
         return _decode(files, contract)
 
     def _fingerprinted(self, **more: Column) -> DataFrame:
@@ -227,14 +229,14 @@ class FolderLanding(Landing):
             admitted.select("file_name", "source_url", outsized.alias("outsized")), "file_name"
         )
         small = files.where("NOT outsized").repartition(load.tasks, "file_name")
-        scans = _scan_by_layout(files.where("outsized"), contract)
+        scans = _scan_by_layout(files.where("outsized"), load.tasks, contract)
         return union_batches([_decode(small, contract), *scans])
 
 
-def _scan_by_layout(files: DataFrame, contract: Contract) -> Iterator[DataFrame]:
+def _scan_by_layout(files: DataFrame, tasks: int, contract: Contract) -> Iterator[DataFrame]:
     """Scan files once per distinct layout of stored types, not once per file.
 
-    Files with a type that Spark's reader lacks, such as nanosecond times, are left to Arrow.
+    Files with a type that Spark's reader lacks, such as nanosecond times, are cut up with Arrow.
     """
     spark, footer = files.sparkSession, F.arrow_udf(parquet_tasks.read_footers, _FOOTER)
     layouts = files.select(_layout(footer("content")["stored_columns"], contract), *_FILE)
@@ -246,7 +248,7 @@ def _scan_by_layout(files: DataFrame, contract: Contract) -> Iterator[DataFrame]
     for layout, members in by_layout.items():
         listed = typed_rows(spark, members, f"{_SOURCE}, content string")
         if layout is None:
-            yield _decode(listed, contract)
+            yield _decode(_in_pieces(listed, tasks, contract), contract)
             continue
         stored = scan_parquet(spark, [_literal_path(address) for *_, address in members], layout)
         named = stored.withColumn("file_name", _unescaped(F.col("_metadata.file_name")))
@@ -270,13 +272,11 @@ def _damage(contract: Contract) -> Column:
     return F.arrow_udf(damage, "string")("content")
 
 
-def _spread_outsized(files: DataFrame, load: _Load, contract: Contract) -> DataFrame:
-    """Cut the files that exceed a task's share into pieces, and deal only those out again."""
-    files, outsized = files.select(*_FILE), F.length("content") > load.task_bytes
+def _in_pieces(files: DataFrame, tasks: int, contract: Contract) -> DataFrame:
+    """Cut files into small ones that hold just the contract's columns, and deal those out."""
     cut = partial(parquet_tasks.cut_files, wanted=_wanted(contract))
-    pieces = files.where(outsized).mapInArrow(cut, f"{_SOURCE}, content binary, piece bigint")
-    dealt = pieces.repartition(load.tasks, "file_name", "piece")
-    return files.where(~outsized).unionByName(dealt.drop("piece"))
+    pieces = files.select(*_FILE).mapInArrow(cut, f"{_SOURCE}, content binary, piece bigint")
+    return pieces.repartition(tasks, "file_name", "piece").drop("piece")
 
 
 def _decode(files: DataFrame, contract: Contract) -> DataFrame:

@@ -58,7 +58,11 @@ def _open(content: pa.Scalar) -> pa.NativeFile:
     if not _is_text(content.type):
         return pa.BufferReader(content.as_buffer())
     filesystem, path = _locate(content.as_py())
-    return filesystem.open_input_file(path)
+    try:
+        return filesystem.open_input_file(path)
+    except (FileNotFoundError, PermissionError) as error:
+        # These concern the one file. Any other error may pass, so the task fails and is retried.
+        raise DamagedFile("NO_BYTES", error) from error
 
 
 def _is_text(kind: pa.DataType) -> bool:
@@ -140,13 +144,13 @@ def read_footers(contents: pa.Array) -> pa.Array:
     """Give each file's stored columns and rows, or the reason why its footer is unreadable."""
     footers = []
     for content in contents:
-        with _open(content) as source:
-            try:
+        try:
+            with _open(content) as source:
                 parquet = _parquet(source)
                 columns = [(field.name, str(_plain(field.type))) for field in parquet.schema_arrow]
                 footers.append((columns, parquet.metadata.num_rows, None))
-            except DamagedFile as damage:
-                footers.append((None, None, str(damage)))
+        except DamagedFile as damage:
+            footers.append((None, None, str(damage)))
     return pa.array(footers, _FOOTER)
 
 
@@ -154,16 +158,20 @@ def stream_fingerprints(addresses: pa.Array) -> pa.Array:
     """Give the size and SHA-256 of files of any size, without holding them in memory."""
     fingerprints = []
     for address in addresses:
-        with _open(address) as source:
-            fingerprints.append((source.size(), hashlib.file_digest(source, "sha256").hexdigest()))
+        try:
+            with _open(address) as source:
+                digest = hashlib.file_digest(source, "sha256")
+                fingerprints.append((source.size(), digest.hexdigest()))
+        except DamagedFile:
+            fingerprints.append((None, None))
     return pa.array(fingerprints, _FINGERPRINT)
 
 
 def modification_times(addresses: pa.Array) -> pa.Array:
     """Give the UTC clock reading at which each file was last written."""
     located = map(_locate, addresses.to_pylist())
-    micros = [filesystem.get_file_info(path).mtime_ns // 1000 for filesystem, path in located]
-    return pa.array(micros, pa.timestamp("us"))
+    nanos = [filesystem.get_file_info(path).mtime_ns for filesystem, path in located]
+    return pa.array(nanos, pa.timestamp("ns")).cast(pa.timestamp("us"), safe=False)
 
 
 def find_damage(contents: pa.Array, wanted: Sequence[Wanted]) -> pa.Array:
