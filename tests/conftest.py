@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import cache
 
 import pytest
 
@@ -16,8 +17,12 @@ pytest.register_assert_rewrite("tests.support")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving, so that any shifted clock reading shows."""
-    scratch = tmp_path_factory.mktemp("spark")
+    return _shared_session(tmp_path_factory.getbasetemp() / "spark")
+
+
+@cache
+def _shared_session(scratch):
+    """One session per process, in a zone with daylight saving, so that a shifted clock shows."""
     session = start_session(
         "tripsieve-tests",
         {
@@ -31,8 +36,7 @@ def spark(tmp_path_factory):
         },
     )
     session.sparkContext.setLogLevel("OFF")
-    yield session
-    session.stop()
+    return session
 
 
 @pytest.fixture

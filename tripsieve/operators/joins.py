@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tripsieve.functions.names import quoted
 from tripsieve.runtime import checkpoint
@@ -13,26 +14,42 @@ from tripsieve.runtime import checkpoint
 # The session setting for the largest lookup to broadcast, in bytes, and its default.
 BROADCAST_LIMIT = "spark.tripsieve.broadcastLimit"
 _DEFAULT_LIMIT = 64 * 1024 * 1024
+# What a hash table spends on a row besides the row itself.
+_ENTRY_BYTES = 24
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
-    """Measure a flat table against the session's limit. Nothing fits if broadcasts are off.
+    """Measure a table against the session's limit. Nothing fits if broadcasts are off.
 
     Measuring computes ``lookup`` once, so it should be stored or cheap.
     """
     settings = lookup.sparkSession.conf
     if settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
-    fixed_width = 8 * (len(lookup.columns) + 4)
-    widths = [str(fixed_width)] + [
-        f"coalesce(octet_length({quoted(name)}), 0)"
-        for name, kind in lookup.dtypes
-        if kind in ("string", "binary")
-    ]
-    (size,) = lookup.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").first()
+    row_bytes = _row_bytes("", lookup.schema)
+    (size,) = lookup.selectExpr(f"coalesce(sum({_ENTRY_BYTES} + {row_bytes}), 0)").first()
     return size <= int(settings.get(BROADCAST_LIMIT, str(_DEFAULT_LIMIT)))
 
 
+def _row_bytes(prefix: str, schema: StructType) -> str:
+    """Write the SQL for the size of a row or struct: a word per field and what those point to."""
+    extras = (_extra_bytes(prefix + quoted(field.name), field.dataType) for field in schema)
+    return " + ".join([f"{8 * (len(schema) + 1)}L", *filter(None, extras)])
+
+
+def _extra_bytes(value: str, kind: DataType) -> str | None:
+    if isinstance(kind, StringType | BinaryType):
+        return f"coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        return _row_bytes(f"{value}.", kind)
+    if isinstance(kind, ArrayType):
+        element = _extra_bytes("element", kind.elementType) or "0"
+        if "element" not in element:
+            return f"16 + coalesce(array_size({value}), 0) * (8L + {element})"
+        return f"coalesce(aggregate({value}, 16L, (size, element) -> size + 8 + {element}), 0)"
+    return None
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Mark a table for broadcast if its measured size allows that.
 

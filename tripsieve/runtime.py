@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ SESSION_DEFAULTS = {
     # Recording the Python call site of every column expression slows planning noticeably.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def start_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -43,12 +45,28 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into shared storage, where they outlive any executor."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+def checkpoint(rows: DataFrame, *, release_shuffles: bool = False) -> DataFrame:
+    """Compute ``rows`` once, into the shared folder, where they outlive any executor.
+
+    With ``release_shuffles``, Spark frees the shuffle files behind them at once, not at some later
+    garbage collection.
+    """
+    spark = rows.sparkSession
+    folder = shared_folder(spark)
+    if not _lies_within(spark.sparkContext.getCheckpointDir() or "", folder):
+        spark.sparkContext.setCheckpointDir(folder)
+    if not release_shuffles:
+        return rows.checkpoint()
+    with session_defaults(spark, {_RELEASE_SHUFFLES: "true"}):
+        # A DataFrame takes this setting when it is made.
+        return rows.select("*").checkpoint()
+
+
+def _lies_within(address: str, folder: str) -> bool:
+    """Compare an address that Spark has qualified with a folder as a user may write it."""
+    inner, outer = urlsplit(address), urlsplit(folder)
+    same_store = outer.scheme in ("", inner.scheme) and outer.netloc in ("", inner.netloc)
+    return same_store and f"/{outer.path.strip('/')}/" in f"{inner.path}/"
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
