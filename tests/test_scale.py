@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from tripsieve.queries import (
     profiling,
     quality,
 )
-from tripsieve.runtime import checkpoint, session_settings
+from tripsieve.runtime import checkpoint, session_defaults, session_settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -70,6 +72,8 @@ def test_a_lookup_is_measured_in_bytes_not_in_rows(spark):
     with session_settings(spark, {BROADCAST_LIMIT: "100000"}):
         assert fits_broadcast(spark.range(1000))
         assert not fits_broadcast(spark.range(2).selectExpr("repeat('x', 60000)"))
+        assert not fits_broadcast(spark.range(2).selectExpr("sequence(1, 7000)"))
+        assert not fits_broadcast(spark.range(2).selectExpr("array(struct(repeat('x', 60000)))"))
 
 
 def test_a_hot_key_is_split_in_a_join_that_cannot_broadcast(spark):
@@ -117,6 +121,27 @@ def test_an_extract_opens_only_its_own_month(spark, odd_data):
     assert "GreaterThanOrEqual(pickup_ts" in plan
 
 
+def test_the_period_of_approved_trips_reaches_the_scan(spark, odd_data):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = final_plan(answers.monthly_average(spark, odd_data))
+    assert "GreaterThanOrEqual(pickup_ts" in plan.partition("PushedFilters")[2]
+
+
+def test_a_tuning_default_stays_until_its_last_user_ends(spark):
+    first, second = (session_defaults(spark, {"spark.tripsieve.trial": "on"}) for _ in range(2))
+    with ExitStack() as longer:
+        with first:
+            longer.enter_context(second)
+        assert spark.conf.get("spark.tripsieve.trial") == "on"
+    assert spark.conf.get("spark.tripsieve.trial", None) is None
+
+
+def test_checkpoints_follow_a_changed_setting(spark, tmp_path):
+    with session_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+        stored = checkpoint(spark.range(1))
+    assert list(tmp_path.rglob("part-*")) and stored.count() == 1
+
+
 def test_checkpoints_go_to_the_folder_that_the_session_names(spark):
     assert rows_of(checkpoint(spark.range(1))) == [(0,)]
     assert spark.conf.get("spark.checkpoint.dir") in spark.sparkContext.getCheckpointDir()

@@ -38,4 +38,5 @@ def strictly_after(name: str, later: str, earlier: str) -> Rule:
 
 def within_period(name: str, column: str, period: Period) -> Rule:
     """Require a time to lie in a half-open period."""
-    return Rule(name, TEMPORAL_CONFORMITY, f"NOT {in_period_sql(column, period)}")
+    inside = in_period_sql(column, period)
+    return Rule(name, TEMPORAL_CONFORMITY, f"NOT {inside}", f"{inside} OR {quoted(column)} IS NULL")

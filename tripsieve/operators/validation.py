@@ -42,7 +42,8 @@ def validate(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def approved_rows(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Keep the rows that break no rule. No reason text is built for them."""
-    return rows.where(f"NOT {breaks_any_sql(rules)}")
+    for_the_scan = [f"({rule.scan_filter})" for rule in rules if rule.scan_filter]
+    return rows.where(" AND ".join([*for_the_scan, f"NOT {breaks_any_sql(rules)}"]))
 
 
 def rejected_rows(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import tempfile
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import Any
 from urllib.parse import urlsplit
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +26,10 @@ SESSION_DEFAULTS = {
 }
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# For each session, how many open blocks rely on each default.
+_DEFAULT_USERS: WeakKeyDictionary[SparkSession, Counter[str]] = WeakKeyDictionary()
+_DEFAULTS_LOCK = Lock()
+
 
 def start_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults. Any other session works as well."""
@@ -97,12 +104,21 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 @contextmanager
 def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of a block, those tuning settings that the session has not set."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
+    """Apply, for the length of a block, those tuning settings that the session has not set.
+
+    Blocks may overlap in several threads: a setting stays until the last of them ends.
+    """
+    with _DEFAULTS_LOCK:
+        users = _DEFAULT_USERS.setdefault(spark, Counter())
+        held = [key for key in settings if users[key] or spark.conf.get(key, None) is None]
+        for key in held:
             spark.conf.set(key, settings[key])
+        users.update(held)
+    try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _DEFAULTS_LOCK:
+            users.subtract(held)
+            for key in held:
+                if not users[key]:
+                    spark.conf.unset(key)

@@ -105,11 +105,15 @@ class Contract:
 
 @dataclass(frozen=True)
 class Rule:
-    """A quality rule. ``violation`` is a SQL condition that is true for rows that break it."""
+    """A quality rule. ``violation`` is a SQL condition that is true for rows that break it.
+
+    ``scan_filter``, if given, holds for all other rows, in a form that a scan can skip data by.
+    """
 
     name: str
     dimension: str | None
     violation: str
+    scan_filter: str | None = None
 
     @property
     def broken_sql(self) -> str:
