@@ -13,11 +13,12 @@ import pytest
 from tests.builders import NAN, at, frame, is_approved, trip, write_tables
 from tests.support import assert_same_rows, read_rows, rows_of
 from tripsieve import Run
-from tripsieve.models.estimates import expected_amounts
+from tripsieve.models.estimates import expected_amounts, impute_passengers
 from tripsieve.operators.stored_rules import run_expectations
 from tripsieve.plans.evaluations import MODEL_EVALUATIONS, record_evaluation
 from tripsieve.queries import monitoring, predictions, rulebook
 from tripsieve.queries.common import approved_trips
+from tripsieve.trips import TRIPS
 
 MAY = at("2023-05-01")
 
@@ -80,6 +81,12 @@ def test_imputation_beats_the_training_mean(spark, given_data):
     assert error <= 0.9 * fmean((row[3] - mean) ** 2 for row in holdout)
 
 
+def test_the_baseline_is_the_mean_of_the_counts_as_they_are(spark):
+    rows = [trip("2023-02-05", passengers=count) for count in (1.0, 2.0, 96.0)] + [trip()]
+    errors = impute_passengers(frame(spark, rows), TRIPS.rules, MAY).errors.first()
+    assert errors.baseline_absolute_error == 33 - 1
+
+
 def test_expected_amounts_beat_the_training_median(spark, given_data):
     training, holdout = split(given_data, 4)
     middle = median(row[4] for row in training)
@@ -173,6 +180,15 @@ def test_suggested_rules_catch_planted_faults_and_little_else(spark, tmp_path):
     assert all(row.invalid_percentage <= 0.01 for row in suggested)
 
 
+@pytest.mark.parametrize("scale", [1e-9, 1e40])
+def test_a_limit_is_suggested_at_any_scale(spark, tmp_path, scale):
+    rows = [row._replace(total_amount=row.total_amount * scale) for row in random_trips(500)]
+    folder = write_tables(tmp_path, {"trip_records": [*rows, trip(amount=1e4 * scale)]})
+    suggested = rulebook.suggest_quality_rules(spark, folder)
+    (rule,) = suggested.where("rule_name = 'amount_implausibly_high'").collect()
+    assert 30 * scale < float(rule.violation_sql.split()[-1]) < 1e4 * scale
+
+
 def test_planted_causes_of_rejection_are_found_and_nothing_else(spark, tmp_path):
     rng, rows = random.Random(9), []
     for row in random_trips(20_000):
@@ -188,9 +204,22 @@ def test_planted_causes_of_rejection_are_found_and_nothing_else(spark, tmp_path)
     assert [(*row[:5], row[-1]) for row in found] == [
         (1, None, "feed1_2023-02.parquet", None, None, "passenger_count_null"),
         (2, 2, None, None, 3, "total_amount_negative"),
+        (3, None, None, None, None, "dropoff_datetime_null"),
     ]
 
 
+def test_every_one_of_many_small_causes_is_found(spark, tmp_path):
+    rows = [row._replace(source_file=str(n % 3000)) for n, row in enumerate(random_trips(60_000))]
+    rows[::5] = [row._replace(passenger_count=None) for row in rows[::5]]
+    rows[1] = rows[1]._replace(vendor_id=None)
+    folder = write_tables(tmp_path, {"trip_records": rows})
+    *causes, rest = monitoring.explain_rejection_spikes(spark, folder).collect()
+    assert sorted(int(cause.source_file) for cause in causes) == list(range(0, 3000, 5))
+    assert sum(cause.explained_rejections for cause in causes) == 12_000
+    assert (rest.rank, rest.explained_rejections, rest.cumulative_share) == (601, 1, 1.0)
+    assert rest.main_rule == "vendor_id_null"
+
+
 def test_a_meter_that_reset_its_clock_is_an_explanation(spark, tmp_path):
     reset = [row._replace(pickup_ts=at("0001-01-01 08:00")) for row in random_trips(100)]
     folder = write_tables(tmp_path, {"trip_records": random_trips(2000) + reset})
@@ -202,7 +231,8 @@ def test_evenly_spread_rejections_need_no_explanation(spark, tmp_path):
     rows = random_trips(5000)
     rows[::10] = [row._replace(passenger_count=None) for row in rows[::10]]
     folder = write_tables(tmp_path, {"trip_records": rows})
-    assert monitoring.explain_rejection_spikes(spark, folder).isEmpty()
+    (rest,) = monitoring.explain_rejection_spikes(spark, folder).collect()
+    assert (*rest[1:5], rest.explained_rejections) == (None, None, None, None, 500)
 
 
 def test_the_figures_of_an_explanation_are_exact(spark, any_data):

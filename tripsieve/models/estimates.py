@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -17,9 +18,6 @@ from tripsieve.spec import Rule
 
 MISSING_PASSENGERS_RULE = "passenger_count_null"
 
-# No rule caps the count, so training clips it: one mistyped figure must not move a vendor's mean.
-MOST_PASSENGERS = 20
-
 
 def impute_passengers(trips: DataFrame, rules: Sequence[Rule], holdout_from: datetime) -> Estimates:
     """Estimate passengers from vendor, hour and kind of day.
@@ -32,7 +30,7 @@ def impute_passengers(trips: DataFrame, rules: Sequence[Rule], holdout_from: dat
     training = sound.where(f"{known} AND NOT {held_out}")
     model = fit_effects(
         training,
-        target=F.least("passenger_count", F.lit(MOST_PASSENGERS)),
+        target=F.col("passenger_count"),
         features={
             "_vendor": F.col("vendor_id"),
             "_hour": F.hour("pickup_ts"),
@@ -43,9 +41,9 @@ def impute_passengers(trips: DataFrame, rules: Sequence[Rule], holdout_from: dat
     )
     role = F.expr("if(passenger_count IS NULL, 'imputed', 'holdout') AS row_role")
     wanted = sound.where(f"passenger_count IS NULL OR ({known} AND {held_out})").select(role, "*")
-    rows = model.predict(wanted, "estimated_passengers").withColumn(
-        "estimated_passengers", F.expr("greatest(estimated_passengers, 0)")
-    )
+    # Counts so large that their sum overflows must still give a finite estimate.
+    finite = F.least(F.greatest("estimated_passengers", F.lit(0)), F.lit(sys.float_info.max))
+    rows = model.predict(wanted, "estimated_passengers").withColumn("estimated_passengers", finite)
     errors = holdout_errors(
         rows.where("row_role = 'holdout'"),
         "passenger_count",

@@ -1,163 +1,162 @@
-"""Explain a rejection rate by the few segments of the data that account for it.
+"""Explain a rejection rate by the segments of the data that account for it.
 
-A segment fixes the values of some dimensions, such as one vendor on one day. Three passes find
-the telling ones without aggregating every segment that exists:
-
-1. The rejected rows alone give the segments that hold a noticeable share of all rejections.
-   There are at most ``1 / least_share`` of those per set of dimensions, whatever the data's size.
-2. All rows are counted for just those segments. A segment stays only if its rate is clearly
-   above that of the whole table and of every wider segment that contains it.
-3. Rows are counted by which of the best segments they belong to, so that segments can be picked
-   one after another, each judged only on rows that no earlier pick explains.
+A segment fixes the values of up to three dimensions, such as one vendor on one day. Every segment
+is counted, and is telling if its rate is clearly above that of the whole table and of each wider
+segment that contains it. A row then belongs to the most surprising telling segment that holds it,
+and a segment is reported if it is still telling on its own rows. All of this stays in Spark, so
+there may be any number of causes, however small their share.
 """
 
 from __future__ import annotations
 
 import itertools
 import math
-from collections import Counter
-from collections.abc import Iterator, Sequence
-from functools import reduce
-from operator import and_
-from typing import NamedTuple
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripsieve.functions.names import quoted
-from tripsieve.operators.metrics import rejection_rates, violation_counts
+from tripsieve.operators.joins import lookup_join
+from tripsieve.operators.metrics import violation_counts
+from tripsieve.operators.ordered import OrderedGroups
 from tripsieve.operators.validation import breaks_any
 from tripsieve.runtime import checkpoint
-from tripsieve.sources.inputs import typed_rows
 from tripsieve.spec import Rule
 
-# A rate must be this many times the one it is compared with, and the log-likelihood ratio of
-# the difference this large. The latter is far beyond what chance gives among many segments.
+# A rate must be this many times the one that it is compared with, or half-way from it to 1.
 _LEAST_LIFT = 1.5
-_LEAST_SURPRISE = 15
-_SHORTLIST = 60
-_FIGURES = (
-    "total_records bigint, rejected_records bigint, rejection_rate double, overall_rate double, "
-    "explained_rejections bigint, cumulative_share double, main_rule string"
-)
-
-
-class Tally(NamedTuple):
-    """A number of rows, and how many of them are rejected."""
-
-    total: int
-    rejected: int
-
-    @property
-    def rate(self) -> float:
-        """The rejected share."""
-        return self.rejected / self.total if self.total else 0.0
-
-    def surprise(self, expected: float) -> float:
-        """The binomial log-likelihood ratio against a rate; zero unless this is well above it."""
-        well_above = min(_LEAST_LIFT * expected, (1 + expected) / 2)
-        if not 0 < expected < self.rate or self.rate < well_above:
-            return 0.0
-        approved = self.total - self.rejected
-        return self.rejected * math.log(self.rate / expected) + (
-            approved * math.log((1 - self.rate) / (1 - expected)) if approved else 0.0
-        )
+# The chance that evenly spread rejections get any explanation at all is about this, at most.
+_FALSE_ALARM = 0.05
+_COUNTS = ("total_records", "rejected_records")
 
 
 def explain_rejections(
-    rows: DataFrame,
-    rules: Sequence[Rule],
-    dimensions: Sequence[str],
-    *,
-    most_segments: int = 20,
-    least_share: float = 0.002,
+    rows: DataFrame, rules: Sequence[Rule], dimensions: Sequence[str]
 ) -> DataFrame:
     """Rank the segments that account for the rejections. A null dimension means any value.
 
     ``explained_rejections`` are a segment's rejected rows that no better segment holds, and
-    ``main_rule`` is the rule that most of those break.
+    ``main_rule`` is the rule that most of those break. The last row, with every dimension null,
+    takes whatever rest there is, so that the column adds up to all rejections.
     """
-    overall = Tally(*rejection_rates(rows, rules, []).first()[:2])
-    least_rejected = max(2, math.ceil(least_share * overall.rejected))
-    tallies = _tally_segments(rows, rules, dimensions, least_rejected)
-    shortlist = _shortlist(tallies | {(None,) * len(dimensions): overall}, overall.rate)
-
-    types = dict(rows.select(*dimensions).dtypes)
-    memberships = (_holds(types, segment).cast("bigint") for segment in shortlist)
-    mask = sum((F.shiftleft(member, bit) for bit, member in enumerate(memberships)), F.lit(0))
-    overlaps = violation_counts(rows, rules, [mask.alias("mask")]).collect() if shortlist else []
-
-    report, explained = [], 0
-    for rank, (bit, own, rule) in enumerate(_pick(overlaps, len(shortlist), overall.rate), 1):
-        segment, explained = shortlist[bit], explained + own.rejected
-        figures = (*tallies[segment], tallies[segment].rate, overall.rate)
-        report.append((rank, *segment, *figures, own.rejected, explained / overall.rejected, rule))
-    columns = ", ".join(f"{quoted(name)} {kind}" for name, kind in types.items())
-    return typed_rows(rows.sparkSession, report[:most_segments], f"rank int, {columns}, {_FIGURES}")
-
-
-def _tally_segments(
-    rows: DataFrame, rules: Sequence[Rule], dimensions: Sequence[str], least_rejected: int
-) -> dict[tuple, Tally]:
-    """Count the segments of up to three dimensions that hold enough rejected rows."""
+    whole = checkpoint(violation_counts(rows, rules))
+    total, rejected, _ = whole.first()
+    overall = F.lit(rejected / total if total else 0.0)
     subsets = [subset for size in (1, 2, 3) for subset in itertools.combinations(dimensions, size)]
-    names = [quoted(name) for name in dimensions]
-    no_missing_value = " AND ".join(f"(grouping({it}) = 1 OR {it} IS NOT NULL)" for it in names)
-    own_key = ", ".join(f"if({name} IS NULL, 0L, xxhash64({name}))" for name in names)
-    segments = checkpoint(
-        rows.where(breaks_any(rules))
+    # No more segments are tried than this, so the bar rises with the data.
+    bar = math.log(max(total, 1) * len(subsets) / _FALSE_ALARM)
+
+    segments = _count_segments(rows, rules, dimensions, subsets, overall, bar)
+    telling = checkpoint(_worse_than_wider(segments, dimensions, overall, bar))
+    keys = F.explode(F.array(*(_key(dimensions, subset) for subset in subsets))).alias("_key")
+    ranking = telling.select("_key", "_order")
+    members = lookup_join(rows.select("*", keys), ranking, ["_key"], "inner")
+    claims = checkpoint(violation_counts(members, rules, [*dimensions, "_key", "_order"]))
+    standing = _own_counts(claims, rules, dimensions).where(_surprise(overall) >= bar)
+    claims = lookup_join(claims, standing.select("_key"), ["_key"], "left_semi")
+    own = checkpoint(_own_counts(claims, rules, dimensions))
+
+    explained = own.selectExpr("_key", "rejected_records AS explained_rejections", "broken")
+    found = telling.join(explained, "_key")
+    report = found.unionByName(_rest(whole, own, rules), allowMissingColumns=True)
+    names = F.lit([rule.name for rule in rules]).cast("array<string>")
+    return _with_running_totals(report).select(
+        F.col("segments_so_far").cast("int").alias("rank"),
+        *dimensions,
+        *_COUNTS,
+        F.expr("rejected_records / total_records AS rejection_rate"),
+        overall.alias("overall_rate"),
+        "explained_rejections",
+        F.expr("explained_rejections_so_far / explained_rejections_total AS cumulative_share"),
+        names[F.expr("int(array_position(broken, array_max(broken)) - 1)")].alias("main_rule"),
+    ).orderBy("rank")
+
+
+def _surprise(expected: Column) -> Column:
+    """The binomial log-likelihood ratio against a rate; zero unless it is well exceeded."""
+    total, rejected = map(F.col, _COUNTS)
+    rate = rejected / total
+    well_above = (rate > expected) & (rate >= F.least(_LEAST_LIFT * expected, (1 + expected) / 2))
+    of_rejected = rejected * F.log(F.try_divide(rate, expected))
+    of_approved = (total - rejected) * F.log(F.try_divide(1 - rate, 1 - expected))
+    return F.when(well_above, of_rejected + F.zeroifnull(of_approved)).otherwise(0.0)
+
+
+def _key(dimensions: Sequence[str], fixed: Collection[str]) -> Column:
+    """Name the segment that shares a row's ``fixed`` values; null if one of them is missing."""
+    missing = F.expr(" OR ".join(f"{quoted(name)} IS NULL" for name in fixed))
+    return F.when(~missing, _digest(dimensions, fixed))
+
+
+def _digest(dimensions: Sequence[str], kept: Collection[str]) -> Column:
+    """Hash the ``kept`` dimensions by position. One that is null counts as not kept."""
+    return F.xxhash64(*(F.xxhash64(name if name in kept else F.lit(None)) for name in dimensions))
+
+
+def _count_segments(
+    rows: DataFrame,
+    rules: Sequence[Rule],
+    dimensions: Sequence[str],
+    subsets: list[tuple],
+    overall: Column,
+    bar: float,
+) -> DataFrame:
+    """Count the segments with enough rejections to clear the bar, were all their rows rejected."""
+    named = (F.col(name).isNotNull() | (F.grouping(name) == 1) for name in dimensions)
+    counted = (
+        rows.select(*dimensions, breaks_any(rules).alias("_rejected"))
         .groupingSets(subsets, *dimensions)
-        .agg(F.count("*").alias("_rejected"), F.expr(no_missing_value).alias("_named"))
-        .where(f"_named AND _rejected >= {least_rejected}")
-        .withColumn("_key", F.expr(f"xxhash64({own_key})"))
-    )
-    keys = (
-        f"xxhash64({', '.join(quoted(name) if name in subset else '0L' for name in dimensions)})"
-        for subset in subsets
-    )
-    totals = (
-        rows.selectExpr(*(f"xxhash64({name}) AS {name}" for name in names))
-        .selectExpr(f"explode(array({', '.join(keys)})) AS _key")
-        .join(F.broadcast(segments.select("_key")), "_key", "left_semi")
-        .groupBy("_key")
-        .agg(F.count("*").alias("_total"))
+        .agg(
+            F.count("*").alias("total_records"),
+            F.count_if("_rejected").alias("rejected_records"),
+            F.array_min(F.array(*named)).alias("_named"),
+        )
     )
-    counted = segments.join(totals, "_key").select(*dimensions, "_total", "_rejected")
-    return {row[:-2]: Tally(*row[-2:]) for row in counted.collect()}
-
-
-def _shortlist(tallies: dict[tuple, Tally], overall_rate: float) -> list[tuple]:
-    """Order by surprise the segments that each of their dimensions makes clearly worse."""
-
-    def least_surprise(segment: tuple) -> float:
-        fixed = (position for position, value in enumerate(segment) if value is not None)
-        wider = (tallies[(*segment[:at], None, *segment[at + 1 :])].rate for at in fixed)
-        return min(tallies[segment].surprise(rate) for rate in (overall_rate, *wider))
-
-    telling = [segment for segment in tallies if least_surprise(segment) >= _LEAST_SURPRISE]
-    telling.sort(key=lambda segment: (-tallies[segment].surprise(overall_rate), repr(segment)))
-    return telling[:_SHORTLIST]
-
+    possible = F.col("_named") & (-F.log(overall) * F.col("rejected_records") >= bar)
+    key = _digest(dimensions, dimensions).alias("_key")
+    return checkpoint(counted.where(possible).select(key, *dimensions, *_COUNTS))
 
-def _holds(types: dict[str, str], segment: tuple) -> Column:
-    # Values travel as text, because Python's literals of very early dates do not reach Spark whole.
-    fixed = ((name, str(value)) for name, value in zip(types, segment) if value is not None)
-    return reduce(and_, (F.equal_null(name, F.lit(text).cast(types[name])) for name, text in fixed))
 
-
-def _pick(overlaps: list[Row], segments: int, expected: float) -> Iterator[tuple[int, Tally, str]]:
-    """Yield the segment that is most surprising on the rows still unexplained, until none is."""
-
-    def tally(bit: int) -> Tally:
-        own = [overlap for overlap in overlaps if overlap.mask >> bit & 1]
-        return Tally(sum(it.total_records for it in own), sum(it.rejected_records for it in own))
-
-    while overlaps:
-        best = max(range(segments), key=lambda bit: tally(bit).surprise(expected))
-        if tally(best).surprise(expected) < _LEAST_SURPRISE:
-            return
-        violations = Counter()
-        for overlap in overlaps:
-            violations.update(dict(overlap.violations) if overlap.mask >> best & 1 else {})
-        yield best, tally(best), violations.most_common(1)[0][0]
-        overlaps = [overlap for overlap in overlaps if not overlap.mask >> best & 1]
+def _worse_than_wider(
+    segments: DataFrame, dimensions: Sequence[str], overall: Column, bar: float
+) -> DataFrame:
+    """Keep the segments that each of their dimensions makes clearly worse, with an ``_order``."""
+    striking = segments.withColumn("_order", -_surprise(overall)).where(F.col("_order") <= -bar)
+    wider = (
+        F.when(F.col(freed).isNotNull(), _digest(dimensions, set(dimensions) - {freed}))
+        for freed in dimensions
+    )
+    links = striking.select("_key", F.explode(F.array_compact(F.array(*wider))).alias("_wider"))
+    rates = segments.selectExpr("_key AS _wider", "rejected_records / total_records AS _rate")
+    worst = links.join(rates, "_wider").groupBy("_key").agg(F.max("_rate").alias("_rate"))
+    compared = striking.join(worst, "_key", "left")
+    return compared.where(_surprise(F.greatest("_rate", overall)) >= bar).drop("_rate")
+
+
+def _own_counts(claims: DataFrame, rules: Sequence[Rule], dimensions: Sequence[str]) -> DataFrame:
+    """Give each combination of values to its best segment, and total what each segment gets."""
+    best = F.min_by(F.struct("_key", *_COUNTS, "violations"), F.struct("_order", "_key"))
+    owned = claims.groupBy(*dimensions).agg(best.alias("best")).select("best.*")
+    broken = (F.sum(F.col("violations")[rule].invalid_records) for rule in range(len(rules)))
+    sums = (F.sum(name).alias(name) for name in _COUNTS)
+    return owned.groupBy("_key").agg(*sums, F.array(*broken).cast("array<bigint>").alias("broken"))
+
+
+def _rest(whole: DataFrame, own: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Give the whole table as a last segment, with the rejections that no other has."""
+    counts = [F.col("rejected_records"), *(F.col("broken")[rule] for rule in range(len(rules)))]
+    explained, *broken = own.select(*(F.zeroifnull(F.sum(count)) for count in counts)).first()
+    left = (F.col("violations")[rule].invalid_records - taken for rule, taken in enumerate(broken))
+    return whole.select(
+        *_COUNTS,
+        F.lit(0.0).alias("_order"),
+        (F.col("rejected_records") - explained).alias("explained_rejections"),
+        F.array(*left).cast("array<bigint>").alias("broken"),
+    ).where("explained_rejections > 0")
+
+
+def _with_running_totals(report: DataFrame) -> DataFrame:
+    counted = checkpoint(report.withColumns({"_report": F.lit(0), "segments": F.lit(1)}))
+    ordered = OrderedGroups.of(counted, ["_report"], ["_order", "_key"], lambda rows: rows)
+    return ordered.running_totals(["segments", "explained_rejections"])

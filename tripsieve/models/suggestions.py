@@ -20,6 +20,8 @@ from tripsieve.spec import Rule
 
 _ID_STEP = 10
 _FENCE_RANGES = 3
+# A limit with more digits than this is written with an exponent.
+_PLAIN_DIGITS = 12
 
 
 @dataclass(frozen=True)
@@ -45,12 +47,12 @@ _SECONDS = seconds_between_sql("pickup_ts", "dropoff_ts")
 TRIP_MEASURES = (
     Measure("amount", VALIDITY, "total_amount", "total_amount {} {}"),
     Measure("passengers", VALIDITY, "passenger_count", "passenger_count {} {}"),
-    Measure("seconds", CONSISTENCY, _SECONDS, "dropoff_ts {} pickup_ts + INTERVAL '{}' SECOND"),
+    Measure("seconds", CONSISTENCY, _SECONDS, _SECONDS + " {} {}"),
     Measure(
         "amount_per_minute",
         CONSISTENCY,
         f"try_divide(total_amount * 60, {_SECONDS})",
-        "total_amount {} {} * CAST(dropoff_ts - pickup_ts AS BIGINT) / 60",
+        "total_amount {} {} * (CAST(dropoff_ts - pickup_ts AS BIGINT) / 60)",
     ),
 )
 
@@ -129,9 +131,12 @@ def _limit_candidates(
             ("high", ">", max((third + 1) * spread - 1, high_tail), ROUND_CEILING),
         )
         for side, comparison, limit, outwards in limits:
-            if 1e-3 < limit < 1e12:
-                rounded = f"{Context(2, outwards).create_decimal(f'{limit:.12g}'):f}"
-                condition = measure.beyond.format(comparison, rounded)
+            rounded = Context(2, outwards).create_decimal(f"{limit:.12g}")
+            # No approved value is negative, so a lower limit of zero or less would catch nothing.
+            if math.isfinite(rounded) and (side == "high" or rounded > 0):
+                plain = abs(rounded.adjusted()) < _PLAIN_DIGITS
+                number = format(rounded, "f" if plain else "E")
+                condition = measure.beyond.format(comparison, number)
                 yield Candidate(
                     Rule(f"{measure.name}_implausibly_{side}", measure.dimension, condition),
                     f"the middle half of trips has {measure.name} from {first:.4g} to {third:.4g}",

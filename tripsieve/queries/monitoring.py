@@ -105,7 +105,7 @@ WHERE invalid_records >= 5
 
 
 def explain_rejection_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the few combinations of vendor, file, day and hour behind the rejection rate."""
+    """Rank the combinations of vendor, file, day and hour behind the rejections, then the rest."""
     trips = bronze_trips(spark, data_dir).withColumns(
         {"pickup_date": day_of("pickup_ts"), "pickup_hour": F.hour("pickup_ts")}
     )
