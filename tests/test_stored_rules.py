@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from tests.builders import NAN, frame, trip, write_tables
+from tests.builders import NAN, arrow_table, frame, parquet_bytes, trip, wiped, write_tables
 from tests.support import assert_matches_sql, assert_same_rows, duck_over, read_rows, rows_of
 from tripsieve import Run
 from tripsieve.operators.stored_rules import run_expectations, usable_rules
@@ -110,6 +110,38 @@ def test_a_rule_that_raises_on_a_value_does_not_affect_the_others(spark):
     assert "DIVIDE_BY_ZERO" in outcomes[1][-1]
 
 
+def test_every_kind_of_raising_rule_is_skipped_and_reported(spark, tmp_path, caplog):
+    conditions = [
+        "date_format(pickup_ts, 'YYYY-ww') = '2023-01'",
+        "passenger_count = 0",
+        "assert_true(total_amount > 50) IS NOT NULL",
+        "total_amount / passenger_count > 100",
+    ]
+    rules = [(n, "trip_records", f"rule_{n}", None, sql, True) for n, sql in enumerate(conditions)]
+    tables = {"trip_records": [trip(passengers=0.0), trip()], "quality_rules": rules}
+    folder = write_tables(tmp_path, tables)
+
+    outcomes = sorted(rows_of(rulebook.expectation_suite(spark, folder)))
+    error = "ERROR", None
+    assert [row[3:5] for row in outcomes] == [error, ("FAILED", 1), error, error]
+    warehouse, stored = warehouse_over_trips(spark, folder), frame(spark, rules, "quality_rules")
+    expectations.build_silver_from_rule_table(warehouse, TRIPS, stored, "trip_records", Run.start())
+    assert rows_of(warehouse.read(REJECTED).select("dq_reject_reason")) == [("rule_1",)]
+    assert_same_rows(warehouse.read(expectations.SKIPPED_RULES).select("rule_id"), zip([0, 2, 3]))
+    caplog.clear()
+    assert ("APPROVED", "REJECTED", 1, 1) in rows_of(rulebook.rule_change_impact(spark, folder))
+    assert caplog.text.count("is skipped") == 3
+
+
+def test_an_unreadable_table_is_not_blamed_on_a_rule(spark, tmp_path):
+    (tmp_path / "trip_records.parquet").write_bytes(wiped(parquet_bytes(arrow_table([trip()]))))
+    damaged = read_input(spark, str(tmp_path), "trip_records")
+    failing = spark.range(2).selectExpr("double(raise_error('bad page')) AS total_amount")
+    for trips in (damaged, failing):
+        with pytest.raises(Exception, match="FAILED_READ_FILE|bad page"):
+            run_expectations(rule_table(spark, "total_amount > 0"), {"trips": trips})
+
+
 def test_nan_exceeds_a_limit_even_where_file_statistics_say_otherwise(spark, tmp_path):
     rules = [(1, "trip_records", "too_dear", None, "total_amount > 900", True)]
     tables = {"trip_records": [trip(amount=NAN), trip()], "quality_rules": rules}

@@ -7,6 +7,7 @@ Whoever may write to it may therefore run SQL as the job.
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -23,6 +24,11 @@ from tripsieve.spec import Rule
 
 log = logging.getLogger(__name__)
 
+# What Spark's errors say when the storage or the cluster is at fault, whichever rules ran.
+_OUTSIDE_FAULT = re.compile(
+    "FAILED_READ_FILE|ExecutorLostFailure|FetchFailed|OutOfMemoryError|SPARK_JOB_CANCELLED"
+)
+
 
 @dataclass(frozen=True)
 class StoredRule:
@@ -43,18 +49,28 @@ def check_rules(rule_table: DataFrame, targets: Mapping[str, DataFrame]) -> list
     for row in sorted(rule_table.where("is_enabled").collect(), key=lambda row: row.rule_id):
         target = targets.get(row.target_table)
         problem = "unknown target table" if target is None else _problem(target, row.violation_sql)
-        if problem:
-            log.warning("rule %s (%s) is skipped: %s", row.rule_id, row.rule_name, problem)
         rule = Rule(row.rule_name, row.quality_dimension, row.violation_sql)
-        checked.append(StoredRule(row.rule_id, row.target_table, rule, problem))
+        stored = StoredRule(row.rule_id, row.target_table, rule, None)
+        checked.append(_skipped(stored, problem) if problem else stored)
     return checked
 
 
-def usable_rules(rule_table: DataFrame, target_table: str, target: DataFrame) -> tuple[Rule, ...]:
-    """Return, in id order, the enabled rules for one table that can be evaluated on it."""
+def try_rules(rule_table: DataFrame, target_table: str, target: DataFrame) -> list[StoredRule]:
+    """Check one table's enabled rules and try them on all its rows, in one pass if none raises.
+
+    They come back in id order. One that raises on any row is logged and has that as its problem.
+    """
     own_rules = rule_table.where(F.col("target_table") == target_table)
     checked = check_rules(own_rules, {target_table: target})
-    return tuple(stored.rule for stored in checked if not stored.problem)
+    sound = [stored for stored in checked if not stored.problem]
+    tried = {stored.rule_id: stored for stored, _, _ in _measure(target, sound)}
+    return [tried.get(stored.rule_id, stored) for stored in checked]
+
+
+def usable_rules(rule_table: DataFrame, target_table: str, target: DataFrame) -> tuple[Rule, ...]:
+    """Return, in id order, the enabled rules for one table that can be evaluated on it."""
+    tried = try_rules(rule_table, target_table, target)
+    return tuple(stored.rule for stored in tried if not stored.problem)
 
 
 def run_expectations(rule_table: DataFrame, targets: Mapping[str, DataFrame]) -> DataFrame:
@@ -110,22 +126,31 @@ def _problem(target: DataFrame, condition: str) -> str | None:
 
 
 def _measure(
-    target: DataFrame, rules: Sequence[StoredRule]
+    target: DataFrame, rules: Sequence[StoredRule], known_readable: bool = False
 ) -> list[tuple[StoredRule, int | None, int | None]]:
-    """Count violations and rows. A rule that raises on some value is found by halving."""
+    """Count violations and rows. A rule that raises is found by halving.
+
+    It is blamed only if the table can be read without it; other failures are raised.
+    """
     try:
         counts = (f"count_if({stored.rule.broken_sql})" for stored in rules)
         total, *invalid = target.selectExpr("count(*)", *counts).first()
     except (PySparkException, Py4JJavaError) as error:
-        # SQLSTATE class 22 is an error in a value. Anything else is not the rule's fault.
-        if "SQLSTATE: 22" not in str(error):
+        if not rules or _OUTSIDE_FAULT.search(str(error)):
             raise
+        if not known_readable:
+            target.write.format("noop").mode("overwrite").save()
         if len(rules) == 1:
-            return [(replace(rules[0], problem=_headline(error)), None, None)]
-        middle = len(rules) // 2
-        return _measure(target, rules[:middle]) + _measure(target, rules[middle:])
+            return [(_skipped(rules[0], _headline(error)), None, None)]
+        halves = rules[: len(rules) // 2], rules[len(rules) // 2 :]
+        return [result for half in halves for result in _measure(target, half, known_readable=True)]
     return [(stored, count, total) for stored, count in zip(rules, invalid, strict=True)]
 
 
+def _skipped(stored: StoredRule, problem: str) -> StoredRule:
+    log.warning("rule %s (%s) is skipped: %s", stored.rule_id, stored.rule.name, problem)
+    return replace(stored, problem=problem)
+
+
 def _headline(error: Exception) -> str:
     return str(error).strip().partition("\n")[0]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripsieve.operators.conform import stamp_run
-from tripsieve.operators.stored_rules import check_rules, run_expectations
+from tripsieve.operators.stored_rules import run_expectations, try_rules
 from tripsieve.plans.dataset import BRONZE, Dataset
 from tripsieve.plans.silver import QualityReport, build_silver
 from tripsieve.sources.inputs import typed_rows
@@ -31,8 +31,7 @@ def build_silver_from_rule_table(
     history: bool = False,
 ) -> QualityReport:
     """Run the quality stage with the stored rules for ``target_table`` and no others."""
-    own_rules = rule_table.where(F.col("target_table") == target_table)
-    checked = check_rules(own_rules, {target_table: warehouse.read(bronze)})
+    checked = try_rules(rule_table, target_table, warehouse.read(bronze))
     skipped = typed_rows(
         warehouse.spark,
         ((it.rule_id, it.rule.name, it.problem) for it in checked if it.problem),
