@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripsieve.functions.clock import month_label, month_start
 from tripsieve.functions.numbers import is_finite_sql
-from tripsieve.operators.joins import lookup_join, prefilter
+from tripsieve.operators.joins import lookup_join
 from tripsieve.operators.validation import breaks_any_sql
 from tripsieve.runtime import checkpoint
 from tripsieve.spec import Rule
@@ -18,15 +18,9 @@ _RIDE = ["vendor_id", "pickup_ts", "dropoff_ts"]
 
 
 def repeated_rows(rows: DataFrame, columns: Sequence[str], file: str) -> DataFrame:
-    """List the values held more than once, with their ``copies``, ``files`` and ``first_file``.
-
-    Most rows are alone. Counting their hashes first shows that for eight bytes a row.
-    """
-    digest = F.xxhash64(*columns)
-    shared = rows.groupBy(digest).count().where("count > 1").drop("count")
+    """List the values held more than once, with their ``copies``, ``files`` and ``first_file``."""
     return (
-        prefilter(rows, digest, shared)
-        .groupBy(*columns, file)
+        rows.groupBy(*columns, file)
         .agg(F.count("*").alias("copies"))
         .groupBy(*columns)
         .agg(
@@ -38,14 +32,20 @@ def repeated_rows(rows: DataFrame, columns: Sequence[str], file: str) -> DataFra
     )
 
 
-def redelivered_rows(rows: DataFrame, columns: Sequence[str], file: str) -> DataFrame:
+def redelivered_rows(
+    rows: DataFrame, columns: Sequence[str], file: str, loaded_at: str
+) -> DataFrame:
     """Count each file's ``shared_records`` with a ``first_file``, beside its ``total_records``.
 
-    A value belongs to the least-named file that holds it, and every other holder is compared
-    with that file alone. A value that is in thousands of files thus never yields all their pairs.
+    A value belongs to the file that was loaded with it first, the least-named among equals, and
+    every other holder is compared with that file alone. A value that is in thousands of files thus
+    never yields all their pairs.
     """
-    shared = repeated_rows(rows, columns, file).where("files > 1")
-    owners = shared.select(F.struct(*columns).alias("_value"), "first_file")
+    holders = rows.groupBy(F.struct(*columns).alias("_value")).agg(
+        F.min(F.struct(loaded_at, file))[file].alias("first_file"),
+        (F.min(file) != F.max(file)).alias("shared"),
+    )
+    owners = holders.where("shared").drop("shared")
     per_owner = checkpoint(
         lookup_join(rows.withColumn("_value", F.struct(*columns)), owners, ["_value"], "left")
         .groupBy(file, "first_file")
@@ -57,8 +57,9 @@ def redelivered_rows(rows: DataFrame, columns: Sequence[str], file: str) -> Data
 
 def match_refunds(trips: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Pair negative amounts with approved charges of the same vendor, times and size."""
-    digest = F.xxhash64(*_RIDE)
-    refunded = prefilter(trips, digest, trips.where("total_amount < 0").select(digest).distinct())
+    rides = trips.where("total_amount < 0").select(F.xxhash64(*_RIDE).alias("_ride")).distinct()
+    hashed = trips.withColumn("_ride", F.xxhash64(*_RIDE))
+    refunded = lookup_join(hashed, rides, ["_ride"], "left_semi")
     matches = _ledger(refunded, rules).where("refunds > 0")
     return matches.withColumnRenamed("amount", "refund_amount")
 

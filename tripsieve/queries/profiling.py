@@ -94,12 +94,15 @@ FROM {SILVER_SQL} GROUP BY ALL HAVING copies > 1
 
 def redelivered_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find files that repeat another file's trips, which checksums miss unless all bytes match."""
-    return duplicates.redelivered_rows(approved_trips(spark, data_dir), TRIP_COLUMNS, "source_file")
+    trips = approved_trips(spark, data_dir)
+    return duplicates.redelivered_rows(trips, TRIP_COLUMNS, "source_file", "ingestion_timestamp")
 
 
 REDELIVERED_TRIPS_SQL = f"""
 SELECT source_file, first_file, count(*) AS shared_records, total_records
-FROM (SELECT source_file, min(source_file) OVER (PARTITION BY {TRIP_SQL}) AS first_file,
+FROM (SELECT source_file,
+             first_value(source_file) OVER (
+                 PARTITION BY {TRIP_SQL} ORDER BY ingestion_timestamp, source_file) AS first_file,
              count(*) OVER (PARTITION BY source_file) AS total_records
       FROM {SILVER_SQL})
 WHERE source_file <> first_file GROUP BY ALL
