@@ -61,10 +61,20 @@ def test_a_merge_rewrites_just_the_partitions_that_change(spark, loaded):
     assert january_files() == before
     assert_same_rows(loaded.read(BRONZE).drop(*TRIPS.partition_by), MERGED)
 
-    corrections.merge_republished(loaded, TRIPS, frame(spark, REPUBLISHED))
+    merged_files = set(loaded.read(BRONZE).inputFiles())
+    assert corrections.merge_republished(loaded, TRIPS, frame(spark, REPUBLISHED)) == []
+    assert set(loaded.read(BRONZE).inputFiles()) == merged_files
     assert_same_rows(loaded.read(BRONZE).drop(*TRIPS.partition_by), MERGED)
 
 
+def test_a_month_that_only_gains_rows_is_appended_to_and_a_differing_tie_wins(spark, loaded):
+    january = {file for file in loaded.read(BRONZE).inputFiles() if "pickup_month=1/" in file}
+    tie = [trip("2023-05-05", file="may", amount=None), trip("2023-01-31", file="may")]
+    corrections.merge_republished(loaded, TRIPS, frame(spark, tie))
+    assert january and january < set(loaded.read(BRONZE).inputFiles())
+    assert_same_rows(loaded.read(BRONZE).drop(*TRIPS.partition_by), STORED[:4] + tie)
+
+
 def test_a_failed_merge_leaves_bronze_as_it_was(spark, loaded):
     unreadable = F.expr("if(total_amount = 8, raise_error('bad page'), total_amount)")
     republished = frame(spark, REPUBLISHED).repartition(2).withColumn("total_amount", unreadable)

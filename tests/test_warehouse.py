@@ -131,6 +131,18 @@ def test_upserting_inserts_updates_and_deletes_and_can_be_repeated(warehouse, ro
         assert_same_rows(warehouse.read("t"), [(None, "a"), (3, "c"), (5, "d"), (6, None)])
 
 
+def test_an_upsert_of_one_key_rewrites_one_bucket(spark, warehouse, rows):
+    def files():
+        return set(spark.table(warehouse.qualified("t")).inputFiles())
+
+    stored = [(number, str(number)) for number in range(40)]
+    warehouse.upsert("t", rows(*stored), ["part"], buckets=4)
+    before = files()
+    warehouse.upsert("t", rows((-1, "0")), ["part"], buckets=4)
+    assert (len(before), len(before - files())) == (4, 1)
+    assert_same_rows(warehouse.read("t"), [(-1, "0"), *stored[1:]])
+
+
 def test_a_table_whose_data_the_catalog_owns_is_never_dropped(warehouse, rows):
     rows((1, "a")).write.saveAsTable(warehouse.qualified("t"))
     with pytest.raises(ValueError, match="not an external table"):

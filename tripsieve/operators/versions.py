@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripsieve.functions.names import quoted
 from tripsieve.operators.joins import broadcast_if_small, lookup_join
 from tripsieve.runtime import checkpoint
 
@@ -24,6 +25,24 @@ def stack_versions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
+def without_redeliveries(footprint: DataFrame, stacked: DataFrame) -> DataFrame:
+    """Drop from a stored summary of ``stacked`` the incoming versions that are stored row for row.
+
+    Only versions that both sides have are compared, by their count and a sum of row hashes.
+    """
+    version, incoming = list(VERSION), F.col(INCOMING)
+    sides = footprint.groupBy(*version).agg((F.some(incoming) & F.some(~incoming)).alias("tied"))
+    tied = checkpoint(sides.where("tied").drop("tied"))
+    if tied.isEmpty():
+        return footprint
+    values = (F.xxhash64(quoted(name)) for name in stacked.columns if name != INCOMING)
+    sign = F.when(incoming, 1).otherwise(-1)
+    alike = (F.sum(sign) == 0) & (F.sum(F.xxhash64(*values).cast("decimal(20)") * sign) == 0)
+    rows = stacked.join(broadcast_if_small(tied), version, "semi")
+    compared = rows.groupBy(*version).agg(alike.alias(INCOMING))
+    return checkpoint(footprint.join(compared.where(incoming), compared.columns, "anti"))
+
+
 def superseded_versions(stacked: DataFrame) -> DataFrame:
     """Name all but each file's newest version: the latest time, then run id, then incoming.
 

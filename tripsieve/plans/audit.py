@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -75,19 +74,23 @@ def partition_sizes(warehouse: Warehouse, table: str, partition_by: Sequence[str
 
 
 def superseded_files(warehouse: Warehouse) -> DataFrame:
-    """List the ``path`` and ``bytes`` of the files of earlier versions, which no table reads.
+    """List the ``path`` and ``bytes`` of the stored files that no table takes a row from.
 
     Ask while no job is writing, as the files of an unfinished write would be listed too.
     """
     spark = warehouse.spark
     tables = spark.catalog.listTables(quoted(warehouse.namespace))
-    in_use = [warehouse.read(table.name).inputFiles() for table in tables if not table.isTemporary]
+    in_use = [
+        spark.table(warehouse.qualified(table.name)).selectExpr("_metadata.file_path AS address")
+        for table in tables
+        if not table.isTemporary
+    ]
     if not in_use:
         return typed_rows(spark, [], "path string, bytes bigint")
 
     # Listings spell the same root in different ways, so files are told apart from the version on.
     file = F.regexp_extract("address", f"/{VERSION_PATTERN}/.*", 0)
-    used = typed_rows(spark, zip(itertools.chain(*in_use)), "address string")
+    used = union_batches(in_use).distinct()
     stored = spark.read.load(warehouse.location, "binaryFile", recursiveFileLookup=True)
     return (
         stored.selectExpr("path", "length AS bytes", "_metadata.file_path AS address")

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripsieve.functions.clock import month_label, month_start
 from tripsieve.operators.analytics import filter_period
+from tripsieve.operators.joins import broadcast_if_small
 from tripsieve.operators.validation import breaks_any
 from tripsieve.operators.versions import (
     INCOMING,
@@ -17,17 +16,15 @@ from tripsieve.operators.versions import (
     mark_newest,
     stack_versions,
     superseded_versions,
+    without_redeliveries,
 )
-from tripsieve.plans.dataset import BRONZE, REJECTED, SILVER, Dataset
-from tripsieve.plans.gold import build_gold
-from tripsieve.plans.silver import publish_metrics, quarantine_rows, silver_rows
-from tripsieve.runtime import checkpoint, run_together
+from tripsieve.plans.dataset import BRONZE, REJECTED, SILVER, Dataset, Partition
+from tripsieve.plans.exchange import exchange_files, exchange_in_all_layers
+from tripsieve.plans.silver import quarantine_rows, silver_rows
+from tripsieve.runtime import checkpoint
 from tripsieve.sources.warehouse import Warehouse
 from tripsieve.spec import Period, Run
 
-# A year and a month; both are None for the rows without an event time.
-Partition = tuple[int | None, int | None]
-
 MONTHLY_PARTS = "gold_monthly_parts"
 _QUARANTINE_COLUMNS = ("dq_reject_reason", "dq_status", "quality_run_id", "quality_timestamp")
 
@@ -35,39 +32,27 @@ _QUARANTINE_COLUMNS = ("dq_reject_reason", "dq_status", "quality_run_id", "quali
 def merge_republished(
     warehouse: Warehouse, dataset: Dataset, republished: DataFrame
 ) -> list[Partition]:
-    """Leave only each file's newest version in Bronze, and return the partitions rewritten.
+    """Leave only each file's newest version in Bronze, and return the partitions that changed.
 
-    A file's rows can lie in any month, so the partitions to rewrite are found from the data:
-    those that lose a superseded version or gain a new one. The others are not touched.
+    Only those that lose a superseded version are rewritten. Merging again writes nothing.
     """
-    touched, merged = _merged_partitions(warehouse, dataset, republished)
-    if touched:
-        warehouse.replace_partitions(BRONZE, merged, dataset.partition_by, touched)
-    return touched
+    files, rows = _changed_files(warehouse, dataset, republished)
+    return [] if files.isEmpty() else exchange_files(warehouse, BRONZE, dataset, files, rows)
 
 
 def apply_republished(
     warehouse: Warehouse, dataset: Dataset, republished: DataFrame, run: Run
 ) -> list[Partition]:
-    """Merge republished files and bring every table in line, validating only the changed months.
-
-    Bronze is written last: until it is, a restart finds the same months to correct.
-    """
-    touched, merged = _merged_partitions(warehouse, dataset, republished)
-    if not touched:
-        return touched
-    approved = silver_rows(merged, dataset, run)
-    still_rejected = warehouse.read(REJECTED).where(~_in_partitions(dataset, touched))
-    rejected = still_rejected.unionByName(quarantine_rows(merged, dataset, run))
-    run_together(
-        warehouse.spark,
-        partial(warehouse.replace_partitions, SILVER, approved, dataset.partition_by, touched),
-        partial(warehouse.replace, REJECTED, rejected, run=run),
-    )
-    publish_metrics(warehouse, dataset, run)
-    build_gold(warehouse, dataset, run)
-    warehouse.replace_partitions(BRONZE, merged, dataset.partition_by, touched)
-    return touched
+    """Merge republished files and bring every table in line, validating only the changed files."""
+    files, rows = _changed_files(warehouse, dataset, republished)
+    if files.isEmpty():
+        return []
+    layers = {
+        BRONZE: rows,
+        SILVER: silver_rows(rows, dataset, run),
+        REJECTED: quarantine_rows(rows, dataset, run),
+    }
+    return exchange_in_all_layers(warehouse, dataset, files, layers, run)
 
 
 def backfill_month(
@@ -133,23 +118,23 @@ def replay_quarantine(warehouse: Warehouse, dataset: Dataset, run: Run) -> None:
     warehouse.replace(REJECTED, quarantine_rows(quarantined, dataset, run), run=run)
 
 
-def _merged_partitions(
+def _changed_files(
     warehouse: Warehouse, dataset: Dataset, republished: DataFrame
-) -> tuple[list[Partition], DataFrame]:
-    """Find the Bronze partitions that a merge changes, and the rows that they then hold."""
+) -> tuple[DataFrame, DataFrame]:
+    """Store the names of the files that a merge changes, and the rows that they then have."""
     stacked = stack_versions(warehouse.read(BRONZE), dataset.with_partitions(republished))
     footprint = checkpoint(stacked.select(*VERSION, INCOMING, *dataset.partition_by).distinct())
+    footprint = without_redeliveries(footprint, stacked)
     superseded = superseded_versions(footprint)
-    changes = mark_newest(footprint, superseded).where("is_change")
-    touched = [tuple(month) for month in changes.select(*dataset.partition_by).distinct().collect()]
-    return touched, drop_versions(stacked.where(_in_partitions(dataset, touched)), superseded)
-
-
-def _in_partitions(dataset: Dataset, partitions: list[Partition]) -> Column:
-    """Whether a row lies in one of the partitions; never null. Undated rows count as month 0."""
-    year, month = map(F.col, dataset.partition_by)
-    numbers = [0 if y is None else y * 100 + m for y, m in partitions]
-    return F.zeroifnull(year * 100 + month).isin(numbers)
+    marked = mark_newest(footprint, superseded)
+    files = checkpoint(marked.where("is_change").select("source_file").distinct())
+
+    # Bronze itself is read only where a changed file's newest version is one that it holds.
+    newest = checkpoint(marked.where("is_newest").join(files, "source_file", "semi"))
+    held = newest.where(~F.col(INCOMING)).select(*dataset.partition_by).distinct().collect()
+    sources = stacked.where(F.col(INCOMING) | dataset.in_partitions(held))
+    versions = broadcast_if_small(newest.select(*VERSION, INCOMING))
+    return files, checkpoint(sources.join(versions, versions.columns, "semi").drop(INCOMING))
 
 
 def _monthly_parts(rows: DataFrame, dataset: Dataset) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Collection
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tripsieve.operators.conform import derive_partitions
 from tripsieve.spec import Contract, Period, Rule
@@ -18,6 +19,9 @@ REJECTED = "rejected"
 METRICS = "dq_metrics"
 METRICS_HISTORY = "dq_metrics_history"
 
+# A year and a month; both are None for the rows without an event time.
+Partition = tuple[int | None, int | None]
+
 
 @dataclass(frozen=True)
 class MonthlyGold:
@@ -72,3 +76,9 @@ class Dataset:
     def with_partitions(self, rows: DataFrame) -> DataFrame:
         """Add the year and month columns to rows that lack them."""
         return derive_partitions(rows, self.event_time, self.partition_prefix)
+
+    def in_partitions(self, partitions: Collection[Partition]) -> Column:
+        """Whether a row lies in one of the partitions; never null. Undated rows are month 0."""
+        year, month = map(F.col, self.partition_by)
+        numbers = [0 if y is None else y * 100 + m for y, m in partitions]
+        return F.zeroifnull(year * 100 + month).isin(numbers)

@@ -8,9 +8,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripsieve.functions.clock import UNKNOWN_MONTH
 from tripsieve.operators.analytics import filter_period, hourly_average, monthly_average
 from tripsieve.operators.conform import union_batches
-from tripsieve.plans.dataset import SILVER, Dataset
+from tripsieve.plans.dataset import SILVER, Dataset, Partition
 from tripsieve.runtime import run_together
 from tripsieve.sources.warehouse import Warehouse
 from tripsieve.spec import Run
@@ -58,6 +59,21 @@ def build_gold(
     run_together(warehouse.spark, *writes)
 
 
+def update_gold(
+    warehouse: Warehouse, dataset: Dataset, months: Collection[Partition], run: Run
+) -> None:
+    """Bring Gold in line with Silver after some of its months changed, reading only those."""
+    silver, results = warehouse.read(SILVER), stored_gold(warehouse, dataset)
+    labels = [UNKNOWN_MONTH if year is None else f"{year:04}-{month:02}" for year, month in months]
+    unchanged = results[dataset.monthly.table].where(~F.col("reference_month").isin(labels))
+    revised = monthly_gold(silver.where(dataset.in_partitions(months)), dataset)
+    results[dataset.monthly.table] = revised.unionByName(unchanged)
+    if dataset.hourly and not set(months).isdisjoint(dataset.hourly.period.months()):
+        results[dataset.hourly.table] = hourly_gold(silver, dataset)
+    writes = (partial(warehouse.replace, table, rows, run=run) for table, rows in results.items())
+    run_together(warehouse.spark, *writes)
+
+
 def stored_gold(warehouse: Warehouse, dataset: Dataset) -> dict[str, DataFrame]:
     """Read each of the dataset's Gold tables, by table name."""
     return {table: warehouse.read(table) for table in dataset.gold_tables}

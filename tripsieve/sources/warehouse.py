@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripsieve.functions.names import quoted
-from tripsieve.runtime import session_defaults, shared_folder
+from tripsieve.runtime import checkpoint, session_defaults, shared_folder
 from tripsieve.spec import Run
 
 # The name of the folder that one write fills: its UTC time and a random suffix.
@@ -29,6 +29,8 @@ VERSION_PATTERN = "[0-9]{8}T[0-9]{6}-[0-9a-f]{8}"
 _STAGED, _RETIRED = "__staged", "__retired"
 _RUN_ID, _RUN_START = "tripsieve.run.id", "tripsieve.run.started_at"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# The partition column of a table that is upserted by buckets of its keys.
+_KEY_BUCKET = "key_bucket"
 
 _WRITE_TUNING = {
     # A task keeps a file open for each of its first few partitions, instead of sorting its rows.
@@ -63,6 +65,13 @@ class Warehouse:
             spark.sql(f"{create} LOCATION :location", args={"location": location})
         else:
             spark.sql(create)
+        return cls.existing(spark, namespace, file_format)
+
+    @classmethod
+    def existing(
+        cls, spark: SparkSession, namespace: str, file_format: str = "parquet"
+    ) -> Warehouse:
+        """Open a namespace that must be there already."""
         found = spark.catalog.getDatabase(quoted(namespace))
         return cls(spark, found.catalog, namespace, unquote(found.locationUri), file_format)
 
@@ -92,7 +101,8 @@ class Warehouse:
         """Read a table by name. A name with a dot is that of a table in another namespace."""
         if "." in table:
             return self.spark.table(table)
-        return self.spark.table(self.qualified(self._current(table) or table))
+        stored = self.spark.table(self.qualified(self._current(table) or table))
+        return stored.drop(_KEY_BUCKET) if _KEY_BUCKET in stored.columns else stored
 
     def published_by(self, table: str) -> Run | None:
         """Return the run that last wrote a table, if it named one. Works for empty tables."""
@@ -137,12 +147,9 @@ class Warehouse:
         writer = rows.write.format(self.file_format).partitionBy(*partition_by)
         with session_defaults(rows.sparkSession, _WRITE_TUNING):
             writer.saveAsTable(self.qualified(table), mode="append")
-        if run:
-            self.spark.sql(
-                f"ALTER TABLE {self.qualified(table)}"
-                f" SET TBLPROPERTIES ('{_RUN_ID}' = :id, '{_RUN_START}' = :started_at)",
-                args={"id": run.id, "started_at": run.started_at.isoformat()},
-            )
+        if rows.sparkSession is not self.spark:
+            self.spark.catalog.refreshTable(self.qualified(table))
+        self._stamp(table, run)
 
     def replace(
         self,
@@ -175,30 +182,36 @@ class Warehouse:
         rows: DataFrame,
         partition_by: Sequence[str],
         partitions: Iterable[Sequence[int | str | None]],
+        *,
+        added: DataFrame | None = None,
+        run: Run | None = None,
     ) -> None:
         """Replace the partitions that ``rows`` fill, and empty the other listed ``partitions``.
 
-        All data is written before the first partition is switched. If the application stops
-        while switching, each partition is whole, old or new, and repeating the call finishes.
+        ``added`` rows, of yet other partitions, are appended in the same step. All data is written
+        before the first partition is switched. If the application stops while switching, each
+        partition is whole, old or new.
         """
         if not self._settle(table):
-            self.replace(table, rows, partition_by)
+            everything = rows if added is None else rows.unionByName(added)
+            self.replace(table, everything, partition_by, run=run)
             return
-        stored = self.read(table)
+        stored = self.spark.table(self.qualified(table))
         if sorted(rows.dtypes) != sorted(stored.dtypes):
             raise ValueError(f"{table} has the columns {stored.dtypes}, not {rows.dtypes}")
         folder = self._stage(table, rows.select(*stored.columns), partition_by, None)
         # An emptied partition moves to an empty folder. Were it dropped, a later append would
         # create it anew on top of its old files.
         self._alter(table + _STAGED, "ADD IF NOT EXISTS {}", partition_by, list(partitions))
+        if added is not None:
+            self.append(table, added, partition_by)
         shown = self.spark.sql(f"SHOW PARTITIONS {self.qualified(table + _STAGED)}")
-        existing = set(self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}").collect())
-        for partition in shown.collect():
-            (path,) = partition
+        for (path,) in shown.collect():
             values = [unquote(part.partition("=")[2]) for part in path.split("/")]
-            action = "{} SET LOCATION :at" if partition in existing else "ADD {} LOCATION :at"
-            self._alter(table, action, partition_by, [values], at=f"{folder}/{path}")
+            for action in ("ADD IF NOT EXISTS {} LOCATION :at", "{} SET LOCATION :at"):
+                self._alter(table, action, partition_by, [values], at=f"{folder}/{path}")
         self._forget(table + _STAGED)
+        self._stamp(table, run)
 
     def upsert(
         self,
@@ -207,20 +220,38 @@ class Warehouse:
         keys: Sequence[str],
         keep: Column | str = "true",
         *,
+        buckets: int | None = None,
         run: Run | None = None,
     ) -> None:
         """Insert or update one row per key; a changed row that fails ``keep`` deletes its key.
 
-        The table is rewritten, so this is meant for aggregates. Repeating it changes nothing.
+        A table of a few rows is simply rewritten. One that grows with the data needs ``buckets``,
+        always the same number: it is partitioned by a hash of the first key, and only the buckets
+        with a change are rewritten. Repeating a call changes nothing.
         """
-        if self.exists(table):
-            others = [name for name in changes.columns if name not in keys]
-            versions = changes.withColumn("_changed", F.lit(True)).unionByName(
-                self.read(table).withColumn("_changed", F.lit(False))
+        stored = self.spark.table(self.qualified(table)) if self._settle(table) else None
+        if not buckets:
+            self.replace(table, _latest(changes, stored, keys).where(keep), run=run)
+            return
+        bucket = F.pmod(F.xxhash64(keys[0]), F.lit(buckets)).cast("int")
+        changes = changes.withColumn(_KEY_BUCKET, bucket)
+        if stored is None or _KEY_BUCKET not in stored.columns:
+            merged = _latest(changes, stored and stored.withColumn(_KEY_BUCKET, bucket), keys)
+            self.replace(table, merged.where(keep), [_KEY_BUCKET], run=run, rebalance=True)
+            return
+        changes = checkpoint(changes)
+        if touched := changes.select(_KEY_BUCKET).distinct().collect():
+            stored = stored.where(F.col(_KEY_BUCKET).isin([number for (number,) in touched]))
+            merged = _latest(changes, stored, keys).where(keep).hint("rebalance", _KEY_BUCKET)
+            self.replace_partitions(table, merged, [_KEY_BUCKET], touched, run=run)
+
+    def _stamp(self, table: str, run: Run | None) -> None:
+        if run:
+            self.spark.sql(
+                f"ALTER TABLE {self.qualified(table)}"
+                f" SET TBLPROPERTIES ('{_RUN_ID}' = :id, '{_RUN_START}' = :started_at)",
+                args={"id": run.id, "started_at": run.started_at.isoformat()},
             )
-            latest = (F.max_by(name, "_changed").alias(name) for name in others)
-            changes = versions.groupBy(*keys).agg(*latest).select(*changes.columns)
-        self.replace(table, changes.where(keep), run=run)
 
     def _stage(
         self, table: str, rows: DataFrame, partition_by: Sequence[str], run: Run | None
@@ -282,3 +313,15 @@ class Warehouse:
         if clauses:
             change = action.format(" ".join(clauses))
             self.spark.sql(f"ALTER TABLE {self.qualified(table)} {change}", args=args)
+
+
+def _latest(changes: DataFrame, stored: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+    """Give the changed rows, and the stored rows of all other keys."""
+    if stored is None:
+        return changes
+    versions = stored.withColumn("_changed", F.lit(False)).unionByName(
+        changes.withColumn("_changed", F.lit(True))
+    )
+    values = (name for name in changes.columns if name not in keys)
+    others = (F.max_by(name, "_changed").alias(name) for name in values)
+    return versions.groupBy(*keys).agg(*others).select(*changes.columns)
