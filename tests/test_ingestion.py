@@ -7,6 +7,7 @@ import os
 from collections import Counter
 from dataclasses import replace
 from datetime import UTC
+from decimal import Decimal
 
 import pyarrow as pa
 import pytest
@@ -15,9 +16,12 @@ from tests import plain_landing
 from tests.builders import INF, NAN, at, file_table, frame, parquet_bytes, trip, wiped
 from tests.support import assert_same_rows, final_plan, rows_of
 from tripsieve import Period, Run
+from tripsieve.operators.joins import BROADCAST_LIMIT, fits_broadcast
 from tripsieve.plans.bronze import IncompleteIngestion, build_bronze
 from tripsieve.plans.dataset import BRONZE, INVENTORY
 from tripsieve.queries.common import expected_files, landed_files
+from tripsieve.runtime import session_settings
+from tripsieve.sources.inputs import typed_rows
 from tripsieve.sources.landing import FolderLanding, TableLanding
 from tripsieve.sources.manifest import source_manifest
 from tripsieve.trips import TRIP_COLUMNS, TRIPS
@@ -175,15 +179,74 @@ def test_a_file_that_vanishes_after_the_listing_fails_alone(spark, tmp_path):
     assert vanished.footer_error.startswith("NO_BYTES")
 
 
-def test_a_folder_is_scanned_once_per_layout_not_once_per_file(spark, tmp_path):
-    for number in range(12):
-        kind = (pa.int32(), pa.int64())[number % 2]
-        content = parquet_bytes(file_table([trip()], vendor_id=kind))
-        (tmp_path / f"{number}.parquet").write_bytes(content)
-    landing = FolderLanding.at(spark, str(tmp_path))
-    rows = landing.read(landing.files.selectExpr("file_name", "'' AS source_url"), TRIPS.contract)
-    assert final_plan(rows).count("FileScan parquet") == 2
-    assert rows.count() == 12
+def test_a_large_file_in_a_folder_is_shared_out_by_row_group(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tripsieve.sources.landing.UNSIZED_TASK_BYTES", 100)
+    trips = [trip(f"2023-05-{day:02}") for day in range(1, 25)]
+    (tmp_path / "large").write_bytes(parquet_bytes(file_table(trips), row_group_size=2))
+    (tmp_path / "stray").write_bytes(b"")
+    listed = [("large", ""), ("absent", "")]
+    names = typed_rows(spark, listed, "file_name string, source_url string")
+    landing = FolderLanding.expecting(names, str(tmp_path))
+
+    rows = landing.read(names, TRIPS.contract)
+    assert_same_rows(rows.select(*TRIP_COLUMNS), [row[:5] for row in trips])
+    assert rows.selectExpr("spark_partition_id()").distinct().count() > 1
+    audit = rows_of(landing.audit(TRIPS.contract, "pickup_ts"))
+    assert audit == [("large", "OK", 24, at("2023-05-01"), at("2023-05-24"))]
+    assert rows_of(landing.verify(TRIPS.contract).select("damage")) == [(None,)]
+
+
+def test_times_beyond_any_clock_become_null_on_every_route(warehouse, ingest, land):
+    may = int(at("2023-05-10").replace(tzinfo=UTC).timestamp())
+    columns = {
+        "vendor_id": ["7", "9" * 20, None, "7"],
+        "pickup_ts": pa.array([2**62, 2**63 - 1, -(2**63), may * 1000], pa.timestamp("ms")),
+        "dropoff_ts": pa.array([-1, 1999, None, may * 10**9], pa.timestamp("ns")),
+        "passenger_count": [Decimal("0.1")] * 4,
+        "total_amount": [1.0] * 4,
+    }
+    dates = {"dropoff_ts": pa.array([2**31 - 1, -(2**31), None, 1], pa.date32())}
+    contents = (parquet_bytes(pa.table(stored)) for stored in (columns, columns | dates))
+    files = dict(zip(delivery("a", 0.0), contents))
+    ingest(files, "first", ["a"])
+
+    dropoffs = ["1969-12-31 23:59:59.999999", "1970-01-01 00:00:00.000001", None, "2023-05-10"]
+    dropoffs += [None, None, None, "1970-01-02"]
+    pickups = [None, None, None, at("2023-05-10")] * 2
+    wanted = zip([7, None, None, 7] * 2, pickups, map(at, dropoffs), [0.1] * 8, [1.0] * 8)
+    assert_same_rows(warehouse.read(BRONZE).select(*TRIP_COLUMNS), wanted)
+    audit = land(files).audit(TRIPS.contract, "pickup_ts").drop("file_name")
+    assert rows_of(audit) == [("OK", 4, at("2023-05-10"), at("2023-05-10"))] * 2
+
+
+def test_bytes_stay_in_place_when_the_list_of_files_is_too_long_to_broadcast(spark):
+    feeds = [(f"feed_{number}", f"https://files.example/{number % 2}/") for number in range(40)]
+    year = Period.of("2023-01-01", "2024-01-01")
+    manifest = source_manifest(frame(spark, feeds, "landing_feeds"), year)
+    admitted = manifest.where("file_name != 'feed_1_2023-02.parquet'")
+    files = delivery("feed_1", 1.0) | delivery("feed_2", 2.0) | delivery("stray", 3.0)
+    landed = [(name, LANDED_AT, content) for name, content in files.items()]
+    with session_settings(spark, {BROADCAST_LIMIT: "10000"}):
+        assert not fits_broadcast(admitted.select("file_name"))
+        rows = TableLanding(frame(spark, landed, "landed_files")).read(
+            admitted.selectExpr("*", "1000 AS file_size_bytes"), TRIPS.contract
+        )
+    assert "Exchange" not in final_plan(rows).replace("BroadcastExchange", "")
+    urls = ["0/feed_2_2023-01.parquet", "0/feed_2_2023-02.parquet", "1/feed_1_2023-01.parquet"]
+    assert_same_rows(rows.select("source_url"), [(f"https://files.example/{url}",) for url in urls])
+
+
+def test_a_changed_file_leaves_the_other_months_in_place(warehouse, ingest):
+    def february():
+        return {file for file in warehouse.read(BRONZE).inputFiles() if "pickup_month=2/" in file}
+
+    files = delivery("a", 1.0)
+    ingest(files, "first", ["a"])
+    before = february()
+    files["a_2023-01.parquet"] = delivery("a", 3.0)["a_2023-01.parquet"]
+    ingest(files, "second", ["a"], changed_only=True)
+    assert before and february() == before
+    assert loads(warehouse) == [(1.0, "first"), (3.0, "second")]
 
 
 def test_late_files_are_appended_and_unchanged_ones_are_left_where_they_lie(warehouse, ingest):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -17,11 +18,12 @@ from tripsieve.plans.audit import reconcile_layers, routed_rows
 from tripsieve.plans.dataset import BRONZE, INVENTORY
 from tripsieve.queries import answers, live
 from tripsieve.queries.common import expected_files
-from tripsieve.sources.inputs import stream_input
-from tripsieve.sources.landing import TableLanding
+from tripsieve.runtime import session_settings
+from tripsieve.sources.inputs import BATCH_BYTES, stream_input
 from tripsieve.sources.manifest import source_manifest
 from tripsieve.sources.warehouse import Warehouse
 from tripsieve.streaming import jobs
+from tripsieve.streaming.arrivals import Arrivals
 from tripsieve.streaming.sinks import Streams
 from tripsieve.trips import EXPECTED_PERIOD, TRIP_COLUMNS, TRIPS
 
@@ -50,6 +52,11 @@ class Inbox:
             yield
 
 
+def manifest_of(spark, feeds: list[str]):
+    rows = [(feed, "https://files.example/") for feed in feeds]
+    return source_manifest(frame(spark, rows, "landing_feeds"), EXPECTED_PERIOD)
+
+
 def test_trip_streams_equal_the_batch_answers(spark, warehouse, odd_data, tmp_path):
     inbox = Inbox(spark, tmp_path, "trip_records")
     for _ in inbox.restarts(odd_data):
@@ -90,10 +97,11 @@ def test_each_landed_file_is_ingested_once(
 ):
     if cut_up:
         monkeypatch.setattr("tripsieve.sources.landing.UNSIZED_TASK_BYTES", 3000)
-    inbox, manifest = Inbox(spark, tmp_path, "landed_files"), expected_files(spark, odd_data)
+    inbox = Inbox(spark, tmp_path, "landed_files")
+    arrivals, manifest = Arrivals.in_table(inbox.stream), partial(expected_files, spark, odd_data)
     for _ in inbox.restarts(odd_data):
         with Streams(warehouse) as streams:
-            jobs.ingest_files(streams, TRIPS, TableLanding(inbox.stream), manifest, Run.start())
+            jobs.ingest_files(streams, TRIPS, arrivals, manifest, Run.start())
     files = [file for file in plain_landing.expected(odd_data) if file.landed]
     assert_same_rows(
         warehouse.read(INVENTORY).selectExpr("file_name", "error_message IS NULL"),
@@ -139,10 +147,10 @@ def test_a_running_stream_raises_an_alert_and_later_withdraws_it(spark, warehous
 
 def test_a_running_refresh_carries_each_landed_file_through_to_gold(spark, warehouse, tmp_path):
     inbox = Inbox(spark, tmp_path, "landed_files")
-    feeds = frame(spark, [("cabs", "https://files.example/")], "landing_feeds")
-    manifest = source_manifest(feeds, EXPECTED_PERIOD)
+    manifest = partial(manifest_of, spark, ["cabs"])
     with Streams(warehouse, interval="100 milliseconds") as streams:
-        jobs.refresh_continuously(streams, TRIPS, TableLanding(inbox.stream), manifest, Run.start())
+        arrivals = Arrivals.in_table(inbox.stream)
+        jobs.refresh_continuously(streams, TRIPS, arrivals, manifest, Run.start())
 
         def gold_after(month, trips):
             content = parquet_bytes(file_table(trips))
@@ -179,6 +187,56 @@ def test_a_batch_that_was_published_but_not_committed_counts_once(
     assert not spark.streams.active
 
 
+def test_a_folder_stream_records_an_empty_file_and_takes_up_a_new_feed(spark, warehouse, tmp_path):
+    folder, feeds = tmp_path / "landing", ["cabs"]
+    folder.mkdir()
+    arrivals = Arrivals.in_folder(spark, str(folder))
+    assert arrivals.stream.columns == ["file_name"]
+    with Streams(warehouse, interval="100 milliseconds") as streams:
+        jobs.ingest_files(streams, TRIPS, arrivals, partial(manifest_of, spark, feeds), Run.start())
+
+        def inventory_after(name, content):
+            (tmp_path / name).write_bytes(content)
+            (tmp_path / name).rename(folder / name)
+            streams.queries[BRONZE].processAllAvailable()
+            return sorted(rows_of(warehouse.read(INVENTORY).select("status", "file_size_bytes")))
+
+        assert inventory_after("cabs_2023-01.parquet", b"") == [("ERROR", 0)]
+        feeds.append("vans")
+        sound = parquet_bytes(file_table([trip()]))
+        assert inventory_after("vans_2023-05.parquet", sound)[1:] == [("SUCCESS", len(sound))]
+        streams.stop()
+    assert warehouse.read(BRONZE).count() == 1
+
+
+@pytest.mark.parametrize("stopped_table", [INVENTORY, BRONZE])
+def test_a_backlog_comes_in_bounded_batches_and_a_stopped_one_is_finished(
+    spark, warehouse, tmp_path, monkeypatch, stopped_table
+):
+    for month in (1, 2):
+        content = parquet_bytes(file_table([trip(amount=float(month))] * 3))
+        (tmp_path / f"cabs_2023-0{month}.parquet").write_bytes(content)
+    append, manifest = Warehouse.append, partial(manifest_of, spark, ["cabs"])
+
+    def append_a_row_and_fail(self, table, rows, *arguments):
+        append(self, table, rows.limit(1), *arguments)
+        if table == stopped_table:
+            raise ConnectionError
+
+    def catch_up():
+        with session_settings(spark, {BATCH_BYTES: "1"}), Streams(warehouse) as streams:
+            arrivals = Arrivals.in_folder(spark, str(tmp_path))
+            jobs.ingest_files(streams, TRIPS, arrivals, manifest, Run.start())
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Warehouse, "append", append_a_row_and_fail)
+        catch_up()
+    assert warehouse.read(INVENTORY).count() == 1
+    catch_up()
+    assert warehouse.read(INVENTORY).count() == 2
+    assert_same_rows(warehouse.read(BRONZE).select("total_amount"), [(1.0,), (2.0,)] * 3)
+
+
 def test_a_dropped_table_is_rebuilt_whole(spark, warehouse, tmp_path):
     inbox, table = Inbox(spark, tmp_path, "trip_records"), TRIPS.monthly.table
     for pickup in ("2023-01-05", "2023-02-05"):

@@ -7,18 +7,24 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tripsieve.functions.names import quoted
 from tripsieve.operators.conform import conform_schema, stamp_run
 from tripsieve.operators.inventory import (
+    INVENTORY_SCHEMA,
     SUCCEEDED,
     completeness_gate,
     file_status,
     inventory_entries,
+    with_status,
 )
 from tripsieve.operators.joins import broadcast_if_small
 from tripsieve.operators.lineage import loaded_files
 from tripsieve.plans.dataset import BRONZE, INVENTORY, Dataset
+from tripsieve.plans.exchange import exchange_files
 from tripsieve.runtime import checkpoint
+from tripsieve.sources.inputs import typed_rows
 from tripsieve.sources.landing import Landing
 from tripsieve.sources.warehouse import Warehouse
 from tripsieve.spec import Run
@@ -81,8 +87,8 @@ def build_bronze(
     A feed with a missing or unreadable file keeps the rows it had, so a partial delivery never
     passes for a quiet month. With ``require_all``, one such feed stops the whole run.
 
-    With ``changed_only``, files that Bronze already holds keep their rows and run stamps. A run
-    that finds only new files then appends them, instead of rewriting the table.
+    With ``changed_only``, files that Bronze already holds keep their rows and run stamps. New
+    files are then appended, and a changed one rewrites only the months that had rows of it.
     """
     statuses = take_inventory(warehouse, dataset, landing, manifest, run)
     report = _report(completeness_gate(statuses))
@@ -101,6 +107,42 @@ def build_bronze(
     return report
 
 
+def declare_bronze(warehouse: Warehouse, dataset: Dataset, run: Run) -> None:
+    """Create the inventory and Bronze, empty, unless they exist."""
+    warehouse.declare(INVENTORY, StructType.fromDDL(INVENTORY_SCHEMA).toNullable())
+    if not warehouse.exists(BRONZE):
+        columns = [f"{quoted(field.name)} {field.type}" for field in dataset.contract.fields]
+        schema = ", ".join([*columns, "source_file string", "source_url string"])
+        rows = bronze_rows(typed_rows(warehouse.spark, [], schema), dataset, run)
+        warehouse.replace(BRONZE, rows, dataset.partition_by)
+
+
+def append_sound_files(
+    warehouse: Warehouse, dataset: Dataset, landing: Landing, manifest: DataFrame, run: Run
+) -> None:
+    """Verify the expected files of a landing place, record each once, and load the sound ones.
+
+    The inventory is written first, and loading goes by that verdict. A file that the inventory has
+    already is from a call that stopped, so only the rows that Bronze still lacks are added.
+    """
+    verified = manifest.join(landing.verify(dataset.contract), "file_name")
+    checked = with_status(verified, F.col("damage"))
+    recorded = warehouse.read(INVENTORY).selectExpr("file_name", "struct(sha256_checksum) AS entry")
+    verdicts = checkpoint(checked.join(recorded, "file_name", "left"))
+    new, known = verdicts.selectExpr("count_if(entry IS NULL)", "count(entry)").first()
+    if new:
+        warehouse.append(INVENTORY, inventory_entries(verdicts.where("entry IS NULL"), run))
+    elif not known:
+        return
+    as_recorded = "entry IS NULL OR entry.sha256_checksum = sha256_checksum"
+    rows = landing.read(verdicts.where(SUCCEEDED).where(as_recorded), dataset.contract)
+    if known:
+        names = broadcast_if_small(verdicts.selectExpr("file_name AS source_file"))
+        held = warehouse.read(BRONZE).join(names, "source_file", "left_semi")
+        rows = checkpoint(rows.exceptAll(held.select(*rows.columns)))
+    warehouse.append(BRONZE, bronze_rows(rows, dataset, run), dataset.partition_by)
+
+
 def load_bronze(warehouse: Warehouse, dataset: Dataset, source: DataFrame, run: Run) -> None:
     """Replace Bronze with a table's rows. They are regrouped, as they may be in any order."""
     rows = bronze_rows(conform_schema(source, dataset.contract), dataset, run)
@@ -142,7 +184,9 @@ def _load_changes(
     new, outdated = changes.selectExpr(f"count_if({absent})", "count(loaded_rows)").first()
     log.info("run %s: %d new and %d changed files to load", run.id, new, outdated)
     if outdated:
-        _reload(warehouse, dataset, landing, changes, run)
+        rows = checkpoint(_file_rows(dataset, landing, changes, run))
+        names = changes.selectExpr("file_name AS source_file")
+        exchange_files(warehouse, BRONZE, dataset, names, rows, run)
     elif new:
         rows = _file_rows(dataset, landing, changes, run)
         warehouse.append(BRONZE, rows, dataset.partition_by, run=run)

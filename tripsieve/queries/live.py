@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,18 +20,18 @@ from tripsieve.queries.common import (
 from tripsieve.queries.lineage import ATTEMPTS_SQL
 from tripsieve.queries.quality import RULE_FIGURES_SQL
 from tripsieve.sources.inputs import stream_input
-from tripsieve.sources.landing import TableLanding
 from tripsieve.sources.warehouse import Warehouse
 from tripsieve.spec import Run
 from tripsieve.streaming import jobs
+from tripsieve.streaming.arrivals import Arrivals
 from tripsieve.streaming.sinks import Streams
 from tripsieve.trips import TRIP_COLUMNS, TRIPS
 
 
 def stream_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry files through every layer as they land, and report the tables' sizes and Gold."""
-    warehouse, manifest = Warehouse.fresh(spark), expected_files(spark, data_dir)
-    arrivals = TableLanding(stream_input(spark, data_dir, "landed_files"))
+    warehouse, manifest = Warehouse.fresh(spark), partial(expected_files, spark, data_dir)
+    arrivals = Arrivals.in_table(stream_input(spark, data_dir, "landed_files"))
     with Streams(warehouse) as streams:
         jobs.refresh_continuously(streams, TRIPS, arrivals, manifest, Run.start())
     return refresh_summary(warehouse, TRIPS)
@@ -37,10 +39,10 @@ def stream_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest files as they land, each exactly once, and report what each one added to Bronze."""
-    warehouse = Warehouse.fresh(spark)
-    arrivals = TableLanding(stream_input(spark, data_dir, "landed_files"))
+    warehouse, manifest = Warehouse.fresh(spark), partial(expected_files, spark, data_dir)
+    arrivals = Arrivals.in_table(stream_input(spark, data_dir, "landed_files"))
     with Streams(warehouse) as streams:
-        jobs.ingest_files(streams, TRIPS, arrivals, expected_files(spark, data_dir), Run.start())
+        jobs.ingest_files(streams, TRIPS, arrivals, manifest, Run.start())
     loaded = (
         warehouse.read(BRONZE)
         .groupBy(F.col("source_file").alias("file_name"))

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 _STAMPED_TRIPS = (
@@ -14,6 +15,11 @@ _STAMPED_TRIPS = (
     "passenger_count double, total_amount double, source_file string, source_url string, "
     "ingestion_run_id string, ingestion_timestamp timestamp_ntz"
 )
+_FILES = "file_name string, landed_at timestamp_ntz, content binary"
+
+# The session setting for the most input that one batch of a stream takes, in bytes.
+BATCH_BYTES = "spark.tripsieve.batchBytes"
+_BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
 # Streams need a declared schema, and batch reads save a footer job by having one.
 DECLARED_SCHEMAS = {
@@ -29,7 +35,8 @@ DECLARED_SCHEMAS = {
         "dropoff_ts string, vendor_id string, passenger_count string, meter_note string"
     ),
     "landing_feeds": "feed string, base_url string",
-    "landed_files": "file_name string, landed_at timestamp_ntz, content binary",
+    "landed_files": _FILES,
+    "replacement_files": _FILES,
     "quality_rules": (
         "rule_id bigint, target_table string, rule_name string, quality_dimension string, "
         "violation_sql string, is_enabled boolean"
@@ -53,13 +60,19 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return scan_parquet(spark, [input_path(data_dir, name)], DECLARED_SCHEMAS.get(name))
 
 
+def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """Start a file stream whose batches are bounded, so that a backlog is committed in steps."""
+    if files_per_batch:
+        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    usual = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+    return spark.readStream.option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES, str(usual)))
+
+
 def stream_input(
     spark: SparkSession, data_dir: str, name: str, *, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow an input table as a stream: the files it has now, and those added later."""
-    reader = spark.readStream.schema(DECLARED_SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = stream_reader(spark, files_per_batch).schema(DECLARED_SCHEMAS[name])
     # A stream takes a plain path only if it is a folder; a pattern matches a single file too.
     return reader.parquet(input_path(data_dir, "{" + name + "}"))
 

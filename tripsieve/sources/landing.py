@@ -1,61 +1,45 @@
 """Landing places: untouched source files, each of which is read with its own stored schema.
 
 Files land either in a folder or as rows of a table. Both kinds answer the same questions, on
-executors, and a damaged file is an answer rather than a failure.
+executors, and a damaged file is an answer rather than a failure. One decoder reads them all: a
+file's size only decides how many tasks share it.
 """
 
-import re
+import os
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 from typing import Self
-from urllib.parse import unquote
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripsieve.functions.casts import parse_text
-from tripsieve.functions.clock import from_epoch_micros, moment_literal
-from tripsieve.functions.names import quoted
-from tripsieve.operators.conform import conform_schema, refuse_loss, union_batches
+from tripsieve.functions.clock import moment_literal
+from tripsieve.operators.conform import refuse_loss
 from tripsieve.operators.joins import broadcast_if_small
+from tripsieve.runtime import checkpoint
 from tripsieve.sources import parquet_tasks
-from tripsieve.sources.inputs import scan_parquet, typed_rows
+from tripsieve.sources.inputs import typed_rows
+from tripsieve.sources.manifest import listed_files
 from tripsieve.spec import Contract
 
 _FOOTER = (
     "stored_columns array<struct<name: string, type: string>>, stored_rows bigint, "
     "footer_error string"
 )
-_FILE = ("file_name", "source_url", "content")
-_SOURCE = "file_name string, source_url string"
+_PART = ("file_name", "source_url", "content", "part")
 
 # One task decodes its even share of the landed bytes, but is not held to less or more than this.
 LEAST_TASK_BYTES = 4 * 1024 * 1024
 MOST_TASK_BYTES = 128 * 1024 * 1024
 
-# A stream cannot measure its files beforehand. Its batches hold few, so it cuts them sooner.
+# Where the files' total is not known, they are spread over tasks from this size on.
 UNSIZED_TASK_BYTES = 16 * 1024 * 1024
 
-# Stored types that Spark's own Parquet reader decodes, with the type it reads each as.
-_SPARK_TYPES = {
-    "int8": "tinyint",
-    "int16": "smallint",
-    "int32": "int",
-    "int64": "bigint",
-    "float": "float",
-    "double": "double",
-    "string": "string",
-    "date32[day]": "date",
-    "timestamp[ms]": "timestamp_ntz",
-    "timestamp[us]": "timestamp_ntz",
-    "timestamp[ms, tz=UTC]": "timestamp",
-    "timestamp[us, tz=UTC]": "timestamp",
-}
-
 
 @dataclass(frozen=True)
 class _Load:
@@ -90,6 +74,10 @@ class Landing(ABC):
     def _footer_source(self) -> Column:
         """The least that a task needs to read a file's footer."""
 
+    @abstractmethod
+    def _parts(self, files: DataFrame, load: _Load) -> DataFrame:
+        """Give a row for each ``part`` of a file that a task can decode by itself."""
+
     def landed_before(self, cutoff: datetime) -> Self:
         """Return the landing place as it was just before a UTC time."""
         return replace(self, files=self.files.where(F.col("landed_at") < moment_literal(cutoff)))
@@ -106,11 +94,10 @@ class Landing(ABC):
 
     def verify(self, contract: Contract) -> DataFrame:
         """Add to the fingerprints the ``damage`` that a full read finds; null if there is none."""
-        return self._fingerprinted(damage=_damage(contract))
-
-    def without_damage(self, contract: Contract) -> Self:
-        """Keep the files whose contract columns decode completely."""
-        return replace(self, files=self.files.where(F.isnull(_damage(contract))))
+        parts = self._parts(self.files, _Load.of(self.files))
+        findings = parts.select("file_name", _damage(contract).alias("damage"))
+        damage = findings.groupBy("file_name").agg(F.min("damage").alias("damage"))
+        return self._fingerprinted().join(damage, "file_name")
 
     def audit(self, contract: Contract, event_time: str) -> DataFrame:
         """Read each file to its end: its verdict and, if sound, its rows and span of time."""
@@ -119,15 +106,16 @@ class Landing(ABC):
             wanted=_wanted(contract),
             time_position=contract.names.index(event_time),
         )
-        findings = self.files.select("file_name", "content").mapInArrow(
+        parts = self._parts(self.files, _Load.of(self.files))
+        findings = parts.select("file_name", "content", "part").mapInArrow(
             audit, "file_name string, verdict bigint, rows bigint, time timestamp_ntz, text string"
         )
         summary = (
             findings.withColumn("time", F.coalesce("time", parse_text("text", "timestamp_ntz")))
             .groupBy("file_name")
             .agg(
-                F.get(F.lit(list(parquet_tasks.VERDICTS)), F.max("verdict")).alias("verdict"),
-                F.max("rows").alias("row_count"),
+                F.get(F.lit(list(parquet_tasks.VERDICTS)), F.min("verdict")).alias("verdict"),
+                F.sum("rows").alias("row_count"),
                 F.min("time").alias("first_time"),
                 F.max("time").alias("last_time"),
             )
@@ -143,39 +131,43 @@ class Landing(ABC):
         Outsized files are spread over tasks; with ``file_size_bytes``, they need not be sought.
         Data that does not decode fails the job: rows are never lost silently.
         """
-        addresses = broadcast_if_small(admitted.select("file_name", "source_url"))
-        files = self.files.join(addresses, "file_name")
-        load = _Load.of(admitted)
-        if load.may_have_outsized:
-            outsized = F.length("content") > load.task_bytes
-            pieces = _in_pieces(files.where(outsized), load.tasks, contract)
-            files = files.where(~outsized).select(*_FILE).unionByName(pieces)
-        return _decode(files, contract)
+        files, load = listed_files(self.files, admitted), _Load.of(admitted)
+        return _decode(self._shares(files, load, contract), contract)
+
+    def _shares(self, files: DataFrame, load: _Load, _contract: Contract) -> DataFrame:
+        """Give the parts in which tasks load the files."""
+        return self._parts(files, load)
 
     def _fingerprinted(self, **more: Column) -> DataFrame:
         named = [column.alias(name) for name, column in more.items()]
         files = self.files.select("file_name", "landed_at", self._fingerprint().alias("f"), *named)
-        return files.select("file_name", "landed_at", "f.*", *more)
+        still_there = "if(f.file_size_bytes IS NULL, NULL, landed_at) AS landed_at"
+        return files.selectExpr("file_name", still_there, "f.*", *more)
 
 
 class TableLanding(Landing):
-    """Files held as rows of a batch or streaming table, with their bytes in ``content``."""
-
-    @classmethod
-    def following(cls, spark: SparkSession, folder: str) -> Self:
-        """Follow a folder as a stream of files of up to 2 GiB. Empty files are passed over.
-
-        Each name is read once, so a file must be complete by the time it appears there.
-        """
-        listing = "path string, modificationTime timestamp, length bigint, content binary"
-        files = spark.readStream.format("binaryFile").schema(listing).load(folder)
-        return cls(
-            files.select(
-                _unescaped(F.col("_metadata.file_name")).alias("file_name"),
-                from_epoch_micros(F.unix_micros("modificationTime")).alias("landed_at"),
-                "content",
-            )
+    """Files held as rows of a table, with their bytes in ``content``."""
+
+    def overwritten(self, later: DataFrame) -> Self:
+        """Return the landing place after a later delivery, whose files win equal names."""
+        names = broadcast_if_small(later.select("file_name"))
+        return replace(self, files=self.files.join(names, "file_name", "anti").unionByName(later))
+
+    def _parts(self, files: DataFrame, _load: _Load) -> DataFrame:
+        return files.withColumn("part", F.lit(None).cast("int"))
+
+    def _shares(self, files: DataFrame, load: _Load, contract: Contract) -> DataFrame:
+        """Cut outsized files into small ones of just the contract's columns, and deal those out."""
+        whole = self._parts(files, load).select(*_PART)
+        if not load.may_have_outsized:
+            return whole
+        outsized = F.length("content") > load.task_bytes
+        pieces = whole.where(outsized).mapInArrow(
+            partial(parquet_tasks.cut_files, wanted=_wanted(contract)),
+            "file_name string, source_url string, content binary, piece bigint",
         )
+        dealt = pieces.repartition(load.tasks, "file_name", "piece").drop("piece")
+        return whole.where(~outsized).unionByName(self._parts(dealt, load))
 
     def _fingerprint(self) -> Column:
         return F.expr(
@@ -193,22 +185,25 @@ class TableLanding(Landing):
 
 
 class FolderLanding(Landing):
-    """Files in a folder, with their addresses in ``content``. They may be of any size."""
+    """Files in a folder, with their addresses in ``content`` and their ``size``, which is free."""
+
+    @classmethod
+    def expecting(cls, names: DataFrame, folder: str) -> Self:
+        """Look in a folder for the files that ``file_name`` names, without listing it."""
+        spark = names.sparkSession
+        escaped = F.replace(F.url_encode("file_name"), F.lit("+"), F.lit("%20"))
+        address = F.concat(F.lit(f"{_folder_address(spark, folder)}/"), escaped).alias("content")
+        stat = F.arrow_udf(parquet_tasks.stat_files, "landed_at timestamp_ntz, size bigint")
+        dealt = names.repartition(2 * spark.sparkContext.defaultParallelism, "file_name")
+        sought = checkpoint(dealt.select("file_name", address, stat(address).alias("found")))
+        return cls(sought.where("found IS NOT NULL").select("file_name", "found.*", "content"))
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> Self:
-        """List a folder. Unlike a ``binaryFile`` scan, the listing includes empty files."""
-        listed = spark.read.format("binaryFile").load(folder).inputFiles()
-        addresses = typed_rows(spark, zip(listed), "content string")
-        landed_at = F.arrow_udf(parquet_tasks.modification_times, "timestamp_ntz")
-        tasks = max(1, min(len(listed), 4 * spark.sparkContext.defaultParallelism))
-        return cls(
-            addresses.repartition(tasks, "content").select(
-                _unescaped(F.substring_index("content", "/", -1)).alias("file_name"),
-                landed_at("content").alias("landed_at"),
-                "content",
-            )
-        )
+        """Take all files of a folder, expected or not. A task lists their names."""
+        address = typed_rows(spark, [(_folder_address(spark, folder),)], "folder string")
+        names = address.mapInArrow(parquet_tasks.list_folders, "file_name string")
+        return cls.expecting(names, folder)
 
     def _fingerprint(self) -> Column:
         fingerprint = "file_size_bytes bigint, sha256_checksum string"
@@ -217,46 +212,25 @@ class FolderLanding(Landing):
     def _footer_source(self) -> Column:
         return F.col("content")
 
-    def read(self, admitted: DataFrame, contract: Contract) -> DataFrame:
-        """Decode small files with Arrow in tasks, and have Spark's reader split the others.
+    def _parts(self, files: DataFrame, load: _Load) -> DataFrame:
+        outsized = F.when(F.col("size") > load.task_bytes, F.col("content"))
+        row_groups = F.arrow_udf(parquet_tasks.list_parts, "array<int>")(outsized)
+        parts = files.withColumn("part", F.explode_outer(row_groups))
+        return parts.repartition(load.tasks, "file_name", "part")
+
+
+def name_in_address(address: Column) -> Column:
+    """The ``file_name`` that a URI ends in. A plus sign stands for itself there."""
+    escaped = F.substring_index(address, "/", -1)
+    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B"))).alias("file_name")
 
-        Spark lists the files of a scan one by one before any task starts, which only pays for
-        files that are worth splitting. Files of unknown size are taken to be.
-        """
-        load, sized = _Load.of(admitted), "file_size_bytes" in admitted.columns
-        outsized = F.col("file_size_bytes") > load.task_bytes if sized else F.lit(True)
-        files = self.files.join(
-            admitted.select("file_name", "source_url", outsized.alias("outsized")), "file_name"
-        )
-        small = files.where("NOT outsized").repartition(load.tasks, "file_name")
-        scans = _scan_by_layout(files.where("outsized"), load.tasks, contract)
-        return union_batches([_decode(small, contract), *scans])
-
-
-def _scan_by_layout(files: DataFrame, tasks: int, contract: Contract) -> Iterator[DataFrame]:
-    """Scan files once per distinct layout of stored types, not once per file.
-
-    Files with a type that Spark's reader lacks, such as nanosecond times, are cut up with Arrow.
-    """
-    spark, footer = files.sparkSession, F.arrow_udf(parquet_tasks.read_footers, _FOOTER)
-    layouts = files.select(_layout(footer("content")["stored_columns"], contract), *_FILE)
-    # This collects addresses only, and no more of them than the scans will have tasks.
-    by_layout: dict[str | None, list] = {}
-    for layout, *file in layouts.collect():
-        by_layout.setdefault(layout, []).append(file)
-
-    for layout, members in by_layout.items():
-        listed = typed_rows(spark, members, f"{_SOURCE}, content string")
-        if layout is None:
-            yield _decode(_in_pieces(listed, tasks, contract), contract)
-            continue
-        stored = scan_parquet(spark, [_literal_path(address) for *_, address in members], layout)
-        named = stored.withColumn("file_name", _unescaped(F.col("_metadata.file_name")))
-        yield (
-            conform_schema(named, contract, keep=["file_name"])
-            .join(broadcast_if_small(listed.drop("content")), "file_name")
-            .withColumnRenamed("file_name", "source_file")
-        )
+
+def _folder_address(spark: SparkSession, folder: str) -> str:
+    """A folder as a URI. One without a scheme is on the session's default file system."""
+    if ":" not in folder.partition("/")[0]:
+        default = spark.sql("SET fs.defaultFS").first().value
+        folder = default.removesuffix("/") + os.path.abspath(folder)
+    return quote(folder.rstrip("/"), safe=":/@")
 
 
 def _wanted(contract: Contract) -> list[parquet_tasks.Wanted]:
@@ -266,17 +240,10 @@ def _wanted(contract: Contract) -> list[parquet_tasks.Wanted]:
 def _damage(contract: Contract) -> Column:
     find_damage, wanted = parquet_tasks.find_damage, _wanted(contract)
 
-    def damage(contents: pa.Array) -> pa.Array:
-        return find_damage(contents, wanted)
-
-    return F.arrow_udf(damage, "string")("content")
+    def damage(contents: pa.Array, parts: pa.Array) -> pa.Array:
+        return find_damage(contents, parts, wanted)
 
-
-def _in_pieces(files: DataFrame, tasks: int, contract: Contract) -> DataFrame:
-    """Cut files into small ones that hold just the contract's columns, and deal those out."""
-    cut = partial(parquet_tasks.cut_files, wanted=_wanted(contract))
-    pieces = files.select(*_FILE).mapInArrow(cut, f"{_SOURCE}, content binary, piece bigint")
-    return pieces.repartition(tasks, "file_name", "piece").drop("piece")
+    return F.arrow_udf(damage, "string")("content", "part")
 
 
 def _decode(files: DataFrame, contract: Contract) -> DataFrame:
@@ -289,30 +256,5 @@ def _decode(files: DataFrame, contract: Contract) -> DataFrame:
         value = refuse_loss(F.col(text), value, field) if contract.strict else value
         columns.append(value.alias(field.name))
     decode = partial(parquet_tasks.decode_rows, wanted=_wanted(contract))
-    rows = files.select(*_FILE).mapInArrow(decode, ", ".join(schema))
+    rows = files.select(*_PART).mapInArrow(decode, ", ".join(schema))
     return rows.select(*columns, "source_file", "source_url")
-
-
-def _layout(stored: Column, contract: Contract) -> Column:
-    """The schema with which Spark's reader can scan a file; null if there is none."""
-    spark_types = F.create_map(*(F.lit(part) for pair in _SPARK_TYPES.items() for part in pair))
-
-    def declaration(name: str) -> Column:
-        matches = F.filter(stored, lambda column: F.lower(column["name"]) == name.lower())
-        kind = F.when(F.size(matches) == 1, F.get(matches, 0)["type"])
-        decimal = F.replace(kind, F.lit("decimal128"), F.lit("decimal"))
-        spark_type = F.when(kind.startswith("decimal128"), decimal).otherwise(spark_types[kind])
-        return F.concat(F.lit(f", {quoted(name)} "), spark_type)
-
-    declarations = F.concat(*(declaration(field.stored_name) for field in contract.fields))
-    return F.ltrim(declarations, F.lit(", "))
-
-
-def _unescaped(name: Column) -> Column:
-    """A file's name from its form in a URI, in which a plus sign stands for itself."""
-    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-
-
-def _literal_path(address: str) -> str:
-    """A URI as the path pattern that matches that one file."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(address))

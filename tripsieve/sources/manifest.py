@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripsieve.operators.joins import broadcast_if_small, fits_broadcast
+from tripsieve.runtime import checkpoint
 from tripsieve.spec import Period
 
 FILE_NAME_TEMPLATE = "%s_%04d-%02d.parquet"
@@ -28,6 +30,44 @@ def source_manifest(
     )
 
 
+def feed_of(file_name: Column | str) -> Column:
+    """The feed in a file's name: all before the last underscore."""
+    return F.regexp_replace(file_name, r"_[^_]*\z", "")
+
+
+def listed_files(files: DataFrame, listed: DataFrame) -> DataFrame:
+    """Keep the ``files`` that a stored part of the manifest lists, and add their ``source_url``.
+
+    The files may hold their bytes, so they should stay where they lie. A list too long to broadcast
+    is therefore factored into a row per feed and the few distinct sets of months that feeds have.
+    """
+    listed = listed.select("file_name", "source_url")
+    if fits_broadcast(listed):
+        return files.join(F.broadcast(listed), "file_name")
+
+    feed = feed_of("file_name")
+    parts = {"_feed": feed, "_month": F.substr("file_name", F.length(feed) + 1)}
+    ends_in_name = F.expr("endswith(source_url, file_name)")
+    base = F.left("source_url", F.length("source_url") - F.length(_name_if(ends_in_name)))
+    feeds = checkpoint(
+        listed.withColumns(parts)
+        .groupBy("_feed", base.alias("_base"), ends_in_name.alias("_named"))
+        .agg(F.sort_array(F.collect_set("_month")).alias("_months"))
+        .withColumn("_calendar", F.xxhash64("_months"))
+    )
+    calendars = checkpoint(feeds.selectExpr("_calendar", "explode(_months) AS _month").distinct())
+    return (
+        files.withColumns(parts)
+        .join(broadcast_if_small(feeds.drop("_months")), "_feed")
+        .join(broadcast_if_small(calendars), ["_calendar", "_month"], "left_semi")
+        .select(*files.columns, F.concat("_base", _name_if(F.col("_named"))).alias("source_url"))
+    )
+
+
+def _name_if(wanted: Column) -> Column:
+    return F.when(wanted, F.col("file_name")).otherwise("")
+
+
 def pending_files(manifest: DataFrame, landed: DataFrame) -> DataFrame:
     """Keep the expected files that have not landed. A damaged file has landed."""
     return manifest.join(landed.select("file_name"), "file_name", "left_anti").select(

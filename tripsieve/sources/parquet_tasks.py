@@ -1,13 +1,15 @@
 """Task-side helpers that open one landed Parquet file at a time with Arrow.
 
-A file's ``content`` is either its bytes or the address to stream them from. Rows are decoded a
-batch at a time, so a task never holds a file's rows at once. The module imports nothing from the
-package and is pickled by value, so executors need only PyArrow.
+A file's ``content`` is either its bytes or the address to stream them from, and a ``part`` of it is
+one row group, or all of them if null. Rows are decoded a batch at a time, so a task never holds a
+file's rows at once. The module imports nothing from the package and is pickled by value, so
+executors need only PyArrow.
 """
 
 import hashlib
 import sys
 from collections.abc import Iterator, Sequence
+from contextlib import suppress
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -37,6 +39,8 @@ _FOOTER = pa.struct(
     }
 )
 _FINGERPRINT = pa.struct({"file_size_bytes": pa.int64(), "sha256_checksum": pa.string()})
+_STATUS = pa.struct({"landed_at": pa.timestamp("us"), "size": pa.int64()})
+_MICROS_PER_TICK = {"day": 86_400_000_000, "s": 1_000_000, "ms": 1000, "us": 1}
 _READ_ERRORS = (pa.ArrowException, OSError, ValueError)
 _BATCH_ROWS = 32_768
 
@@ -86,7 +90,9 @@ def _parquet(source: pa.NativeFile) -> pq.ParquetFile:
         raise DamagedFile("NO_FOOTER", error) from error
 
 
-def _stored_batches(content: pa.Scalar, wanted: Sequence[Wanted]) -> Iterator[list[pa.Array]]:
+def _stored_batches(
+    content: pa.Scalar, part: pa.Scalar, wanted: Sequence[Wanted]
+) -> Iterator[list[pa.Array]]:
     """Decode the wanted columns as they are stored. An exact spelling beats another case."""
     with _open(content) as source:
         parquet = _parquet(source)
@@ -96,17 +102,34 @@ def _stored_batches(content: pa.Scalar, wanted: Sequence[Wanted]) -> Iterator[li
         if missing:
             raise DamagedFile("MISSING_COLUMN", ", ".join(missing))
         names = [name if name in stored else by_case[name.lower()] for name, _ in wanted]
+        groups = [part.as_py()] if part.is_valid else None
+        stated = (parquet.metadata.row_group(*groups) if groups else parquet.metadata).num_rows
         decoded = 0
         try:
-            for batch in parquet.iter_batches(_BATCH_ROWS, columns=names, use_threads=False):
+            for batch in parquet.iter_batches(_BATCH_ROWS, groups, names, use_threads=False):
                 decoded += batch.num_rows
                 yield [batch.column(batch.schema.names.index(name)) for name in names]
         except MemoryError:
             raise
         except _READ_ERRORS as error:
             raise DamagedFile("BAD_DATA", error) from error
-        if decoded != parquet.metadata.num_rows:
-            raise DamagedFile("BAD_DATA", f"{decoded} of {parquet.metadata.num_rows} rows decode")
+        if decoded != stated:
+            raise DamagedFile("BAD_DATA", f"{decoded} of {stated} rows decode")
+
+
+def _clock_readings(values: pa.Array) -> pa.Array:
+    """Bring times or dates to microseconds, rounding down; null where 64 bits do not hold them."""
+    kind = values.type
+    unit = kind.unit if pa.types.is_timestamp(kind) else "day" if kind == pa.date32() else "ms"
+    if unit == "ns":
+        nanos = values.view(pa.int64())
+        micros = pc.divide(nanos, 1000)
+        rounded_up = pc.greater(pc.multiply(micros, 1000), nanos).cast(pa.int64())
+        return pc.subtract(micros, rounded_up).cast("timestamp[us]")
+    ticks = values.view(pa.int32() if unit == "day" else pa.int64()).cast(pa.int64())
+    limit = (2**63 - 1) // _MICROS_PER_TICK[unit]
+    fits = pc.and_(pc.greater_equal(ticks, -limit), pc.less_equal(ticks, limit))
+    return pc.multiply(pc.if_else(fits, ticks, None), _MICROS_PER_TICK[unit]).cast("timestamp[us]")
 
 
 def _typed(values: pa.Array, target: pa.DataType) -> pa.Array:
@@ -116,7 +139,7 @@ def _typed(values: pa.Array, target: pa.DataType) -> pa.Array:
         return values.cast(target)
     if pa.types.is_timestamp(target):
         if pa.types.is_timestamp(kind) or pa.types.is_date(kind):
-            return values.cast(target, safe=False)
+            return _clock_readings(values)
     elif pa.types.is_decimal(kind) and target == pa.float64():
         # Only the route through text gives the nearest double.
         return values.cast(pa.string()).cast(target)
@@ -167,19 +190,39 @@ def stream_fingerprints(addresses: pa.Array) -> pa.Array:
     return pa.array(fingerprints, _FINGERPRINT)
 
 
-def modification_times(addresses: pa.Array) -> pa.Array:
-    """Give the UTC clock reading at which each file was last written."""
+def stat_files(addresses: pa.Array) -> pa.Array:
+    """Give the UTC time at which each file was last written and its size; null if it is absent."""
     located = map(_locate, addresses.to_pylist())
-    nanos = [filesystem.get_file_info(path).mtime_ns for filesystem, path in located]
-    return pa.array(nanos, pa.timestamp("ns")).cast(pa.timestamp("us"), safe=False)
+    found = (filesystem.get_file_info(path) for filesystem, path in located)
+    statuses = [(file.mtime_ns // 1000, file.size) if file.is_file else None for file in found]
+    return pa.array(statuses, _STATUS)
+
+
+def list_folders(folders: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn the addresses of folders into the names of what they hold."""
+    for batch in folders:
+        for filesystem, path in map(_locate, batch.column(0).to_pylist()):
+            found = filesystem.get_file_info(pyarrow.fs.FileSelector(path))
+            yield _batch([pa.array([entry.base_name for entry in found], pa.string())])
 
 
-def find_damage(contents: pa.Array, wanted: Sequence[Wanted]) -> pa.Array:
-    """Decode each file to its end and say what is wrong with it; null if nothing is."""
+def list_parts(addresses: pa.Array) -> pa.Array:
+    """Number each file's row groups; null for a null address and for an unreadable footer."""
+    parts = []
+    for address in addresses:
+        parts.append(None)
+        if address.is_valid:
+            with suppress(DamagedFile), _open(address) as source:
+                parts[-1] = list(range(_parquet(source).num_row_groups))
+    return pa.array(parts, pa.list_(pa.int32()))
+
+
+def find_damage(contents: pa.Array, parts: pa.Array, wanted: Sequence[Wanted]) -> pa.Array:
+    """Decode each part of a file to its end and say what is wrong with it; null if nothing is."""
     findings = []
-    for content in contents:
+    for content, part in zip(contents, parts, strict=True):
         try:
-            for _ in _stored_batches(content, wanted):
+            for _ in _stored_batches(content, part, wanted):
                 pass
             findings.append(None)
         except DamagedFile as damage:
@@ -190,7 +233,7 @@ def find_damage(contents: pa.Array, wanted: Sequence[Wanted]) -> pa.Array:
 def decode_rows(
     files: Iterator[pa.RecordBatch], wanted: Sequence[Wanted]
 ) -> Iterator[pa.RecordBatch]:
-    """Turn ``(name, url, content)`` files into their rows. A damaged file fails the task."""
+    """Turn ``(name, url, content, part)`` files into their rows. A damaged file fails the task."""
     for name, url, stored in _sound_batches(files, wanted):
         arrays = [pa.repeat(name, len(stored[0])), pa.repeat(url, len(stored[0]))]
         for values, (_, contract_type) in zip(stored, wanted, strict=True):
@@ -201,7 +244,7 @@ def decode_rows(
 def cut_files(
     files: Iterator[pa.RecordBatch], wanted: Sequence[Wanted]
 ) -> Iterator[pa.RecordBatch]:
-    """Cut ``(name, url, content)`` files into small ones of the same name, each with a number."""
+    """Cut ``(name, url, content, part)`` files into small ones of the same name, each numbered."""
     for number, (name, url, stored) in enumerate(_sound_batches(files, wanted)):
         piece = pa.BufferOutputStream()
         rows = pa.table(stored, names=[column for column, _ in wanted])
@@ -214,9 +257,9 @@ def _sound_batches(
     files: Iterator[pa.RecordBatch], wanted: Sequence[Wanted]
 ) -> Iterator[tuple[pa.Scalar, pa.Scalar, list[pa.Array]]]:
     for batch in files:
-        for name, url, content in zip(*batch.columns, strict=True):
+        for name, url, content, part in zip(*batch.columns, strict=True):
             try:
-                for stored in _stored_batches(content, wanted):
+                for stored in _stored_batches(content, part, wanted):
                     yield name, url, stored
             except DamagedFile as damage:
                 raise ValueError(f"cannot load {name}: {damage}") from damage
@@ -225,16 +268,16 @@ def _sound_batches(
 def audit_rows(
     files: Iterator[pa.RecordBatch], wanted: Sequence[Wanted], time_position: int
 ) -> Iterator[pa.RecordBatch]:
-    """Read ``(name, content)`` files to their ends, giving ``(name, verdict, rows, time, text)``.
+    """Read ``(name, content, part)`` to the end, giving ``(name, verdict, rows, time, text)``.
 
     Each batch of a file yields the event times that could be its first or last. A closing row
-    holds the file's row count and the position of its verdict in ``VERDICTS``.
+    holds the part's row count and the position of its verdict in ``VERDICTS``.
     """
     for batch in files:
-        for name, content in zip(*batch.columns, strict=True):
+        for name, content, part in zip(*batch.columns, strict=True):
             verdict, rows = "OK", 0
             try:
-                for stored in _stored_batches(content, wanted):
+                for stored in _stored_batches(content, part, wanted):
                     rows += len(stored[0])
                     times = _typed_and_text(_time_bounds(stored[time_position]), "timestamp_ntz")
                     blank = pa.nulls(len(times[0]), pa.int64())
@@ -248,7 +291,8 @@ def audit_rows(
 def _time_bounds(times: pa.Array) -> pa.Array:
     if not pa.types.is_timestamp(times.type):
         return times
-    return pa.concat_arrays([pa.repeat(bound, 1) for bound in pc.min_max(times).values()])
+    bounds = pc.min_max(_typed(times, pa.timestamp("us")))
+    return pa.concat_arrays([pa.repeat(bound, 1) for bound in bounds.values()])
 
 
 def _batch(arrays: list[pa.Array]) -> pa.RecordBatch:

@@ -7,22 +7,25 @@ file attempt instead, never per trip.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from dataclasses import replace
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripsieve.operators.alerts import sliding_rejection_rates, too_many_rejected
 from tripsieve.operators.analytics import clock_hour_passengers
-from tripsieve.operators.inventory import inventory_entries, with_status
-from tripsieve.operators.joins import broadcast_if_small
 from tripsieve.operators.lineage import file_states
 from tripsieve.operators.metrics import rule_metrics
 from tripsieve.operators.validation import approved_rows
-from tripsieve.plans.bronze import bronze_rows
+from tripsieve.plans.bronze import append_sound_files, declare_bronze
 from tripsieve.plans.dataset import BRONZE, INVENTORY, REJECTED, SILVER, Dataset
 from tripsieve.plans.gold import hourly_gold, monthly_gold
 from tripsieve.plans.silver import quarantine_rows, silver_rows
-from tripsieve.sources.landing import TableLanding
+from tripsieve.sources.manifest import pending_files
 from tripsieve.spec import Run
+from tripsieve.streaming.arrivals import Arrivals
 from tripsieve.streaming.sinks import Streams
 
 LIVE_METRICS = "dq_metrics_live"
@@ -32,32 +35,44 @@ FILE_STATE = "file_state"
 
 # The calendar bounds the keys of these aggregates, and scanning tasks send only partial sums.
 _CALENDAR_STATE_PARTITIONS = 4
+# Tables with a key per file or run have this many buckets, unless the caller needs more.
+_BUCKETS = 32
+
+# Lists the files that are expected now. It is asked again for every batch.
+Manifest = Callable[[], DataFrame]
 
 
 def refresh_continuously(
-    streams: Streams, dataset: Dataset, arrivals: TableLanding, manifest: DataFrame, run: Run
+    streams: Streams, dataset: Dataset, arrivals: Arrivals, manifest: Manifest, run: Run
 ) -> None:
-    """Keep every layer current as files land. The later stages follow the stored Bronze."""
+    """Keep every layer current as files land. Quality follows Bronze, and Gold follows Silver."""
     ingest_files(streams, dataset, arrivals, manifest, run)
     bronze = streams.follow(BRONZE)
     route_by_quality(streams, dataset, bronze, run)
     track_rule_metrics(streams, dataset, bronze)
-    track_monthly_gold(streams, dataset, bronze)
+    silver, validated = streams.follow(SILVER), replace(dataset, rules=())
+    track_monthly_gold(streams, validated, silver)
     if dataset.hourly:
-        track_hourly_gold(streams, dataset, bronze)
+        track_hourly_gold(streams, validated, silver)
 
 
 def ingest_files(
-    streams: Streams, dataset: Dataset, arrivals: TableLanding, manifest: DataFrame, run: Run
+    streams: Streams, dataset: Dataset, arrivals: Arrivals, manifest: Manifest, run: Run
 ) -> None:
     """Record each expected file as it lands, and add its rows to Bronze if it decodes in full.
 
-    A damaged file gets an ``ERROR`` entry and adds no row. No feed waits to be complete.
+    A damaged file gets an ``ERROR`` entry and adds no row. No feed waits to be complete, and one
+    that is added while the stream runs is loaded from its next file on.
     """
-    checked = arrivals.verify(dataset.contract).join(broadcast_if_small(manifest), "file_name")
-    streams.append(INVENTORY, inventory_entries(with_status(checked, F.col("damage")), run))
-    rows = arrivals.without_damage(dataset.contract).read(manifest, dataset.contract)
-    streams.append(BRONZE, bronze_rows(rows, dataset, run), dataset.partition_by)
+    warehouse = streams.warehouse
+    declare_bronze(warehouse, dataset, run)
+
+    def load(batch: DataFrame) -> None:
+        expected = manifest()
+        landing = arrivals.open(batch, pending_files(expected, warehouse.read(INVENTORY)))
+        append_sound_files(warehouse, dataset, landing, expected, run)
+
+    streams.feed(BRONZE, arrivals.stream, load)
 
 
 def route_by_quality(streams: Streams, dataset: Dataset, bronze: DataFrame, run: Run) -> None:
@@ -66,10 +81,12 @@ def route_by_quality(streams: Streams, dataset: Dataset, bronze: DataFrame, run:
     streams.append(REJECTED, quarantine_rows(bronze, dataset, run))
 
 
-def track_rule_metrics(streams: Streams, dataset: Dataset, bronze: DataFrame) -> None:
+def track_rule_metrics(
+    streams: Streams, dataset: Dataset, bronze: DataFrame, *, buckets: int = _BUCKETS
+) -> None:
     """Keep the violations of every rule counted per ingestion run."""
     metrics = rule_metrics(bronze, dataset.rules, ["ingestion_run_id"])
-    streams.upsert(LIVE_METRICS, metrics, ["ingestion_run_id", "quality_rule"])
+    streams.upsert(LIVE_METRICS, metrics, ["ingestion_run_id", "quality_rule"], buckets=buckets)
 
 
 def track_monthly_gold(streams: Streams, dataset: Dataset, bronze: DataFrame) -> None:
@@ -121,6 +138,15 @@ def track_rejection_alerts(
     )
 
 
-def track_file_state(streams: Streams, inventory: DataFrame) -> None:
+def track_file_state(streams: Streams, inventory: DataFrame, *, buckets: int = _BUCKETS) -> None:
     """Keep each file's latest attempt and counts, whatever order its entries arrive in."""
-    streams.upsert(FILE_STATE, file_states(inventory), ["file_name"])
+
+    # A stream drops repeats only after its shuffle, where all copies of an entry would meet.
+    def without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    entries = inventory.drop("source_url", "error_message")
+    states = file_states(entries.mapInArrow(without_repeats, entries.schema))
+    streams.upsert(FILE_STATE, states, ["file_name"], buckets=buckets)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripsieve.runtime import session_settings
+from tripsieve.sources.inputs import stream_reader
 from tripsieve.sources.warehouse import Warehouse
 from tripsieve.spec import Run
 
@@ -48,6 +49,11 @@ class Streams:
             .toTable(self.warehouse.qualified(table))
         )
 
+    def feed(self, table: str, stream: DataFrame, load: Callable[[DataFrame], None]) -> None:
+        """Start giving each batch to ``load``, which fills a table and must bear a replay."""
+        writer = self._writer(stream, f"{self.warehouse.location}/{table}/progress")
+        self.queries[table] = writer.foreachBatch(lambda batch, _batch_id: load(batch)).start()
+
     def upsert(
         self,
         table: str,
@@ -56,11 +62,13 @@ class Streams:
         keep: Column | str = "true",
         *,
         state_partitions: int | None = None,
+        buckets: int | None = None,
     ) -> None:
         """Start keeping a table equal to the rows of a streaming aggregate that pass ``keep``.
 
         Each batch hands over the whole new values of the keys it changed, so replaying it is
-        harmless. ``state_partitions`` suits aggregates whose keys do not grow with the data.
+        harmless. ``state_partitions`` suits aggregates whose keys do not grow with the data, and
+        ``buckets`` those whose keys do: a batch then rewrites only the buckets that it changed.
         """
         warehouse = self.warehouse
         # Progress belongs to the run that fills the table. Without that table, or after another
@@ -70,7 +78,7 @@ class Streams:
         warehouse.declare(table, aggregate.schema)
 
         def apply(changes: DataFrame, _batch_id: int) -> None:
-            warehouse.upsert(table, changes, keys, keep, run=run)
+            warehouse.upsert(table, changes, keys, keep, buckets=buckets, run=run)
 
         settings = {"spark.sql.shuffle.partitions": str(state_partitions)}
         with session_settings(warehouse.spark, settings if state_partitions else {}):
@@ -78,13 +86,13 @@ class Streams:
             self.queries[table] = writer.start()
 
     def follow(self, table: str) -> DataFrame:
-        """Read a table that ``append`` fills as a stream, for a later stage to work from.
+        """Read a table that is only appended to as a stream, for a later stage to work from.
 
         Without an interval, the stages that have been started are first left to catch up.
         """
         if not self.interval:
             self.wait()
-        return self.warehouse.spark.readStream.table(self.warehouse.qualified(table))
+        return stream_reader(self.warehouse.spark).table(self.warehouse.qualified(table))
 
     def wait(self) -> None:
         """Block until every query has ended, or raise the error of the first that fails."""
