@@ -40,12 +40,14 @@ class ExpectedFile:
         return "SUCCESS" if there and self.landed.verdict in ("OK", "BAD_DATA") else "ERROR"
 
 
-def landed(folder: str) -> dict[str, LandedFile]:
-    return {name: _read(LandedFile(*rest)) for name, *rest in read_rows(folder, "landed_files")}
+def landed(folder: str, redelivered: bool = False) -> dict[str, LandedFile]:
+    rows = read_rows(folder, "landed_files")
+    rows += read_rows(folder, "replacement_files") if redelivered else []
+    return {name: _read(LandedFile(*rest)) for name, *rest in rows}
 
 
-def expected(folder: str) -> list[ExpectedFile]:
-    files = landed(folder)
+def expected(folder: str, redelivered: bool = False) -> list[ExpectedFile]:
+    files = landed(folder, redelivered)
     return [
         ExpectedFile(feed, month, name, base_url + name, files.get(name))
         for feed, base_url in read_rows(folder, "landing_feeds")
@@ -54,9 +56,9 @@ def expected(folder: str) -> list[ExpectedFile]:
     ]
 
 
-def loaded(folder: str) -> list[ExpectedFile]:
+def loaded(folder: str, redelivered: bool = False) -> list[ExpectedFile]:
     """The files of the feeds that pass the gate."""
-    files = expected(folder)
+    files = expected(folder, redelivered)
     stopped = {file.feed for file in files if file.status() == "ERROR"}
     return [file for file in files if file.feed not in stopped]
 

@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+import hashlib
+import re
+
 import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import NAN, arrow_table, file_table, parquet_bytes, trip
 from tests.support import rows_of
 from tripsieve.cli import main
-from tripsieve.commands import EXIT_INCOMPLETE, EXIT_NEW_ALERTS, EXIT_UNBALANCED, EXIT_UNMET
+from tripsieve.commands import (
+    EXIT_HELD_BACK,
+    EXIT_INCOMPLETE,
+    EXIT_NEW_ALERTS,
+    EXIT_UNBALANCED,
+    EXIT_UNMET,
+)
 from tripsieve.plans.audit import published_tables
 from tripsieve.sources.warehouse import Warehouse
 
@@ -115,6 +124,38 @@ def test_an_incomplete_feed_shows_in_the_exit_status(spark, warehouse, odd_data,
     assert "01|02|03|04|05" in capsys.readouterr().out
 
 
+def test_show_prints_the_failed_files_and_rows_of_each_layer(spark, warehouse, landing, capsys):
+    common = ["--namespace", warehouse.namespace, *PERIOD]
+    absent = [f"--feed=absent{number}=https://files.example/" for number in range(101)]
+    assert main(["refresh", *landing, *absent, "--finite", *common], spark) == EXIT_INCOMPLETE
+    assert "these are 100 of 101 findings" in capsys.readouterr().out
+    assert main(["show", *common], spark) == 0
+    printed = capsys.readouterr().out
+    assert re.search(r"absent0_2024-11\.parquet.*ERROR.*ABSENT: the file has not landed", printed)
+    for layer, count in {"bronze": 4, "silver": 2, "rejected": 2}.items():
+        assert f"some rows of {layer} ({count} rows)" in printed
+    assert "total_amount_not_finite| REJECTED" in printed
+
+
+def test_a_staged_delivery_is_promoted_and_traced(spark, warehouse, landing, tmp_path, capsys):
+    def run(*command, namespace=warehouse.namespace):
+        capsys.readouterr()
+        return main([*command, "--namespace", namespace, *PERIOD], spark), capsys.readouterr().out
+
+    staging = Warehouse.fresh(spark).namespace
+    run("refresh", *landing)
+    shorter = file_table([trip("2024-12-09")]).rename_columns({"vendor_id": "MeterID"})
+    content = parquet_bytes(shorter)
+    (tmp_path / "cabs_2024-12.parquet").write_bytes(content)
+    run("refresh", *landing, namespace=staging)
+
+    status, printed = run("promote", "--staging", staging, "--least-volume", "0.9")
+    assert status == EXIT_HELD_BACK and "decision=VOLUME_DROP" in printed
+    assert run("promote", "--staging", staging) == (0, "")
+    for question in ("months", "rows", "loads", "changes"):
+        assert hashlib.sha256(content).hexdigest() in run("lineage", question)[1]
+
+
 def test_queries_are_listed_and_run_by_name(spark, odd_data, tmp_path, capsys):
     assert main(["queries"]) == 0
     assert "status_counts: Give the headline figures" in capsys.readouterr().out

@@ -120,6 +120,15 @@ def _parser() -> argparse.ArgumentParser:
     option = command(commands.expect, _table_options)
     option("--rule-table", required=True, help="Parquet with the rules to check")
 
+    option = command(commands.promote, _table_options)
+    option("--staging", required=True, help="the namespace in which the delivery was refreshed")
+    option("--least-volume", type=float, default=0.5, help="share of its rows a file must keep")
+    option("--most-rejected", type=float, default=0.1, help="share of a feed's rows that may fail")
+
+    option = command(commands.lineage, _table_options, _output_options)
+    option("of", choices=["months", "rows", "loads", "changes"], help="what to trace")
+    option("--table", default="bronze", help="the table whose rows or loads to trace")
+
     command(commands.check, _table_options)
     command(commands.alerts, _table_options)
     command(commands.show, _table_options)

@@ -10,30 +10,31 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripsieve.operators.analytics import sort_by_bucket
-from tripsieve.operators.metrics import worst_rules
-from tripsieve.plans import audit, corrections
+from tripsieve.operators.lineage import checksum_changes, stale_loads, trace_lineage
+from tripsieve.plans import audit, corrections, inspection
 from tripsieve.plans.bronze import IncompleteIngestion, build_bronze
-from tripsieve.plans.dataset import METRICS, Dataset
+from tripsieve.plans.dataset import INVENTORY, Dataset
 from tripsieve.plans.expectations import build_silver_from_rule_table, check_expectations
 from tripsieve.plans.gold import build_gold
 from tripsieve.plans.monitoring import ALERTS, publish_alerts
+from tripsieve.plans.promotion import PROMOTED, promote_feeds
 from tripsieve.plans.refresh import refresh_from_bronze, resume_refresh
 from tripsieve.plans.silver import build_silver, publish_metrics
 from tripsieve.queries import available_queries
-from tripsieve.sources.inputs import DECLARED_SCHEMAS, scan_parquet, typed_rows
+from tripsieve.sources.inputs import DECLARED_SCHEMAS, scan_parquet, stream_reader, typed_rows
 from tripsieve.sources.landing import FolderLanding, Landing, TableLanding
 from tripsieve.sources.manifest import source_manifest
 from tripsieve.sources.warehouse import Warehouse
 from tripsieve.spec import Period, Run
+from tripsieve.streaming.arrivals import Arrivals
 from tripsieve.streaming.jobs import refresh_continuously
 from tripsieve.streaming.sinks import Streams
 from tripsieve.trips import FINITE_RULES, trip_dataset
 
 log = logging.getLogger(__name__)
 
-EXIT_INCOMPLETE, EXIT_UNBALANCED, EXIT_NEW_ALERTS, EXIT_UNMET = 3, 4, 5, 6
-_SHOWN_ROWS = 100
+EXIT_INCOMPLETE, EXIT_UNBALANCED, EXIT_NEW_ALERTS, EXIT_UNMET, EXIT_HELD_BACK = 3, 4, 5, 6, 7
+_SHOWN_ROWS, _SHOWN_CHARS = 100, 200
 
 
 @dataclass
@@ -70,9 +71,8 @@ class Invocation:
             rules=trips.rules + (FINITE_RULES if self.options.finite else ()),
         )
 
-    @cached_property
     def manifest(self) -> DataFrame:
-        """The files that the feeds owe."""
+        """List the files that the feeds owe now."""
         schema = DECLARED_SCHEMAS["landing_feeds"]
         if self.options.feed_table:
             feeds = scan_parquet(self.spark, [self.options.feed_table], schema)
@@ -84,16 +84,16 @@ class Invocation:
     def landing(self) -> Landing:
         """The files that have landed."""
         if self.options.landing:
-            return FolderLanding.at(self.spark, self.options.landing)
+            return FolderLanding.expecting(self.manifest(), self.options.landing)
         return TableLanding(scan_parquet(self.spark, [self.options.landing_table]))
 
     @cached_property
-    def arrivals(self) -> TableLanding:
+    def arrivals(self) -> Arrivals:
         """The files that have landed and those that will, as a stream."""
         if self.options.landing:
-            return TableLanding.following(self.spark, self.options.landing)
-        reader = self.spark.readStream.schema(DECLARED_SCHEMAS["landed_files"])
-        return TableLanding(reader.parquet(self.options.landing_table))
+            return Arrivals.in_folder(self.spark, self.options.landing)
+        reader = stream_reader(self.spark).schema(DECLARED_SCHEMAS["landed_files"])
+        return Arrivals.in_table(reader.parquet(self.options.landing_table))
 
     @cached_property
     def republished(self) -> DataFrame:
@@ -124,7 +124,7 @@ def ingest(call: Invocation) -> int | None:
             call.warehouse,
             call.dataset,
             call.landing,
-            call.manifest,
+            call.manifest(),
             call.run,
             require_all=call.options.require_all,
             changed_only=call.options.changed_only,
@@ -203,17 +203,42 @@ def alerts(call: Invocation) -> int | None:
     return _fail_if_any(new.orderBy("kind", "subject"), EXIT_NEW_ALERTS)
 
 
+def promote(call: Invocation) -> int | None:
+    """Take over the sound feeds of a staging namespace, and fail if any is held back."""
+    limits = {name: getattr(call.options, name) for name in ("least_volume", "most_rejected")}
+    staging = Warehouse.existing(call.spark, call.options.staging)
+    decisions = promote_feeds(staging, call.warehouse, call.dataset, call.run, **limits)
+    held_back = decisions.where(F.col("decision") != PROMOTED)
+    return _fail_if_any(held_back.orderBy("feed"), EXIT_HELD_BACK)
+
+
 def show(call: Invocation) -> None:
-    """Show the tables' sizes, the rule metrics and Gold."""
-    warehouse, tables = call.warehouse, audit.published_tables(call.warehouse)
-    if tables:
-        audit.table_sizes(warehouse, tables).show(len(tables), truncate=False)
-    if METRICS in tables:
-        worst_rules(warehouse.read(METRICS)).show(_SHOWN_ROWS, truncate=False)
-    for table in call.dataset.gold_tables:
-        if table in tables:
-            answer = warehouse.read(table)
-            sort_by_bucket(answer, answer.columns[0]).show(_SHOWN_ROWS)
+    """Show the tables' sizes, the latest run's files, ten rows per layer, the metrics and Gold."""
+    report = inspection.inspect_namespace(call.spark, call.warehouse.namespace, call.dataset)
+    files = report.latest_inventory
+    sections = {
+        "tables": report.sizes,
+        "files of the latest run, failed first": files and files.orderBy("status", "file_name"),
+        **{f"some rows of {layer}": rows for layer, rows in report.previews.items()},
+        "rule metrics": report.rule_metrics,
+        **report.gold,
+    }
+    for title, rows in sections.items():
+        if rows is not None:
+            print(f"{title} ({rows.count()} rows)")
+            rows.show(_SHOWN_ROWS, truncate=_SHOWN_CHARS)
+
+
+def lineage(call: Invocation) -> None:
+    """Trace Gold's months, a table's rows or its loads to their files, or list changed files."""
+    warehouse, options = call.warehouse, call.options
+    questions = {
+        "months": lambda: inspection.gold_provenance(call.spark, warehouse.namespace, call.dataset),
+        "rows": lambda: trace_lineage(warehouse.read(options.table), warehouse.read(INVENTORY)),
+        "loads": lambda: stale_loads(warehouse.read(options.table), warehouse.read(INVENTORY)),
+        "changes": lambda: checksum_changes(warehouse.read(INVENTORY)),
+    }
+    _deliver(questions[options.of](), options)
 
 
 def superseded(call: Invocation) -> None:
@@ -239,4 +264,6 @@ def _fail_if_any(findings: DataFrame, status: int) -> int | None:
     shown = findings.take(_SHOWN_ROWS)
     for finding in shown:
         print(*(f"{name}={value}" for name, value in finding.asDict().items()))
+    if len(shown) == _SHOWN_ROWS:
+        print(f"these are {_SHOWN_ROWS} of {findings.count()} findings")
     return status if shown else None

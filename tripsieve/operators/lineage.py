@@ -6,6 +6,8 @@ rows. A file's attempts are ordered by their time and then their run id.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,12 @@ def attempts(history: DataFrame, *columns: str) -> DataFrame:
     return history.select("file_name", *_ORDER, *columns).distinct()
 
 
+def latest_run(history: DataFrame) -> DataFrame:
+    """Give the attempts of the run that started last."""
+    run = F.struct(*_ORDER)
+    return history.where(run == history.select(F.max(run)).scalar()).distinct()
+
+
 def failed_runs(history: DataFrame) -> DataFrame:
     """Summarise the runs in which at least one file failed, naming those files."""
     failed = f"NOT {SUCCEEDED}"
@@ -131,9 +139,9 @@ def trace_lineage(rows: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def stored_loads(rows: DataFrame, history: DataFrame) -> DataFrame:
+def stored_loads(rows: DataFrame, history: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count the rows of each file and run, with the ``loaded_checksum`` that the run recorded."""
-    loads = rows.groupBy(*_LOAD).agg(F.count("*").alias("total_records"))
+    loads = rows.groupBy(*_LOAD, *by).agg(F.count("*").alias("total_records"))
     recorded = history.where(SUCCEEDED).selectExpr(
         "file_name AS source_file", "ingestion_run_id", "sha256_checksum AS loaded_checksum"
     )
@@ -152,8 +160,11 @@ def loaded_files(rows: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def stale_loads(rows: DataFrame, history: DataFrame) -> DataFrame:
-    """Tell for each stored load whether its file's last good version has the same content."""
+def stale_loads(rows: DataFrame, history: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Tell for each stored load whether its file's last good version has the same content.
+
+    ``by`` names further columns to split a load's rows by.
+    """
     latest = (
         history.where(SUCCEEDED)
         .groupBy("file_name")
@@ -168,7 +179,7 @@ def stale_loads(rows: DataFrame, history: DataFrame) -> DataFrame:
         "CASE loaded_checksum = latest_checksum"
         " WHEN true THEN 'CURRENT' WHEN false THEN 'STALE' ELSE 'UNKNOWN' END"
     )
-    compared = lookup_join(stored_loads(rows, history), latest, ["source_file"], "left")
+    compared = lookup_join(stored_loads(rows, history, by), latest, ["source_file"], "left")
     return compared.withColumn("freshness", F.expr(freshness))
 
 

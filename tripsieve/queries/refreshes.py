@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripsieve.operators.analytics import preview
 from tripsieve.operators.conform import union_batches
 from tripsieve.orders import ORDERS
-from tripsieve.plans import audit
+from tripsieve.plans import audit, inspection
 from tripsieve.plans.dataset import BRONZE, METRICS, REJECTED, SILVER
 from tripsieve.plans.gold import build_gold, stack_gold, stored_gold
 from tripsieve.plans.refresh import (
@@ -130,6 +130,23 @@ def layer_preview(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFra
     )
 
 
+def inspect_namespace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what a refresh left: failed files with their errors, and each layer's size and rows."""
+    warehouse = Warehouse.fresh(spark)
+    landing, manifest = landed_files(spark, data_dir), expected_files(spark, data_dir)
+    refresh_from_files(warehouse, TRIPS, landing, manifest, Run.start())
+    report = inspection.inspect_namespace(spark, warehouse.namespace)
+    sizes = report.sizes.where(F.col("table_name").isin(*inspection.LAYERS))
+    sections = [
+        sizes.selectExpr("'size' AS section", "table_name AS subject", "row_count"),
+        report.failures.selectExpr("'failure' AS section", "file_name AS subject", "error_message"),
+    ]
+    for layer, rows in report.previews.items():
+        labels = F.lit("preview").alias("section"), F.lit(layer).alias("subject")
+        sections.append(rows.select(*labels, *TRIP_COLUMNS, "source_file"))
+    return union_batches(sections, fill_missing=True)
+
+
 def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prove month by month that no trip is lost or doubled between the stored layers."""
     warehouse, run = warehouse_over_trips(spark, data_dir), Run.start()
