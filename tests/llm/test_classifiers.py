@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import combinations
 from zlib import crc32
 
 import numpy as np
@@ -23,16 +24,17 @@ from tripsieve.sources.inputs import typed_rows
 LABELS = "doc_id long, quality int, toxic int"
 # Nonsense words, made up to stand for abuse in these tests.
 INSULT = "grobnak zwerg GROBNAK flurp"
-ODD_ROWS = [(-1, None), (-2, ""), (-3, "  "), (None, prose(1, 80)), (-4, prose(1, 80)), (-4, prose(1, 80))]
+ODD_ROWS = [(-1, None), (-2, ""), (-3, "  "), *((n, prose(1, 80)) for n in (None, -4, -4))]
 
 
 def plain_segments(scores: list[int], first: int, last: int) -> list[tuple]:
     """Take the best segment, the shortest among equals, and go on to either side of it."""
-    spans = [(a, b) for a in range(first, last) for b in range(a + 1, last + 1) if sum(scores[a:b]) > 0]
+    spans = [(a, b) for a, b in combinations(range(first, last + 1), 2) if sum(scores[a:b]) > 0]
     if not spans:
         return []
     a, b = max(spans, key=lambda span: (sum(scores[slice(*span)]), span[0] - span[1]))
-    return [*plain_segments(scores, first, a), (a, b, sum(scores[a:b])), *plain_segments(scores, b, last)]
+    before, after = plain_segments(scores, first, a), plain_segments(scores, b, last)
+    return [*before, (a, b, sum(scores[a:b])), *after]
 
 
 @settings(deadline=None, max_examples=300)
@@ -63,7 +65,8 @@ def test_held_out_labels_are_predicted(spark, given_data, query, column, rare_la
     rows = query(spark, folder).collect()
     assert all(row.held_out == (crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
     assert len(rows) == 10_000 and all(0 <= row.score <= 1 for row in rows)
-    judged = [(r.predicted, r.score, labels[r.doc_id]) for r in rows if r.held_out and r.doc_id in labels]
+    known = (row for row in rows if row.held_out and row.doc_id in labels)
+    judged = [(row.predicted, row.score, labels[row.doc_id]) for row in known]
     predicted, scores, true = np.array(judged).T
     flagged, rare = predicted == rare_label, true == rare_label
     assert 2 * (flagged & rare).sum() / (flagged.sum() + rare.sum()) >= least_f1
@@ -75,7 +78,8 @@ def test_examples_are_bounded_and_a_copied_text_votes_once(spark):
     rows = [(n, prose(0, 50)) for n in range(20)] + [(n, f"text {n}") for n in range(20, 24)]
     labels = [(n, 1, 0) for n in range(22)] + [(21, 0, 0), (22, None, 0), (23, 7, 0), (None, 1, 0)]
     tables = corpus(spark, rows), typed_rows(spark, labels, LABELS)
-    assert {row.text for row in labelled_examples(*tables, "quality", 99).collect()} == {prose(0, 50), "text 20"}
+    examples = labelled_examples(*tables, "quality", 99).collect()
+    assert sorted(row.text for row in examples) == [prose(0, 50), "text 20"]
     assert labelled_examples(*tables, "quality", 1).count() == 1
 
 

@@ -47,7 +47,7 @@ def learn_lexicons(
     errors. A lexicon has at most the ``most_terms`` terms that carry the most evidence.
     """
     sightings = examples.mapInArrow(_count_terms, "term string, cell long, texts long")
-    cells = [F.sum(F.when(F.col("cell") == n, F.col("texts")).otherwise(0)) for n in range(2 * FOLDS)]
+    cells = (F.expr(f"sum(if(cell = {cell}, texts, 0))") for cell in range(2 * FOLDS))
     counts = checkpoint(sightings.groupBy("term").agg(F.array(*cells).alias("seen")))
     seen = [F.col("seen")[cell] for cell in range(2 * FOLDS)]
     totals = counts.select(*(F.coalesce(F.sum(cell), F.lit(0)) for cell in seen)).first()
@@ -70,7 +70,9 @@ def learn_lexicons(
     return whole, folds
 
 
-def _shrunk_log_odds(seen: list[Column], shares: list[float], prior: float, caution: float) -> Column:
+def _shrunk_log_odds(
+    seen: list[Column], shares: list[float], prior: float, caution: float
+) -> Column:
     without, among = (count + prior * share for count, share in zip(seen, shares))
     log_odds = F.log(among / shares[1]) - F.log(without / shares[0])
     sure = F.greatest(F.abs(log_odds) - caution * F.sqrt(1 / among + 1 / without), F.lit(0.0))

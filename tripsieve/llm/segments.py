@@ -30,7 +30,7 @@ def maximal_segments(scores: np.ndarray, owner: np.ndarray) -> Segments:
     # Each entry: start, end, the totals there, and the nearest earlier entry that starts lower.
     found: list[tuple[int, int, int, int, int]] = []
     sequence, base = -1, 0
-    steps = zip(*(column.tolist() for column in (gains, owner[gains], totals[gains], scores[gains])))
+    steps = np.column_stack([gains, owner[gains], totals[gains], scores[gains]]).tolist()
     for start, own, low, gain in steps:
         if own != sequence:
             sequence, base = own, len(found)

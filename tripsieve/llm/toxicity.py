@@ -29,7 +29,7 @@ from tripsieve.runtime import checkpoint
 # Every word costs this much, so that harmless text drifts down and ends a segment.
 _WORD_COST = 0.02
 # The extreme-value law describes the segments that score above this level.
-_TAIL_LEVEL = 0.5
+_TAIL_LEVEL = 0.25
 _SCAN = "struct<words: long, peaks: array<struct<start: long, end: long, log_odds: double>>>"
 
 
@@ -101,7 +101,7 @@ def fit_toxicity(
     most_examples: int = 50_000,
     most_terms: int = 100_000,
     prior: float = 2.0,
-    caution: float = 2.0,
+    caution: float = 3.0,
 ) -> ToxicityModel:
     """Learn from a sample of at most ``most_examples`` labelled documents.
 
@@ -112,7 +112,8 @@ def fit_toxicity(
     examples = labelled_examples(documents, labels, column, most_examples)
     lexicon, fold_lexicons = learn_lexicons(examples, prior, caution, most_terms)
     unseen = ship(documents.sparkSession, fold_lexicons)
-    scans = checkpoint(examples.mapInArrow(partial(_scan_folds, unseen), f"label int, scan {_SCAN}"))
+    scan_folds = partial(_scan_folds, unseen)
+    scans = checkpoint(examples.mapInArrow(scan_folds, f"label int, scan {_SCAN}"))
     law = ExtremeValueLaw.fit(scans.where("label = 0"))
 
     sample = scans.select(law.evidence(F.col("scan")).alias("evidence"), "label").toArrow()
@@ -130,7 +131,8 @@ def _scan(lexicon: Lexicon, texts: Texts) -> pa.Array:
     words = texts.words(ALPHANUMERIC)
     segments = maximal_segments(lexicon.weigh(words) - round(_WORD_COST * UNITS), words.owner)
     owner, start, end, score = (part[segments.score > _TAIL_LEVEL * UNITS] for part in segments)
-    start, end = words.starts[start] - texts.offsets[owner], words.ends[end - 1] - texts.offsets[owner]
+    origin = texts.offsets[owner]
+    start, end = words.starts[start] - origin, words.ends[end - 1] - origin
     peaks = struct_of(start=start, end=end, log_odds=score / UNITS)
     return struct_of(words=words.counts, peaks=lists_of(peaks, owner, len(texts)))
 
