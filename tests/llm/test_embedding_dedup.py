@@ -9,6 +9,7 @@ from tests.llm.support import as_on_a_cluster, least_reachable, with_clashes
 from tests.support import assert_same_rows, read_rows
 from tripsieve.llm import queries
 from tripsieve.llm.embedding_dedup import embedding_groups
+from tripsieve.llm.link_recall import link_recall
 from tripsieve.llm.quantiser import Quantiser, learn_rotation, unit_rows
 from tripsieve.sources.inputs import typed_rows
 
@@ -51,11 +52,15 @@ def test_codes_of_unseen_pairs_at_the_threshold_meet(width, offset):
 def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     random = np.random.default_rng(3)
     units = unit_rows(random.normal(size=(1000, 64)))
-    vectors = np.vstack([units, turned(units[:500], 0.9001, random), turned(units[500:], 0.8999, random)])
-    groups = embedding_groups(embeddings(spark, enumerate(vectors.tolist())))
+    near, not_near = turned(units[:500], 0.9001, random), turned(units[500:], 0.8999, random)
+    vectors = np.vstack([units, near, not_near])
+    table = embeddings(spark, enumerate(vectors.tolist()))
+    groups = embedding_groups(table)
     found = np.array([row.n_links for row in groups.orderBy("vec_id").collect()])
     true = (vectors @ vectors.T >= 0.9).sum(axis=1) - 1
     assert (found <= true).all() and found.sum() >= 0.97 * true.sum()
+    measured = link_recall(table, groups, query_every=2, block_rows=600)
+    assert measured == found[::2].sum() / true[::2].sum()
 
 
 def test_a_third_of_the_rows_in_one_group_are_counted_exactly(spark):
@@ -64,7 +69,8 @@ def test_a_third_of_the_rows_in_one_group_are_counted_exactly(spark):
     vectors = np.vstack([random.normal(size=(200, 16)), crowd, crowd[:10], crowd[:10]])
     ids = random.permutation(len(vectors)).tolist()
     with as_on_a_cluster(spark):
-        found = embedding_groups(embeddings(spark, zip(ids, vectors.tolist())), block_rows=20).collect()
+        table = embeddings(spark, zip(ids, vectors.tolist()))
+        found = embedding_groups(table, block_rows=20).collect()
     assert_same_rows(found, plain_groups(ids, vectors))
 
 
@@ -76,7 +82,8 @@ def test_the_given_embeddings_equal_brute_force(spark, given_data):
 
 def test_odd_rows(spark):
     useless = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
-    rows = [*enumerate(useless * 2), (20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (None, [1.0, 1.1])]
+    rows = list(enumerate(useless * 2))
+    rows += [(20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (None, [1.0, 1.1])]
     rows += [(22, [1.0, -1.0]), (22, [1.0, -1.0]), (23, [1.0, 1.0, 0.0])]
     wanted = [(n, 0, n, True) for n in range(12)] + [(22, 1, 22, True)] * 2 + [(23, 0, 23, True)]
     wanted += [(20, 2, 20, True), (21, 2, 20, False), (None, 2, 20, False)]

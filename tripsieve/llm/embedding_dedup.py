@@ -50,10 +50,7 @@ def embedding_groups(
     """
     if not (0 < threshold < 1 and 0 < recall < 1):
         raise ValueError("threshold and recall must lie between 0 and 1")
-    vector = F.col("embedding").cast("array<double>")
-    finite = F.forall(vector, lambda component: F.abs(component) < float("inf"))
-    usable = F.when(finite & F.exists(vector, lambda component: component != 0), vector)
-    rows = embeddings.select("vec_id", usable.alias("vector")).select("*", *wide_digest("vector"))
+    rows = embeddings.select("vec_id", usable_vector()).select("*", *wide_digest("vector"))
     distinct = rows.where("vector IS NOT NULL").groupBy("high", "low", "vector")
     counted = distinct.agg(F.min("vec_id").alias("least_id"), F.count("*").alias("copies"))
     nodes = checkpoint(counted.withColumn("node", F.monotonically_increasing_id()))
@@ -79,6 +76,13 @@ def embedding_groups(
     )
 
 
+def usable_vector() -> Column:
+    """The ``embedding`` in double precision as ``vector``; null if it has no direction."""
+    vector = F.col("embedding").cast("array<double>")
+    finite = F.forall(vector, lambda component: F.abs(component) < float("inf"))
+    return F.when(finite & F.exists(vector, lambda part: part != 0), vector).alias("vector")
+
+
 def _links(nodes: DataFrame, quantiser: Quantiser, threshold: float, block_rows: int) -> DataFrame:
     """Give edges that span the links, and counts whose sum per node is the rows linked to it."""
     shipped = ship(nodes.sparkSession, quantiser)
