@@ -51,7 +51,8 @@ def test_every_query_gets_its_longest_match(text, wanted):
     text, wanted = [*text, 0], [*wanted, 0]
 
     def common(query, place):
-        return next(n for n, (a, b) in enumerate(zip(wanted[query:], text[place:])) if a != b or not a)
+        pairs = enumerate(zip(wanted[query:], text[place:]))
+        return next(n for n, (one, other) in pairs if one != other or not one)
 
     index, longest = WordSuffixArray(np.array(text)), [0] * len(wanted)
     for length, found, low, high in index.search(np.array(wanted)):
@@ -59,13 +60,15 @@ def test_every_query_gets_its_longest_match(text, wanted):
             longest[query] = length
             places = {place for place in range(len(text)) if common(query, place) >= length}
             assert set(index.order[first:last]) == places
-    assert longest == [max(common(q, place) for place in range(len(text))) for q in range(len(wanted))]
+    for query, length in enumerate(longest):
+        assert length == max(common(query, place) for place in range(len(text)))
 
 
 def test_repetitive_texts_and_a_benchmark_in_several_blocks(spark):
     draw = random.Random(5)
     texts = [" ".join(draw.choices("abc", k=draw.randrange(30))) for _ in range(90)]
-    assert_as_plain(spark, list(enumerate(texts[:75])), list(enumerate(texts[75:])), 5, block_bytes=200)
+    rows, items = list(enumerate(texts[:75])), list(enumerate(texts[75:]))
+    assert_as_plain(spark, rows, items, window=5, block_bytes=200)
 
 
 def test_a_match_has_its_place_on_both_sides(spark):
@@ -79,7 +82,8 @@ def test_odd_rows(spark):
     leak, halves = prose(1, 1500), prose(2, 10).split()
     items = [(1, leak), (10, "Él said"), (10, "Él said"), (2, None), (3, "?!"), (None, "no name")]
     items += [(4, " ".join(halves)), (9, "said")]
-    rows = [(1, f"{prose(3, 60_000)} {leak}"), (2, None), (3, ""), (None, "Él—no, Él SAID"), (4, "él")]
+    rows = [(1, f"{prose(3, 60_000)} {leak}"), (2, None), (3, "")]
+    rows += [(None, "Él—no, Él SAID"), (4, "él")]
     rows += [(5, " ".join(halves[:5])), (6, " ".join(halves[5:])), (7, "no name"), (7, "no name")]
     assert_as_plain(spark, rows, items)
     kept = drop_contaminated(corpus(spark, rows, 1), typed_rows(spark, items, ITEMS))

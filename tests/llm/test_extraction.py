@@ -35,6 +35,7 @@ LAYOUTS = {
     "no headline": """<div class="a">{notice}</div><div class="b"><h2>{title}</h2>{body}</div>
         <div class="c">{advert}</div>""",
 }
+SCRAPS = "<div> </div> <p> </p> <h1> <nav> <a> <td> x y < &".split()
 
 
 def site(layout: str, n_pages: int) -> list[tuple[str, str]]:
@@ -48,7 +49,7 @@ def site(layout: str, n_pages: int) -> list[tuple[str, str]]:
             menu="".join(f"<a href='/{k}'>{prose(n + k, 2)}</a> " for k in range(3 + n % 3)),
             advert=prose(-n, 12),
             notice=prose(9999, 60 if layout == "no headline" else 20),
-            comments="".join(f"<div><h4>{k}</h4><p>{prose(n - k, 30)}</p></div>" for k in range(n % 7)),
+            comments="".join(f"<div><h4>{k}</h4><p>{prose(n - k, 30)}</div>" for k in range(n % 7)),
         )
         pages.append((markup, "\n".join(blocks)))
     return pages
@@ -90,7 +91,8 @@ def test_articles_are_found_in_any_layout(layout):
 def test_the_other_pages_of_a_site_show_what_one_page_cannot():
     pages = site("no headline", 15)
     markup, text = pages[5]
-    assert article_of(markup) != text == article_of(markup, wrapper_of(*(page for page, _ in pages)))
+    assert article_of(markup) != text
+    assert article_of(markup, wrapper_of(*(page for page, _ in pages))) == text
 
 
 @pytest.mark.parametrize("layout", ["semantic", "bare boxes"])
@@ -117,7 +119,7 @@ def test_markup_within_an_article(inner, text):
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.sampled_from("<div> </div> <p> </p> <h1> <nav> <a> <td> x y < &".split())), min_size=1))
+@given(st.lists(st.lists(st.sampled_from(SCRAPS)), min_size=1))
 def test_any_tag_soup_can_be_aligned_and_matched(soups):
     markups = ["".join(soup) for soup in soups]
     wrapper = Node.from_lists(wrapper_of(*markups).simplify(6).to_lists())
@@ -136,10 +138,11 @@ def test_the_given_pages_give_their_article_elements(spark, given_data):
 
 
 def test_odd_rows_and_any_partitioning(spark):
-    pages = [(f"https://{n}.example/", *page) for n, name in enumerate(LAYOUTS) for page in site(name, 15)]
+    sites = {f"https://{n}.example/": site(layout, 15) for n, layout in enumerate(LAYOUTS)}
+    pages = [(url, *page) for url, own in sites.items() for page in own]
     pages += [("//0.example", None, ""), (None, "", ""), (None, "<p>no host", "no host")] * 2
     pages += [("http://long.example", "<p>x</p><div>y</div>" * 20_000, "\n".join("xy" * 20_000))]
-    table = pages_table(spark, [(n or None, url, markup) for n, (url, markup, _) in enumerate(pages)])
+    table = pages_table(spark, [(n or None, *page[:2]) for n, page in enumerate(pages)])
     with as_on_a_cluster(spark):
         found = extract_articles(table).collect()
         wrappers = rows_of(infer_wrappers(table.repartition(5)))

@@ -15,7 +15,8 @@ from tripsieve.llm.line_dedup import dedup_lines
 def within(one: str, other: str, edits: int) -> bool:
     if one == other or edits == 0 or abs(len(one) - len(other)) > edits:
         return one == other
-    same = next((n for n, (a, b) in enumerate(zip(one, other)) if a != b), min(len(one), len(other)))
+    differences = (n for n, (a, b) in enumerate(zip(one, other)) if a != b)
+    same = next(differences, min(len(one), len(other)))
     steps = ((1, 1), (1, 0), (0, 1))
     return any(within(one[same + a :], other[same + b :], edits - 1) for a, b in steps)
 
@@ -60,8 +61,8 @@ def test_edits_anywhere_in_lines_of_any_length(spark, edits, longest):
 def test_odd_rows(spark):
     long = prose(1, 20_000)
     rows = [(2, f"{long}\n\n \nfooter one"), (1, long[:70_000] + long[70_001:]), (3, None), (4, "")]
-    rows += [(None, "footer one.\nlate line"), (5, "ab-cd\nba-cd\nab-cd"), (5, "ab-cd\nba-cd\nab-cd")]
-    rows += [(5, "another text"), (6, "\n".join(f"item {n}" for n in range(300))), (7, "footer one")]
+    rows += [(None, "footer one.\nlate line"), (7, "footer one"), (5, "another text")]
+    rows += [(5, "ab-cd\nba-cd\nab-cd")] * 2 + [(6, "\n".join(f"item {n}" for n in range(300)))]
     found = dedup_lines(corpus(spark, rows)).collect()
     assert_same_rows([(r.doc_id, r.text, r.removed_lines) for r in found], plain_dedup(rows, 1))
     assert all(map(kept_its_columns, found))

@@ -37,7 +37,8 @@ def assert_meets_targets(plan, weights):
     sizes = {source: sum(row.size for row in rows) for source, rows in by_source.items()}
     for source, target in plain_targets(sizes, weights).items():
         rows = by_source[source]
-        assert all(row.source_size == sizes[source] and row.target == pytest.approx(target) for row in rows)
+        assert all(row.source_size == sizes[source] for row in rows)
+        assert all(row.target == pytest.approx(target) for row in rows)
         assert all(row.taken == row.copies * row.size and 0 <= row.copies <= 3 for row in rows)
         assert all(abs(row.copies - target / sizes[source]) < 1 for row in rows if row.size)
         assert abs(sum(row.taken for row in rows) - target) <= max(row.size for row in rows) / 2
@@ -46,7 +47,8 @@ def assert_meets_targets(plan, weights):
 def test_the_given_documents_meet_their_targets(spark, given_data):
     rows = read_rows(given_data, "documents")
     plan = queries.source_mix(spark, given_data).collect()
-    assert {row.doc_id: row.size for row in plan} == {row[0]: len(row[1].encode().split()) for row in rows}
+    sizes = {doc_id: len(text.encode().split()) for doc_id, text, *_ in rows}
+    assert {row.doc_id: row.size for row in plan} == sizes
     sources = sorted({row[3] for row in rows})
     assert_meets_targets(plan, {source: (5, 2, 1)[n % 3] for n, source in enumerate(sources)})
 
@@ -65,9 +67,10 @@ def test_longer_texts_are_likelier_and_reruns_agree(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(1, None, "a"), (2, " \n", "blank"), (None, "x y", "a"), (3, "x\x0by", "a"), (3, "x\x0by", "a")]
+    rows = [(1, None, "a"), (2, " \n", "blank"), (None, "x y", "a"), *[(3, "x\x0by", "a")] * 2]
     rows += [(4, "w " * 300_000, "unweighted"), (5, "x\xa0y", None)]
-    weights = typed_rows(spark, [("a", 1), ("a", 1), ("blank", 1), (None, 1), ("unweighted", None)], WEIGHTS)
+    listed = [("a", 1), ("a", 1), ("blank", 1), (None, 1), ("unweighted", None)]
+    weights = typed_rows(spark, listed, WEIGHTS)
     plan = plan_mix(documents(spark, rows), weights, Recipe(max_copies=2))
     wanted = [(1, 0, 0), (2, 0, 0), (None, 2, 4), (3, 2, 4), (3, 2, 4), (4, 300_000, 0), (5, 1, 2)]
     assert_same_rows(plan.select("doc_id", "size", "taken"), wanted)

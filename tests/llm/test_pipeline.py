@@ -48,18 +48,19 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         before, docs = docs, checkpoint(stage(spark, docs, folder))
         assert docs.dtypes == before.dtypes
-        removed[name] = {row.doc_id for row in before.collect()} - {r.doc_id for r in docs.collect()}
+        removed[name] = {row.doc_id for row in before.collect()}
+        removed[name] -= {row.doc_id for row in docs.collect()}
     assert {name: ids - {-1, -2} for name, ids in removed.items()} == {
         "quality": set(range(0, 90, 3)),
         "line_dedup": {100},
         "simhash_dedup": {102},
         "decontamination": {103},
     }
-    kept = {row.doc_id: row for row in docs.collect()}
-    assert kept[101].text == prose(101, 200) and kept[101].n_chars == len(kept[101].text)
+    shortened = docs.where("doc_id = 101").first()
+    assert shortened.text == prose(101, 200) and shortened.n_chars == len(shortened.text)
 
     mixed = corpus_pipeline.run(spark, folder).collect()
-    assert all(kept_its_columns(row) and row[:-1] == kept[row.doc_id] for row in mixed)
+    assert all(map(kept_its_columns, mixed)) and {row[:-1] for row in mixed} <= set(docs.collect())
     taken = Counter(row.source for row in mixed)
     assert taken["a"] > 2 * taken["b"] > 2 * taken[None] > 0
 

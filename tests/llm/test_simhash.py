@@ -37,7 +37,8 @@ def test_every_error_of_up_to_four_bits_leaves_a_key_in_common():
     errors = np.array([sum(1 << bit for bit in bits) for bits in places], np.uint64).view(np.int64)
     for some in np.array_split(errors, 20):
         originals = np.random.default_rng(len(some)).integers(-(2**63), 2**63, len(some))
-        tagged = [rows << 32 | keys for keys, rows in map(golay.fuzzy_keys, (originals, originals ^ some))]
+        both = map(golay.fuzzy_keys, (originals, originals ^ some))
+        tagged = [rows << 32 | keys for keys, rows in both]
         common = np.intersect1d(*tagged, assume_unique=True) >> 32
         assert np.bincount(common, minlength=len(some)).all()
         assert len(tagged[0]) <= 36 * len(some)
@@ -48,7 +49,8 @@ def test_tiles_are_small_and_pair_the_nodes_of_a_bucket_exactly_once(spark):
     tiles = cut_into_tiles(typed_rows(spark, entries, "bucket long, node long"), 10)
     table = tiles.orderBy(*TILE_COLUMNS).toArrow()
     nodes = table["node"].to_numpy()
-    met = [frozenset(pair) for left, right in candidates(table) for pair in zip(nodes[left], nodes[right])]
+    pairs = (zip(nodes[left], nodes[right]) for left, right in candidates(table))
+    met = [frozenset(pair) for portion in pairs for pair in portion]
     assert Counter(met) == Counter(map(frozenset, [*combinations(range(90), 2), (5, 6)]))
     assert max(Counter(table["tile"].to_pylist()).values()) < 45
 
@@ -59,7 +61,8 @@ def test_components_of_a_long_path_a_hub_and_random_edges(spark):
     edges += [(draw.randrange(300, 400), draw.randrange(300, 400)) for _ in range(60)]
     ids = draw.sample(range(400), 400)
     with as_on_a_cluster(spark):
-        labels = label_components(typed_rows(spark, enumerate(ids), NODES), typed_rows(spark, edges, EDGES))
+        nodes = typed_rows(spark, enumerate(ids), NODES)
+        labels = label_components(nodes, typed_rows(spark, edges, EDGES))
         found = labels.select("node", "component_id").collect()
     known = {*edges, *(edge[::-1] for edge in edges)}
     assert_same_rows(found, enumerate(least_reachable(ids, lambda a, b: (a, b) in known)))

@@ -81,7 +81,7 @@ def _roots(edges: DataFrame, depth: int = 0) -> DataFrame:
         return rooted
     ties = disputed.select(first_root.alias("node"), F.explode("roots").alias("link")).distinct()
     above = _roots(ties, depth + 1).toDF("root", "top")
-    return rooted.join(above, "root", "left").select("node", F.coalesce("top", "root").alias("root"))
+    return rooted.join(above, "root", "left").selectExpr("node", "coalesce(top, root) AS root")
 
 
 def _contract(seed: int, batches: Batches) -> Batches:

@@ -46,7 +46,8 @@ def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> Dat
     """
     host, wrapper = unused_name(pages, "_host"), unused_name(pages, "_wrapper")
     known = (infer_wrappers(pages) if wrappers is None else wrappers).select("host", "wrapper")
-    matched = lookup_join(pages.withColumn(host, _host()), known.toDF(host, wrapper), [host], "left")
+    hosted = pages.withColumn(host, _host())
+    matched = lookup_join(hosted, known.toDF(host, wrapper), [host], "left")
     text = F.arrow_udf(_extract, "string")(_content(), F.col(wrapper))
     return matched.withColumn("text", text).drop(host, wrapper)
 
@@ -56,7 +57,8 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     hosted = pages.select(_host().alias("host"), _content().alias("html")).dropna()
     partial = hosted.mapInArrow(_merge_shapes, _PARTIAL_COLUMNS)
     for n_groups in (_GROUPS_PER_HOST, 1):
-        grouped = partial.withColumn("group", F.col("shape") % n_groups).repartition("host", "group")
+        numbered = partial.withColumn("group", F.col("shape") % n_groups)
+        grouped = numbered.repartition("host", "group")
         ordered = grouped.sortWithinPartitions("host", "group", "shape")
         partial = ordered.mapInArrow(_align_groups, _PARTIAL_COLUMNS)
     return partial.select("host", "wrapper")

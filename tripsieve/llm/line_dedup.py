@@ -43,7 +43,8 @@ def dedup_lines(
     if not 1 <= max_edits <= 3:
         raise ValueError("max_edits must be 1, 2 or 3")
     lines = _lines(documents)
-    contexts = [cut["context"].alias(f"context_{n}") for n, cut in enumerate(_first_cuts(max_edits))]
+    cuts = enumerate(_first_cuts(max_edits))
+    contexts = [cut["context"].alias(f"context_{way}") for way, cut in cuts]
     hashed = lines.select("place", *wide_digest("line"), *contexts)
     distinct = checkpoint(
         hashed.groupBy(*hashed.columns[1:]).agg(

@@ -191,7 +191,8 @@ class _Reader:
             return
         if text := " ".join("".join(self._pieces).split()):
             linked, place = min(self._linked_chars, len(text)), [len(self.blocks)]
-            slot = Node(TEXT, chars=len(text), linked=linked, fixed=crc32(text.encode()), blocks=place)
+            digest = crc32(text.encode())
+            slot = Node(TEXT, chars=len(text), linked=linked, fixed=digest, blocks=place)
             self._open[-1][1].children.append(slot)
             self.blocks.append(text)
         self._pieces, self._linked_chars = [], 0

@@ -127,7 +127,8 @@ def _words_per_weight(sources: DataFrame, ceiling: Column, share: float) -> floa
     while True:
         full = F.col("weight") * level >= ceiling
         rest = F.sum("source_size") * share - F.sum(F.when(full, ceiling).otherwise(0))
-        (raised,) = sources.select(F.try_divide(rest, F.sum(F.when(~full, F.col("weight"))))).first()
+        open_weight = F.sum(F.when(~full, F.col("weight")))
+        (raised,) = sources.select(F.try_divide(rest, open_weight)).first()
         if raised is None or raised <= level:
             return level
         level = raised
