@@ -37,7 +37,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     cleaned, changed = dedup_lines(docs, report=name), F.size(name) > 0
     if "n_chars" in docs.columns:
         n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
-        cleaned = cleaned.withColumn("n_chars", F.when(changed, n_chars).otherwise(F.col("n_chars")))
+        n_chars = F.when(changed, n_chars).otherwise(F.col("n_chars"))
+        cleaned = cleaned.withColumn("n_chars", n_chars)
     return cleaned.where(~changed | F.col("text").rlike(r"(?U)\S")).drop(name)
 
 
