@@ -179,21 +179,33 @@ def test_a_file_that_vanishes_after_the_listing_fails_alone(spark, tmp_path):
     assert vanished.footer_error.startswith("NO_BYTES")
 
 
-def test_a_large_file_in_a_folder_is_shared_out_by_row_group(spark, tmp_path, monkeypatch):
+def test_large_files_are_shared_out_by_row_group(spark, land, monkeypatch):
     monkeypatch.setattr("tripsieve.sources.landing.UNSIZED_TASK_BYTES", 100)
     trips = [trip(f"2023-05-{day:02}") for day in range(1, 25)]
-    (tmp_path / "large").write_bytes(parquet_bytes(file_table(trips), row_group_size=2))
-    (tmp_path / "stray").write_bytes(b"")
-    listed = [("large", ""), ("absent", "")]
-    names = typed_rows(spark, listed, "file_name string, source_url string")
-    landing = FolderLanding.expecting(names, str(tmp_path))
+    large = parquet_bytes(file_table(trips), row_group_size=2)
+    # The damage is made on purpose: one file has a row group overwritten, another no footer.
+    torn = large[:1000] + wiped(large)[1000:1500] + large[1500:]
+    landing = land({"large": large, "torn": torn, "cut": large[:-9], "empty": b""})
 
-    rows = landing.read(names, TRIPS.contract)
+    admitted = typed_rows(spark, [("large", "")], "file_name string, source_url string")
+    rows = landing.read(admitted, TRIPS.contract)
     assert_same_rows(rows.select(*TRIP_COLUMNS), [row[:5] for row in trips])
     assert rows.selectExpr("spark_partition_id()").distinct().count() > 1
-    audit = rows_of(landing.audit(TRIPS.contract, "pickup_ts"))
-    assert audit == [("large", "OK", 24, at("2023-05-01"), at("2023-05-24"))]
-    assert rows_of(landing.verify(TRIPS.contract).select("damage")) == [(None,)]
+
+    faults = {"torn": "BAD_DATA", "cut": "NO_FOOTER", "empty": "NO_BYTES"}
+    sound = "large", "OK", 24, at("2023-05-01"), at("2023-05-24")
+    audit = landing.audit(TRIPS.contract, "pickup_ts")
+    assert_same_rows(audit, [sound, *((*fault, None, None, None) for fault in faults.items())])
+    damage = landing.verify(TRIPS.contract).selectExpr("file_name", "split(damage, ':')[0]")
+    assert dict(rows_of(damage)) == faults | {"large": None}
+
+
+def test_only_the_expected_names_are_looked_up_in_a_folder(spark, tmp_path):
+    for name in ("50% + more", "stray"):
+        (tmp_path / name).write_bytes(b"")
+    names = typed_rows(spark, [("50% + more",), ("absent",)], "file_name string")
+    files = FolderLanding.expecting(names, str(tmp_path)).files
+    assert rows_of(files.select("file_name", "size")) == [("50% + more", 0)]
 
 
 def test_times_beyond_any_clock_become_null_on_every_route(warehouse, ingest, land):

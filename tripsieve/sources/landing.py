@@ -32,6 +32,7 @@ _FOOTER = (
     "footer_error string"
 )
 _PART = ("file_name", "source_url", "content", "part")
+_ALL_PARTS = "int(NULL)"
 
 # One task decodes its even share of the landed bytes, but is not held to less or more than this.
 LEAST_TASK_BYTES = 4 * 1024 * 1024
@@ -75,8 +76,12 @@ class Landing(ABC):
         """The least that a task needs to read a file's footer."""
 
     @abstractmethod
-    def _parts(self, files: DataFrame, load: _Load) -> DataFrame:
-        """Give a row for each ``part`` of a file that a task can decode by itself."""
+    def _size(self) -> Column:
+        """A file's size in bytes."""
+
+    @abstractmethod
+    def _parts(self, files: DataFrame, tasks: int, loaded: Contract | None = None) -> DataFrame:
+        """Deal out each ``part`` of outsized files, which may be about to be ``loaded``."""
 
     def landed_before(self, cutoff: datetime) -> Self:
         """Return the landing place as it was just before a UTC time."""
@@ -94,35 +99,23 @@ class Landing(ABC):
 
     def verify(self, contract: Contract) -> DataFrame:
         """Add to the fingerprints the ``damage`` that a full read finds; null if there is none."""
-        parts = self._parts(self.files, _Load.of(self.files))
-        findings = parts.select("file_name", _damage(contract).alias("damage"))
-        damage = findings.groupBy("file_name").agg(F.min("damage").alias("damage"))
-        return self._fingerprinted().join(damage, "file_name")
+        damage = _damage(contract, self._unless_outsized(), F.expr(_ALL_PARTS))
+        verified = checkpoint(self._fingerprinted(damage=damage))
+        if verified.where(F.col("file_size_bytes") > UNSIZED_TASK_BYTES).isEmpty():
+            return verified
+        parts = self._outsized_parts().withColumn("found", _damage(contract, "content", "part"))
+        findings = parts.groupBy("file_name").agg(F.min("found").alias("found"))
+        merged = verified.join(findings, "file_name", "left")
+        return merged.withColumn("damage", F.coalesce("damage", "found")).drop("found")
 
     def audit(self, contract: Contract, event_time: str) -> DataFrame:
         """Read each file to its end: its verdict and, if sound, its rows and span of time."""
-        audit = partial(
-            parquet_tasks.audit_rows,
-            wanted=_wanted(contract),
-            time_position=contract.names.index(event_time),
-        )
-        parts = self._parts(self.files, _Load.of(self.files))
-        findings = parts.select("file_name", "content", "part").mapInArrow(
-            audit, "file_name string, verdict bigint, rows bigint, time timestamp_ntz, text string"
-        )
-        summary = (
-            findings.withColumn("time", F.coalesce("time", parse_text("text", "timestamp_ntz")))
-            .groupBy("file_name")
-            .agg(
-                F.get(F.lit(list(parquet_tasks.VERDICTS)), F.min("verdict")).alias("verdict"),
-                F.sum("rows").alias("row_count"),
-                F.min("time").alias("first_time"),
-                F.max("time").alias("last_time"),
-            )
-        )
-        sound = F.expr("verdict = 'OK'")
-        figures = ("row_count", "first_time", "last_time")
-        return summary.withColumns({name: F.when(sound, F.col(name)) for name in figures})
+        ordinary = _whole(self.files.withColumn("content", self._unless_outsized()))
+        audited = checkpoint(_audit(ordinary, contract, event_time))
+        if audited.where("verdict IS NULL").isEmpty():
+            return audited
+        outsized = _audit(self._outsized_parts(), contract, event_time)
+        return audited.where("verdict IS NOT NULL").unionByName(outsized)
 
     def read(self, admitted: DataFrame, contract: Contract) -> DataFrame:
         """Read the rows of the ``admitted`` files, conformed and stamped with their source.
@@ -132,11 +125,24 @@ class Landing(ABC):
         Data that does not decode fails the job: rows are never lost silently.
         """
         files, load = listed_files(self.files, admitted), _Load.of(admitted)
-        return _decode(self._shares(files, load, contract), contract)
+        ordinary = self._spread(files, load.tasks)
+        if not load.may_have_outsized:
+            return _decode(_whole(ordinary), contract)
+        outsized = self._size() > load.task_bytes
+        parts = self._parts(files.where(outsized), load.tasks, contract).select(*_PART)
+        return _decode(_whole(ordinary.where(~outsized)).select(*_PART).union(parts), contract)
+
+    def _spread(self, files: DataFrame, _tasks: int) -> DataFrame:
+        """Deal whole files out to tasks, if they can be moved cheaply."""
+        return files
 
-    def _shares(self, files: DataFrame, load: _Load, _contract: Contract) -> DataFrame:
-        """Give the parts in which tasks load the files."""
-        return self._parts(files, load)
+    def _unless_outsized(self) -> Column:
+        return F.when(self._size() <= UNSIZED_TASK_BYTES, F.col("content"))
+
+    def _outsized_parts(self) -> DataFrame:
+        files = self.files.where(self._size() > UNSIZED_TASK_BYTES)
+        tasks = files.sparkSession.sparkContext.defaultParallelism
+        return self._parts(files.withColumn("source_url", F.lit("")), tasks)
 
     def _fingerprinted(self, **more: Column) -> DataFrame:
         named = [column.alias(name) for name, column in more.items()]
@@ -153,21 +159,17 @@ class TableLanding(Landing):
         names = broadcast_if_small(later.select("file_name"))
         return replace(self, files=self.files.join(names, "file_name", "anti").unionByName(later))
 
-    def _parts(self, files: DataFrame, _load: _Load) -> DataFrame:
-        return files.withColumn("part", F.lit(None).cast("int"))
+    def _size(self) -> Column:
+        return F.length("content")
 
-    def _shares(self, files: DataFrame, load: _Load, contract: Contract) -> DataFrame:
-        """Cut outsized files into small ones of just the contract's columns, and deal those out."""
-        whole = self._parts(files, load).select(*_PART)
-        if not load.may_have_outsized:
-            return whole
-        outsized = F.length("content") > load.task_bytes
-        pieces = whole.where(outsized).mapInArrow(
-            partial(parquet_tasks.cut_files, wanted=_wanted(contract)),
-            "file_name string, source_url string, content binary, piece bigint",
+    def _parts(self, files: DataFrame, tasks: int, loaded: Contract | None = None) -> DataFrame:
+        # Conforming and writing rows costs more than decoding them, so for a load even a file of
+        # one row group is worth cutting up.
+        pieces = _whole(files).select(*_PART).mapInArrow(
+            partial(parquet_tasks.cut_files, rewritten=_wanted(loaded) if loaded else []),
+            "file_name string, source_url string, content binary, part int, piece bigint",
         )
-        dealt = pieces.repartition(load.tasks, "file_name", "piece").drop("piece")
-        return whole.where(~outsized).unionByName(self._parts(dealt, load))
+        return pieces.repartition(tasks, "file_name", "piece")
 
     def _fingerprint(self) -> Column:
         return F.expr(
@@ -212,11 +214,16 @@ class FolderLanding(Landing):
     def _footer_source(self) -> Column:
         return F.col("content")
 
-    def _parts(self, files: DataFrame, load: _Load) -> DataFrame:
-        outsized = F.when(F.col("size") > load.task_bytes, F.col("content"))
-        row_groups = F.arrow_udf(parquet_tasks.list_parts, "array<int>")(outsized)
+    def _size(self) -> Column:
+        return F.col("size")
+
+    def _parts(self, files: DataFrame, tasks: int, loaded: Contract | None = None) -> DataFrame:
+        row_groups = F.arrow_udf(parquet_tasks.list_parts, "array<int>")("content")
         parts = files.withColumn("part", F.explode_outer(row_groups))
-        return parts.repartition(load.tasks, "file_name", "part")
+        return parts.repartition(tasks, "file_name", "part")
+
+    def _spread(self, files: DataFrame, tasks: int) -> DataFrame:
+        return files.repartition(tasks, "file_name")
 
 
 def name_in_address(address: Column) -> Column:
@@ -237,13 +244,41 @@ def _wanted(contract: Contract) -> list[parquet_tasks.Wanted]:
     return [(field.stored_name, field.type) for field in contract.fields]
 
 
-def _damage(contract: Contract) -> Column:
+def _whole(files: DataFrame) -> DataFrame:
+    return files.withColumn("part", F.expr(_ALL_PARTS))
+
+
+def _audit(parts: DataFrame, contract: Contract, event_time: str) -> DataFrame:
+    audit = partial(
+        parquet_tasks.audit_rows,
+        wanted=_wanted(contract),
+        time_position=contract.names.index(event_time),
+    )
+    findings = parts.select("file_name", "content", "part").mapInArrow(
+        audit, "file_name string, verdict bigint, rows bigint, time timestamp_ntz, text string"
+    )
+    summary = (
+        findings.withColumn("time", F.coalesce("time", parse_text("text", "timestamp_ntz")))
+        .groupBy("file_name")
+        .agg(
+            F.get(F.lit(list(parquet_tasks.VERDICTS)), F.min("verdict")).alias("verdict"),
+            F.sum("rows").alias("row_count"),
+            F.min("time").alias("first_time"),
+            F.max("time").alias("last_time"),
+        )
+    )
+    sound = F.expr("verdict = 'OK'")
+    figures = ("row_count", "first_time", "last_time")
+    return summary.withColumns({name: F.when(sound, F.col(name)) for name in figures})
+
+
+def _damage(contract: Contract, content: Column | str, part: Column | str) -> Column:
     find_damage, wanted = parquet_tasks.find_damage, _wanted(contract)
 
     def damage(contents: pa.Array, parts: pa.Array) -> pa.Array:
         return find_damage(contents, parts, wanted)
 
-    return F.arrow_udf(damage, "string")("content", "part")
+    return F.arrow_udf(damage, "string")(content, part)
 
 
 def _decode(files: DataFrame, contract: Contract) -> DataFrame:

@@ -1,9 +1,9 @@
 """Task-side helpers that open one landed Parquet file at a time with Arrow.
 
-A file's ``content`` is either its bytes or the address to stream them from, and a ``part`` of it is
-one row group, or all of them if null. Rows are decoded a batch at a time, so a task never holds a
-file's rows at once. The module imports nothing from the package and is pickled by value, so
-executors need only PyArrow.
+A file's ``content`` is either its bytes or the address to stream them from. A ``part`` is one row
+group, or all of them if null; the bytes of a part are that row group's, followed by the footer.
+Rows are decoded a batch at a time, so a task never holds a file's rows at once. The module imports
+nothing from the package and is pickled by value, so executors need only PyArrow.
 """
 
 import hashlib
@@ -43,6 +43,7 @@ _STATUS = pa.struct({"landed_at": pa.timestamp("us"), "size": pa.int64()})
 _MICROS_PER_TICK = {"day": 86_400_000_000, "s": 1_000_000, "ms": 1000, "us": 1}
 _READ_ERRORS = (pa.ArrowException, OSError, ValueError)
 _BATCH_ROWS = 32_768
+_LARGEST_HELD_FILE = 2**31
 
 
 class DamagedFile(Exception):
@@ -90,12 +91,29 @@ def _parquet(source: pa.NativeFile) -> pq.ParquetFile:
         raise DamagedFile("NO_FOOTER", error) from error
 
 
+def _byte_range(row_group: pq.RowGroupMetaData) -> slice:
+    chunks = [row_group.column(number) for number in range(row_group.num_columns)]
+    starts = [chunk.dictionary_page_offset or chunk.data_page_offset for chunk in chunks]
+    ends = [start + chunk.total_compressed_size for start, chunk in zip(starts, chunks)]
+    return slice(min(starts, default=0), max(ends, default=0))
+
+
+def _at_its_offset(piece: pa.Buffer, row_group: pq.RowGroupMetaData) -> pq.ParquetFile:
+    """Put a row group back where its footer says it is. The gap before it is never touched."""
+    start = min(max(_byte_range(row_group).start, 0), _LARGEST_HELD_FILE)
+    whole = pa.allocate_buffer(start + piece.size)
+    memoryview(whole)[start:] = memoryview(piece)
+    return _parquet(pa.BufferReader(whole))
+
+
 def _stored_batches(
     content: pa.Scalar, part: pa.Scalar, wanted: Sequence[Wanted]
 ) -> Iterator[list[pa.Array]]:
     """Decode the wanted columns as they are stored. An exact spelling beats another case."""
     with _open(content) as source:
         parquet = _parquet(source)
+        if part.is_valid and not _is_text(content.type):
+            parquet = _at_its_offset(content.as_buffer(), parquet.metadata.row_group(part.as_py()))
         stored = parquet.schema_arrow.names
         by_case = {name.lower(): name for name in reversed(stored)}
         missing = [name for name, _ in wanted if name.lower() not in by_case]
@@ -207,22 +225,21 @@ def list_folders(folders: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def list_parts(addresses: pa.Array) -> pa.Array:
-    """Number each file's row groups; null for a null address and for an unreadable footer."""
+    """Number each file's row groups; null if its footer is unreadable."""
     parts = []
     for address in addresses:
         parts.append(None)
-        if address.is_valid:
-            with suppress(DamagedFile), _open(address) as source:
-                parts[-1] = list(range(_parquet(source).num_row_groups))
+        with suppress(DamagedFile), _open(address) as source:
+            parts[-1] = list(range(_parquet(source).num_row_groups))
     return pa.array(parts, pa.list_(pa.int32()))
 
 
 def find_damage(contents: pa.Array, parts: pa.Array, wanted: Sequence[Wanted]) -> pa.Array:
-    """Decode each part of a file to its end and say what is wrong with it; null if nothing is."""
+    """Decode each part that has content, and say what is wrong with it; null if nothing is."""
     findings = []
     for content, part in zip(contents, parts, strict=True):
         try:
-            for _ in _stored_batches(content, part, wanted):
+            for _ in _stored_batches(content, part, wanted) if content.is_valid else ():
                 pass
             findings.append(None)
         except DamagedFile as damage:
@@ -242,15 +259,39 @@ def decode_rows(
 
 
 def cut_files(
-    files: Iterator[pa.RecordBatch], wanted: Sequence[Wanted]
+    files: Iterator[pa.RecordBatch], rewritten: Sequence[Wanted]
 ) -> Iterator[pa.RecordBatch]:
-    """Cut ``(name, url, content, part)`` files into small ones of the same name, each numbered."""
-    for number, (name, url, stored) in enumerate(_sound_batches(files, wanted)):
-        piece = pa.BufferOutputStream()
-        rows = pa.table(stored, names=[column for column, _ in wanted])
-        pq.write_table(rows, piece, use_dictionary=False, write_statistics=False)
-        content = pa.array([piece.getvalue().to_pybytes()])
-        yield _batch([pa.repeat(name, 1), pa.repeat(url, 1), content, pa.array([number])])
+    """Cut ``(name, url, bytes, part)`` files into their row groups, each with a running number.
+
+    Nothing is decoded for that. A file of a single row group stays whole, unless ``rewritten``
+    names columns: those are then written out as small files.
+    """
+    singles = (batch[row : row + 1] for batch in files for row in range(len(batch)))
+    pieces = ((file, *piece) for file in singles for piece in _pieces(file, rewritten))
+    for number, (file, content, part) in enumerate(pieces):
+        cut = [pa.array([content]), pa.array([part], pa.int32()), pa.array([number])]
+        yield _batch(file.columns[:2] + cut)
+
+
+def _pieces(
+    file: pa.RecordBatch, rewritten: Sequence[Wanted]
+) -> Iterator[tuple[bytes, int | None]]:
+    content, row_groups = file.column(2)[0].as_buffer(), []
+    with suppress(DamagedFile):
+        metadata = _parquet(pa.BufferReader(content)).metadata
+        row_groups = [metadata.row_group(number) for number in range(metadata.num_row_groups)]
+    if len(row_groups) > 1:
+        footer = content[-8 - int.from_bytes(content[-8:-4], "little") :]
+        for part, row_group in enumerate(row_groups):
+            yield b"".join([content[_byte_range(row_group)], footer]), part
+    elif rewritten:
+        for _, _, stored in _sound_batches([file], rewritten):
+            piece = pa.BufferOutputStream()
+            rows = pa.table(stored, names=[column for column, _ in rewritten])
+            pq.write_table(rows, piece, use_dictionary=False, write_statistics=False)
+            yield piece.getvalue().to_pybytes(), None
+    else:
+        yield content.to_pybytes(), None
 
 
 def _sound_batches(
@@ -271,20 +312,21 @@ def audit_rows(
     """Read ``(name, content, part)`` to the end, giving ``(name, verdict, rows, time, text)``.
 
     Each batch of a file yields the event times that could be its first or last. A closing row
-    holds the part's row count and the position of its verdict in ``VERDICTS``.
+    holds the part's row count and the position of its verdict in ``VERDICTS``, which is null for a
+    part without content.
     """
     for batch in files:
         for name, content, part in zip(*batch.columns, strict=True):
-            verdict, rows = "OK", 0
+            verdict, rows = VERDICTS.index("OK") if content.is_valid else None, 0
             try:
-                for stored in _stored_batches(content, part, wanted):
+                for stored in _stored_batches(content, part, wanted) if content.is_valid else ():
                     rows += len(stored[0])
                     times = _typed_and_text(_time_bounds(stored[time_position]), "timestamp_ntz")
                     blank = pa.nulls(len(times[0]), pa.int64())
                     yield _batch([pa.repeat(name, len(blank)), blank, blank, *times])
             except DamagedFile as damage:
-                verdict = damage.verdict
-            closing = [pa.repeat(name, 1), pa.array([VERDICTS.index(verdict)]), pa.array([rows])]
+                verdict = VERDICTS.index(damage.verdict)
+            closing = [pa.repeat(name, 1), pa.array([verdict], pa.int64()), pa.array([rows])]
             yield _batch(closing + _typed_and_text(pa.nulls(1), "timestamp_ntz"))
 
 
