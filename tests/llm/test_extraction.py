@@ -30,6 +30,9 @@ LAYOUTS = {
         <div class="comment-list">{comments}</div></div>""",
     "bare boxes": """<div>{menu}</div><div>{advert}</div><div><h1>{title}</h1>{body}</div>
         <div>{comments}</div><div><p>{notice}</p></div>""",
+    "meaningless names": """<div class="x"><div class="y">{menu}</div><div class="z">
+        <div class="z-header"><h1>{title}</h1>{advert}</div><div class="u">{body}</div>
+        <div class="v"><h3>Your views</h3>{comments}</div></div><p class="w">{notice}</div>""",
     "table": """<form><table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{advert}
         <tr><td>{notice}</table></form>""",
     "no headline": """<div class="a">{notice}</div><div class="b"><h2>{title}</h2>{body}</div>

@@ -1,8 +1,8 @@
 """Which slots of a page hold its article, judged by what the site's wrapper says of them.
 
-An article is where pages differ at length in unlinked text. Menus are links, and notices and
-footers read the same on every page. Markup that calls an element furniture is believed, unless
-that element holds the headline and most of the text.
+An article is where pages differ at length in unlinked text. Menus are links, notices and footers
+read the same on every page, and comments are a repeated group of records. Markup that calls an
+element furniture is believed, unless that element holds the headline and most of the text.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ _TEMPLATE_PAGES = 3
 _TEMPLATE_WEIGHT, _LANDMARK_WEIGHT = 0.05, 8
 # A box with this share of its text in links is a menu.
 _MENU_LINK_SHARE = 0.8
+# Elements that repeat within articles too.
+_SUBDIVISIONS = frozenset({"section", "table", "tr", "td", "th"})
 
 
 class _Part:
@@ -51,28 +53,45 @@ class _Part:
         if self.tag == TEXT:
             self.weight = self.unlinked * (_TEMPLATE_WEIGHT if self.template else 1)
         else:
-            # A list of records, such as comments or teasers, weighs as one of them.
-            records = not self.prose and any(part.tag != TEXT for part in self.parts)
-            self.weight = sum(part.weight for part in self.parts) / (self.node.count**records)
+            # A repeated box, such as a comment or a teaser, weighs as one of its kind.
+            self.weight = sum(
+                part.weight / (self.count_like(part) if part.is_record() else 1)
+                for part in self.parts
+            )
+
+    def count_like(self, part: _Part) -> int:
+        """Count the elements here that have the label of one of them."""
+        return sum(other.node.count for other in self.parts if other.node.label == part.node.label)
 
     def promise(self) -> float:
         """Rate this part as the way to the article."""
         return self.weight * _LANDMARK_WEIGHT ** (self.has_headline + self.has_article)
 
+    def is_menu(self) -> bool:
+        """Tell whether this is a box of links."""
+        return not self.prose and self.unlinked < (1 - _MENU_LINK_SHARE) * self.chars
+
+    def is_record(self) -> bool:
+        """Tell whether this is a turn of a repeated group with several fields."""
+        subdivision = self.prose or self.tag in _SUBDIVISIONS
+        return self.node.repeated and len(self.parts) > 1 and not subdivision
+
 
 def article_blocks(page: Node) -> list[int]:
-    """Give in order the numbers of the blocks that make up a page's article."""
+    """Give in order the numbers of the blocks that make up a page's article.
+
+    That is the ``<article>`` around the body, or else the smallest box with the headline in it.
+    """
     root = _Part(page)
     root.weigh(root.unlinked)
     path = _path_to_body(root)
-    body = path[-1]
-    tagged = [part for part in path if part.tag == "article"]
-    headed = [part for part in path[1:] if any(_headlines(part))]
-    article = (tagged or headed or [body])[-1]
-    slots = _slots(article, body) if article.unlinked or tagged else []
-    headlines = _headlines(article if tagged else root, in_headers=bool(tagged))
-    own_headlines = (node for part in headlines for node in part.node.walk())
-    return sorted({block for node in (*slots, *own_headlines) for block in node.blocks})
+    if tagged := [part for part in path if part.tag == "article"]:
+        article, headlines = tagged[-1], list(_headlines(tagged[-1]))
+    else:
+        headed = [part for part in path[1:] if any(map(_is_own, _headlines(part)))]
+        article, headlines = (headed or path)[-1], filter(_is_own, _headlines(root))
+    nodes = [*_slots(article, path), *(node for part, _ in headlines for node in part.node.walk())]
+    return sorted({block for node in nodes for block in node.blocks})
 
 
 def _members(node: Node) -> Iterator[Node]:
@@ -86,32 +105,39 @@ def _path_to_body(root: _Part) -> list[_Part]:
     while boxes := [part for part in path[-1].parts if not (part.prose or part.furniture)]:
         best = max(boxes, key=_Part.promise)
         around = sum(part.weight for part in path[-1].parts if part.prose)
-        siblings = sum(box.node.count for box in boxes if box.node.label == best.node.label)
-        one_of_many = siblings > 1 and (best.node.repeated or " " in best.node.label)
+        of_a_kind = best.node.repeated or best.node.label != best.tag
+        one_of_many = of_a_kind and path[-1].count_like(best) > 1
         if best.promise() < around or (one_of_many and not best.has_article):
             break
         path.append(best)
     return path
 
 
-def _headlines(part: _Part, in_headers: bool = False) -> Iterator[_Part]:
-    """Find the first-level headings; outside an article tag, only those that name no site."""
+def _headlines(part: _Part, in_header: bool = False) -> Iterator[tuple[_Part, bool]]:
+    """Find the first-level headings, each with whether it stands in a header."""
     if part.tag == "h1":
-        if in_headers or (part.weight and not part.template):
-            yield part
-    elif part.has_headline and (in_headers or not part.furniture):
+        yield part, in_header
+    elif part.has_headline:
         for inner in part.parts:
-            yield from _headlines(inner, in_headers)
+            yield from _headlines(inner, in_header or part.furniture)
+
 
+def _is_own(headline: tuple[_Part, bool]) -> bool:
+    """Tell a page's headline from the site's name. One in a header must be seen to vary."""
+    part, in_header = headline
+    varies = any(node.label == TEXT and node.fixed is None for node in part.node.walk())
+    return varies or (part.unlinked > 0 and not in_header and not part.template)
 
-def _slots(part: _Part, body: _Part, running_text: bool = False) -> Iterator[Node]:
-    """Give the texts under a part, less furniture, and less menus and template beside the body."""
+
+def _slots(part: _Part, path: list[_Part], running_text: bool = False) -> Iterator[Node]:
+    """Give the texts under a part, less furniture and less the boilerplate beside the body."""
     if part.tag == TEXT:
         yield part.node
-    for inner in part.parts:
+    body = path[-1]
+    for inner in (inner for inner in part.parts if not inner.furniture):
         plain = inner.node.label == inner.tag and (inner.prose or inner.tag == "table")
         running = running_text or (part is body and plain)
-        menu = not inner.prose and inner.unlinked < (1 - _MENU_LINK_SHARE) * inner.chars
-        boilerplate = menu or (inner.template and not body.template)
-        if not inner.furniture and (running or inner is body or not boilerplate):
-            yield from _slots(inner, body, running)
+        fixed = inner.template and not body.template
+        listing = inner.is_menu() or any(map(_Part.is_record, inner.parts))
+        if running or inner in path or not (fixed or listing):
+            yield from _slots(inner, path, running)
