@@ -136,10 +136,10 @@ def test_a_tuning_default_stays_until_its_last_user_ends(spark):
     assert spark.conf.get("spark.tripsieve.trial", None) is None
 
 
-def test_checkpoints_follow_a_changed_setting(spark, tmp_path):
-    with session_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
-        stored = checkpoint(spark.range(1))
-    assert list(tmp_path.rglob("part-*")) and stored.count() == 1
+def test_checkpoints_follow_the_setting_though_the_context_has_another_folder(spark, tmp_path):
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    assert checkpoint(spark.range(1)).count() == 1
+    assert not list(tmp_path.rglob("part-*"))
 
 
 def test_checkpoints_go_to_the_folder_that_the_session_names(spark):
