@@ -9,7 +9,9 @@ share an anchor, so one small record stands for a run of a dozen or more.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,46 +19,67 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripsieve.llm.arrays import Batches, binaries_of, run_bounds, scramble, whole_groups
+from tripsieve.llm.spans import collect_spans, merge_spans
 from tripsieve.llm.texts import Texts, text_shards
-from tripsieve.operators.joins import broadcast_if_small
 from tripsieve.runtime import checkpoint
 
 # ``windows`` consecutive windows with one anchor; ``shared`` if already seen in two documents.
 _RUN = np.dtype(
-    [("anchor", "i8"), ("rank", "i8"), ("start", "i4"), ("windows", "i2"), ("shared", "?")]
+    [("anchor", "i8"), ("owner", "i8"), ("start", "i4"), ("windows", "i2"), ("shared", "?")]
 )
 _STRIP_WINDOWS = np.iinfo(_RUN["windows"]).max
 # An anchor keeps this many bits besides its shard's number. Clashes only cost a little work.
 _ANCHOR_BITS = 26
 _SHARDS_PER_BUCKET = 8
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# A finding is either a shared run of the document ``rank``, or some ``windows`` for a ``shard``.
+_FINDING = "rank long, start int, end int, shard long, windows long"
 
 
-def shared_runs(texts: DataFrame, window: int, shard_windows: int) -> DataFrame:
-    """Store for each ``rank`` of ``texts`` the ``runs`` whose anchor another rank has too.
+@dataclass(frozen=True)
+class Sharding:
+    """Deals the windows of one corpus into shards that get ``shard_windows`` of them on average."""
 
-    A run has its ``start``, its number of ``windows`` and its ``shard``. A shard that would get
-    over ``shard_windows``, as that of a very common phrase does, is given several ``parts``.
-    """
-    (size,) = texts.select(F.sum(F.octet_length("text"))).first()
-    bucket_bytes = shard_windows * _SHARDS_PER_BUCKET
-    deal = partial(_deal_runs, window, (size or 0) // bucket_bytes + 1, bucket_bytes)
-    parcels = texts.select("rank", "text").mapInArrow(deal, "bucket long, runs binary")
-    buckets = parcels.repartition("bucket").sortWithinPartitions("bucket")
-    shared = buckets.mapInArrow(_keep_shared, "rank long, start int, windows short, shard long")
-    by_document = _by_document(shared.withColumn("parts", F.lit(1)))
+    window: int
+    shard_windows: int
+    n_buckets: int
+
+    @classmethod
+    def of(cls, texts: DataFrame, window: int, shard_windows: int) -> Sharding:
+        """Choose the number of shards by the measured size of the corpus."""
+        (size,) = texts.select(F.sum(F.octet_length("text"))).first()
+        return cls(window, shard_windows, (size or 0) // (shard_windows * _SHARDS_PER_BUCKET) + 1)
+
+    def runs(self, texts: Texts) -> np.ndarray:
+        """Cut all windows of some texts into runs, whose ``owner`` is the text's number."""
+        runs = np.concatenate([np.empty(0, _RUN), *_anchor_runs(texts, self.window)])
+        n_anchors = self.n_buckets * _SHARDS_PER_BUCKET << _ANCHOR_BITS
+        runs["anchor"] = scramble(runs["anchor"]) % n_anchors
+        return runs
 
-    runs = by_document.select("rank", F.inline("runs")).drop("parts")
-    parts = F.ceil(F.sum("windows") / shard_windows).cast("int").alias("parts")
-    heavy = checkpoint(runs.groupBy("shard").agg(parts).where("parts > 1"))
-    if heavy.isEmpty():
-        return by_document
-    return _by_document(runs.join(broadcast_if_small(heavy), "shard", "left").fillna({"parts": 1}))
 
+def shard_of(runs: np.ndarray) -> np.ndarray:
+    """Give the number of each run's shard."""
+    return runs["anchor"] >> _ANCHOR_BITS
 
-def _by_document(runs: DataFrame) -> DataFrame:
-    listed = F.collect_list(F.struct("start", "windows", "shard", "parts")).alias("runs")
-    return checkpoint(runs.groupBy("rank").agg(listed), release_shuffles=True)
+
+def find_suspects(texts: DataFrame, sharding: Sharding) -> tuple[DataFrame, DataFrame]:
+    """Find for each ``rank`` of ``texts`` the ``spans`` whose anchors another rank has too.
+
+    Also give each ``shard`` that those would overfill, as a very common phrase does, with the
+    number of ``parts`` to cut it into. Both results are stored.
+    """
+    deal = partial(_deal_runs, sharding)
+    parcels = texts.select("rank", "text").mapInArrow(deal, "bucket long, runs binary")
+    buckets = parcels.repartition("bucket").sortWithinPartitions("bucket")
+    findings = buckets.mapInArrow(partial(_keep_shared, sharding.window), _FINDING)
+    gathered = findings.groupBy("rank", "shard").agg(
+        collect_spans("start", "end").alias("spans"), F.sum("windows").alias("windows")
+    )
+    stored = checkpoint(gathered.withColumn("spans", merge_spans("spans")), release_shuffles=True)
+    parts = F.ceil(F.col("windows") / sharding.shard_windows).alias("parts")
+    suspects = stored.where("rank IS NOT NULL").select("rank", "spans")
+    return suspects, stored.select("shard", parts).where("parts > 2")
 
 
 def hash_strings(data: bytes, first: int, count: int, length: int) -> np.ndarray:
@@ -77,7 +100,7 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _anchor_runs(texts: Texts, ranks: np.ndarray, window: int) -> Iterator[np.ndarray]:
+def _anchor_runs(texts: Texts, window: int) -> Iterator[np.ndarray]:
     """Give the runs of all windows that lie inside one text, a strip of the bytes at a time."""
     string_bytes = window // 16 * 8
     stops = texts.offsets[1:] - window + 1
@@ -93,7 +116,7 @@ def _anchor_runs(texts: Texts, ranks: np.ndarray, window: int) -> Iterator[np.nd
         starts = bounds[:-1]
         owner = np.searchsorted(texts.offsets, starts, "right") - 1
         runs = np.zeros(len(starts), _RUN)
-        runs["anchor"], runs["rank"] = anchors[starts - first].view(np.int64), ranks[owner]
+        runs["anchor"], runs["owner"] = anchors[starts - first].view(np.int64), owner
         runs["start"], runs["windows"] = starts - texts.offsets[owner], np.diff(bounds)
         yield runs.compress(starts < stops[owner])
 
@@ -103,37 +126,40 @@ def _mark_shared(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     runs = runs.take(np.argsort(runs["anchor"], stable=True))
     bounds = run_bounds(runs["anchor"])
     firsts, sizes = bounds[:-1], np.diff(bounds)
-    proof = runs["shared"] | (runs["rank"] != np.repeat(runs["rank"][firsts], sizes))
+    proof = runs["shared"] | (runs["owner"] != np.repeat(runs["owner"][firsts], sizes))
     runs["shared"] = np.repeat(np.logical_or.reduceat(proof, firsts), sizes)
     return runs, firsts
 
 
-def _deal_runs(window: int, n_buckets: int, bucket_bytes: int, batches: Batches) -> Batches:
+def _deal_runs(sharding: Sharding, batches: Batches) -> Batches:
     for batch in batches:
-        for rows, texts in text_shards(batch["text"], bucket_bytes):
-            strips = _anchor_runs(texts, batch["rank"][rows].to_numpy(), window)
-            if not len(runs := np.concatenate([np.empty(0, _RUN), *strips])):
+        for rows, texts in text_shards(batch["text"], sharding.shard_windows * _SHARDS_PER_BUCKET):
+            if not len(runs := sharding.runs(texts)):
                 continue
-            anchors_per_bucket = _SHARDS_PER_BUCKET << _ANCHOR_BITS
-            runs["anchor"] = scramble(runs["anchor"]) % (n_buckets * anchors_per_bucket)
+            runs["owner"] = batch["rank"][rows].to_numpy()[runs["owner"]]
             runs, firsts = _mark_shared(runs)
             # One run is enough to tell an anchor's bucket that it is shared. The others may pass
             # through any bucket, which keeps a common passage from crowding one.
             passing = runs["shared"].copy()
             passing[firsts] = False
-            buckets = runs["anchor"] // anchors_per_bucket
-            buckets[passing] = scramble(runs["rank"][passing]) % n_buckets
+            buckets = shard_of(runs) // _SHARDS_PER_BUCKET
+            buckets[passing] = scramble(runs["owner"][passing]) % sharding.n_buckets
             order = np.argsort(buckets, stable=True)
             bounds = run_bounds(buckets[order])
             parcels = binaries_of(runs.take(order).view(np.uint8), bounds * _RUN.itemsize)
             yield pa.record_batch({"bucket": buckets[order[bounds[:-1]]], "runs": parcels})
 
 
-def _keep_shared(batches: Batches) -> Batches:
+def _keep_shared(window: int, batches: Batches) -> Batches:
     for parcels in whole_groups(batches, "bucket"):
-        bounds = run_bounds(parcels["bucket"].to_numpy())
-        for first, last in zip(bounds, bounds[1:]):
+        for first, last in pairwise(run_bounds(parcels["bucket"].to_numpy())):
             content = b"".join(parcels["runs"][first:last].to_pylist())
             runs, _ = _mark_shared(np.frombuffer(content, _RUN))
-            found = {name: runs[name][runs["shared"]] for name in ("rank", "start", "windows")}
-            yield pa.record_batch(found | {"shard": runs["anchor"][runs["shared"]] >> _ANCHOR_BITS})
+            runs = runs.compress(runs["shared"])
+            ends = runs["start"] + runs["windows"] + (window - 1)
+            spans = {"rank": runs["owner"].copy(), "start": runs["start"].copy(), "end": ends}
+            firsts = run_bounds(shard_of(runs))[:-1]
+            windows = np.add.reduceat(runs["windows"], firsts, dtype=np.int64)
+            loads = {"shard": shard_of(runs)[firsts], "windows": windows}
+            both = pa.concat_tables(map(pa.table, (spans, loads)), promote_options="default")
+            yield from both.to_batches()

@@ -50,20 +50,3 @@ def attach(documents: DataFrame, findings: DataFrame, how: str = "left") -> Data
 def with_value(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once per row, however often the lambdas in ``body`` refer to it."""
     return F.transform(F.array(value), body)[0]
-
-
-def without_spans(text: Column, spans: Column) -> Column:
-    """Cut sorted, disjoint byte ranges ``[start, end)`` out of a text. Null stays null."""
-
-    def join_gaps(content: Column) -> Column:
-        starts = F.concat(F.array(F.lit(0)), spans["end"])
-        ends = F.concat(spans["start"], F.array(F.length(content)))
-        gaps = F.zip_with(starts, ends, lambda a, b: content.substr(a + 1, b - a).cast("string"))
-        return F.array_join(gaps, "")
-
-    return F.when(F.size(spans) > 0, with_value(text.cast("binary"), join_gaps)).otherwise(text)
-
-
-def span_bytes(spans: Column | str) -> Column:
-    """Add up the lengths of ranges."""
-    return F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)

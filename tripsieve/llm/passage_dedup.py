@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tripsieve.llm.documents import attach, document_key, without_spans
+from tripsieve.llm.documents import attach, document_key
+from tripsieve.llm.spans import without_spans
 from tripsieve.llm.texts import Texts, per_text
 from tripsieve.operators.joins import lookup_join
 from tripsieve.runtime import checkpoint

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripsieve.llm.decontamination import find_contamination
-from tripsieve.llm.documents import span_bytes
 from tripsieve.llm.embedding_dedup import embedding_groups
 from tripsieve.llm.extraction import extract_articles
 from tripsieve.llm.line_dedup import dedup_lines
@@ -17,6 +16,7 @@ from tripsieve.llm.mixing import plan_mix
 from tripsieve.llm.passage_dedup import dedup_passages
 from tripsieve.llm.quality import fit_quality
 from tripsieve.llm.simhash import simhash_groups
+from tripsieve.llm.spans import span_bytes
 from tripsieve.llm.suffix_dedup import remove_repeats
 from tripsieve.llm.toxicity import fit_toxicity
 from tripsieve.sources.inputs import read_input

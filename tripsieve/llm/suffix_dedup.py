@@ -13,20 +13,22 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripsieve.llm import arrays
-from tripsieve.llm.anchors import hash_strings, shared_runs
+from tripsieve.llm.anchors import Sharding, find_suspects, hash_strings, shard_of
 from tripsieve.llm.arrays import Batches
-from tripsieve.llm.documents import attach, document_key, without_spans
+from tripsieve.llm.documents import attach, document_key, with_value
+from tripsieve.llm.spans import collect_spans, merge_spans, without_spans
 from tripsieve.llm.suffix_levels import IndexFamily
 from tripsieve.llm.texts import Texts, text_shards
 from tripsieve.operators.joins import broadcast_if_small
 
 _SPAN_COLUMNS = ["rank", "tie", "start", "end"]
 _SPAN = "rank long, tie long, start int, end int"
-_TEXT_BYTES_HELD = 1 << 20
+_PIECE = f"{_SPAN}, shard long, piece binary"
+_TEXT_BYTES_HELD, _WINDOWS_HELD = 1 << 20, 1 << 16
 _BATCHES_PER_SHARD = 16
 
 
@@ -38,7 +40,7 @@ def remove_repeats(
     Texts are UTF-8 bytes. Matches may overlap, never cross documents, and are judged on the input.
     ``removed_spans`` lists the maximal removed ranges (``start``, ``end``), and ``kept_bytes`` is
     all the rest. ``text`` becomes those bytes, with U+FFFD for a character that was cut in two.
-    One index family holds about ``shard_windows`` suffixes at most, in some 150 bytes each.
+    One index family holds at most about twice ``shard_windows`` suffixes.
 
     A null text stays null and has no bytes. Texts shorter than the window are unchanged, and a
     text of any length is indexed whole. Every row is returned with its other columns. Rows with
@@ -47,103 +49,123 @@ def remove_repeats(
     if window < 16:
         raise ValueError("window must be at least 16 bytes")
     texts = documents.select(*document_key(), F.col("text").cast("string"))
-    runs = broadcast_if_small(shared_runs(texts, window, shard_windows))
-    # The order is fixed so that a rerun task sends each piece where it sent it before.
-    suspects = texts.join(runs, "rank").sortWithinPartitions("rank")
-    pieces = suspects.mapInArrow(partial(_cut_pieces, window), f"{_SPAN}, shard long, piece binary")
+    pieces = _pieces(texts, Sharding.of(texts, window, shard_windows))
     shards = pieces.repartition("shard").sortWithinPartitions("shard", "rank")
     batch_windows = max(shard_windows // _BATCHES_PER_SHARD, 1)
     repeats = shards.mapInArrow(partial(_index_shards, window, batch_windows), _SPAN)
 
-    packed = F.collect_list(F.shiftleft(F.col("start").cast("long"), 32) + F.col("end"))
-    merge = F.arrow_udf(_merge_packed_spans, "array<struct<start: int, end: int>>")
-    listed = repeats.groupBy("rank", "tie").agg(packed.alias("spans"))
-    marked = attach(documents, listed.select("rank", "tie", merge("spans").alias("removed_spans")))
+    gathered = collect_spans("start", "end").alias("removed_spans")
+    listed = repeats.groupBy("rank", "tie").agg(gathered)
+    marked = attach(documents, listed.withColumn("removed_spans", merge_spans("removed_spans")))
     spans = F.coalesce("removed_spans", F.array())
     cut = marked.withColumns({"text": without_spans(F.col("text"), spans), "removed_spans": spans})
     kept_bytes = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     return cut.withColumns({"kept_bytes": kept_bytes, "text": F.make_valid_utf8("text")})
 
 
-def _cut_pieces(window: int, batches: Batches) -> Batches:
-    """Cut out the bytes under each run, for its shard.
+def _pieces(texts: DataFrame, sharding: Sharding) -> DataFrame:
+    """Cut the stretches that can repeat into pieces, each with the windows of one shard."""
+    suspects, overfull = find_suspects(texts, sharding)
 
-    A piece that an earlier document of the batch has too is repeated as a whole. It goes on without
-    its bytes, through any shard, so that the copies of a common passage do not crowd one.
-    """
+    def excerpts(content: Column) -> Column:
+        def excerpt(span: Column) -> Column:
+            return span.withField("piece", content.substr(span.start + 1, span.end - span.start))
+
+        return F.transform("spans", excerpt)
+
+    stretches = F.inline(with_value(F.col("text").cast("binary"), excerpts))
+    found = texts.join(broadcast_if_small(suspects), "rank").select("rank", "tie", stretches)
+    # The order is fixed so that a rerun task sends each piece where it sent it before.
+    pieces = found.sortWithinPartitions("rank").mapInArrow(partial(_cut_runs, sharding), _PIECE)
+    if overfull.isEmpty():
+        return pieces
+    sized = pieces.join(broadcast_if_small(overfull), "shard", "left")
+    return sized.mapInArrow(partial(_cut_overfull, sharding.window), _PIECE)
+
+
+def _cut_runs(sharding: Sharding, batches: Batches) -> Batches:
+    for batch in batches:
+        for rows, texts in text_shards(batch["piece"], _TEXT_BYTES_HELD):
+            runs = sharding.runs(texts)
+            lengths = runs["windows"].astype(int) + sharding.window - 1
+            yield _cut(batch[rows], runs["owner"], runs["start"], lengths, shard_of(runs))
+
+
+def _cut_overfull(window: int, batches: Batches) -> Batches:
+    """Take the pieces of overfull shards apart, and deal each window by a hash of all its bytes."""
     for batch in batches:
-        for rows, texts in text_shards(batch["text"], _TEXT_BYTES_HELD):
-            owner, start, length, shard = _routed_runs(batch["runs"][rows], texts, window)
-            places = arrays.ranges(texts.offsets[owner] + start, length)
-            content = np.frombuffer(texts.data, np.uint8)[places]
-            pieces = arrays.binaries_of(content, arrays.offsets_of(length))
-            rank = batch["rank"][rows].to_numpy()[owner]
-            alike = pieces.dictionary_encode().indices.to_numpy()
-            first_rank = np.full(len(rank), np.iinfo(np.int64).max)
-            np.minimum.at(first_rank, alike, rank)
-            repeated = first_rank[alike] < rank
-            yield pa.record_batch(
-                {
-                    "rank": rank,
-                    "tie": batch["tie"][rows].take(owner),
-                    "start": start.astype(np.int32),
-                    "end": (start + length).astype(np.int32),
-                    "shard": np.where(repeated, ~rank, shard),
-                    "piece": pc.if_else(repeated, None, pieces),
-                }
-            )
-
-
-def _routed_runs(runs: pa.ListArray, texts: Texts, window: int) -> tuple[np.ndarray, ...]:
-    """Give the text, start, length and shard of each run.
-
-    Where a shard has several parts, a run falls into single windows, each dealt by its own hash.
+        crowded = pc.and_(batch["parts"].is_valid(), batch["piece"].is_valid())
+        yield batch.filter(pc.invert(crowded)).select([*_SPAN_COLUMNS, "shard", "piece"])
+        batch = batch.filter(crowded)
+        for rows, texts in text_shards(batch["piece"], _WINDOWS_HELD):
+            windows = np.diff(texts.offsets) - window + 1
+            owner, places = arrays.owners(windows), arrays.ranges(texts.offsets[:-1], windows)
+            hashes = hash_strings(texts.data, 0, len(texts.data) - window + 1, window)[places]
+            shard, parts = (batch[name][rows].to_numpy()[owner] for name in ("shard", "parts"))
+            shard += hashes.view(np.int64) % parts << 32
+            lengths = np.full(len(owner), window)
+            yield _cut(batch[rows], owner, places - texts.offsets[owner], lengths, shard)
+
+
+def _cut(
+    wholes: pa.RecordBatch,
+    owner: np.ndarray,
+    offsets: np.ndarray,
+    lengths: np.ndarray,
+    shards: np.ndarray,
+) -> pa.RecordBatch:
+    """Cut smaller pieces out of ``wholes``, for the given shards.
+
+    A piece that an earlier document among these has too is repeated as a whole. It goes on without
+    its bytes, through any shard, so that the copies of a common passage do not crowd one.
     """
-    start, windows, shard, parts = (field.to_numpy() for field in runs.flatten().flatten())
-    owner = arrays.owners(pc.list_value_length(runs).to_numpy())
-    # Texts that share an id also get each other's runs, which may reach beyond their end.
-    windows = np.clip(np.diff(texts.offsets)[owner] - window + 1 - start, 0, windows)
-    copies = np.where(parts > 1, windows, windows > 0)
-    run, start = arrays.owners(copies), arrays.ranges(start, copies)
-    owner, parts, shard = owner[run], parts[run], shard[run] << 32
-    if (parts > 1).any():
-        hashes = hash_strings(texts.data, 0, len(texts.data) - window + 1, window)
-        shard += hashes[texts.offsets[owner] + start].view(np.int64) % parts
-    return owner, start, np.where(parts > 1, 1, windows[run]) + window - 1, shard
+    texts = Texts.of(wholes["piece"])
+    places = arrays.ranges(texts.offsets[owner] + offsets, lengths)
+    content = np.frombuffer(texts.data, np.uint8)[places]
+    pieces = arrays.binaries_of(content, arrays.offsets_of(lengths))
+    rank, tie, start = (wholes[name].to_numpy()[owner] for name in ("rank", "tie", "start"))
+    alike = pieces.dictionary_encode().indices.to_numpy()
+    first_rank = np.full(len(rank), np.iinfo(np.int64).max)
+    np.minimum.at(first_rank, alike, rank)
+    repeated = first_rank[alike] < rank
+    return pa.record_batch(
+        {
+            "rank": rank,
+            "tie": tie,
+            "start": (start + offsets).astype(np.int32),
+            "end": (start + offsets + lengths).astype(np.int32),
+            "shard": np.where(repeated, ~rank, shards),
+            "piece": pc.if_else(repeated, None, pieces),
+        }
+    )
 
 
 def _index_shards(window: int, batch_windows: int, batches: Batches) -> Batches:
-    for table in arrays.whole_groups(batches, "shard"):
-        yield from table.filter(table["piece"].is_null()).select(_SPAN_COLUMNS).to_batches()
-        for pieces in table.drop_null().combine_chunks().to_batches():
-            for first, last in pairwise(arrays.run_bounds(pieces["shard"].to_numpy())):
-                yield from _index_shard(window, batch_windows, pieces[first:last])
-
-
-def _index_shard(window: int, batch_windows: int, pieces: pa.RecordBatch) -> Batches:
-    """Feed one shard's pieces, in order of rank, to a family, and give the repeated ranges."""
-    family = IndexFamily(window)
-    rank, tie, start, end = (pieces[name].to_numpy() for name in _SPAN_COLUMNS)
-    windows = end - start - window + 1
-    for rows in arrays.slices_by_weight(windows, batch_windows):
-        batch = Texts.of(pieces["piece"][rows])
-        places = arrays.ranges(batch.offsets[:-1], windows[rows])
-        ranks = np.repeat(rank[rows], windows[rows])
-        repeated = places[family.add(batch.data, places, ranks) < ranks]
-        bounds = arrays.run_bounds(repeated - np.arange(len(repeated)))
-        firsts = repeated[bounds[:-1]]
-        piece = np.searchsorted(batch.offsets, firsts, "right") - 1
-        starts = (start[rows][piece] + firsts - batch.offsets[piece]).astype(np.int32)
-        ends = (starts + np.diff(bounds) + window - 1).astype(np.int32)
-        spans = [rank[rows][piece], tie[rows][piece], starts, ends]
-        yield pa.record_batch(spans, schema=pieces.select(_SPAN_COLUMNS).schema)
-
-
-def _merge_packed_spans(lists: pa.Array) -> pa.Array:
-    """Turn each list of ``start << 32 | end`` into its sorted, maximal ranges."""
-    owner = arrays.owners(pc.list_value_length(lists).to_numpy())
-    starts, ends = (np.sort(owner << 32 | part) for part in divmod(lists.flatten().to_numpy(), 2**32))
-    gaps = starts[1:] > ends[:-1]
-    starts, ends = starts[np.append(True, gaps)], ends[np.append(gaps, True)]
-    spans = arrays.struct_of(start=starts.astype(np.int32), end=ends.astype(np.int32))
-    return arrays.lists_of(spans, starts >> 32, len(lists))
+    """Feed each shard's pieces to its own family, and give the repeated ranges."""
+    current, family = None, None
+    for batch in batches:
+        yield batch.filter(batch["piece"].is_null()).select(_SPAN_COLUMNS)
+        pieces = batch.drop_null()
+        shards = pieces["shard"].to_numpy()
+        windows = pc.binary_length(pieces["piece"]).to_numpy() - window + 1
+        for first, last in pairwise(arrays.run_bounds(shards)):
+            if shards[first] != current:
+                current, family = shards[first], IndexFamily(window)
+            for rows in arrays.slices_by_weight(windows[first:last], batch_windows):
+                yield _index_batch(family, pieces[first:last][rows])
+
+
+def _index_batch(family: IndexFamily, pieces: pa.RecordBatch) -> pa.RecordBatch:
+    texts = Texts.of(pieces["piece"])
+    rank, tie, start = (pieces[name].to_numpy() for name in ("rank", "tie", "start"))
+    windows = np.diff(texts.offsets) - family.depth + 1
+    places, ranks = arrays.ranges(texts.offsets[:-1], windows), np.repeat(rank, windows)
+    repeated = places[family.add(texts.data, places, ranks) < ranks]
+
+    bounds = arrays.run_bounds(repeated - np.arange(len(repeated)))
+    firsts = repeated[bounds[:-1]]
+    piece = np.searchsorted(texts.offsets, firsts, "right") - 1
+    starts = (start[piece] + firsts - texts.offsets[piece]).astype(np.int32)
+    ends = (starts + np.diff(bounds) + family.depth - 1).astype(np.int32)
+    schema = pieces.select(_SPAN_COLUMNS).schema
+    return pa.record_batch([rank[piece], tie[piece], starts, ends], schema=schema)

@@ -16,7 +16,7 @@ from tripsieve.llm.arrays import run_bounds
 
 def _strings(text: bytes, dtype: str) -> np.ndarray:
     """View the fixed-width strings that start at every position of a text."""
-    return np.ndarray(len(text) - np.dtype(dtype).itemsize + 1, dtype, text, strides=(1,))
+    return np.ndarray(max(len(text) - np.dtype(dtype).itemsize + 1, 0), dtype, text, strides=(1,))
 
 
 @dataclass(frozen=True)
@@ -32,6 +32,14 @@ class Level:
     depth: int
     batches: int = 1
 
+    @classmethod
+    def of(cls, text: bytes, suffixes: np.ndarray, ranks: np.ndarray, depth: int) -> Level:
+        """Make one batch's level, keeping only the bytes that its suffixes begin with."""
+        opened = np.cumsum(np.bincount(suffixes, minlength=len(text)))
+        used = opened > np.pad(opened[:-depth], (depth, 0))
+        kept = np.frombuffer(text, np.uint8)[used].tobytes()
+        return cls(kept, np.cumsum(used)[suffixes] - 1, ranks, depth)
+
     def prefixes(self) -> np.ndarray:
         """Give the first ``depth`` bytes of every suffix."""
         return _strings(self.text, f"S{self.depth}")[self.suffixes]
@@ -88,7 +96,7 @@ class IndexFamily:
             known, earlier_ranks = level.scan(distinct)
             first_ranks[known], new[known] = earlier_ranks, False
 
-        level = Level(text, starts[order[bounds[:-1][new]]], first_ranks[new], self.depth)
+        level = Level.of(text, starts[order[bounds[:-1][new]]], first_ranks[new], self.depth)
         while self.levels and self.levels[-1].batches == level.batches:
             level = self.levels.pop().merge(level)
         self.levels.append(level)
