@@ -63,14 +63,17 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     assert measured == found[::2].sum() / true[::2].sum()
 
 
-def test_a_third_of_the_rows_in_one_group_are_counted_exactly(spark):
+@pytest.mark.parametrize("sample_rows", [10, 1000], ids=["unnoticed", "as a clique"])
+def test_a_third_of_the_rows_in_one_group_are_counted_exactly(spark, sample_rows):
     random = np.random.default_rng(4)
-    crowd = random.normal(size=16) + 0.02 * random.normal(size=(80, 16))
-    vectors = np.vstack([random.normal(size=(200, 16)), crowd, crowd[:10], crowd[:10]])
+    crowd = unit_rows(random.normal(size=16) + 0.02 * random.normal(size=(80, 16)))
+    fringe = turned(crowd[:6], 0.9001, random)
+    vectors = np.vstack([random.normal(size=(200, 16)), crowd, crowd[:10], crowd[:10], fringe])
     ids = random.permutation(len(vectors)).tolist()
     with as_on_a_cluster(spark):
         table = embeddings(spark, zip(ids, vectors.tolist()))
-        found = embedding_groups(table, block_rows=20).collect()
+        groups = embedding_groups(table, recall=0.9999, sample_rows=sample_rows, block_rows=20)
+        found = groups.collect()
     assert_same_rows(found, plain_groups(ids, vectors))
 
 

@@ -44,15 +44,28 @@ def test_every_error_of_up_to_four_bits_leaves_a_key_in_common():
         assert len(tagged[0]) <= 36 * len(some)
 
 
-def test_tiles_are_small_and_pair_the_nodes_of_a_bucket_exactly_once(spark):
-    entries = [(0, node) for node in range(90)] + [(1, 5), (1, 6), (2, 7)]
-    tiles = cut_into_tiles(typed_rows(spark, entries, "bucket long, node long"), 10)
+def meetings(tiles) -> Counter:
     table = tiles.orderBy(*TILE_COLUMNS).toArrow()
+    assert max(Counter(table["tile"].to_pylist()).values()) < 45
     nodes = table["node"].to_numpy()
     pairs = (zip(nodes[left], nodes[right]) for left, right in candidates(table))
-    met = [frozenset(pair) for portion in pairs for pair in portion]
-    assert Counter(met) == Counter(map(frozenset, [*combinations(range(90), 2), (5, 6)]))
-    assert max(Counter(table["tile"].to_pylist()).values()) < 45
+    return Counter(frozenset(pair) for portion in pairs for pair in portion)
+
+
+def test_tiles_are_small_and_pair_the_nodes_of_a_bucket_exactly_once(spark):
+    entries = [(0, node) for node in range(90)] + [(1, 5), (1, 6), (2, 7)]
+    tiles = cut_into_tiles(typed_rows(spark, entries, "bucket long, node long"), 10)
+    assert meetings(tiles) == Counter(map(frozenset, [*combinations(range(90), 2), (5, 6)]))
+
+
+def test_a_clique_meets_only_outsiders_and_is_not_copied_for_itself(spark):
+    entries = [(0, node, 7 if node > 2 else None) for node in range(300)]
+    entries += [(1, node, 7) for node in range(3, 300)]
+    table = typed_rows(spark, entries, "bucket long, node long, clique int")
+    tiles = cut_into_tiles(table, 10, "clique")
+    wanted = (pair for pair in combinations(range(300), 2) if pair[0] <= 2)
+    assert meetings(tiles) == Counter(map(frozenset, wanted))
+    assert tiles.where("clique = 7").count() == 297
 
 
 def test_components_of_a_long_path_a_hub_and_random_edges(spark):

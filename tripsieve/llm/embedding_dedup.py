@@ -2,28 +2,31 @@
 
 Only short sketches go into the tables. The original vectors are fetched for the entries that have
 a close sketch in their bucket, and their cosine decides. Tasks report counts and spanning edges,
-so a large group of near copies never turns into a list of pairs.
+never pairs. A large, tight group of near copies is a clique by the triangle inequality: its members
+are counted, and compared only with outsiders.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripsieve.llm.arrays import Batches, lists_as_rows, rows_as_lists, slices_by_weight
+from tripsieve.llm.arrays import Batches, lists_as_rows, rows_as_lists, slices_by_weight, struct_of
 from tripsieve.llm.components import EDGES, Forest, label_components
 from tripsieve.llm.documents import wide_digest
-from tripsieve.llm.quantiser import SKETCH_WORDS, Quantiser, unit_rows
+from tripsieve.llm.quantiser import SKETCH_WORDS, Cliques, Quantiser, unit_rows
 from tripsieve.llm.shipping import ship
 from tripsieve.llm.tiles import TILE_COLUMNS, candidates, cut_into_tiles, map_tiles
 from tripsieve.operators.joins import lookup_join
 from tripsieve.runtime import checkpoint
 
+_ENTRIES = "bucket long, node long, clique long, sketch array<long>"
 _LINKS = f"{EDGES}, links long"
 _COMPONENTS_HELD = 1 << 20
 
@@ -59,8 +62,10 @@ def embedding_groups(
     for width, n_vectors in nodes.groupBy(F.size("vector")).count().where("count > 1").collect():
         alike = nodes.where(F.size("vector") == width)
         sample = alike.orderBy("high").limit(sample_rows).select("vector").toArrow()["vector"]
-        quantiser = Quantiser.fit(lists_as_rows(sample, width), n_vectors, threshold, recall)
-        found.append(_links(alike, quantiser, threshold, block_rows))
+        sample = lists_as_rows(sample, width)
+        quantiser = ship(nodes.sparkSession, Quantiser.fit(sample, n_vectors, threshold, recall))
+        coded = _coded(alike, quantiser, Cliques.fit(sample, threshold))
+        found += [_clique_links(coded), _searched_links(coded, quantiser, threshold, block_rows)]
     links = checkpoint(reduce(DataFrame.union, found))
 
     degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
@@ -83,28 +88,50 @@ def usable_vector() -> Column:
     return F.when(finite & F.exists(vector, lambda part: part != 0), vector).alias("vector")
 
 
-def _links(nodes: DataFrame, quantiser: Quantiser, threshold: float, block_rows: int) -> DataFrame:
-    """Give edges that span the links, and counts whose sum per node is the rows linked to it."""
-    shipped = ship(nodes.sparkSession, quantiser)
+def _coded(nodes: DataFrame, quantiser: Broadcast[Quantiser], cliques: Cliques) -> DataFrame:
+    """Store the nodes with their ``code`` and their ``clique``, if they are in one."""
 
-    @F.arrow_udf("array<long>")
+    @F.arrow_udf("code array<long>, clique long")
     def encode(vectors: pa.Array) -> pa.Array:
-        units = unit_rows(lists_as_rows(vectors, len(shipped.value.centre)))
-        return rows_as_lists(shipped.value.encode(units))
+        units = unit_rows(lists_as_rows(vectors, len(quantiser.value.centre)))
+        codes = rows_as_lists(quantiser.value.encode(units))
+        return struct_of(code=codes, clique=pa.array(cliques.assign(units)))
 
-    coded = checkpoint(nodes.select("node", "copies", "vector", encode("vector").alias("code")))
-    entries = coded.select("node", "code").mapInArrow(
-        partial(_table_entries, shipped), "bucket long, node long, sketch array<long>"
-    )
-    tiles = cut_into_tiles(entries, block_rows)
-    retrieved = map_tiles(tiles, partial(_retrieve, shipped), tiles.select(*TILE_COLUMNS).schema)
-    return map_tiles(retrieved.join(coded, "node"), partial(_rerank, shipped, threshold), _LINKS)
+    coded = nodes.withColumn("index", encode("vector"))
+    return checkpoint(coded.select("node", "copies", "vector", "index.*"))
+
+
+def _clique_links(coded: DataFrame) -> DataFrame:
+    """Link each member of a clique to its first, and count the rows of all the others."""
+    members = coded.select("node", "copies", "clique").dropna()
+    totals = members.groupBy("clique").agg(F.expr("min(node) link"), F.expr("sum(copies) rows"))
+    joined = lookup_join(members, totals, ["clique"], "inner")
+    return joined.selectExpr("node", "link", "rows - copies AS links")
+
+
+def _searched_links(
+    coded: DataFrame, quantiser: Broadcast[Quantiser], threshold: float, block_rows: int
+) -> DataFrame:
+    """Give edges that span all other links, and counts whose sum per node is the rows linked."""
+    codes = coded.select("node", "clique", "code")
+    entries = codes.mapInArrow(partial(_table_entries, quantiser), _ENTRIES)
+    tiles = cut_into_tiles(entries, block_rows, "clique")
+    retrieved = map_tiles(tiles, partial(_retrieve, quantiser), tiles.select(*TILE_COLUMNS).schema)
+    return map_tiles(retrieved.join(coded, "node"), partial(_rerank, quantiser, threshold), _LINKS)
+
+
+def _across_cliques(tiles: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    clique = tiles["clique"].fill_null(-1).to_numpy()
+    for left, right in candidates(tiles):
+        apart = (clique[left] < 0) | (clique[left] != clique[right])
+        yield left[apart], right[apart]
 
 
 def _table_entries(quantiser: Broadcast[Quantiser], batches: Batches) -> Batches:
     for batch in filter(len, batches):
         codes = lists_as_rows(batch["code"], quantiser.value.code_words)
-        entry = {"node": batch["node"], "sketch": rows_as_lists(codes[:, :SKETCH_WORDS])}
+        sketches = rows_as_lists(codes[:, :SKETCH_WORDS])
+        entry = {"node": batch["node"], "clique": batch["clique"], "sketch": sketches}
         for table, keys in enumerate(quantiser.value.keys(codes)):
             yield pa.record_batch({"bucket": table << 32 | keys} | entry)
 
@@ -113,7 +140,7 @@ def _retrieve(quantiser: Broadcast[Quantiser], tiles: pa.Table) -> pa.RecordBatc
     """Keep the entries that meet a sketch within the Hamming radius."""
     sketches = lists_as_rows(tiles["sketch"], SKETCH_WORDS)
     wanted = np.zeros(len(tiles), bool)
-    for left, right in candidates(tiles):
+    for left, right in _across_cliques(tiles):
         undecided = ~(wanted[left] & wanted[right])
         left, right = left[undecided], right[undecided]
         close = quantiser.value.close(sketches, left, right)
@@ -129,7 +156,7 @@ def _rerank(shipped: Broadcast[Quantiser], threshold: float, tiles: pa.Table) ->
     keys, tables = quantiser.keys(codes), tiles["bucket"].to_numpy() >> 32
 
     forest, links = Forest(nodes), np.zeros(len(tiles), np.int64)
-    for left, right in candidates(tiles):
+    for left, right in _across_cliques(tiles):
         # A pair belongs to the first table that it meets in, so that it is counted once.
         for table, key in enumerate(keys):
             new = (key[left] != key[right]) | (tables[left] <= table)

@@ -16,6 +16,7 @@ SKETCH_WORDS = 4
 _WORD_BITS = 64
 _ROTATION_STEPS = 20
 _TRIAL_PAIRS = 2000
+_PIVOTS_TRIED, _SMALLEST_CLIQUE = 1000, 16
 # Centring balances the bits but widens angles. A centre this long at most doubles them.
 _LONGEST_CENTRE = 0.5
 
@@ -100,6 +101,32 @@ class Quantiser:
         return _sketch_distances(sketches[left], sketches[right]) <= self.radius
 
 
+@dataclass(frozen=True)
+class Cliques:
+    """Balls around some pivots, so narrow that all vectors in one are linked to one another."""
+
+    pivots: np.ndarray
+    least_cosine: float
+
+    @classmethod
+    def fit(cls, sample: np.ndarray, threshold: float) -> Cliques:
+        """Put a ball of half the threshold's angle on each large group in a sample."""
+        units, least_cosine = unit_rows(sample), math.cos(math.acos(threshold) / 2) + 1e-9
+        near = units[:_PIVOTS_TRIED] @ units.T >= least_cosine
+        pivots, uncovered = [], np.ones(len(units), bool)
+        for candidate in np.argsort(-near.sum(axis=1), stable=True):
+            if uncovered[candidate] and np.sum(near[candidate] & uncovered) >= _SMALLEST_CLIQUE:
+                pivots.append(candidate)
+                uncovered &= ~near[candidate]
+        return cls(units[pivots], least_cosine)
+
+    def assign(self, units: np.ndarray) -> np.ma.MaskedArray:
+        """Give the number of the first ball that holds each unit vector; masked if none does."""
+        inside = units @ self.pivots.T >= self.least_cosine
+        first = np.sum(np.cumsum(inside, axis=1) == 0, axis=1)
+        return np.ma.masked_equal(first, len(self.pivots))
+
+
 def _sketch_distances(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return np.bitwise_count((one ^ other).view(np.uint64)[:, :SKETCH_WORDS]).sum(axis=1)
 

@@ -22,20 +22,35 @@ TILE_COLUMNS = ("bucket", "tile", "side", "node")
 _CANDIDATES_HELD = 1 << 19
 
 
-def cut_into_tiles(entries: DataFrame, block_rows: int) -> DataFrame:
+def cut_into_tiles(entries: DataFrame, block_rows: int, clique: str | None = None) -> DataFrame:
     """Add ``tile`` and ``side`` so that any two nodes of a ``bucket`` meet in exactly one tile.
 
-    ``side`` is 0 where a block meets itself, and else -1 or 1 for the two blocks.
+    ``side`` is 0 where a block meets itself, and else -1 or 1 for the two blocks. Nodes that agree
+    in the column ``clique`` are known to be linked and need not meet. A crowded bucket's largest
+    clique gets blocks of its own, which are paired only with those of the outsiders.
     """
-    blocks = F.ceil(F.count("*") / block_rows).alias("blocks")
-    crowded = entries.groupBy("bucket").agg(blocks).where("blocks > 1")
-    sized = lookup_join(entries, crowded, ["bucket"], "left").fillna({"blocks": 1})
-    paired = sized.selectExpr(
-        "*", "pmod(xxhash64(node), blocks) AS own", "explode(sequence(0, blocks - 1)) AS other"
+    marked = entries.withColumn("_clique", F.col(clique) if clique else F.lit(None).cast("int"))
+    members = marked.dropna(subset="_clique").groupBy("bucket", "_clique").count()
+    largest = members.groupBy("bucket").agg(F.max(F.struct("count", "_clique")).alias("largest"))
+    crowded = entries.groupBy("bucket").count().where(F.col("count") > block_rows)
+    layouts = crowded.join(largest, "bucket", "left").selectExpr(
+        "bucket",
+        "largest._clique AS insiders",
+        f"ceil(coalesce(largest.count, 0) / {block_rows}) AS inside",
+        f"ceil((count - coalesce(largest.count, 0)) / {block_rows}) AS outside",
     )
+    sized = lookup_join(marked, layouts, ["bucket"], "left").fillna({"inside": 0, "outside": 1})
+    placed = sized.selectExpr(
+        "*",
+        "if(_clique = insiders, outside + pmod(xxhash64(node), inside),"
+        " pmod(xxhash64(node), outside)) AS own",
+        "if(_clique = insiders, outside, outside + inside) AS partners",
+    )
+    partners = F.expr("explode(sequence(0, partners - 1))")
+    paired = placed.where("partners > 0").withColumn("other", partners)
     return paired.selectExpr(
         *entries.columns,
-        "least(own, other) * blocks + greatest(own, other) AS tile",
+        "greatest(own, other) * outside + least(own, other) AS tile",
         "tinyint(sign(own - other)) AS side",
     )
 
