@@ -9,13 +9,24 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tripsieve.llm.arrays import binaries_of, offsets_of, owners, slices_by_weight
 
 # Tasks work on this much text at a time, or on one text if that is longer.
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python a few megabytes of text at a time, unless the session says otherwise.
+
+    By default a batch is 10,000 documents, of which an executor holds several copies outside its
+    heap. The setting has to stay, because it is read when a result is computed.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
 
 
 def byte_classes(*patterns: bytes) -> bytes:
@@ -102,4 +113,5 @@ def per_text(
     def apply(column: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts) for _, texts in text_shards(column, limit)])
 
+    limit_batches(SparkSession.active())
     return F.arrow_udf(apply, result_type)(F.col("text").cast("string"))

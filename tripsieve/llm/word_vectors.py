@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripsieve.llm.arrays import Batches, lists_as_rows, offsets_of, rows_as_lists, scramble
-from tripsieve.llm.texts import Texts, byte_classes, text_shards
+from tripsieve.llm.texts import Texts, byte_classes, limit_batches, text_shards
 
 DIMENSIONS = 64
 # Scales for the pooled features, under which a whole vector counts as much as a single number.
@@ -36,15 +36,17 @@ def learn_word_vectors(documents: DataFrame) -> np.ndarray:
     The slot's own index vector and that of its shape are added, which tells apart words that keep
     the same company, and gives an unseen word a meaning.
     """
+    limit_batches(documents.sparkSession)
     texts = documents.select(F.col("text").cast("string"))
     partial_sums = texts.mapInArrow(_sum_contexts, "slot long, context array<long>")
     total = F.expr(f"array({', '.join(f'sum(context[{axis}])' for axis in range(DIMENSIONS))})")
-    sums = partial_sums.groupBy("slot").agg(total.alias("context")).toArrow()
-    contexts = np.zeros((_SLOTS, DIMENSIONS), np.float32)
-    contexts[sums["slot"].to_numpy()] = lists_as_rows(sums["context"], DIMENSIONS)
+    sums = partial_sums.groupBy("slot").agg(total.cast("array<float>").alias("context")).toArrow()
     slots = np.arange(_SLOTS)
-    shapes = _SLOTS + slots // _SLOTS_PER_SHAPE
-    return _unit(_unit(contexts) + _index_vectors(slots) + _index_vectors(shapes))
+    vectors = _index_vectors(slots)
+    vectors += _index_vectors(_SLOTS + slots // _SLOTS_PER_SHAPE)
+    for some in sums.to_batches():
+        vectors[some["slot"].to_numpy()] += _unit(lists_as_rows(some["context"], DIMENSIONS).copy())
+    return _unit(vectors)
 
 
 def pool(vectors: np.ndarray, texts: Texts) -> np.ndarray:
@@ -94,7 +96,9 @@ def _index_vectors(slots: np.ndarray) -> np.ndarray:
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+    """Scale rows to length 1, in place."""
+    vectors /= np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), 1e-9)[:, None]
+    return vectors
 
 
 def _sum_contexts(batches: Batches) -> Batches:
@@ -113,4 +117,5 @@ def _sum_contexts(batches: Batches) -> Batches:
                     np.add.at(contexts, own * DIMENSIONS + axes[neighbour], sign[neighbour] * times)
     contexts = contexts.reshape(_SLOTS, DIMENSIONS)
     used = np.flatnonzero(contexts.any(axis=1))
-    yield pa.record_batch({"slot": used, "context": rows_as_lists(contexts[used])})
+    for some in np.array_split(used, _SHAPES):
+        yield pa.record_batch({"slot": some, "context": rows_as_lists(contexts[some])})
