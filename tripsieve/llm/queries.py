@@ -5,7 +5,7 @@ The folder holds the tables ``documents``, ``labels``, ``benchmark``, ``embeddin
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripsieve.llm.decontamination import find_contamination
@@ -19,6 +19,8 @@ from tripsieve.llm.simhash import simhash_groups
 from tripsieve.llm.spans import span_bytes
 from tripsieve.llm.suffix_dedup import remove_repeats
 from tripsieve.llm.toxicity import fit_toxicity
+from tripsieve.operators.ordered import OrderedGroups
+from tripsieve.runtime import checkpoint
 from tripsieve.sources.inputs import read_input
 
 # Losing a good document costs more than keeping a poor one, so the bar for quality is low.
@@ -40,9 +42,12 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_weights(documents: DataFrame) -> DataFrame:
     """Deal ``WEIGHT_CYCLE`` to the distinct sources by code point, null last."""
-    turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.lit(list(WEIGHT_CYCLE))[turn % len(WEIGHT_CYCLE)]
-    return documents.select("source").distinct().withColumn("weight", weight)
+    distinct = documents.select("source").distinct()
+    sources = checkpoint(distinct.selectExpr("*", "0 corpus", "isnull(source) last", "1 turn"))
+    ordered = OrderedGroups.of(sources, ["corpus"], ["last", "source"], lambda rows: rows)
+    turn = ((F.col("turn_so_far") - 1) % len(WEIGHT_CYCLE)).cast("int")
+    weight = F.lit(list(WEIGHT_CYCLE))[turn].alias("weight")
+    return ordered.running_totals(["turn"]).select("source", weight)
 
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
