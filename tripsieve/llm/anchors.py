@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tripsieve.llm.arrays import Batches, binaries_of, run_bounds, scramble, whole_groups
 from tripsieve.llm.spans import collect_spans, merge_spans
-from tripsieve.llm.texts import Texts, text_shards
+from tripsieve.llm.texts import Texts, limit_batches, text_shards
 from tripsieve.runtime import checkpoint
 
 # ``windows`` consecutive windows with one anchor; ``shared`` if already seen in two documents.
@@ -69,6 +69,7 @@ def find_suspects(texts: DataFrame, sharding: Sharding) -> tuple[DataFrame, Data
     Also give each ``shard`` that those would overfill, as a very common phrase does, with the
     number of ``parts`` to cut it into. Both results are stored.
     """
+    limit_batches(texts.sparkSession)
     deal = partial(_deal_runs, sharding)
     parcels = texts.select("rank", "text").mapInArrow(deal, "bucket long, runs binary")
     buckets = parcels.repartition("bucket").sortWithinPartitions("bucket")
@@ -77,9 +78,11 @@ def find_suspects(texts: DataFrame, sharding: Sharding) -> tuple[DataFrame, Data
         collect_spans("start", "end").alias("spans"), F.sum("windows").alias("windows")
     )
     stored = checkpoint(gathered.withColumn("spans", merge_spans("spans")), release_shuffles=True)
-    parts = F.ceil(F.col("windows") / sharding.shard_windows).alias("parts")
+    load = F.col("windows") / sharding.shard_windows
+    # A part takes its windows one to a row, so it gets as few as a shard gets runs.
+    parts = F.ceil(load * sharding.window / 4).alias("parts")
     suspects = stored.where("rank IS NOT NULL").select("rank", "spans")
-    return suspects, stored.select("shard", parts).where("parts > 2")
+    return suspects, stored.where(load > 2).select("shard", parts)
 
 
 def hash_strings(data: bytes, first: int, count: int, length: int) -> np.ndarray:
