@@ -1,8 +1,9 @@
-"""Repeated lines and paragraphs."""
+"""Repeated lines, paragraphs and pasted passages."""
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 
 from pyspark.sql import functions as F
 
@@ -10,24 +11,79 @@ from tests.llm.support import as_on_a_cluster, corpus, kept_its_columns, prose
 from tests.support import assert_same_rows, read_rows
 from tripsieve.llm import queries
 from tripsieve.llm.passage_dedup import dedup_passages
+from tripsieve.sources.inputs import read_input
 
 RESULT = ("doc_id", "text", "removed_spans")
+WORD = r"[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+"
 
 
-def test_the_given_documents_equal_a_plain_pass(spark, given_data):
+def plain_line_pass(rows) -> list[tuple]:
     first_places, wanted = {}, []
-    for doc_id, text, *_ in sorted(read_rows(given_data, "documents")):
+    for doc_id, text, *_ in sorted(rows):
         kept, spans, start = [], [], 0
         for line in re.findall(r"[^\n]*\n|[^\n]+", text):
-            words = tuple(re.findall(r"[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", line.casefold()))
+            words = tuple(re.findall(WORD, line.casefold()))
             end, first = start + len(line.encode()), first_places.setdefault(words, (doc_id, start))
             if len(words) >= 8 and first != (doc_id, start):
                 spans.append((start, end, *first))
             else:
                 kept.append(line)
             start = end
-        wanted.append((doc_id, "".join(kept), sum(span[1] - span[0] for span in spans), spans))
-    assert sorted(queries.deduplicated_passages(spark, given_data).collect()) == wanted
+        wanted.append((doc_id, "".join(kept), spans))
+    return wanted
+
+
+def repeated_runs(rows, n_words: int) -> dict[int, list[list[int]]]:
+    """Find for each document the runs of words seen before, as the byte offsets of their words."""
+    seen, runs = set(), defaultdict(list)
+    for doc_id, text, *_ in sorted(rows):
+        matches = list(re.finditer(WORD.encode(), text.encode()))
+        words = [match.group().decode().casefold() for match in matches]
+        for first in range(len(words) - n_words + 1):
+            if (run := " ".join(words[first : first + n_words])) in seen:
+                runs[doc_id].append([match.start() for match in matches[first : first + n_words]])
+            seen.add(run)
+    return runs
+
+
+def bytes_under(spans) -> set[int]:
+    return {place for start, end, *_ in spans for place in range(start, end)}
+
+
+def test_the_given_lines_equal_a_plain_pass(spark, given_data):
+    found = dedup_passages(read_input(spark, given_data, "documents"), passage_words=None)
+    wanted = plain_line_pass(read_rows(given_data, "documents"))
+    assert sorted(found.select(*RESULT).collect()) == wanted
+
+
+def test_the_given_documents_lose_every_repeat_and_nothing_else(spark, given_data):
+    rows = sorted(read_rows(given_data, "documents"))
+    must_go, may_go = repeated_runs(rows, 50), repeated_runs(rows, 34)
+    found = sorted(queries.deduplicated_passages(spark, given_data).collect())
+    assert len(found) == len(rows)
+    for (doc_id, text, *_), (*_, lines), row in zip(rows, plain_line_pass(rows), found):
+        content, gone, in_lines = text.encode(), bytes_under(row.removed_spans), bytes_under(lines)
+        assert row.text.encode() == bytes(b for place, b in enumerate(content) if place not in gone)
+        assert row.doc_id == doc_id and row.n_removed == len(gone) and in_lines <= gone
+        assert all(gone.issuperset(run[16:-16]) for run in must_go[doc_id])
+        words = {match.start() for match in re.finditer(WORD.encode(), content)}
+        assert gone & words <= in_lines.union(*may_go[doc_id])
+
+
+def test_a_passage_pasted_into_other_lines_stays_only_in_the_first(spark):
+    passage = [f"shared{n}" for n in range(50)]
+    spellings = [" ".join(passage), ", ".join(passage).upper(), "\n".join(passage)]
+    rows = [(n, f"{prose(n, 30 + n)} {spellings[n % 3]} {prose(100 + n, 40)}") for n in range(30)]
+    rows += [(30, f"{prose(30, 40)} {' '.join(passage[:33])} {prose(31, 40)}"), (31, "ha " * 9999)]
+    with as_on_a_cluster(spark):
+        first, *later, brief, echo = sorted(dedup_passages(corpus(spark, rows)).collect())
+    assert (first.text, brief.text) == (rows[0][1], rows[30][1])
+    assert 0 < len(echo.text.split()) <= 17
+    for row in later:
+        ((start, end, kept_doc_id, kept_start),) = row.removed_spans
+        removed = re.findall(WORD, rows[row.doc_id][1].encode()[start:end].decode().lower())
+        source = re.findall(WORD, rows[kept_doc_id][1].encode()[kept_start:].decode().lower())
+        assert len(removed) >= 34 and kept_doc_id < row.doc_id and removed[:34] == source[:34]
 
 
 def test_odd_rows(spark):

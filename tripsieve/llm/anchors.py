@@ -18,7 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripsieve.llm.arrays import Batches, binaries_of, run_bounds, scramble, whole_groups
+from tripsieve.llm.arrays import (
+    Batches,
+    binaries_of,
+    run_bounds,
+    scramble,
+    sliding_minimum,
+    whole_groups,
+)
 from tripsieve.llm.spans import collect_spans, merge_spans
 from tripsieve.llm.texts import Texts, limit_batches, text_shards
 from tripsieve.runtime import checkpoint
@@ -95,14 +102,6 @@ def hash_strings(data: bytes, first: int, count: int, length: int) -> np.ndarray
     return hashes
 
 
-def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values, covered = np.minimum(values[:-step], values[step:]), covered + step
-    return values
-
-
 def _anchor_runs(texts: Texts, window: int) -> Iterator[np.ndarray]:
     """Give the runs of all windows that lie inside one text, a strip of the bytes at a time."""
     string_bytes = window // 16 * 8
@@ -111,7 +110,7 @@ def _anchor_runs(texts: Texts, window: int) -> Iterator[np.ndarray]:
     for first in range(0, stops[-1], _STRIP_WINDOWS):
         count = min(_STRIP_WINDOWS, stops[-1] - first)
         hashes = hash_strings(texts.data, first, count + window - string_bytes, string_bytes)
-        anchors = _sliding_minimum(hashes, window - string_bytes + 1)
+        anchors = sliding_minimum(hashes, window - string_bytes + 1)
         cuts = np.ones(count + 1, bool)
         cuts[1:-1] = anchors[1:] != anchors[:-1]
         cuts[borders[slice(*np.searchsorted(borders, [first, first + count]))] - first] = True

@@ -42,6 +42,15 @@ def slices_by_weight(weights: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """Give the least of every ``width`` consecutive values."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Map 64-bit values one-to-one to ones that look random, by the SplitMix64 finaliser."""
     mixed = values.astype(np.uint64)

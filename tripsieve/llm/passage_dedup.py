@@ -2,85 +2,74 @@
 
 from __future__ import annotations
 
-import re
-import unicodedata
-from functools import partial
-from itertools import pairwise
-from string import punctuation
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
 
 from tripsieve.llm.documents import attach, document_key
-from tripsieve.llm.spans import without_spans
-from tripsieve.llm.texts import Texts, per_text
+from tripsieve.llm.spans import join_overlaps, without_spans
+from tripsieve.llm.texts import per_text
+from tripsieve.llm.units import UNITS, UnitCutter
 from tripsieve.operators.joins import lookup_join
 from tripsieve.runtime import checkpoint
 
-# What ends a unit.
-_BREAKS = {"line": rb"\n", "paragraph": rb"\n(?:[ \t\r]*\n)+"}
-_PUNCTUATION_TO_SPACE = bytes.maketrans(punctuation.encode(), b" " * len(punctuation))
-_UNITS = "array<struct<start: int, end: int, digest: binary>>"
-
 
 def dedup_passages(
-    documents: DataFrame, *, unit: str = "line", min_words: int = 8, priority: Column | None = None
+    documents: DataFrame,
+    *,
+    unit: str = "line",
+    min_words: int = 8,
+    passage_words: int | None = 50,
+    priority: Column | None = None,
 ) -> DataFrame:
     """Remove from ``text`` every line, or paragraph, but the first of those that read the same.
 
     Units are compared after NFKC normalisation and case folding, with ASCII punctuation and white
-    space only parting words. Those of fewer than ``min_words`` words repeat by chance and stay.
-    The first occurrence is the one with the least ``priority`` (nulls last), then the earliest
-    document, then the earliest in it. A unit goes together with the break that ends it.
+    space only parting words. Those of fewer than ``min_words`` words repeat by chance and are no
+    reason to remove anything. The first occurrence is the one with the least ``priority`` (nulls
+    last), then the earliest document, then the earliest in it. A unit goes together with the break
+    that ends it.
+
+    A passage pasted into the middle of a line is found too, if it has ``passage_words`` words or
+    more. It goes but for at most a third of that many words at either end. A shorter one may go,
+    though never one under two thirds of that length. With None, only whole units are compared.
 
-    ``removed_spans`` has each removed unit's ``start`` and ``end`` in the UTF-8 bytes of the
-    original text, and the ``kept_doc_id`` and ``kept_start`` of the occurrence that stays.
+    ``removed_spans`` has the ``start`` and ``end`` of what was removed, in the UTF-8 bytes of the
+    original text, and the ``kept_doc_id`` and ``kept_start`` of its first occurrence. Units that
+    overlap make one span, which points to where the first of them came from.
 
     Null and empty texts are unchanged, and a unit may have any length. Every row is returned with
     its other columns. Rows equal in id and text get the same result; different texts under one id
     are ordered by a hash, and null ids come last.
     """
-    if unit not in _BREAKS:
-        raise ValueError(f"unit must be one of {sorted(_BREAKS)}")
+    cutter = UnitCutter(unit, min_words, passage_words)
     priority = F.lit(0) if priority is None else priority
     listed = documents.select(
         F.struct(priority.isNull().alias("last"), priority.alias("value")).alias("priority"),
         *document_key(),
         "doc_id",
-        per_text(partial(_digest_units, unit, max(min_words, 1)), _UNITS).alias("units"),
+        per_text(cutter.digest, UNITS).alias("units"),
     )
-    units = checkpoint(listed).select("*", F.inline("units")).drop("units")
-    place = F.struct("rank", "tie", "start")
-    first = F.min(F.struct("priority", place.alias("place"), "doc_id")).alias("first")
-    groups = units.groupBy("digest").agg(first, F.count("*").alias("copies")).where("copies > 1")
-    firsts = groups.selectExpr("digest", "first.place AS kept", "first.doc_id AS kept_doc_id")
-    later = lookup_join(units, firsts, ["digest"], "inner").where(place != F.col("kept"))
+    later = _later_occurrences(checkpoint(listed).select("*", F.inline("units")).drop("units"))
 
-    span = F.struct("start", "end", "kept_doc_id", F.col("kept.start").alias("kept_start"))
-    spans = F.sort_array(F.collect_set(span)).alias("removed_spans")
-    marked = attach(documents, later.groupBy("rank", "tie").agg(spans))
+    spans = F.sort_array(F.collect_set(F.struct("start", "end", "kept_doc_id", "kept_start")))
+    gathered = later.groupBy("rank", "tie").agg(spans.alias("removed_spans"))
+    marked = attach(documents, join_overlaps(gathered, "removed_spans"))
     gone = F.coalesce("removed_spans", F.array())
     return marked.withColumns({"text": without_spans(F.col("text"), gone), "removed_spans": gone})
 
 
-def _normalised_words(unit: bytes) -> list[bytes]:
-    folded = unicodedata.normalize("NFKC", unit.decode(errors="replace")).casefold()
-    return folded.encode().translate(_PUNCTUATION_TO_SPACE).split()
+def _later_occurrences(units: DataFrame) -> DataFrame:
+    """Keep all but the first unit of each digest, and add where that one is."""
+    # Most units occur once. Counting half of each digest rules them out before anything is sorted.
+    repeated = units.groupBy("high").count().where("count > 1").select("high")
+    shared = checkpoint(lookup_join(units, repeated, ["high"], "left_semi"), release_shuffles=True)
 
-
-def _digest_units(unit: str, min_words: int, texts: Texts) -> pa.Array:
-    breaks, found = re.compile(_BREAKS[unit]), []
-    for first, last in pairwise(texts.offsets.tolist()):
-        text = texts.data[first:last]
-        bounds = [0, *(match.end() for match in breaks.finditer(text)), len(text)]
-        found.append(
-            [
-                (start, end, xxh3_128_digest(b" ".join(words)))
-                for start, end in pairwise(bounds)
-                if len(words := _normalised_words(text[start:end])) >= min_words
-            ]
-        )
-    fields = {"start": pa.int32(), "end": pa.int32(), "digest": pa.binary()}
-    return pa.array(found, pa.list_(pa.struct(fields)))
+    place = F.struct("rank", "tie", "start")
+    first = F.min(F.struct("priority", place.alias("place"), "doc_id")).alias("first")
+    firsts = (
+        shared.groupBy("high", "low")
+        .agg(first)
+        .selectExpr("high", "low", "first.place AS kept", "first.doc_id AS kept_doc_id")
+    )
+    later = lookup_join(shared, firsts, ["high", "low"], "inner").where(place != F.col("kept"))
+    return later.withColumn("kept_start", F.col("kept.start"))

@@ -126,7 +126,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every text without the lines that read like an earlier one, with the bytes they took."""
+    """Every text without its repeated lines and 50-word passages, with the bytes they took."""
     cleaned = dedup_passages(read_input(spark, data_dir, "documents"))
     n_removed = span_bytes("removed_spans").alias("n_removed")
     return cleaned.select("doc_id", "text", n_removed, "removed_spans")

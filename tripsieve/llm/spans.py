@@ -22,6 +22,11 @@ def merge_spans(collected: str) -> Column:
     return F.arrow_udf(_merge, "array<struct<start: int, end: int>>")(collected)
 
 
+def join_overlaps(rows: DataFrame, spans: str) -> DataFrame:
+    """In a column of sorted ranges, let the first of those that overlap reach to the end of all."""
+    return rows.withColumn(spans, F.arrow_udf(_join_overlaps, rows.schema[spans].dataType)(spans))
+
+
 def span_bytes(spans: Column | str) -> Column:
     """Add up the lengths of ranges."""
     return F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
@@ -47,3 +52,15 @@ def _merge(lists: pa.Array) -> pa.Array:
     starts, ends = starts[gaps[:-1]], ends[gaps[1:]]
     spans = struct_of(start=starts.astype(np.int32), end=ends.astype(np.int32))
     return lists_of(spans, starts >> 32, len(lists))
+
+
+def _join_overlaps(lists: pa.Array) -> pa.Array:
+    spans, owner = lists.flatten(), owners(pc.list_value_length(lists).to_numpy())
+    starts, ends = (owner << 32 | spans.field(name).to_numpy() for name in ("start", "end"))
+    reach = np.maximum.accumulate(ends)
+    gaps = np.ones(len(spans) + 1, bool)
+    gaps[1:-1] = starts[1:] >= reach[:-1]
+    firsts = spans.filter(gaps[:-1])
+    fields = {field.name: firsts.field(field.name) for field in firsts.type}
+    joined = struct_of(**fields | {"end": reach[gaps[1:]].astype(np.int32)})
+    return lists_of(joined, owner[gaps[:-1]], len(lists))
