@@ -86,6 +86,16 @@ def test_a_passage_pasted_into_other_lines_stays_only_in_the_first(spark):
         assert len(removed) >= 34 and kept_doc_id < row.doc_id and removed[:34] == source[:34]
 
 
+def test_a_line_that_is_common_elsewhere_stays_where_it_first_stood_alone(spark):
+    line = prose(1, 12)
+    crowd = corpus(spark, [(n, f"{n}\n{line}") for n in range(100, 900)])
+    with as_on_a_cluster(spark):
+        found = dedup_passages(crowd.union(corpus(spark, [(7, line), (999, line)], 1)))
+        first, *later = sorted(found.select(*RESULT).collect())
+    assert first == (7, line, []) and len(later) == 801
+    assert {tuple(span[2:] for span in row.removed_spans) for row in later} == {((7, 0),)}
+
+
 def test_odd_rows(spark):
     long = prose(1, 100_000)
     rows = [(2, "né\nﬁne, DAY!\nok"), (1, "Fine  day\nok"), (3, None), (4, ""), (None, "fine day")]

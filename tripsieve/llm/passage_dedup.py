@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripsieve.llm.documents import attach, document_key
@@ -12,6 +12,9 @@ from tripsieve.llm.units import UNITS, UnitCutter
 from tripsieve.operators.joins import lookup_join
 from tripsieve.runtime import checkpoint
 
+# A digest is common once a shard of text has it this often.
+_COMMON = 3
+
 
 def dedup_passages(
     documents: DataFrame,
@@ -49,7 +52,7 @@ def dedup_passages(
         "doc_id",
         per_text(cutter.digest, UNITS).alias("units"),
     )
-    later = _later_occurrences(checkpoint(listed).select("*", F.inline("units")).drop("units"))
+    later = _later_occurrences(listed.select("*", F.inline("units")).drop("units"))
 
     spans = F.sort_array(F.collect_set(F.struct("start", "end", "kept_doc_id", "kept_start")))
     gathered = later.groupBy("rank", "tie").agg(spans.alias("removed_spans"))
@@ -59,17 +62,25 @@ def dedup_passages(
 
 
 def _later_occurrences(units: DataFrame) -> DataFrame:
-    """Keep all but the first unit of each digest, and add where that one is."""
-    # Most units occur once. Counting half of each digest rules them out before anything is sorted.
-    repeated = units.groupBy("high").count().where("count > 1").select("high")
-    shared = checkpoint(lookup_join(units, repeated, ["high"], "left_semi"), release_shuffles=True)
+    """Keep all but the first unit of each digest, and add where that one is.
 
+    One shuffle brings equal digests together and settles all but the common ones. Of those, a shard
+    sends only the few that show them to be common; the rest stay apart by document. Their first is
+    then found by partial aggregation.
+    """
     place = F.struct("rank", "tie", "start")
-    first = F.min(F.struct("priority", place.alias("place"), "doc_id")).alias("first")
-    firsts = (
-        shared.groupBy("high", "low")
-        .agg(first)
-        .selectExpr("high", "low", "first.place AS kept", "first.doc_id AS kept_doc_id")
+    first = F.min(F.struct("priority", place.alias("place"), "doc_id"))
+    is_later = place != F.col("first.place")
+
+    salt = F.when(F.col("sighting") > _COMMON, F.xxhash64("rank", "tie", F.spark_partition_id()))
+    alike = Window.partitionBy("high", "low", "salt")
+    met = units.withColumn("salt", salt).withColumns(
+        {"first": first.over(alike), "common": F.max("sighting").over(alike) >= _COMMON}
     )
-    later = lookup_join(shared, firsts, ["high", "low"], "inner").where(place != F.col("kept"))
-    return later.withColumn("kept_start", F.col("kept.start"))
+    repeated = checkpoint(met.where(F.col("common") | is_later).drop("salt"), release_shuffles=True)
+
+    common = repeated.where("common").drop("first")
+    firsts = common.groupBy("high", "low").agg(first.alias("first"))
+    settled = lookup_join(common, firsts, ["high", "low"], "inner").where(is_later)
+    later = repeated.where("NOT common").unionByName(settled)
+    return later.selectExpr("*", "first.doc_id AS kept_doc_id", "first.place.start AS kept_start")

@@ -18,11 +18,12 @@ import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from tripsieve.llm.arrays import lists_of, run_bounds, scramble, sliding_minimum, struct_of
+from tripsieve.llm.arrays import lists_of, ranges, run_bounds, scramble, sliding_minimum, struct_of
 from tripsieve.llm.texts import Texts, byte_classes
 
-# A unit's range of bytes in its text, and the two halves of its digest.
-UNITS = "array<struct<start: int, end: int, high: long, low: long>>"
+# A unit's range of bytes in its text, the two halves of its digest, and how often its shard of
+# texts has had that digest so far.
+UNITS = "array<struct<start: int, end: int, high: long, low: long, sighting: int>>"
 
 # What ends a unit.
 _BREAKS = {"line": re.compile(rb"\n"), "paragraph": re.compile(rb"\n(?:[ \t\r]*\n)+")}
@@ -54,7 +55,17 @@ class UnitCutter:
             units = np.vstack([units, _stretches(texts, self.passage_words)])
         owner, start, end, high, low = units[np.argsort(units[:, 0], stable=True)].T.copy()
         start, end = start.astype(np.int32), end.astype(np.int32)
-        return lists_of(struct_of(start=start, end=end, high=high, low=low), owner, len(texts))
+        found = struct_of(start=start, end=end, high=high, low=low, sighting=_sightings(high, low))
+        return lists_of(found, owner, len(texts))
+
+
+def _sightings(high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """Number the occurrences of each digest from 1."""
+    order = np.lexsort((low, high))
+    counts = np.diff(run_bounds(high[order], low[order]))
+    sightings = np.empty(len(order), np.int32)
+    sightings[order] = ranges(np.ones_like(counts), counts)
+    return sightings
 
 
 def _normalised(text: bytes) -> bytes:
