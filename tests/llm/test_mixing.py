@@ -10,6 +10,7 @@ from tests.llm.support import as_on_a_cluster, kept_its_columns, with_clashes
 from tests.support import assert_same_rows, read_rows
 from tripsieve.llm import queries
 from tripsieve.llm.mixing import Recipe, mix_sources, plan_mix
+from tripsieve.operators import ordered
 from tripsieve.sources.inputs import typed_rows
 
 WEIGHTS = "source string, weight double"
@@ -66,6 +67,20 @@ def test_longer_texts_are_likelier_and_reruns_agree(spark):
         assert_same_rows(plan_mix(documents(spark, rows[::-1]).repartition(5), given), plan)
 
 
+def test_a_sample_can_end_among_repeated_rows(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "HOT_KEY_ROWS", 200)
+    rows = [(1, "x y z", "a")] * 900 + [(None, "x y", None)] * 100
+    rows += [(n, "w", "a") for n in range(2, 50)]
+    weights = {"a": 5, None: 1}
+    tables = documents(spark, rows), typed_rows(spark, weights.items(), WEIGHTS)
+    plan = plan_mix(*tables).collect()
+    assert_meets_targets(plan, weights)
+    mixed = mix_sources(*tables).collect()
+    taken = [(row.doc_id, copy + 1) for row in plan for copy in range(row.copies)]
+    assert_same_rows([(row.doc_id, row.copy) for row in mixed], taken)
+    assert all(map(kept_its_columns, mixed))
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "a"), (2, " \n", "blank"), (None, "x y", "a"), *[(3, "x\x0by", "a")] * 2]
     rows += [(4, "w " * 300_000, "unweighted"), (5, "x\xa0y", None)]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tripsieve.llm.documents import unused_name
 from tripsieve.operators.joins import broadcast_if_small
+from tripsieve.operators.ordered import OrderedGroups
 from tripsieve.runtime import checkpoint
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -46,11 +47,10 @@ def plan_mix(documents: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()
 
     Null is a source like any other. Weights of one source add up, and a source without a positive
     weight gets nothing. Null and blank texts have size 0 and are not taken. Repeated rows each
-    count, and are taken equally often. Other columns are ignored.
+    count; where a sample ends among them, it takes as many as it needs. Other columns are ignored.
     """
     sizes = checkpoint(documents.select("doc_id", *_measures(recipe)))
-    allotted = _with_source(sizes, _quotas(sizes, weights, recipe))
-    planned = allotted.withColumn("copies", _copies(recipe))
+    planned = _with_copies(sizes, _quotas(sizes, weights, recipe), recipe)
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return planned.select("doc_id", "source", "size", "source_size", "target", "copies", taken)
 
@@ -60,8 +60,8 @@ def mix_sources(documents: DataFrame, weights: DataFrame, recipe: Recipe = Recip
     quotas = _quotas(checkpoint(documents.select(*_measures(recipe))), weights, recipe)
     row = unused_name(documents, "_row")
     rows = documents.drop("copy").select(F.struct("*").alias(row), *_measures(recipe))
-    numbers = F.slice(F.sequence(F.lit(1), F.lit(recipe.max_copies)), 1, _copies(recipe))
-    return _with_source(rows, quotas).select(f"{row}.*", F.explode(numbers).alias("copy"))
+    numbers = F.slice(F.sequence(F.lit(1), F.lit(recipe.max_copies)), 1, F.col("copies"))
+    return _with_copies(rows, quotas, recipe).select(f"{row}.*", F.explode(numbers).alias("copy"))
 
 
 def _measures(recipe: Recipe) -> list[Column]:
@@ -89,9 +89,26 @@ def _pareto_rank(recipe: Recipe) -> Column:
     return against / (against + (1 - draw) * inclusion)
 
 
-def _copies(recipe: Recipe) -> Column:
-    sampled = F.when(_pareto_rank(recipe) <= F.col("last_rank"), 1).otherwise(0)
-    return F.when(F.col("size") > 0, F.col("whole_copies") + sampled).otherwise(0)
+def _with_copies(rows: DataFrame, quotas: DataFrame, recipe: Recipe) -> DataFrame:
+    """Add ``copies``: the certain ones, and one more for a row in its source's sample."""
+
+    def copies(sampled: Column) -> Column:
+        extra = F.when(sampled, 1).otherwise(0)
+        return F.when(F.col("size") > 0, F.col("whole_copies") + extra).otherwise(0)
+
+    rank = _pareto_rank(recipe)
+    allotted = _with_source(rows, quotas).withColumn("copies", copies(rank <= F.col("last_rank")))
+    if quotas.where("tie IS NOT NULL").isEmpty():
+        return allotted
+
+    # Repeated rows share one rank. They queue in any order, since nothing tells them apart.
+    is_tied = F.coalesce(rank == F.col("tie.rank"), F.lit(False))
+    turns = {"queue": F.struct("source"), "turn": F.monotonically_increasing_id()}
+    tied = checkpoint(allotted.where(is_tied).withColumns(turns))
+    queued = OrderedGroups.of(tied, ["queue"], ["turn"], lambda same: same).running_totals(["size"])
+    comes_nearer = F.col("size_so_far") - F.col("size") / 2 <= F.col("tie.words")
+    settled = queued.withColumn("copies", copies(comes_nearer)).select(*allotted.columns)
+    return allotted.where(~is_tied).union(settled)
 
 
 def _quotas(sizes: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
@@ -138,7 +155,8 @@ def _last_ranks(ranked: DataFrame) -> DataFrame:
     """Find where each source's ranking has given its remainder, without sorting the source.
 
     The ranks of n documents fall into the square root of n bands. Totals by band show in which
-    one the sample ends, and only that band is put in order.
+    one the sample ends, and only that band is put in order. If it ends among several rows of one
+    rank, ``tie`` has that ``rank`` and the ``words`` still wanted of them.
     """
     banded = ranked.withColumn("band", F.floor(F.col("rank") * F.col("bands")))
     words, so_far = F.sum("size").alias("words"), F.col("so_far")
@@ -155,8 +173,12 @@ def _last_ranks(ranked: DataFrame) -> DataFrame:
         F.max(F.when(inside, F.col("top"))).alias("rank_before"),
     )
     border = _with_source(banded, checkpoint(borders)).where("band = border")
-    ranks = border.groupBy("source", "rank", "remainder", "words_before", "rank_before").agg(words)
+    by_rank = border.groupBy("source", "rank", "remainder", "words_before", "rank_before")
+    ranks = by_rank.agg(words, F.count("*").alias("rows"))
     ranks = ranks.withColumn("so_far", F.col("words_before") + running("rank"))
-    comes_nearer = so_far - F.col("words") / 2 <= F.col("remainder")
+    wanted = F.col("remainder") - (so_far - F.col("words"))
+    is_split = (F.col("rows") > 1) & (wanted > 0) & (wanted < F.col("words"))
+    comes_nearer = ~is_split & (F.col("words") / 2 <= wanted)
     last_rank = F.max(F.when(comes_nearer, F.col("rank")).otherwise(F.col("rank_before")))
-    return checkpoint(ranks.groupBy("source").agg(last_rank.alias("last_rank")))
+    tie = F.max(F.when(is_split, F.struct("rank", wanted.alias("words"))))
+    return checkpoint(ranks.groupBy("source").agg(last_rank.alias("last_rank"), tie.alias("tie")))
