@@ -52,7 +52,9 @@ def dedup_passages(
         "doc_id",
         per_text(cutter.digest, UNITS).alias("units"),
     )
-    later = _later_occurrences(listed.select("*", F.inline("units")).drop("units"))
+    # Before a plain inline, Spark would digest every text once more, to skip those without units.
+    units = listed.select("*", F.inline_outer("units")).drop("units").where("high IS NOT NULL")
+    later = _later_occurrences(units)
 
     spans = F.sort_array(F.collect_set(F.struct("start", "end", "kept_doc_id", "kept_start")))
     gathered = later.groupBy("rank", "tie").agg(spans.alias("removed_spans"))
