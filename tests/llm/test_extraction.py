@@ -37,6 +37,21 @@ LAYOUTS = {
         <tr><td>{notice}</table></form>""",
     "no headline": """<div class="a">{notice}</div><div class="b"><h2>{title}</h2>{body}</div>
         <div class="c">{advert}</div>""",
+    "topics as classes": """<header>{menu}</header><article class="post category-social tag-ads">
+        <h1 id="search">{title}</h1><div class="text with-ads no-sidebar">{body}</div></article>
+        <div id="disqus_thread">{comments}</div><aside>{advert}</aside>""",
+    "framed by a form": """<form><div class="menu">{menu}</div><div><h2>{title}</h2>{body}</div>
+        <div class="footer">{notice}</div></form>""",
+    "framed by widgets": """<form><div class="widget"><article><h3>{title}</h3>{body}</article>
+        <div class="comments">{comments}</div></div><div class="widget">{advert}</div></form>""",
+    "framed with the sidebar": """<div class="sidebar-layout"><main><p>{title}</p>{body}</main>
+        <aside>{advert}</aside></div><footer>{notice}</footer>""",
+    "names run together": """<div id="topnav">{menu}</div><div><h1>{title}</h1>{body}
+        <div class="adbox">{advert}</div><div id="commentlist">{comments}</div></div>""",
+    "custom elements": """<site-header>{notice}</site-header><h1>{title}</h1>{body}
+        <amp-ad>{advert}</amp-ad><site-footer><p>{advert}</p></site-footer>""",
+    "adverts within": """<article><h1>{title}</h1><a class="promo" href="/x"><p>{advert}</p></a>
+        {body}<div aria-label="Advertisement">{advert}</div><p aria-hidden="true">{advert}""",
 }
 SCRAPS = "<div> </div> <p> </p> <h1> <nav> <a> <td> x y < &".split()
 
@@ -114,13 +129,27 @@ def test_copies_of_one_page_are_not_taken_for_a_template(layout):
         ("<section><p>long enough</p></section><section><p>b</p></section>", "long enough\nb"),
         ("<div>" * 3000 + "deep<nav>menu</nav>", "deep"),
         ("<p>same</p>" * 4 + "&#" + "9" * 5000 + ";<a href='cut", "same\n" * 4 + "�"),
+        ("<pre>x <span class=comment># why</span></pre><p><a class=related>y</a>", "x # why\ny"),
+        ("<p>a<iframe src=x /><svg><title/></svg><p>b<iframe>c</iframe>", "a\nb"),
     ],
-    ids=range(7),
+    ids=range(9),
 )
 def test_markup_within_an_article(inner, text):
     assert article_of(f"<title>no</title><nav>no</nav><article>{inner}") == text
 
 
+@pytest.mark.parametrize(
+    "furniture",
+    [
+        "<form><h2>Sign in</h2><p>Enter your name</p></form>",
+        "<div class=widget><h3>About us</h3><p>We write things</p></div>",
+        "<div class=comments><h3>Your views</h3><div class=comment>First</div></div>",
+    ],
+)
+def test_a_page_of_furniture_alone_has_no_article(furniture):
+    assert article_of(f"<nav>Home</nav>{furniture}<footer>Imprint</footer>") == ""
+
+
 @settings(deadline=None)
 @given(st.lists(st.lists(st.sampled_from(SCRAPS)), min_size=1))
 def test_any_tag_soup_can_be_aligned_and_matched(soups):

@@ -2,14 +2,14 @@
 
 An article is where pages differ at length in unlinked text. Menus are links, notices and footers
 read the same on every page, and comments are a repeated group of records. Markup that calls an
-element furniture is believed, unless that element holds the headline and most of the text.
+element furniture is believed, unless that element turns out to be a frame around the article.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-from tripsieve.llm.markup import FURNITURE, PROSE_TAGS, tag_of
+from tripsieve.llm.markup import FURNITURE, HEADING_TAGS, PROSE_TAGS, tag_of
 from tripsieve.llm.wrappers import MIXTURE, TEXT, Node
 
 # A text that is the same on this many pages, and differs on none, belongs to the template.
@@ -20,6 +20,8 @@ _TEMPLATE_WEIGHT, _LANDMARK_WEIGHT = 0.05, 8
 _MENU_LINK_SHARE = 0.8
 # Elements that repeat within articles too.
 _SUBDIVISIONS = frozenset({"section", "table", "tr", "td", "th"})
+# Words in the label of furniture that some sites put around all of their content.
+_FRAME_WORDS = frozenset({"form", "widget", "content"})
 
 
 class _Part:
@@ -39,11 +41,14 @@ class _Part:
             self.chars = sum(part.chars for part in self.parts)
             self.unlinked = sum(part.unlinked for part in self.parts)
         self.has_headline = self.tag == "h1" or any(part.has_headline for part in self.parts)
+        self.has_main = self.tag == "main" or any(part.has_main for part in self.parts)
+        self.has_heading = self.tag in HEADING_TAGS or any(part.has_heading for part in self.parts)
         self.has_article, self.weight = False, 0.0
 
     def weigh(self, page_text: float) -> None:
         """Settle what is furniture, and how much likely article text each other part holds."""
-        self.furniture &= not (self.has_headline and self.unlinked > page_text / 2)
+        leading = self.tag == "article" or self.unlinked > page_text / 2
+        self.furniture &= not (self.has_main or (self.has_headline and leading))
         if self.furniture:
             self.has_headline &= "header" in self.node.label
             return
@@ -59,6 +64,19 @@ class _Part:
                 for part in self.parts
             )
 
+    def in_sight(self) -> Iterator[_Part]:
+        """Visit the parts below this one, without looking into furniture."""
+        for part in self.parts:
+            yield part
+            if not part.furniture:
+                yield from part.in_sight()
+
+    def may_be_frame(self) -> bool:
+        """Tell whether this is a form or widget with a page's make-up: headings and furniture."""
+        named = _FRAME_WORDS.intersection(self.node.label.removeprefix(FURNITURE).split())
+        plausible = self.furniture and bool(named) and self.has_heading and not self.template
+        return plausible and any(p.furniture or p.tag == "article" for p in self.in_sight())
+
     def count_like(self, part: _Part) -> int:
         """Count the elements here that have the label of one of them."""
         return sum(other.node.count for other in self.parts if other.node.label == part.node.label)
@@ -84,6 +102,9 @@ def article_blocks(page: Node) -> list[int]:
     """
     root = _Part(page)
     root.weigh(root.unlinked)
+    while frame := _frame(root):
+        frame.furniture = False
+        root.weigh(root.unlinked)
     path = _path_to_body(root)
     if tagged := [part for part in path if part.tag == "article"]:
         article, headlines = tagged[-1], list(_headlines(tagged[-1]))
@@ -99,6 +120,16 @@ def _members(node: Node) -> Iterator[Node]:
         yield from _members(child) if child.label == MIXTURE else [child]
 
 
+def _frame(root: _Part) -> _Part | None:
+    """Find the furniture that frames the article, if there is no sign of one outside it."""
+    if root.has_article:
+        return None
+    parts = list(root.in_sight())
+    if any(p.tag in HEADING_TAGS and not (p.furniture or p.template) for p in parts):
+        return None
+    return max(filter(_Part.may_be_frame, parts), key=lambda part: part.unlinked, default=None)
+
+
 def _path_to_body(root: _Part) -> list[_Part]:
     """Go down into the most promising box, for as long as it outweighs the text around it."""
     path = [root]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from itertools import groupby
+from itertools import groupby, takewhile
 from zlib import crc32
 
 from tripsieve.llm.wrappers import TEXT, Node, mixture_of
@@ -14,15 +14,23 @@ from tripsieve.llm.wrappers import TEXT, Node, mixture_of
 FURNITURE = "-"
 
 # Elements that hold running text.
-PROSE_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd pre blockquote figure".split())
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PROSE_TAGS = HEADING_TAGS.union("p ul ol li dl dt dd pre blockquote figure".split())
 # Elements that are page furniture, and words that mark one as such in a class, id or role.
 _FURNITURE_TAGS = frozenset("nav menu header footer aside form dialog".split())
-_FURNITURE_WORDS = frozenset(
-    """nav navbar navigation menu breadcrumb breadcrumbs pagination toolbar header masthead banner
-    footer contentinfo aside sidebar complementary widget related share sharing social ad ads advert
-    adverts advertisement advertising promo sponsor sponsored cookie cookies consent notice alert
-    newsletter subscribe signup login search popup modal dialog comment comments replies""".split()
+_FURNITURE_WORDS = """nav navigation menu breadcrumb breadcrumbs pagination toolbar header masthead
+    banner footer contentinfo aside sidebar complementary widget related share sharing social ad ads
+    adsbygoogle advert adverts advertisement advertising promo sponsor sponsored cookie cookies
+    consent notice alert newsletter subscribe signup login search popup modal dialog comment
+    comments replies respond disqus""".split()
+# Such a word may be run together with its place or its shape, as in "topnav" and "commentlist".
+_FURNITURE_NAME = re.compile(
+    "(?:top|bottom|left|right|side|main|page|site|sub)?"
+    f"(?:{'|'.join(_FURNITURE_WORDS)})"
+    "(?:area|bar|block|box|form|links|list|slot|wrap|wrapper)?"
 )
+# What follows one of these in a name is a state or a topic, as in "has-sidebar" and "tag-ads".
+_QUALIFIERS = frozenset("has with without no tag category topic".split())
 # Elements that start a new block of text, and those among them that have no content.
 _BLOCK_TAGS = PROSE_TAGS.union(
     _FURNITURE_TAGS,
@@ -46,7 +54,8 @@ _ENDS = {
 
 _TAG = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z))
-      | <(script|style|title|textarea|noscript|template|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)
+      | <(script|style|(?:title|textarea|noscript|template|iframe)(?![^>]*+(?<=/)>))
+        (?=[\s/>]).*?(?:</\1\s*>|\Z)
       | <(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)
       | <[!?/][^>]*+>?""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
@@ -85,17 +94,34 @@ def parse(markup: str) -> tuple[Node, list[str]]:
 def _label(tag: str, attributes: str) -> str:
     """Name an element by its tag and its first class or id, less the digits that vary by page."""
     if not attributes:
-        return FURNITURE + tag if tag in _FURNITURE_TAGS else tag
+        return FURNITURE + tag if _is_furniture_tag(tag) else tag
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(attribute, "") for attribute in ("class", "id", "role")).split()
-    words = [[word.lower() for word in _NAME_WORD.findall(name)] for name in names]
+    # A heading's id is an anchor made from its wording, whatever that is about.
+    naming = ("class", "role") if tag in HEADING_TAGS else ("class", "id", "role")
+    names = [_words(name) for attribute in naming for name in values.get(attribute, "").split()]
     furniture = (
-        tag in _FURNITURE_TAGS
-        or any(_FURNITURE_WORDS.intersection(name) for name in words)
+        _is_furniture_tag(tag)
+        or any(map(_names_furniture, names))
+        or _FURNITURE_NAME.fullmatch(values.get("aria-label", "").lower())
         or "hidden" in values
+        or values.get("aria-hidden") == "true"
         or _HIDING_STYLE.search(values.get("style", ""))
     )
-    return (FURNITURE if furniture else "") + " ".join([tag, *(words[0] if words else [])])
+    return (FURNITURE if furniture else "") + " ".join([tag, *(names[0] if names else [])])
+
+
+def _words(name: str) -> list[str]:
+    return [word.lower() for word in _NAME_WORD.findall(name)]
+
+
+def _names_furniture(words: list[str]) -> bool:
+    own = takewhile(lambda word: word not in _QUALIFIERS, words)
+    return any(map(_FURNITURE_NAME.fullmatch, own))
+
+
+def _is_furniture_tag(tag: str) -> bool:
+    """Know the standard tags, and a site's own, such as ``<site-footer>``."""
+    return tag in _FURNITURE_TAGS or ("-" in tag and _names_furniture(_words(tag)))
 
 
 def _grouped(children: list[Node]) -> list[Node]:
@@ -143,7 +169,7 @@ class _Reader:
         self._linked_chars += len(text) * self._in_link
 
     def start(self, tag: str, attributes: str) -> None:
-        if tag in _BLOCK_TAGS:
+        if tag in _BLOCK_TAGS or _is_furniture_tag(tag):
             self._end_block()
             while self._open[-1][0] == "p" or self._open[-1][0] in _ENDS.get(tag, ()):
                 self._close()
@@ -156,19 +182,21 @@ class _Reader:
             self._end_block()
         elif tag == "a":
             self._in_link = True
+            # In running text a link is part of the sentence, whatever it is called.
+            if self._muted or self._open[-1][0] not in PROSE_TAGS:
+                self._start_inline(tag, attributes)
         elif tag not in _VOID_TAGS and tag not in _PAGE_TAGS and not attributes.endswith("/"):
             self._start_inline(tag, attributes)
 
     def end(self, tag: str) -> None:
-        if tag in _BLOCK_TAGS or tag in _BREAK_TAGS:
+        if tag in _BLOCK_TAGS or tag in _BREAK_TAGS or _is_furniture_tag(tag):
             self._end_block()
             remaining = self._open_tags[tag] - 1
             while self._open_tags[tag] > max(remaining, 0):
                 self._close()
-        elif tag == "a":
-            self._in_link = False
         elif self._muted[-1:] == [tag]:
             self._muted.pop()
+        self._in_link &= tag != "a"
 
     def finish(self) -> Node:
         self._end_block()
@@ -183,9 +211,13 @@ class _Reader:
     def _start_inline(self, tag: str, attributes: str) -> None:
         if self._muted:
             self._muted += [tag] * (tag == self._muted[0])
-        elif tag in _CONTROL_TAGS or _label(tag, attributes).startswith(FURNITURE):
+        elif tag in _CONTROL_TAGS or self._is_inline_furniture(tag, attributes):
             self._muted, self._muted_depth = [tag], len(self._open)
 
+    def _is_inline_furniture(self, tag: str, attributes: str) -> bool:
+        """In a code listing, names such as "comment" only choose a colour."""
+        return not self._open_tags["pre"] and _label(tag, attributes).startswith(FURNITURE)
+
     def _end_block(self) -> None:
         if not self._pieces:
             return
