@@ -6,6 +6,7 @@ from itertools import combinations
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,9 +16,11 @@ from tests.support import read_rows
 from tripsieve.llm import queries
 from tripsieve.llm.calibration import sigmoid
 from tripsieve.llm.examples import labelled_examples
+from tripsieve.llm.lexicon import Lexicon
 from tripsieve.llm.network import Network
 from tripsieve.llm.quality import fit_quality
 from tripsieve.llm.segments import maximal_segments
+from tripsieve.llm.texts import ALPHANUMERIC, Texts
 from tripsieve.llm.toxicity import fit_toxicity
 from tripsieve.sources.inputs import typed_rows
 
@@ -96,6 +99,21 @@ def test_every_toxic_passage_of_a_very_long_text_is_found(spark):
     assert all(map(kept_its_columns, scored))
 
 
+def test_a_few_toxic_examples_teach_a_word_but_one_that_repeats_it_does_not(spark):
+    rows = [(n, prose(n, 100)) for n in range(4, 60)]
+    rows += [(n, " ".join(f"{prose(n + k, 30)} {INSULT}" for k in (100, 200))) for n in range(4)]
+    rows[-1] = (3, rows[-1][1] + " teapot" * 500)
+    labels = typed_rows(spark, [(n, 1, int(n < 4)) for n in range(60)], LABELS)
+    log_odds = fit_toxicity(corpus(spark, rows), labels).lexicon.log_odds
+    assert log_odds["zwerg"] > 5 * log_odds.get("teapot", 0) >= 0
+
+
+def test_a_rare_form_weighs_at_least_as_much_as_its_stem():
+    lexicon = Lexicon({"grobn*": 2000, "grobnaks": 100})
+    words = Texts.of(pa.array(["Grobnaks grobnaked other"])).words(ALPHANUMERIC)
+    assert lexicon.weigh(words).tolist() == [2100, 2000, 0]
+
+
 def test_quality_is_judged_on_the_whole_text_alone(spark):
     rows = [(n, prose(n, 80) if n % 3 else prose(n, 80).replace(" ", "$$ ")) for n in range(150)]
     labels = typed_rows(spark, [(n, int(n % 3 > 0), 0) for n in range(150)], LABELS)

@@ -19,20 +19,22 @@ UNITS = 1000
 FOLDS = 5
 
 _STEM_CHARS = 5
+# A text's second use of a term is further evidence. More would let one text outvote all others.
+_SIGHTINGS_PER_TEXT = 2
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The log-odds of telling words, and of word beginnings (``stem*``) for all other words."""
+    """The log-odds of telling words and word beginnings (``stem*``)."""
 
     log_odds: dict[str, int]
 
     def weigh(self, words: Words) -> np.ndarray:
-        """Give the log-odds of each word, 0 for one that tells nothing."""
+        """Give each word its own log-odds plus its stem's, which vouches for rare forms."""
 
         def look_up(spelling: bytes) -> int:
             word = _fold_case(spelling)
-            return self.log_odds.get(word) or self.log_odds.get(_stem(word), 0)
+            return self.log_odds.get(word, 0) + self.log_odds.get(_stem(word), 0)
 
         return words.map(look_up)
 
@@ -42,12 +44,13 @@ def learn_lexicons(
 ) -> tuple[Lexicon, list[Lexicon]]:
     """Learn a lexicon from all examples, and for each fold one that has not seen that fold.
 
-    A term counts once per text. The prior adds ``prior`` sightings of it, shared between the
-    labels as all sightings are, and its log-odds are then drawn towards 0 by ``caution`` standard
-    errors. A lexicon has at most the ``most_terms`` terms that carry the most evidence.
+    A text sights a term once, or twice if it repeats it. The prior adds ``prior`` sightings,
+    shared between the labels as all sightings are, and the log-odds are then drawn towards 0 by
+    ``caution`` standard errors. A lexicon has at most the ``most_terms`` terms that carry the most
+    evidence.
     """
-    sightings = examples.mapInArrow(_count_terms, "term string, cell long, texts long")
-    cells = (F.expr(f"sum(if(cell = {cell}, texts, 0))") for cell in range(2 * FOLDS))
+    sightings = examples.mapInArrow(_count_terms, "term string, cell long, times long")
+    cells = (F.expr(f"sum(if(cell = {cell}, times, 0))") for cell in range(2 * FOLDS))
     counts = checkpoint(sightings.groupBy("term").agg(F.array(*cells).alias("seen")))
     seen = [F.col("seen")[cell] for cell in range(2 * FOLDS)]
     totals = counts.select(*(F.coalesce(F.sum(cell), F.lit(0)) for cell in seen)).first()
@@ -60,8 +63,8 @@ def learn_lexicons(
 
     estimates = [log_odds_without(fold) for fold in (None, *range(FOLDS))]
     strength = F.array_max(F.transform("log_odds", lambda one: F.abs(one)))
-    terms = counts.select("term", sum(seen).alias("texts"), F.array(*estimates).alias("log_odds"))
-    telling = terms.where(strength > 0).orderBy(F.desc(strength * F.col("texts")), "term")
+    terms = counts.select("term", sum(seen).alias("times"), F.array(*estimates).alias("log_odds"))
+    telling = terms.where(strength > 0).orderBy(F.desc(strength * F.col("times")), "term")
     rows = telling.limit(most_terms).collect()
     whole, *folds = (
         Lexicon({row.term: row.log_odds[n] for row in rows if row.log_odds[n]})
@@ -88,7 +91,7 @@ def _stem(word: str) -> str:
 
 
 def _count_terms(batches: Batches) -> Batches:
-    """Count the texts with each word and each stem, by label and fold."""
+    """Count the sightings of each word and each stem, by label and fold."""
     for batch in batches:
         cells = batch["label"].to_numpy() * FOLDS + batch["family"].to_numpy() % FOLDS
         for rows, texts in text_shards(batch["text"]):
@@ -99,8 +102,10 @@ def _count_terms(batches: Batches) -> Batches:
                 terms = pa.array(names, pa.string()).dictionary_encode()
                 numbers = terms.indices.take(spellings.indices).to_numpy().astype(np.int64)
                 pairs = np.sort(numbers * len(texts) + words.owner)
-                term, text = np.divmod(pairs[run_bounds(pairs)[:-1]], len(texts))
+                bounds = run_bounds(pairs)
+                sighted = np.repeat(bounds[:-1], np.minimum(np.diff(bounds), _SIGHTINGS_PER_TEXT))
+                term, text = np.divmod(pairs[sighted], len(texts))
                 tallies = np.bincount(term * 2 * FOLDS + cells[rows][text])
                 term, cell = np.divmod(np.flatnonzero(tallies), 2 * FOLDS)
                 found = {"term": terms.dictionary.take(term), "cell": cell}
-                yield pa.record_batch(found | {"texts": tallies[tallies > 0]})
+                yield pa.record_batch(found | {"times": tallies[tallies > 0]})
