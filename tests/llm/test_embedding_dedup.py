@@ -10,7 +10,7 @@ from tests.support import assert_same_rows, read_rows
 from tripsieve.llm import queries
 from tripsieve.llm.embedding_dedup import embedding_groups
 from tripsieve.llm.link_recall import link_recall
-from tripsieve.llm.quantiser import Quantiser, learn_rotation, unit_rows
+from tripsieve.llm.quantiser import Cliques, Quantiser, learn_rotation, unit_rows
 from tripsieve.sources.inputs import typed_rows
 
 
@@ -77,6 +77,26 @@ def test_a_third_of_the_rows_in_one_group_are_counted_exactly(spark, sample_rows
     assert_same_rows(found, plain_groups(ids, vectors))
 
 
+def test_no_link_of_a_loose_group_in_large_tiles_is_counted_twice(spark):
+    random = np.random.default_rng(5)
+    crowd = turned(unit_rows(np.ones((300, 16))), 0.95, random)
+    vectors = np.vstack([random.normal(size=(200, 16)), crowd, crowd[:10]])
+    groups = embedding_groups(
+        embeddings(spark, enumerate(vectors.tolist())), recall=0.9999, block_rows=64
+    )
+    found = np.array([row.n_links for row in groups.orderBy("vec_id").collect()])
+    true = np.array([row[1] for row in plain_groups(range(len(vectors)), vectors)])
+    assert (found <= true).all() and found.sum() >= 0.99 * true.sum()
+
+
+def test_a_clique_is_centred_on_its_group_and_all_of_its_pairs_are_links():
+    random = np.random.default_rng(6)
+    crowd = turned(unit_rows(np.ones((200, 64))), 0.98, random)
+    units = np.vstack([crowd, unit_rows(random.normal(size=(400, 64)))])
+    assert Cliques.fit(units, 0.9).assign(units).tolist() == [0] * 200 + [None] * 400
+    assert 0.9 < (crowd @ crowd.T).min() < np.median(crowd @ crowd.T) < 0.97
+
+
 def test_the_given_embeddings_equal_brute_force(spark, given_data):
     ids, vectors, _ = zip(*read_rows(given_data, "embeddings"))
     found = queries.near_duplicate_embeddings(spark, given_data)

@@ -15,7 +15,7 @@ from tests.support import assert_same_rows, read_rows
 from tripsieve.llm import golay, queries
 from tripsieve.llm.components import EDGES, label_components
 from tripsieve.llm.simhash import drop_near_duplicates, link_fingerprints, simhash_groups
-from tripsieve.llm.tiles import TILE_COLUMNS, candidates, cut_into_tiles
+from tripsieve.llm.tiles import TILE_COLUMNS, candidates, cut_into_tiles, passing
 from tripsieve.sources.inputs import typed_rows
 
 NODES = "node long, least_id long"
@@ -48,7 +48,8 @@ def meetings(tiles) -> Counter:
     table = tiles.orderBy(*TILE_COLUMNS).toArrow()
     assert max(Counter(table["tile"].to_pylist()).values()) < 45
     nodes = table["node"].to_numpy()
-    pairs = (zip(nodes[left], nodes[right]) for left, right in candidates(table))
+    listed = (passing(True, *portion) for portion in candidates(table))
+    pairs = (zip(nodes[left], nodes[right]) for left, right in listed)
     return Counter(frozenset(pair) for portion in pairs for pair in portion)
 
 

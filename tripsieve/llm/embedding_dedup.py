@@ -8,7 +8,6 @@ are counted, and compared only with outsiders.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -22,7 +21,7 @@ from tripsieve.llm.components import EDGES, Forest, label_components
 from tripsieve.llm.documents import wide_digest
 from tripsieve.llm.quantiser import SKETCH_WORDS, Cliques, Quantiser, unit_rows
 from tripsieve.llm.shipping import ship
-from tripsieve.llm.tiles import TILE_COLUMNS, candidates, cut_into_tiles, map_tiles
+from tripsieve.llm.tiles import TILE_COLUMNS, candidates, cut_into_tiles, map_tiles, passing
 from tripsieve.operators.joins import lookup_join
 from tripsieve.runtime import checkpoint
 
@@ -120,11 +119,10 @@ def _searched_links(
     return map_tiles(retrieved.join(coded, "node"), partial(_rerank, quantiser, threshold), _LINKS)
 
 
-def _across_cliques(tiles: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _cliques(tiles: pa.Table) -> np.ndarray:
+    """Give each row's clique, or else a number that no other row has."""
     clique = tiles["clique"].fill_null(-1).to_numpy()
-    for left, right in candidates(tiles):
-        apart = (clique[left] < 0) | (clique[left] != clique[right])
-        yield left[apart], right[apart]
+    return np.where(clique < 0, ~np.arange(len(tiles)), clique)
 
 
 def _table_entries(quantiser: Broadcast[Quantiser], batches: Batches) -> Batches:
@@ -139,12 +137,11 @@ def _table_entries(quantiser: Broadcast[Quantiser], batches: Batches) -> Batches
 def _retrieve(quantiser: Broadcast[Quantiser], tiles: pa.Table) -> pa.RecordBatch:
     """Keep the entries that meet a sketch within the Hamming radius."""
     sketches = lists_as_rows(tiles["sketch"], SKETCH_WORDS)
-    wanted = np.zeros(len(tiles), bool)
-    for left, right in _across_cliques(tiles):
-        undecided = ~(wanted[left] & wanted[right])
-        left, right = left[undecided], right[undecided]
-        close = quantiser.value.close(sketches, left, right)
-        wanted[left[close]] = wanted[right[close]] = True
+    clique, wanted = _cliques(tiles), np.zeros(len(tiles), bool)
+    for left, right in candidates(tiles):
+        if not (wanted[left].all() and wanted[right].all()):
+            close = (clique[left] != clique[right]) & quantiser.value.close(sketches, left, right)
+            wanted[np.concatenate(passing(close, left, right))] = True
     return pa.record_batch({name: tiles[name].to_numpy()[wanted] for name in TILE_COLUMNS})
 
 
@@ -153,18 +150,20 @@ def _rerank(shipped: Broadcast[Quantiser], threshold: float, tiles: pa.Table) ->
     nodes, copies = tiles["node"].to_numpy(), tiles["copies"].to_numpy()
     codes = lists_as_rows(tiles["code"], quantiser.code_words)
     units = unit_rows(lists_as_rows(tiles["vector"], len(quantiser.centre)))
-    keys, tables = quantiser.keys(codes), tiles["bucket"].to_numpy() >> 32
+    clique, tables = _cliques(tiles), tiles["bucket"].to_numpy() >> 32
+    # A pair belongs to the first table that it meets in, so that it is counted once. From a row's
+    # own table on, its keys are replaced by its number, which matches no other row.
+    keys = quantiser.keys(codes).astype(np.uint32)
+    earlier = np.arange(len(keys))[:, None] < tables
+    earlier_keys = np.where(earlier, keys, np.arange(len(tiles), dtype=np.uint32))
 
     forest, links = Forest(nodes), np.zeros(len(tiles), np.int64)
-    for left, right in _across_cliques(tiles):
-        # A pair belongs to the first table that it meets in, so that it is counted once.
-        for table, key in enumerate(keys):
-            new = (key[left] != key[right]) | (tables[left] <= table)
-            left, right = left[new], right[new]
-        close = quantiser.close(codes, left, right)
-        left, right = left[close], right[close]
-        linked = _cosines(units, left, right) >= threshold
-        left, right = left[linked], right[linked]
+    for left, right in candidates(tiles):
+        new = clique[left] != clique[right]
+        for key in earlier_keys[: tables[left].max(initial=0)]:
+            new &= key[left] != key[right]
+        left, right = passing(new & (_cosines(units, left, right, new) >= threshold), left, right)
+        left, right = passing(quantiser.close(codes, left, right), left, right)
         forest.join(left, right)
         np.add.at(links, left, copies[right])
         np.add.at(links, right, copies[left])
@@ -175,8 +174,14 @@ def _rerank(shipped: Broadcast[Quantiser], threshold: float, tiles: pa.Table) ->
     return pa.concat_batches([edges.append_column("links", no_counts), pa.record_batch(counts)])
 
 
-def _cosines(units: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    cosines = np.empty(len(left))
-    for part in slices_by_weight(np.full(len(left), units.shape[1]), _COMPONENTS_HELD):
-        cosines[part] = np.einsum("ij,ij->i", units[left[part]], units[right[part]])
+def _cosines(
+    units: np.ndarray, left: np.ndarray, right: np.ndarray, needed: np.ndarray
+) -> np.ndarray:
+    """Give the cosines of a portion of candidates; those not ``needed`` may be left at 0."""
+    if needed.ndim == 2:
+        return units[left.ravel()] @ units[right.ravel()].T
+    cosines, pairs = np.zeros(len(left)), np.flatnonzero(needed)
+    for part in slices_by_weight(np.full(len(pairs), units.shape[1]), _COMPONENTS_HELD):
+        some = pairs[part]
+        cosines[some] = np.einsum("ij,ij->i", units[left[some]], units[right[some]])
     return cosines

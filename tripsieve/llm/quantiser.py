@@ -16,7 +16,7 @@ SKETCH_WORDS = 4
 _WORD_BITS = 64
 _ROTATION_STEPS = 20
 _TRIAL_PAIRS = 2000
-_PIVOTS_TRIED, _SMALLEST_CLIQUE = 1000, 16
+_SEEDS_TRIED, _SMALLEST_CLIQUE = 1000, 16
 # Centring balances the bits but widens angles. A centre this long at most doubles them.
 _LONGEST_CENTRE = 0.5
 
@@ -96,7 +96,7 @@ class Quantiser:
         return np.ascontiguousarray(substrings.reshape(-1, len(codes)))
 
     def close(self, codes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Tell which pairs of rows have sketches within the radius."""
+        """Tell which pairs of rows have sketches within the radius. The row numbers broadcast."""
         sketches = codes[:, :SKETCH_WORDS]
         return _sketch_distances(sketches[left], sketches[right]) <= self.radius
 
@@ -110,15 +110,21 @@ class Cliques:
 
     @classmethod
     def fit(cls, sample: np.ndarray, threshold: float) -> Cliques:
-        """Put a ball of half the threshold's angle on each large group in a sample."""
+        """Put a ball of half the threshold's angle on each large group in a sample.
+
+        A pivot is a vector or the centre of those linked to it. In many dimensions the members of
+        a group lie much nearer to its centre than to one another.
+        """
         units, least_cosine = unit_rows(sample), math.cos(math.acos(threshold) / 2) + 1e-9
-        near = units[:_PIVOTS_TRIED] @ units.T >= least_cosine
+        seeds = units[:_SEEDS_TRIED]
+        tried = np.vstack([seeds, unit_rows((seeds @ units.T >= threshold) @ units)])
+        near = np.vstack([some @ units.T >= least_cosine for some in np.split(tried, 2)])
         pivots, uncovered = [], np.ones(len(units), bool)
         for candidate in np.argsort(-near.sum(axis=1), stable=True):
-            if uncovered[candidate] and np.sum(near[candidate] & uncovered) >= _SMALLEST_CLIQUE:
+            if np.sum(near[candidate] & uncovered) >= _SMALLEST_CLIQUE:
                 pivots.append(candidate)
                 uncovered &= ~near[candidate]
-        return cls(units[pivots], least_cosine)
+        return cls(tried[pivots], least_cosine)
 
     def assign(self, units: np.ndarray) -> np.ma.MaskedArray:
         """Give the number of the first ball that holds each unit vector; masked if none does."""
@@ -128,7 +134,8 @@ class Cliques:
 
 
 def _sketch_distances(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    return np.bitwise_count((one ^ other).view(np.uint64)[:, :SKETCH_WORDS]).sum(axis=1)
+    words = ((one[..., word] ^ other[..., word]).view(np.uint64) for word in range(SKETCH_WORDS))
+    return sum(np.bitwise_count(differing).astype(np.int16) for differing in words)
 
 
 def _trial_pairs(

@@ -15,7 +15,7 @@ from tripsieve.llm.arrays import Batches, offsets_of, owners, ranges
 from tripsieve.llm.components import EDGES, Forest, label_components
 from tripsieve.llm.documents import attach, document_key
 from tripsieve.llm.texts import Texts, byte_classes, per_text
-from tripsieve.llm.tiles import candidates, cut_into_tiles, map_tiles
+from tripsieve.llm.tiles import candidates, cut_into_tiles, map_tiles, passing
 from tripsieve.operators.joins import lookup_join
 from tripsieve.runtime import checkpoint
 
@@ -110,5 +110,5 @@ def _verify(max_distance: int, tiles: pa.Table) -> pa.RecordBatch:
     bits, forest = nodes.view(np.uint64), Forest(nodes)
     for left, right in candidates(tiles):
         close = np.bitwise_count(bits[left] ^ bits[right]) <= max_distance
-        forest.join(left[close], right[close])
+        forest.join(*passing(close, left, right))
     return forest.edges()

@@ -20,6 +20,8 @@ from tripsieve.operators.joins import lookup_join
 TILE_COLUMNS = ("bucket", "tile", "side", "node")
 
 _CANDIDATES_HELD = 1 << 19
+# From this many pairs on, a tile is cheaper to compare as a matrix than as a list.
+_MATRIX_PAIRS = 1 << 10
 
 
 def cut_into_tiles(entries: DataFrame, block_rows: int, clique: str | None = None) -> DataFrame:
@@ -68,15 +70,33 @@ def map_tiles(
 
 
 def candidates(tiles: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Give in portions the row numbers of the nodes that meet in the tiles."""
+    """Give in portions the row numbers of the nodes that meet in the tiles.
+
+    The two arrays of a portion broadcast against each other: small tiles come as lists of pairs,
+    and a large one as a column and a row. ``passing`` turns a test on either into pairs.
+    """
     bucket, tile, side = (tiles[name].to_numpy() for name in ("bucket", "tile", "side"))
     rows = np.arange(len(tiles))
     first = np.where(side == 0, rows + 1, _run_ends(bucket, tile, side))
     counts = _run_ends(bucket, tile) - first
+    blocks = run_bounds(bucket, tile, side)
+    large = np.diff(blocks) * counts[blocks[:-1]] >= _MATRIX_PAIRS
+    for start, end in zip(blocks[:-1][large], blocks[1:][large]):
+        partners = rows[None, first[start] : first[start] + counts[start]]
+        for part in slices_by_weight(np.full(end - start, counts[start]), _CANDIDATES_HELD):
+            yield rows[start:end][part, None], partners
+        counts[start:end] = 0
     for part in slices_by_weight(counts, _CANDIDATES_HELD):
         yield np.repeat(rows[part], counts[part]), ranges(first[part], counts[part])
 
 
+def passing(test: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """List, once each, the pairs of a portion of ``candidates`` that passed a test."""
+    passed = test & (left < right)
+    left, right = np.broadcast_arrays(left, right)
+    return left[passed], right[passed]
+
+
 def _run_ends(*keys: np.ndarray) -> np.ndarray:
     bounds = run_bounds(*keys)
     return np.repeat(bounds[1:], np.diff(bounds))
