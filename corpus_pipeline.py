@@ -7,6 +7,7 @@ other columns along; rows equal in id and text share one fate.
 
 from __future__ import annotations
 
+import argparse
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,8 @@ from tripsieve.llm.mixing import mix_sources
 from tripsieve.llm.quality import fit_quality
 from tripsieve.llm.queries import QUALITY_THRESHOLD, source_weights, training_labels
 from tripsieve.llm.simhash import drop_near_duplicates
-from tripsieve.runtime import shared_folder
+from tripsieve.llm.stages import ledger, run_stages
+from tripsieve.runtime import shared_folder, start_session
 from tripsieve.sources.inputs import read_input
 
 
@@ -68,10 +70,19 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, storing each result in a new folder of shared storage."""
-    folder = f"{shared_folder(spark)}/corpus-{uuid4().hex}"
-    docs = read_input(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
-    return docs
+    return run_stages(spark, STAGES, sf_dir, f"{shared_folder(spark)}/corpus-{uuid4().hex}")
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Build the mix in a folder, or finish it there, and print what each stage kept."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder with documents, labels and benchmark")
+    parser.add_argument("folder", help="where the results go; name it again to resume a run")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or start_session("corpus-pipeline")
+    run_stages(spark, STAGES, options.data_dir, options.folder)
+    ledger(spark, options.folder).drop("input").show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()

@@ -65,5 +65,12 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert taken["a"] > 2 * taken["b"] > 2 * taken[None] > 0
 
 
+def test_the_command_prints_what_each_stage_kept(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[3:4])
+    folder = write_inputs(tmp_path, documents=[(1, "a leak"), (2, "b")], benchmark=[(1, "leak")])
+    corpus_pipeline.main([folder, str(tmp_path / "out")])
+    assert "|1|decontamination|2|1|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_inputs(tmp_path)).collect() == []
