@@ -131,8 +131,10 @@ def test_copies_of_one_page_are_not_taken_for_a_template(layout):
         ("<p>same</p>" * 4 + "&#" + "9" * 5000 + ";<a href='cut", "same\n" * 4 + "�"),
         ("<pre>x <span class=comment># why</span></pre><p><a class=related>y</a>", "x # why\ny"),
         ("<p>a<iframe src=x /><svg><title/></svg><p>b<iframe>c</iframe>", "a\nb"),
+        ("<div>see <b>the</b> <a class=related>next part</a> too</div>", "see the next part too"),
+        ("<h1>The title</h1><p>body<article class=comment><h1>no</h1>no", "The title\nbody"),
     ],
-    ids=range(9),
+    ids=range(11),
 )
 def test_markup_within_an_article(inner, text):
     assert article_of(f"<title>no</title><nav>no</nav><article>{inner}") == text

@@ -47,8 +47,8 @@ class _Part:
 
     def weigh(self, page_text: float) -> None:
         """Settle what is furniture, and how much likely article text each other part holds."""
-        leading = self.tag == "article" or self.unlinked > page_text / 2
-        self.furniture &= not (self.has_main or (self.has_headline and leading))
+        holds_article = self.has_main or (self.has_headline and self.unlinked > page_text / 2)
+        self.furniture &= not holds_article
         if self.furniture:
             self.has_headline &= "header" in self.node.label
             return

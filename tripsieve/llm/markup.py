@@ -183,7 +183,8 @@ class _Reader:
         elif tag == "a":
             self._in_link = True
             # In running text a link is part of the sentence, whatever it is called.
-            if self._muted or self._open[-1][0] not in PROSE_TAGS:
+            running = self._open[-1][0] in PROSE_TAGS or any(map(str.strip, self._pieces[-2:]))
+            if self._muted or not running:
                 self._start_inline(tag, attributes)
         elif tag not in _VOID_TAGS and tag not in _PAGE_TAGS and not attributes.endswith("/"):
             self._start_inline(tag, attributes)
