@@ -157,6 +157,29 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# The same result in DuckDB's dialect, from a row for every byte.
+REPEATED_BYTES_SQL = """
+WITH strings AS (
+    SELECT doc_id, i, content[i:i + 49] AS string
+    FROM (SELECT doc_id, content, unnest(range(1, octet_length(content) + 1)) AS i
+          FROM (SELECT doc_id, encode(text) AS content FROM documents))
+), starts AS (
+    SELECT doc_id, i, hex(string[1:1]) AS byte,
+           octet_length(string) = 50 AND min(doc_id) OVER (PARTITION BY string) < doc_id AS repeats
+    FROM strings
+), bytes AS (
+    SELECT *, bool_or(repeats) OVER (own ROWS 49 PRECEDING) AS removed,
+           bool_or(repeats) OVER (own ROWS BETWEEN 50 PRECEDING AND 1 PRECEDING) AS after_removed
+    FROM starts WINDOW own AS (PARTITION BY doc_id ORDER BY i)
+)
+SELECT doc_id, count(i) AS n_bytes, count(*) FILTER (removed) AS n_removed,
+       count(*) FILTER (removed AND after_removed IS NOT TRUE) AS n_spans,
+       sha256(unhex(coalesce(string_agg(byte, '' ORDER BY i) FILTER (NOT removed), '')))
+           AS kept_sha256
+FROM documents LEFT JOIN bytes USING (doc_id) GROUP BY doc_id
+"""
+
+
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     articles = extract_articles(read_input(spark, data_dir, "pages"))
