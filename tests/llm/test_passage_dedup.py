@@ -24,7 +24,7 @@ def plain_line_pass(rows) -> list[tuple]:
         for line in re.findall(r"[^\n]*\n|[^\n]+", text):
             words = tuple(re.findall(WORD, line.casefold()))
             end, first = start + len(line.encode()), first_places.setdefault(words, (doc_id, start))
-            if len(words) >= 8 and first != (doc_id, start):
+            if words and first != (doc_id, start):
                 spans.append((start, end, *first))
             else:
                 kept.append(line)
@@ -79,8 +79,12 @@ def test_a_passage_pasted_into_other_lines_stays_only_in_the_first(spark):
         first, *later, brief, echo = sorted(dedup_passages(corpus(spark, rows)).collect())
     assert (first.text, brief.text) == (rows[0][1], rows[30][1])
     assert 0 < len(echo.text.split()) <= 17
+    line_spans = {doc_id: spans for doc_id, _, spans in plain_line_pass(rows)}
     for row in later:
-        ((start, end, kept_doc_id, kept_start),) = row.removed_spans
+        # Spelt with a word on each line, the passage also repeats as whole lines.
+        lines = line_spans[row.doc_id]
+        assert bytes_under(lines) <= bytes_under(row.removed_spans)
+        ((start, end, kept_doc_id, kept_start),) = (s for s in row.removed_spans if s not in lines)
         removed = re.findall(WORD, rows[row.doc_id][1].encode()[start:end].decode().lower())
         source = re.findall(WORD, rows[kept_doc_id][1].encode()[kept_start:].decode().lower())
         assert len(removed) >= 34 and kept_doc_id < row.doc_id and removed[:34] == source[:34]
@@ -96,6 +100,16 @@ def test_a_line_that_is_common_elsewhere_stays_where_it_first_stood_alone(spark)
     assert {tuple(span[2:] for span in row.removed_spans) for row in later} == {((7, 0),)}
 
 
+def test_short_lines_stay_only_where_they_first_stood(spark):
+    # The notice is made up for the test.
+    text = "Home\n\nAll rights reserved.\n"
+    rows = [(n, text) for n in range(20)] + [(20, "HOME!\nnews")]
+    with as_on_a_cluster(spark):
+        found = sorted(dedup_passages(corpus(spark, rows)).select(*RESULT).collect())
+    copies = [(n, "\n", [(0, 5, 0, 0), (6, 27, 0, 6)]) for n in range(1, 20)]
+    assert found == [(0, text, []), *copies, (20, "news", [(0, 6, 0, 0)])]
+
+
 def test_odd_rows(spark):
     long = prose(1, 100_000)
     rows = [(2, "né\nﬁne, DAY!\nok"), (1, "Fine  day\nok"), (3, None), (4, ""), (None, "fine day")]

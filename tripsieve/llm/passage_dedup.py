@@ -20,15 +20,15 @@ def dedup_passages(
     documents: DataFrame,
     *,
     unit: str = "line",
-    min_words: int = 8,
+    min_words: int = 1,
     passage_words: int | None = 50,
     priority: Column | None = None,
 ) -> DataFrame:
     """Remove from ``text`` every line, or paragraph, but the first of those that read the same.
 
     Units are compared after NFKC normalisation and case folding, with ASCII punctuation and white
-    space only parting words. Those of fewer than ``min_words`` words repeat by chance and are no
-    reason to remove anything. The first occurrence is the one with the least ``priority`` (nulls
+    space only parting words. Every unit with a word in it is compared, unless ``min_words`` is
+    raised to spare shorter ones. The first occurrence is the one with the least ``priority`` (nulls
     last), then the earliest document, then the earliest in it. A unit goes together with the break
     that ends it.
 
