@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import html
+import json
 import re
 from functools import reduce
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -14,7 +16,7 @@ from tests.llm.support import as_on_a_cluster, kept_its_columns, prose, with_cla
 from tests.support import assert_same_rows, read_rows, rows_of
 from tripsieve.llm import queries
 from tripsieve.llm.articles import article_blocks
-from tripsieve.llm.extraction import extract_articles, infer_wrappers
+from tripsieve.llm.extraction import _COPIED_BYTES, extract_articles, infer_wrappers
 from tripsieve.llm.markup import parse
 from tripsieve.llm.wrappers import Node
 from tripsieve.sources.inputs import typed_rows
@@ -73,6 +75,17 @@ def site(layout: str, n_pages: int) -> list[tuple[str, str]]:
     return pages
 
 
+def site_of_many_layouts(letters: str) -> list[tuple[str, str]]:
+    """Give three shapes of each layout. Only together do they show its headline and its notice."""
+    pages = []
+    for n, (*name, tag) in enumerate(product(letters, letters, ["p", "pre", "blockquote"])):
+        title, body = f"{n} {prose(n, 5)}", prose(1000 + n, 30)
+        markup = f"""<div class="{"-".join(name)}"><header><h1>{title}</h1></header>
+            <{tag}>{body}</{tag}><div>{prose(9999, 10)}</div></div>"""
+        pages.append((markup, f"{title}\n{body}"))
+    return pages
+
+
 def wrapper_of(*markups: str) -> Node:
     return reduce(Node.absorb, (parse(markup)[0] for markup in markups))
 
@@ -156,9 +169,10 @@ def test_a_page_of_furniture_alone_has_no_article(furniture):
 @given(st.lists(st.lists(st.sampled_from(SCRAPS)), min_size=1))
 def test_any_tag_soup_can_be_aligned_and_matched(soups):
     markups = ["".join(soup) for soup in soups]
-    wrapper = Node.from_lists(wrapper_of(*markups).simplify(6).to_lists())
-    for markup in markups:
-        assert set(article_of(markup, wrapper).splitlines()) <= set(parse(markup)[1])
+    for seen in (markups, markups[:1]):
+        wrapper = Node.from_lists(wrapper_of(*seen).to_lists())
+        for markup in markups:
+            assert set(article_of(markup, wrapper).splitlines()) <= set(parse(markup)[1])
 
 
 def test_the_given_pages_give_their_article_elements(spark, given_data):
@@ -171,6 +185,26 @@ def test_the_given_pages_give_their_article_elements(spark, given_data):
     assert_same_rows(queries.page_articles(spark, given_data), wanted)
 
 
+def test_a_host_keeps_all_of_its_many_layouts(spark):
+    names = "abcdefghijkl", "mnopqrstuvwx"
+    sites = {f"{name}.example": site_of_many_layouts(name) for name in names}
+    sites["small.example"] = site("no headline", 15)
+    pages = [(f"//{host}", *page) for host, own in sites.items() for page in own]
+    pages += [("//abcdefghijkl.example", None, ""), (None, "<p>no host", "no host"), pages[0]]
+    table = pages_table(spark, [(n, *page[:2]) for n, page in enumerate(pages)])
+    with as_on_a_cluster(spark):
+        articles = extract_articles(table)
+        found, single = articles.collect(), articles.where("page_id = 7").select("text").collect()
+        stored = dict(rows_of(infer_wrappers(table)))
+    assert_same_rows([(row.url, row.html, row.text) for row in found], pages)
+    assert articles.columns == [*table.columns, "text"] and all(map(kept_its_columns, found))
+    assert single == [(pages[7][2],)]
+    whole = wrapper_of(*(markup for markup, _ in sites["mnopqrstuvwx.example"]))
+    inferred = Node.from_lists(json.loads(stored["mnopqrstuvwx.example"]))
+    assert len(list(inferred.walk())) == len(list(whole.walk())) > 1000
+    assert len(stored["small.example"]) < _COPIED_BYTES < len(stored["mnopqrstuvwx.example"])
+
+
 def test_odd_rows_and_any_partitioning(spark):
     sites = {f"https://{n}.example/": site(layout, 15) for n, layout in enumerate(LAYOUTS)}
     pages = [(url, *page) for url, own in sites.items() for page in own]

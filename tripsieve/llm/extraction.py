@@ -8,7 +8,7 @@ aligned in a fixed order, which makes the wrappers independent of how the pages
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache, reduce
 from itertools import batched, groupby
 from operator import itemgetter
@@ -23,13 +23,14 @@ from tripsieve.llm.articles import article_blocks
 from tripsieve.llm.documents import unused_name
 from tripsieve.llm.markup import parse
 from tripsieve.llm.wrappers import Node
-from tripsieve.operators.joins import lookup_join
+from tripsieve.operators.joins import broadcast_if_small
+from tripsieve.runtime import checkpoint
 
 _PARTIAL = pa.schema({"host": pa.string(), "shape": pa.int64(), "wrapper": pa.string()})
 _PARTIAL_COLUMNS = "host string, shape long, wrapper string"
 _GROUPS_PER_HOST = 64
-# A wrapper forgets its rarest options beyond this size; pages with those are judged on their own.
-_MOST_NODES = 1000
+# A wrapper of up to this many bytes is copied to each of its pages. Pages move to a larger one.
+_COPIED_BYTES = 64 * 1024
 
 
 def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -42,14 +43,19 @@ def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> Dat
 
     Null, empty and textless pages give the empty string. Pages of any length or depth are read
     whole, broken or not. A page whose URL is null or has no host is judged on its own. Repeated
-    rows each count as a page, and other columns are kept.
+    rows each count as a page, and other columns are kept. A wrapper holds all layouts of its host,
+    however many or rare they are.
     """
     host, wrapper = unused_name(pages, "_host"), unused_name(pages, "_wrapper")
     known = (infer_wrappers(pages) if wrappers is None else wrappers).select("host", "wrapper")
-    hosted = pages.withColumn(host, _host())
-    matched = lookup_join(hosted, known.toDF(host, wrapper), [host], "left")
-    text = F.arrow_udf(_extract, "string")(_content(), F.col(wrapper))
-    return matched.withColumn("text", text).drop(host, wrapper)
+    known, hosted = checkpoint(known.toDF(host, wrapper)), pages.withColumn(host, _host())
+    is_large = F.octet_length(wrapper) > _COPIED_BYTES
+    small, large = known.where(~is_large), known.where(is_large)
+    if large.isEmpty():
+        return _extract_in_place(hosted, small)
+    large_hosts = broadcast_if_small(large.select(host))
+    staying, moving = (hosted.join(large_hosts, host, how) for how in ("left_anti", "left_semi"))
+    return _extract_in_place(staying, small).unionByName(_extract_in_groups(moving, large))
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
@@ -64,6 +70,27 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     return partial.select("host", "wrapper")
 
 
+def _extract_in_place(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Hand every page its own copy of its host's wrapper."""
+    host, wrapper = wrappers.columns
+    matched = pages.join(broadcast_if_small(wrappers), host, "left")
+    text = F.arrow_udf(_extract, "string")(_content(), F.col(wrapper))
+    return matched.withColumn("text", text).drop(host, wrapper)
+
+
+def _extract_in_groups(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Deal a host's pages into groups, and put one copy of its wrapper ahead of each group."""
+    (host, wrapper), group = wrappers.columns, unused_name(pages, "_group")
+    dealt = pages.withColumn(group, F.pmod(F.xxhash64("url", _content()), F.lit(_GROUPS_PER_HOST)))
+    copies = wrappers.withColumn(group, F.explode(F.lit(list(range(_GROUPS_PER_HOST)))))
+    grouped = dealt.unionByName(copies, allowMissingColumns=True).repartition(host, group)
+    ordered = grouped.sortWithinPartitions(host, F.isnull(wrapper))
+    # A text depends on the rows before it, so Spark must neither filter early nor skip the sort.
+    extract = F.arrow_udf(_extract_in_turn, "string").asNondeterministic()
+    found = ordered.withColumn("text", extract(_content(), F.col(wrapper)))
+    return found.where("text IS NOT NULL").drop(host, wrapper, group)
+
+
 def _host() -> Column:
     host = F.regexp_extract("url", r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1)
     return F.nullif(F.lower(host), F.lit(""))
@@ -77,6 +104,10 @@ def _parse(content: pa.Scalar) -> tuple[Node, list[str]]:
     return parse((content.as_py() or b"").decode("utf-8-sig", errors="replace"))
 
 
+def _load(stored: str) -> Node:
+    return Node.from_lists(json.loads(stored))
+
+
 def _as_batches(wrappers: Iterable[tuple[tuple[str, int], Node]]) -> Batches:
     for some in batched(wrappers, 1000):
         rows = [(*key, json.dumps(node.to_lists(), separators=(",", ":"))) for key, node in some]
@@ -97,22 +128,36 @@ def _align_groups(batches: Batches) -> Batches:
     """Give one wrapper for each host and group, whose number then stands in for a shape."""
 
     def merged(rows: Iterable[dict]) -> Node:
-        return reduce(Node.absorb, (Node.from_lists(json.loads(row["wrapper"])) for row in rows))
+        return reduce(Node.absorb, (_load(row["wrapper"]) for row in rows))
 
     def aligned(rows: Iterable[dict]) -> Node:
         shapes = (merged(same) for _, same in groupby(rows, itemgetter("shape")))
-        return reduce(lambda wrapper, shape: wrapper.absorb(shape).simplify(_MOST_NODES), shapes)
+        return reduce(Node.absorb, shapes)
 
     groups = groupby((row for b in batches for row in b.to_pylist()), itemgetter("host", "group"))
     yield from _as_batches((key, aligned(rows)) for key, rows in groups)
 
 
+def _article(content: pa.Scalar, wrapper: Node | None) -> str:
+    page, blocks = _parse(content)
+    if wrapper:
+        wrapper.describe(page)
+    return "\n".join([blocks[block] for block in article_blocks(page)])
+
+
 def _extract(contents: pa.Array, wrappers: pa.Array) -> pa.Array:
-    load = lru_cache(maxsize=256)(lambda stored: Node.from_lists(json.loads(stored)))
-    texts = []
-    for content, wrapper in zip(contents, wrappers):
-        page, blocks = _parse(content)
-        if wrapper.is_valid:
-            load(wrapper.as_py()).describe(page)
-        texts.append("\n".join([blocks[block] for block in article_blocks(page)]))
-    return pa.array(texts, pa.string())
+    load = lru_cache(maxsize=256)(_load)
+    loaded = (load(wrapper.as_py()) if wrapper.is_valid else None for wrapper in wrappers)
+    return pa.array(list(map(_article, contents, loaded)), pa.string())
+
+
+def _extract_in_turn(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """Match each page to the last wrapper before it. The row of a wrapper gives null."""
+    load, latest = lru_cache(maxsize=1)(_load), None
+    for contents, wrappers in batches:
+        texts = []
+        for content, wrapper in zip(contents, wrappers):
+            if wrapper.is_valid:
+                latest = load(wrapper.as_py())
+            texts.append(None if wrapper.is_valid else _article(content, latest))
+        yield pa.array(texts, pa.string())

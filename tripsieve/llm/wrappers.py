@@ -113,16 +113,6 @@ class Node:
             if own and (known or (latest and latest.repeated and latest.resembles(own))):
                 latest.describe(own)
 
-    def simplify(self, most_nodes: int) -> Node:
-        """Forget the rarest optional parts until the wrapper is small, or has none left."""
-        while len(nodes := list(self.walk())) > most_nodes:
-            rarest = min((node.count for node in nodes[1:] if node.optional), default=None)
-            if rarest is None:
-                break
-            for node in nodes:
-                node.children = [c for c in node.children if not c.optional or c.count > rarest]
-        return self
-
 
 def mixture_of(parts: list[Node]) -> Node:
     """Describe a sequence as any number of turns, each with any of its kinds of part."""
@@ -154,7 +144,25 @@ def _align(one: Node, other: Node) -> Pairs:
     if one.label == MIXTURE:
         left, right = ({child.label: child for child in side} for side in (mine, theirs))
         return [(left.get(label), right.get(label)) for label in sorted(left | right)]
-    return _best_alignment(mine, theirs)
+    return _with_moved_options(_best_alignment(mine, theirs))
+
+
+def _with_moved_options(pairs: Pairs) -> Pairs:
+    """Also pair the options with a class or id that only their order kept apart.
+
+    Boxes of different layouts share no page, so their order in a wrapper is an accident. Left
+    apart, each copy of a box would have the tallies of only some of its pages.
+    """
+    matched = {mine.label for mine, theirs in pairs if mine and theirs}
+    waiting: dict[str, list[int]] = {}
+    for place, (mine, _) in reversed(list(enumerate(pairs))):
+        if mine and mine.optional and " " in mine.label and mine.label not in matched:
+            waiting.setdefault(mine.label, []).append(place)
+    for place, (_, theirs) in enumerate(pairs):
+        if theirs and waiting.get(theirs.label):
+            origin = waiting[theirs.label].pop()
+            pairs[place], pairs[origin] = (pairs[origin][0], theirs), (None, None)
+    return list(filter(any, pairs))
 
 
 def _best_alignment(mine: list[Node], theirs: list[Node]) -> Pairs:
