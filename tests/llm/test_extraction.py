@@ -132,6 +132,25 @@ def test_copies_of_one_page_are_not_taken_for_a_template(layout):
     assert article_of(markup, wrapper_of(*[markup] * 5)) == text
 
 
+@pytest.mark.parametrize("n_siblings", [40, 42, 300])
+def test_boxes_are_judged_apart_among_any_number_of_siblings(n_siblings):
+    extras = f"<div><a href=/>{prose(1, 6)}</a></div><div>{prose(9999, 10)}</div>"
+    pages = []
+    for n in range(3):
+        blocks = [prose(1000 * n + k, 20) for k in range(n_siblings - 2)]
+        body = "".join(map("<p>{}</p><div>{}</div>".format, blocks[::2], blocks[1::2]))
+        pages.append((f"<article>{body}{extras}</article>", "\n".join(blocks)))
+    wrapper = wrapper_of(*(markup for markup, _ in pages))
+    assert [article_of(markup, wrapper) for markup, _ in pages] == [text for _, text in pages]
+
+
+def test_long_lists_of_siblings_are_aligned_in_order():
+    half = "<p>x</p><div>y</div>" * 500
+    wrapper = wrapper_of(f"<nav>z</nav>{half}{half}", f"{half}<aside>z</aside>{half}")
+    options = {n: child.label for n, child in enumerate(wrapper.children) if child.optional}
+    assert len(wrapper.children) == 2002 and options == {0: "-nav", 1001: "-aside"}
+
+
 @pytest.mark.parametrize(
     "inner, text",
     [

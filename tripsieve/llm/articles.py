@@ -7,7 +7,9 @@ element furniture is believed, unless that element turns out to be a frame aroun
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
+from functools import cached_property
 
 from tripsieve.llm.markup import FURNITURE, HEADING_TAGS, PROSE_TAGS, tag_of
 from tripsieve.llm.wrappers import MIXTURE, TEXT, Node
@@ -79,7 +81,14 @@ class _Part:
 
     def count_like(self, part: _Part) -> int:
         """Count the elements here that have the label of one of them."""
-        return sum(other.node.count for other in self.parts if other.node.label == part.node.label)
+        return self._label_counts[part.node.label]
+
+    @cached_property
+    def _label_counts(self) -> Counter[str]:
+        counts: Counter[str] = Counter()
+        for part in self.parts:
+            counts[part.node.label] += part.node.count
+        return counts
 
     def promise(self) -> float:
         """Rate this part as the way to the article."""

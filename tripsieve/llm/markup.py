@@ -65,8 +65,8 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _OVERLONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-# Deeper elements keep their text but share a node. More siblings are described as a mixture.
-_DEEPEST, _WIDEST = 100, 40
+# Deeper elements keep their text but share a node.
+_DEEPEST = 100
 # So many like siblings in a row are a repetition, even without another page to compare.
 _EVIDENT_RUN = 5
 
@@ -129,9 +129,7 @@ def _grouped(children: list[Node]) -> list[Node]:
     grouped: list[Node] = []
     for flowing, run in groupby(children, lambda c: tag_of(c) in PROSE_TAGS or c.label == TEXT):
         grouped += [mixture_of(list(run))] if flowing else _without_evident_runs(list(run))
-    if len(grouped) <= _WIDEST:
-        return grouped
-    return [mixture_of(grouped)]
+    return grouped
 
 
 def _without_evident_runs(elements: list[Node]) -> list[Node]:

@@ -8,12 +8,20 @@ becomes optional. The expression is held as a tree, since the token streams are
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
+from itertools import accumulate, batched
+from math import isqrt
+
+import numpy as np
 
 # The label of a stretch of text, and that of a group ``(a? b? ...)+`` of parts in any order.
 TEXT, MIXTURE = "#text", "#mixture"
 
+# An alignment works on at least this many rows of its table at a time.
+_BAND_ROWS = 64
+
 Pairs = list[tuple["Node | None", "Node | None"]]
 
 
@@ -68,7 +76,7 @@ class Node:
 
     def resembles(self, other: Node) -> bool:
         """Tell whether two nodes could be turns of one repetition."""
-        return self.label == other.label and _likeness(self, other) > 0.5
+        return self.label == other.label and _likeness(_outline(self), _outline(other)) > 0.5
 
     def absorb(self, other: Node) -> Node:
         """Generalise this wrapper until it also matches ``other``, which is used up."""
@@ -125,14 +133,13 @@ def mixture_of(parts: list[Node]) -> Node:
     return Node(MIXTURE, [kinds[label] for label in sorted(kinds)])
 
 
-def _outline(node: Node) -> set[str]:
+def _outline(node: Node) -> frozenset[str]:
     """Name what an element holds directly."""
     parts = (child.children if child.label == MIXTURE else [child] for child in node.children)
-    return {part.label for group in parts for part in group}
+    return frozenset([part.label for group in parts for part in group])
 
 
-def _likeness(one: Node, other: Node) -> float:
-    mine, theirs = _outline(one), _outline(other)
+def _likeness(mine: frozenset[str], theirs: frozenset[str]) -> float:
     return len(mine & theirs) / len(mine | theirs) if mine or theirs else 1.0
 
 
@@ -167,17 +174,61 @@ def _with_moved_options(pairs: Pairs) -> Pairs:
 
 def _best_alignment(mine: list[Node], theirs: list[Node]) -> Pairs:
     """Match as many equal labels as possible, preferring like contents and then early places."""
-    gains = [[1 + _likeness(a, b) if a.label == b.label else 0 for b in theirs] for a in mine]
-    best = [[0.0] * (len(theirs) + 1) for _ in range(len(mine) + 1)]
-    for i in reversed(range(len(mine))):
-        for j in reversed(range(len(theirs))):
-            best[i][j] = max(best[i + 1][j + 1] + gains[i][j], best[i + 1][j], best[i][j + 1])
     pairs: Pairs = []
-    i = j = 0
-    while i < len(mine) and j < len(theirs):
-        matched = gains[i][j] > 0 and best[i][j] == best[i + 1][j + 1] + gains[i][j]
-        take_mine = matched or best[i][j] == best[i + 1][j]
-        take_theirs = matched or not take_mine
-        pairs.append((mine[i] if take_mine else None, theirs[j] if take_theirs else None))
-        i, j = i + take_mine, j + take_theirs
-    return pairs + [(a, None) for a in mine[i:]] + [(None, b) for b in theirs[j:]]
+    j = 0
+    for node, gains, best, below in _table_rows(mine, theirs):
+        partner = None
+        while gains is not None and j < len(theirs):
+            if gains[j] > 0 and best[j] == below[j + 1] + gains[j]:
+                partner, j = theirs[j], j + 1
+                break
+            if best[j] == below[j]:
+                break
+            pairs.append((None, theirs[j]))
+            j += 1
+        pairs.append((node, partner))
+    return pairs + [(None, node) for node in theirs[j:]]
+
+
+def _table_rows(mine: list[Node], theirs: list[Node]) -> Iterator[tuple]:
+    """Give each of ``mine`` with its gains, and the best totals from it on and after it.
+
+    Rows are computed from the last one up. Only that below each band is kept, and the band is
+    computed again in its turn, so memory grows with the square root of the number of rows.
+    """
+    gains_of = _gains_against(theirs)
+
+    def row_above(below: np.ndarray, node: Node) -> np.ndarray:
+        if (gains := gains_of(node)) is None:
+            return below
+        best = below.copy()
+        np.maximum(below[:-1], below[1:] + gains, out=best[:-1])
+        return np.maximum.accumulate(best[::-1])[::-1]
+
+    def rows_of(band: tuple[Node, ...], floor: np.ndarray) -> list[np.ndarray]:
+        return list(accumulate(reversed(band), row_above, initial=floor))[::-1]
+
+    bands = list(batched(mine, max(_BAND_ROWS, isqrt(len(mine)))))
+    floors = [np.zeros(len(theirs) + 1)]
+    for band in reversed(bands[1:]):
+        floors.append(rows_of(band, floors[-1])[0])
+    for band in bands:
+        rows = rows_of(band, floors.pop())
+        yield from zip(band, map(gains_of, band), rows, rows[1:])
+
+
+def _gains_against(theirs: list[Node]) -> Callable[[Node], np.ndarray | None]:
+    """Rate pairing a node with each of ``theirs``, or give None if none of them has its label."""
+    places: dict[str, list[int]] = {}
+    for place, node in enumerate(theirs):
+        places.setdefault(node.label, []).append(place)
+    outlines = list(map(_outline, theirs))
+
+    @lru_cache(maxsize=_BAND_ROWS)
+    def gains(label: str, outline: frozenset[str]) -> np.ndarray:
+        row = np.zeros(len(theirs))
+        for place in places[label]:
+            row[place] = 1 + _likeness(outline, outlines[place])
+        return row
+
+    return lambda node: gains(node.label, _outline(node)) if node.label in places else None
