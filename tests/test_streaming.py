@@ -5,17 +5,19 @@ from __future__ import annotations
 import random
 from functools import partial
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests import plain_landing
 from tests.builders import arrow_table, at, file_table, frame, parquet_bytes, trip
 from tests.support import assert_matches_sql, assert_same_rows, duck_over, read_rows, rows_of
 from tripsieve import Run
 from tripsieve.plans.audit import reconcile_layers, routed_rows
-from tripsieve.plans.dataset import BRONZE, INVENTORY
+from tripsieve.plans.dataset import BRONZE, INVENTORY, SILVER
 from tripsieve.queries import answers, live
 from tripsieve.queries.common import expected_files
 from tripsieve.runtime import session_settings
@@ -83,6 +85,25 @@ def test_trip_streams_equal_the_batch_answers(spark, warehouse, odd_data, tmp_pa
         assert_matches_sql(warehouse.read(table), duck, sql)
 
 
+def test_routing_writes_trips_as_they_come_instead_of_holding_them(spark, warehouse, tmp_path):
+    inbox = Inbox(spark, tmp_path, "trip_records")
+    trips = [trip(f"2023-0{month}-05") for month in (5, 1, 4, 2, 3) * 20] + [trip(amount=99.0)]
+    inbox.deliver(trips)
+    fails_at_the_end = F.expr("if(total_amount = 99, raise_error('cut off'), source_url)")
+    cut_off = inbox.stream.withColumn("source_url", fails_at_the_end)
+    with pytest.raises(StreamingQueryException, match="cut off"), Streams(warehouse) as streams:
+        jobs.route_by_quality(streams, TRIPS, cut_off, Run.start())
+    # A task that held its rows for a sort would have failed before it began any month.
+    silver = Path(urlsplit(warehouse.location).path, SILVER)
+    assert len(list(silver.rglob("pickup_month=*"))) == 5
+    assert warehouse.read(SILVER).count() == 0
+
+    with Streams(warehouse) as streams:
+        jobs.route_by_quality(streams, TRIPS, inbox.stream, Run.start())
+    assert_same_rows((row[:9] for row in rows_of(routed_rows(warehouse))), trips)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
 def test_file_state_counts_repeated_and_late_entries_once(spark, warehouse, odd_data, tmp_path):
     inbox = Inbox(spark, tmp_path, "ingestion_log")
     for _ in inbox.restarts(odd_data):

@@ -32,9 +32,11 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # The partition column of a table that is upserted by buckets of its keys.
 _KEY_BUCKET = "key_bucket"
 
+# A task keeps a file open for each of its first few partitions, instead of sorting its rows.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 _WRITE_TUNING = {
-    # A task keeps a file open for each of its first few partitions, instead of sorting its rows.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    **UNSORTED_WRITES,
     # Rewriting a file costs far more than opening it. With Spark's default, the tiny files of
     # stray months weigh so much that a few tasks are left with all of the large ones.
     "spark.sql.files.openCostInBytes": "512k",

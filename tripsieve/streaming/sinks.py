@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tripsieve.runtime import session_settings
+from tripsieve.runtime import session_defaults, session_settings
 from tripsieve.sources.inputs import stream_reader
-from tripsieve.sources.warehouse import Warehouse
+from tripsieve.sources.warehouse import UNSORTED_WRITES, Warehouse
 from tripsieve.spec import Run
 
 
@@ -27,6 +28,7 @@ class Streams:
     warehouse: Warehouse
     interval: str | None = None
     queries: dict[str, StreamingQuery] = field(default_factory=dict)
+    _tuning: ExitStack = field(default_factory=ExitStack, init=False, repr=False, compare=False)
 
     def __enter__(self) -> Streams:
         return self
@@ -41,6 +43,9 @@ class Streams:
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Start appending to a table. Spark's file sink shows readers only committed batches."""
         folder = f"{self.warehouse.location}/{table}"
+        if partition_by:
+            # The sink asks the caller's session for this at every batch, so it stays until stop.
+            self._tuning.enter_context(session_defaults(rows.sparkSession, UNSORTED_WRITES))
         self.queries[table] = (
             self._writer(rows, f"{folder}/progress")
             .format(self.warehouse.file_format)
@@ -102,9 +107,10 @@ class Streams:
 
     def stop(self) -> None:
         """Stop every query, and let this session see all that they committed."""
-        for table, query in self.queries.items():
-            query.stop()
-            self.warehouse.spark.catalog.refreshTable(self.warehouse.qualified(table))
+        with self._tuning:
+            for table, query in self.queries.items():
+                query.stop()
+                self.warehouse.spark.catalog.refreshTable(self.warehouse.qualified(table))
 
     def _writer(self, rows: DataFrame, progress: str) -> DataStreamWriter:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
