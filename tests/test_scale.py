@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import re
 from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import attempt, frame
-from tests.support import assert_matches_sql, duck_over, final_plan, rows_of
+from tests.builders import NAN, attempt, frame
+from tests.support import assert_matches_sql, assert_same_rows, duck_over, final_plan, rows_of
 from tripsieve.operators.joins import BROADCAST_LIMIT, fits_broadcast, lookup_join
 from tripsieve.operators.ordered import OrderedGroups
+from tripsieve.operators.profile import column_profile
 from tripsieve.queries import (
     answers,
     corrections,
@@ -114,6 +116,35 @@ def test_a_report_scans_once_and_skips_the_lineage_columns(spark, odd_data, quer
     assert "source_url" not in plan
 
 
+@pytest.mark.parametrize(("size", "tasks"), [(300_000, 2), (900_000, 4)])
+def test_a_larger_profile_takes_more_tasks_instead_of_larger_ones(spark, size, tasks):
+    result = column_profile(spark.range(0, size, 1, 1), ["id"])
+    *_, shuffle_and_scan = final_plan(result).split("Exchange")
+    assert "Aggregate" not in shuffle_and_scan and "Sort" not in shuffle_and_scan
+    assert re.search(r"(\d+)\), REPARTITION_BY_NUM", shuffle_and_scan)[1] == str(tasks)
+    assert rows_of(result) == [("id", size, 0, size, 0, None, None, None, None)]
+
+
+def test_counting_in_small_chunks_and_shards_changes_no_profile(spark, odd_data, monkeypatch):
+    monkeypatch.setattr("tripsieve.operators.frequencies.ROWS_PER_SHARD", 100)
+    monkeypatch.setattr("tripsieve.operators.frequencies.CHUNK_BYTES", 5000)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        result = profiling.column_profile(spark, odd_data)
+        assert_matches_sql(result, duck_over(odd_data), profiling.COLUMN_PROFILE_SQL)
+
+
+def test_equal_values_of_any_type_meet_in_one_shard(spark, monkeypatch):
+    monkeypatch.setattr("tripsieve.operators.frequencies.ROWS_PER_SHARD", 1)
+    rows = spark.createDataFrame(
+        [(0.0, "a", [1]), (-0.0, "a", [1]), (NAN, "", []), (-NAN, None, None), (None, "b", [1])],
+        "number double, text string, list array<int>",
+    )
+    assert_same_rows(
+        (row[:5] for row in rows_of(column_profile(rows, rows.columns))),
+        [("number", 5, 1, 2, 2), ("text", 5, 1, 3, 0), ("list", 5, 1, 2, 0)],
+    )
+
+
 def test_an_extract_opens_only_its_own_month(spark, odd_data):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = final_plan(answers.silver_period_extract(spark, odd_data))

@@ -1,4 +1,4 @@
-"""Column profiles, exact and estimated. Each reads its input once."""
+"""Column profiles, exact and estimated. Each reads its columns once."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tripsieve.functions.clock import month_label, month_start
 from tripsieve.functions.names import quoted
 from tripsieve.functions.numbers import is_finite, is_finite_sql
+from tripsieve.operators.frequencies import value_counts
 from tripsieve.sources.inputs import typed_rows
 
 ALL_MONTHS = "all"
@@ -27,25 +28,19 @@ FILE_MONTH_PATTERN = r"_([0-9]{4})-(0[1-9]|1[0-2])\.parquet\z"
 def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Give each column's nulls, exact distinct values, non-finite values and range.
 
-    Each column is a grouping set of one aggregation. That is the only large shuffle, and a
-    repeated value crosses it once per task.
+    All figures come from the counts of the values, of which no task holds more than a shard.
     """
-    types = dict(rows.dtypes)
+    kinds = {f"value_{at}": kind for at, (_, kind) in enumerate(rows.select(*columns).dtypes)}
 
     def value_of_type(kind: str) -> Column:
-        return F.coalesce(*(it for it in columns if types[it] == kind), F.lit(None).cast(kind))
-
-    grouped_by = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in columns))
-    values = (
-        rows.groupingSets([[name] for name in columns], *columns)
-        .agg(grouped_by.alias("column_name"), F.count("*").alias("records"))
-        .select(
-            "column_name",
-            "records",
-            reduce(or_, map(F.isnotnull, columns)).alias("present"),
-            value_of_type("double").alias("number"),
-            value_of_type("timestamp_ntz").alias("moment"),
-        )
+        return F.coalesce(*(it for it in kinds if kinds[it] == kind), F.lit(None).cast(kind))
+
+    values = value_counts(rows, columns).select(
+        F.get(F.lit(list(columns)), "position").alias("column_name"),
+        "records",
+        reduce(or_, map(F.isnotnull, kinds)).alias("present"),
+        value_of_type("double").alias("number"),
+        value_of_type("timestamp_ntz").alias("moment"),
     )
     every_column = typed_rows(
         rows.sparkSession, [(name, 0) for name in columns], "column_name string, records bigint"
