@@ -8,15 +8,24 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tests import plain_landing
-from tests.builders import at, file_table, is_approved, parquet_bytes, trip, write_tables
-from tests.support import assert_same_rows, rows_of
+from tests.builders import (
+    at,
+    attempt,
+    file_table,
+    frame,
+    is_approved,
+    parquet_bytes,
+    trip,
+    write_tables,
+)
+from tests.support import assert_same_rows, rows_of, rows_read
 from tripsieve import Run
 from tripsieve.plans import inspection
 from tripsieve.plans.audit import published_tables, reconcile_layers
-from tripsieve.plans.dataset import BRONZE, INVENTORY, METRICS
+from tripsieve.plans.dataset import BRONZE, INVENTORY, METRICS, REJECTED, SILVER
 from tripsieve.plans.gold import gold_results
 from tripsieve.plans.promotion import PROMOTIONS, promote_feeds
-from tripsieve.plans.refresh import refresh_from_files
+from tripsieve.plans.refresh import refresh_from_bronze, refresh_from_files
 from tripsieve.queries import deliveries, refreshes
 from tripsieve.queries.common import expected_files, landed_files
 from tripsieve.sources.inputs import read_input
@@ -136,6 +145,49 @@ def test_promoting_brings_every_table_in_line_and_can_be_repeated(spark, warehou
     assert staging.read(BRONZE).where("source_file LIKE 'spoilt%'").count() == 30
 
 
+def refreshed(spark, rows: list, run_id: str) -> Warehouse:
+    """A namespace refreshed from trips, with a successful attempt at each of their files."""
+    warehouse = Warehouse.fresh(spark)
+    attempts = {attempt(row.source_file, run_id, "2023-07-01") for row in rows if row.source_file}
+    warehouse.replace(INVENTORY, frame(spark, attempts, "ingestion_log"))
+    warehouse.replace(BRONZE, TRIPS.with_partitions(frame(spark, rows)), TRIPS.partition_by)
+    refresh_from_bronze(warehouse, TRIPS, Run.start(run_id))
+    return warehouse
+
+
+def test_promoting_does_not_scan_the_staged_trips_for_their_months(spark):
+    production, staging = refreshed(spark, [trip()], "old"), refreshed(spark, [trip()] * 500, "new")
+    read = rows_read(spark, lambda: promote_feeds(staging, production, TRIPS, Run.start()))
+    # The audit, the copies of Bronze and Silver, the metrics' total and two Gold tables.
+    assert read // 500 == 6
+
+
+def test_promoting_finds_emptied_new_and_undated_months_even_after_a_stop(spark, monkeypatch):
+    # Made-up faults: undated and repeated trips, and one without a file.
+    others = [trip("2023-01-05", file="vans_2023-01.parquet"), trip("2023-03-05", file=None)]
+    old = [trip(None), trip("2023-02-05"), trip("2023-03-05", vendor=None), trip()]
+    new = [trip("2023-01-06"), trip("2023-03-06"), trip("2023-04-05"), trip("2009-01-01")]
+    new += [trip(amount=20.0)] * 10
+    production, staging = refreshed(spark, others + old, "old"), refreshed(spark, new, "new")
+    january = {file for file in production.read(BRONZE).inputFiles() if "pickup_month=1/" in file}
+
+    def stopping(*_):
+        raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr("tripsieve.plans.exchange.update_gold", stopping)
+        promote_feeds(staging, production, TRIPS, Run.start())
+    promote_feeds(staging, production, TRIPS, Run.start())
+
+    rows = others + new
+    wanted = {BRONZE: rows, SILVER: filter(is_approved, rows), REJECTED: [trip("2009-01-01")]}
+    for table, trips in wanted.items():
+        assert_same_rows((row[:9] for row in rows_of(production.read(table))), trips)
+    for table, figures in gold_results(production.read(SILVER), TRIPS).items():
+        assert_same_rows(production.read(table), rows_of(figures))
+    assert january and january < set(production.read(BRONZE).inputFiles())
+
+
 def test_the_report_has_the_failures_sizes_and_some_rows(spark, data):
     rows = [(*row, file.name) for file in plain_landing.loaded(data) for row in file.landed.rows]
     approved, rejected = ([row for row in rows if is_approved(row) == ok] for ok in (True, False))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +16,13 @@ from tripsieve.sources.warehouse import Warehouse
 from tripsieve.spec import Run
 
 
+class ChangedMonths(NamedTuple):
+    """The months of a table that lose rows in an exchange, and those that only gain some."""
+
+    losing: set[Partition]
+    gaining: set[Partition]
+
+
 def exchange_files(
     warehouse: Warehouse,
     table: str,
@@ -22,20 +30,26 @@ def exchange_files(
     files: DataFrame,
     rows: DataFrame,
     run: Run | None = None,
+    *,
+    months: ChangedMonths | None = None,
 ) -> list[Partition]:
     """Put ``rows`` in place of all that ``files`` have in a table, and name the months changed.
 
     ``files`` has ``source_file``; it and ``rows`` should be stored. A file's rows can lie in any
     month, so the months are found from the data. Only those that lose rows are rewritten; one that
     only gains is appended to. A failed write changes nothing, and a repeat doubles nothing.
+
+    A caller that has found the ``months`` already passes them, and ``files`` as it joined them,
+    after ``broadcast_if_small``. Neither is then worked out again.
     """
-    stored, names = warehouse.read(table), _names(files)
-    old_rows = stored.join(names, "source_file", "semi")
-    losing, gaining = _partitions(warehouse, dataset, old_rows, rows)
+    if months is None:
+        files = _names(files)
+        months = _changed_months(warehouse, dataset, files, {table: rows})[table]
+    losing, gaining = months
     rewritten = dataset.in_partitions(losing)
-    added = rows.where(~rewritten) if gaining - losing else None
+    added = rows.where(~rewritten) if gaining else None
     if losing:
-        kept = stored.where(rewritten).join(names, "source_file", "anti")
+        kept = warehouse.read(table).where(rewritten).join(files, "source_file", "anti")
         merged = kept.unionByName(rows.where(rewritten))
         by = dataset.partition_by
         warehouse.replace_partitions(table, merged, by, losing, added=added, run=run)
@@ -45,31 +59,58 @@ def exchange_files(
 
 
 def exchange_in_all_layers(
-    warehouse: Warehouse, dataset: Dataset, files: DataFrame, layers: dict[str, DataFrame], run: Run
+    warehouse: Warehouse,
+    dataset: Dataset,
+    files: DataFrame,
+    layers: dict[str, DataFrame],
+    run: Run,
+    *,
+    bronze_months: ChangedMonths | None = None,
 ) -> list[Partition]:
     """Exchange files in Bronze, Silver and Rejected, and bring the metrics and Gold in line.
 
     Bronze is written last: until it is, a restart finds the same files and months to correct.
+    It is not searched for those months if the caller knows them and passes ``bronze_months``.
     """
     names = _names(files)
-    old_rows = warehouse.read(BRONZE).join(names, "source_file", "semi")
-    touched = set().union(*_partitions(warehouse, dataset, old_rows, layers[BRONZE]))
+    sought = [SILVER] if bronze_months else [SILVER, BRONZE]
+    found = _changed_months(warehouse, dataset, names, {table: layers[table] for table in sought})
+    months = {BRONZE: bronze_months, **found}
+
+    def exchange(table: str) -> list[Partition]:
+        rows = layers[table]
+        return exchange_files(warehouse, table, dataset, names, rows, run, months=months[table])
+
     quarantine = warehouse.read(REJECTED)
     rejected = quarantine.join(names, "source_file", "anti").unionByName(layers[REJECTED])
     run_together(
         warehouse.spark,
-        partial(exchange_files, warehouse, SILVER, dataset, files, layers[SILVER], run),
+        partial(exchange, SILVER),
         partial(warehouse.replace, REJECTED, rejected.select(*quarantine.columns), run=run),
     )
     publish_metrics(warehouse, dataset, run)
-    update_gold(warehouse, dataset, touched, run)
-    return exchange_files(warehouse, BRONZE, dataset, files, layers[BRONZE], run)
+    update_gold(warehouse, dataset, months[BRONZE].losing | months[BRONZE].gaining, run)
+    return exchange(BRONZE)
 
 
 def _names(files: DataFrame) -> DataFrame:
     return broadcast_if_small(files.select("source_file"))
 
 
+def _changed_months(
+    warehouse: Warehouse, dataset: Dataset, names: DataFrame, layers: dict[str, DataFrame]
+) -> dict[str, ChangedMonths]:
+    """Find the months that change in each table of ``layers``.
+
+    A month that loses rows is rewritten whatever it gains, so its new rows are not read here.
+    """
+    old_rows = (warehouse.read(table).join(names, "source_file", "semi") for table in layers)
+    losing = dict(zip(layers, _partitions(warehouse, dataset, *old_rows)))
+    others = (rows.where(~dataset.in_partitions(losing[table])) for table, rows in layers.items())
+    gaining = dict(zip(layers, _partitions(warehouse, dataset, *others)))
+    return {table: ChangedMonths(losing[table], gaining[table]) for table in layers}
+
+
 def _partitions(warehouse: Warehouse, dataset: Dataset, *tables: DataFrame) -> list[set[Partition]]:
     lookups = (rows.select(*dataset.partition_by).distinct().collect for rows in tables)
     return [set(map(tuple, found)) for found in run_together(warehouse.spark, *lookups)]

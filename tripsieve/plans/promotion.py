@@ -7,12 +7,12 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripsieve.operators.conform import stamp_run
+from tripsieve.operators.conform import stamp_run, union_batches
 from tripsieve.operators.inventory import SUCCESS
 from tripsieve.operators.joins import broadcast_if_small
 from tripsieve.operators.lineage import file_states
 from tripsieve.plans.dataset import BRONZE, INVENTORY, REJECTED, SILVER, Dataset
-from tripsieve.plans.exchange import exchange_in_all_layers
+from tripsieve.plans.exchange import ChangedMonths, exchange_in_all_layers
 from tripsieve.runtime import checkpoint
 from tripsieve.sources.manifest import feed_of
 from tripsieve.sources.warehouse import Warehouse
@@ -21,6 +21,8 @@ from tripsieve.spec import Run
 PROMOTIONS = "promotions"
 PROMOTED = "PROMOTED"
 
+_FIGURES = ("previous_rows", "staged_rows", "staged_rejected")
+
 
 def promote_feeds(
     staging: Warehouse,
@@ -39,7 +41,8 @@ def promote_feeds(
     production rows as staged, lineage included. Staging is only read, so what is held back can be
     looked at there. Production keeps every run's decisions, and a repeat doubles nothing.
     """
-    files = checkpoint(_file_figures(staging, production))
+    counts = checkpoint(_monthly_counts(staging, production, dataset))
+    files = checkpoint(_file_figures(staging, counts))
     decided = stamp_run(_decide(files, least_volume, most_rejected), run, "promotion")
     production.replace_partitions(PROMOTIONS, decided, ["promotion_run_id"], [(run.id,)])
     decisions = production.read(PROMOTIONS).where(F.col("promotion_run_id") == run.id)
@@ -53,25 +56,41 @@ def promote_feeds(
             table: staging.read(table).join(names, "source_file", "semi")
             for table in (BRONZE, SILVER, REJECTED)
         }
-        exchange_in_all_layers(production, dataset, promoted, layers, run)
+        months = _bronze_months(counts.join(names, "source_file", "semi"), dataset)
+        exchange_in_all_layers(production, dataset, promoted, layers, run, bronze_months=months)
     return decisions
 
 
-def _file_figures(staging: Warehouse, production: Warehouse) -> DataFrame:
+def _monthly_counts(staging: Warehouse, production: Warehouse, dataset: Dataset) -> DataFrame:
+    """Count the audited tables by file and month, which also tells where each file's rows lie."""
+    keys = ["source_file", *dataset.partition_by]
+    tables = production.read(BRONZE), staging.read(BRONZE), staging.read(REJECTED)
+    marked = [
+        dataset.with_partitions(rows).select(*keys, F.lit(True).alias(name))
+        for name, rows in zip(_FIGURES, tables, strict=True)
+    ]
+    counts = (F.count(name).alias(name) for name in _FIGURES)
+    return union_batches(marked, fill_missing=True).groupBy(*keys).agg(*counts)
+
+
+def _file_figures(staging: Warehouse, counts: DataFrame) -> DataFrame:
     files = file_states(staging.read(INVENTORY)).select(
         feed_of("file_name").alias("feed"),
         F.col("file_name").alias("source_file"),
         (F.col("last_status") == SUCCESS).alias("sound"),
     )
-    counted = {
-        "previous_rows": production.read(BRONZE),
-        "staged_rows": staging.read(BRONZE),
-        "staged_rejected": staging.read(REJECTED),
-    }
-    for name, rows in counted.items():
-        counts = rows.groupBy("source_file").agg(F.count("*").alias(name))
-        files = files.join(counts, "source_file", "left")
-    return files.fillna(0)
+    totals = counts.groupBy("source_file").agg(*(F.sum(name).alias(name) for name in _FIGURES))
+    return files.join(totals, "source_file", "left").fillna(0)
+
+
+def _bronze_months(counts: DataFrame, dataset: Dataset) -> ChangedMonths:
+    """Tell from some files' monthly counts which months of Bronze their promotion changes."""
+    in_bronze = counts.where("previous_rows > 0 OR staged_rows > 0")
+    found = in_bronze.groupBy(*dataset.partition_by).agg(F.sum("previous_rows")).collect()
+    return ChangedMonths(
+        losing={(year, month) for year, month, previous in found if previous},
+        gaining={(year, month) for year, month, previous in found if not previous},
+    )
 
 
 def _decide(files: DataFrame, least_volume: float, most_rejected: float) -> DataFrame:
@@ -83,7 +102,7 @@ def _decide(files: DataFrame, least_volume: float, most_rejected: float) -> Data
         .when(F.sum("staged_rejected") > share * F.sum("staged_rows"), "HIGH_REJECTION")
         .otherwise(PROMOTED)
     )
-    sums = (F.sum(name).alias(name) for name in ("previous_rows", "staged_rows", "staged_rejected"))
+    sums = (F.sum(name).alias(name) for name in _FIGURES)
     return files.groupBy("feed").agg(*sums, decision.alias("decision"))
 
 
