@@ -28,6 +28,7 @@ from tripsieve.plans.promotion import PROMOTIONS, promote_feeds
 from tripsieve.plans.refresh import refresh_from_bronze, refresh_from_files
 from tripsieve.queries import deliveries, refreshes
 from tripsieve.queries.common import expected_files, landed_files
+from tripsieve.runtime import session_settings
 from tripsieve.sources.inputs import read_input
 from tripsieve.sources.warehouse import Warehouse
 from tripsieve.trips import TRIPS
@@ -188,6 +189,15 @@ def test_promoting_finds_emptied_new_and_undated_months_even_after_a_stop(spark,
     assert january and january < set(production.read(BRONZE).inputFiles())
 
 
+@pytest.mark.parametrize("bad", [0, 2])
+def test_promoting_without_broadcasts_gives_the_metrics_every_row(spark, bad):
+    production = refreshed(spark, [trip(), trip(vendor=None)], "old")
+    staging = refreshed(spark, [trip()] * 20 + [trip(vendor=None)] * bad, "new")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        promote_feeds(staging, production, TRIPS, Run.start())
+    assert set(rows_of(production.read(METRICS).select("total_records"))) == {(20 + bad,)}
+
+
 def test_the_report_has_the_failures_sizes_and_some_rows(spark, data):
     rows = [(*row, file.name) for file in plain_landing.loaded(data) for row in file.landed.rows]
     approved, rejected = ([row for row in rows if is_approved(row) == ok] for ok in (True, False))

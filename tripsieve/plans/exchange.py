@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from tripsieve.operators.joins import broadcast_if_small
 from tripsieve.plans.dataset import BRONZE, REJECTED, SILVER, Dataset, Partition
 from tripsieve.plans.gold import update_gold
-from tripsieve.plans.silver import publish_metrics
+from tripsieve.plans.silver import QualityReport, publish_metrics
 from tripsieve.runtime import run_together
 from tripsieve.sources.warehouse import Warehouse
 from tripsieve.spec import Run
@@ -82,13 +82,15 @@ def exchange_in_all_layers(
         return exchange_files(warehouse, table, dataset, names, rows, run, months=months[table])
 
     quarantine = warehouse.read(REJECTED)
-    rejected = quarantine.join(names, "source_file", "anti").unionByName(layers[REJECTED])
-    run_together(
+    kept = quarantine.join(names, "source_file", "anti")
+    rejected = kept.unionByName(layers[REJECTED]).select(*quarantine.columns)
+    _, quarantined = run_together(
         warehouse.spark,
         partial(exchange, SILVER),
-        partial(warehouse.replace, REJECTED, rejected.select(*quarantine.columns), run=run),
+        partial(warehouse.replace_and_count, REJECTED, rejected, run=run),
     )
-    publish_metrics(warehouse, dataset, run)
+    report = QualityReport(warehouse.read(SILVER).count(), quarantined)
+    publish_metrics(warehouse, dataset, run, report=report)
     update_gold(warehouse, dataset, months[BRONZE].losing | months[BRONZE].gaining, run)
     return exchange(BRONZE)
 

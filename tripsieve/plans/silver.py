@@ -52,26 +52,34 @@ def quarantine_rows(bronze: DataFrame, dataset: Dataset, run: Run) -> DataFrame:
     return stamp_run(rejected_rows(dataset.with_partitions(bronze), dataset.rules), run, "quality")
 
 
-def publish_silver(warehouse: Warehouse, dataset: Dataset, run: Run, bronze: str = BRONZE) -> None:
-    """Replace Silver, partitioned by year and month."""
+def publish_silver(warehouse: Warehouse, dataset: Dataset, run: Run, bronze: str = BRONZE) -> int:
+    """Replace Silver, partitioned by year and month, and return its number of rows."""
     rows = silver_rows(warehouse.read(bronze), dataset, run)
-    warehouse.replace(SILVER, rows, dataset.partition_by, run=run)
+    return warehouse.replace_and_count(SILVER, rows, dataset.partition_by, run=run)
 
 
-def publish_rejected(
-    warehouse: Warehouse, dataset: Dataset, run: Run, bronze: str = BRONZE
-) -> None:
-    """Replace Rejected."""
-    warehouse.replace(REJECTED, quarantine_rows(warehouse.read(bronze), dataset, run), run=run)
+def publish_rejected(warehouse: Warehouse, dataset: Dataset, run: Run, bronze: str = BRONZE) -> int:
+    """Replace Rejected, and return its number of rows."""
+    rows = quarantine_rows(warehouse.read(bronze), dataset, run)
+    return warehouse.replace_and_count(REJECTED, rows, run=run)
 
 
 def publish_metrics(
-    warehouse: Warehouse, dataset: Dataset, run: Run, *, history: bool = False
+    warehouse: Warehouse,
+    dataset: Dataset,
+    run: Run,
+    *,
+    history: bool = False,
+    report: QualityReport | None = None,
 ) -> QualityReport:
-    """Replace the rule metrics with those of the stored Silver and Rejected."""
+    """Replace the rule metrics with those of the stored Silver and Rejected.
+
+    The two tables are counted, unless the caller has their sizes in a ``report``.
+    """
     rejected = warehouse.read(REJECTED)
-    counts = run_together(warehouse.spark, warehouse.read(SILVER).count, rejected.count)
-    report = QualityReport(*counts)
+    if report is None:
+        counts = run_together(warehouse.spark, warehouse.read(SILVER).count, rejected.count)
+        report = QualityReport(*counts)
     metrics = rule_metrics(rejected, dataset.rules, clean_rows=report.approved)
     if history:
         record_metrics(warehouse, metrics, run)
@@ -91,21 +99,24 @@ def metrics_history(warehouse: Warehouse) -> DataFrame:
     return project_contract(warehouse.read(METRICS_HISTORY), METRICS_SCHEMA)
 
 
-def split_bronze(warehouse: Warehouse, dataset: Dataset, run: Run, bronze: str = BRONZE) -> None:
+def split_bronze(
+    warehouse: Warehouse, dataset: Dataset, run: Run, bronze: str = BRONZE
+) -> QualityReport:
     """Replace Silver and Rejected, which together hold each Bronze row exactly once."""
-    run_together(
+    counts = run_together(
         warehouse.spark,
         partial(publish_silver, warehouse, dataset, run, bronze),
         partial(publish_rejected, warehouse, dataset, run, bronze),
     )
+    return QualityReport(*counts)
 
 
 def build_silver(
     warehouse: Warehouse, dataset: Dataset, run: Run, bronze: str = BRONZE, *, history: bool = False
 ) -> QualityReport:
     """Run the whole stage on the table ``bronze``. ``history`` also keeps the run's metrics."""
-    split_bronze(warehouse, dataset, run, bronze)
-    return publish_metrics(warehouse, dataset, run, history=history)
+    report = split_bronze(warehouse, dataset, run, bronze)
+    return publish_metrics(warehouse, dataset, run, history=history, report=report)
 
 
 def _metric_entries(warehouse: Warehouse, metrics: DataFrame, run: Run) -> DataFrame:

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -178,6 +178,20 @@ class Warehouse:
         if replacing:
             self._forget(table + _RETIRED)
 
+    def replace_and_count(
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        *,
+        run: Run | None = None,
+    ) -> int:
+        """Replace a table and return its number of rows, which are counted as they are written."""
+        written = Observation()
+        counted = rows.observe(written, F.count("*").alias("rows"))
+        self.replace(table, counted, partition_by, run=run)
+        return written.get["rows"]
+
     def replace_partitions(
         self,
         table: str,
