@@ -18,7 +18,7 @@ from tests.builders import (
     trip,
     write_tables,
 )
-from tests.support import assert_same_rows, rows_of, rows_read
+from tests.support import assert_same_rows, final_plan, rows_of, rows_read
 from tripsieve import Run
 from tripsieve.plans import inspection
 from tripsieve.plans.audit import published_tables, reconcile_layers
@@ -124,6 +124,14 @@ def test_each_feed_gets_the_first_decision_that_applies(spark, data):
     assert_same_rows(deliveries.promote_staged_feeds(spark, data), wanted)
 
 
+def test_published_trips_are_counted_before_their_feed_is_named(spark, planted):
+    result = deliveries.promote_staged_feeds(spark, planted)
+    *_, silver_scan = final_plan(result).split("Exchange")
+    assert "HashAggregate(keys=[source_file" in silver_scan and "regexp_replace" not in silver_scan
+    published = dict(rows_of(result.select("feed", "published_trips")))
+    assert published == dict.fromkeys(FEEDS, 30) | {"mended": 27, "halved": 27}
+
+
 def test_promoting_brings_every_table_in_line_and_can_be_repeated(spark, warehouse, planted):
     staging, manifest = Warehouse.fresh(spark), expected_files(spark, planted)
     first = landed_files(spark, planted)

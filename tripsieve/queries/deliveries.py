@@ -49,10 +49,14 @@ def promote_staged_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     run_together(spark, *refreshes)
     decisions = promote_feeds(staging, production, TRIPS, Run.start())
-    by_feed = production.read(SILVER).groupBy(feed_of("source_file").alias("feed"))
-    published = by_feed.agg(F.count("*").alias("published_trips"))
+    # The feed is found once per file. The join is null-safe, or Spark would still work out every
+    # trip's feed in the scan, to test it for null.
+    per_file = production.read(SILVER).groupBy("source_file").count()
+    by_feed = per_file.groupBy(feed_of("source_file").alias("source_feed"))
+    published = by_feed.agg(F.sum("count").alias("published_trips"))
     figures = decisions.drop("promotion_run_id", "promotion_timestamp")
-    return figures.join(published, "feed", "left").fillna(0)
+    joined = figures.join(published, F.expr("feed <=> source_feed"), "left")
+    return joined.drop("source_feed").fillna(0)
 
 
 def _deliveries(spark: SparkSession, data_dir: str) -> dict[str, TableLanding]:
