duplicate_trips: drop trips held once after a single shuffle

Symptom: Listing repeated trips shuffled almost four times the bytes that it read.
Evidence: Grouping by trip and file, then by trip, moved 2.86 million rows twice (86 and 123 MB) to find 17,991 repeats.
Fix: A window count drops single trips before the unchanged aggregation; a first scan finds the hash buckets crowded with repeats, which skip the window so that a hot trip is still combined where it lies. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 393 -> 328 s, shuffle 2.26 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 1.08 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 604 -> 302 MB; at 6 GB of input CPU 1226 -> 925 s, shuffle 13.88 -> 5.84 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 6.47 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 638 -> 302 MB; with hot keys, at 1 GB of input CPU 335 -> 314 s, shuffle 2.26 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 1.07 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 604 -> 302 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripsieve.functions.clock import month_label, month_start
@@ -16,11 +16,19 @@ from tripsieve.spec import Rule
 
 _RIDE = ["vendor_id", "pickup_ts", "dropoff_ts"]
 
+# Dropping single rows first saves them a shuffle and costs repeated rows one more, so it is done
+# only where a value has at most this many rows on average.
+_MOST_ROWS_PER_VALUE = 1.25
+
 
 def repeated_rows(rows: DataFrame, columns: Sequence[str], file: str) -> DataFrame:
-    """List the values held more than once, with their ``copies``, ``files`` and ``first_file``."""
+    """List the values held more than once, with their ``copies``, ``files`` and ``first_file``.
+
+    ``rows`` is read two or three times, so it should be stored or cheap.
+    """
     return (
-        rows.groupBy(*columns, file)
+        _possible_repeats(rows, columns)
+        .groupBy(*columns, file)
         .agg(F.count("*").alias("copies"))
         .groupBy(*columns)
         .agg(
@@ -87,6 +95,27 @@ def net_monthly_average(trips: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     )
 
 
+def _possible_repeats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Keep every row of a repeated value, and drop single rows where they are the rule.
+
+    Counting in a window takes one shuffle, but brings all copies of a value to one task. So a first
+    pass estimates which buckets of values are crowded with repeats, and those are kept as they are,
+    for an aggregation to combine where they lie. The estimate only chooses a row's route.
+    """
+    buckets = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Spark's hash is the same for every NaN, and for both zeros.
+    digest = F.xxhash64(*columns)
+    bucket = F.pmod(digest, F.lit(buckets))
+    repetitive = F.count("*") > _MOST_ROWS_PER_VALUE * F.approx_count_distinct(digest)
+    found = rows.groupBy(bucket).agg(repetitive.alias("crowded")).where("crowded").collect()
+    if len(found) == buckets:
+        return rows
+    crowded = bucket.isin([number for number, _ in found])
+    copies = F.count("*").over(Window.partitionBy(*columns))
+    repeats = rows.where(~crowded).withColumn("_copies", copies).where("_copies > 1")
+    return repeats.drop("_copies").unionByName(rows.where(crowded))
+
+
 def _ledger(trips: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Count the refunds and approved charges of each ride and amount; one reverses one.
 
